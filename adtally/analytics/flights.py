@@ -80,23 +80,20 @@ def spend(facts: DataFrame, maps: DataFrame) -> DataFrame:
     )
     days = (
         facts.withColumn("thousandths", thousandths)
-        .groupBy("placement_id", "date", "placement_rate")
+        .groupBy("placement_id", "date", F.col("placement_rate").alias("rate"))
         .agg(
             F.count("*").alias("n_facts"),
             F.count_if(F.col("thousandths").isNull()).alias("n_unpriced"),
             total("thousandths").alias("thousandths"),
         )
     )
-    sole_flight = F.when(F.min("flight_id") == F.max("flight_id"), F.min("flight_id"))
     counts = [F.sum(name).alias(name) for name in ("n_facts", "n_unpriced")]
     return (
-        mappings.with_covering_flights(days, maps, "left")
-        .groupBy(days.columns)
-        .agg(sole_flight.alias("flight_id"))
-        .groupBy("flight_id", month_start(), "placement_rate")
+        join_covering(days, mappings.sole_flights(maps), ["placement_id"], "left")
+        .groupBy("flight_id", month_start(), "rate")
         .agg(*counts, F.sum("thousandths").alias("thousandths"))
         .groupBy("flight_id", "month_start")
-        .agg(*counts, F.sum(F.col("placement_rate").cast("double") * F.col("thousandths") / 1000).alias("spend"))
+        .agg(*counts, F.sum(F.col("rate").cast("double") * F.col("thousandths") / 1000).alias("spend"))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import estimates, flights, placements
-from adtally.plans.queries import read_inputs
+from adtally.plans.inputs import read_inputs
 from adtally.schemas import FACTS, MAPS, REPORT, TRIGGER_BATCHES
 from adtally.sources.folder import read_table, read_tables
 from adtally.sources.scratch import Scratch

@@ -14,9 +14,8 @@ from adtally.operators.attribution import (
     attribute,
     creative_id,
     line_item_days,
-    placement_days,
     trace,
-    with_import_details,
+    with_metadata_copies,
 )
 from adtally.operators.conflicts import CONFLICT, OFF_CALENDAR, OUTCOMES, VETOED
 from adtally.operators.joins import join_covering, join_null_safe
@@ -25,9 +24,21 @@ from adtally.schemas import FACTS, MEASURES
 from adtally.sources.scratch import Scratch
 
 
+def _placement_days(inputs: Inputs) -> DataFrame:
+    """Sum the facts that fare alike: those of one placement and day with as many metadata rows."""
+    facts = with_metadata_copies(inputs.facts, inputs.metadata)
+    return facts.groupBy(*PLACEMENT_DAY, "copies").agg(F.count("*").alias("n_facts"), *measure_totals())
+
+
+def traced_facts(inputs: Inputs) -> DataFrame:
+    """Every fact with each mapping that covers it, and the outcome of that pairing."""
+    traced = trace(with_metadata_copies(inputs.facts, inputs.metadata), inputs)
+    return traced.select(*FACTS.key, "li_code", "creative_rtb_id", "vendor", "outcome", *MEASURES)
+
+
 def funnel(inputs: Inputs) -> DataFrame:
     """All facts per day, each counted once under the best outcome that any mapping gives it."""
-    days = placement_days(inputs.facts)
+    days = _placement_days(inputs)
     outcomes = F.lit(list(OUTCOMES))
     return (
         trace(days, inputs)
@@ -41,7 +52,7 @@ def funnel(inputs: Inputs) -> DataFrame:
 def withheld(inputs: Inputs) -> DataFrame:
     """The delivery that each line item loses to conflicts and calendar gaps."""
     return (
-        trace(placement_days(inputs.facts), inputs)
+        trace(_placement_days(inputs), inputs)
         .where(F.col("outcome").isin(CONFLICT, VETOED, OFF_CALENDAR))
         .drop("creative_rtb_id", "vendor")
         .distinct()
@@ -58,11 +69,10 @@ def withheld(inputs: Inputs) -> DataFrame:
 
 def overcounted(inputs: Inputs) -> DataFrame:
     """The placement days whose facts the report counts more than once, and by how much."""
-    copies = inputs.metadata.groupBy("import_record_id").agg(F.count("*").alias("copies"))
-    days = placement_days(inputs.facts)
-    claimed = join_covering(with_import_details(days, copies), inputs.claims(), ["placement_id"])
+    days = _placement_days(inputs)
     return (
-        claimed.groupBy(days.columns)
+        join_covering(days, inputs.claims(), ["placement_id"])
+        .groupBy(days.columns)
         .agg(F.sum("copies").alias("weight"))
         .where(F.col("weight") > 1)
         .groupBy("placement_id", "date")
@@ -79,7 +89,7 @@ def partial_totals(inputs: Inputs, scratch: Scratch) -> DataFrame:
 
     Refreshing such an import replaces the row's total by that share.
     """
-    shares = scratch.save(line_item_days(attribute(inputs), "import_record_id"))
+    shares = scratch.save(line_item_days(attribute(inputs, "import_record_id"), "import_record_id"))
     totals = (
         shares.groupBy(*LINE_ITEM_DAY)
         .agg(F.count("*").alias("n_imports"), *(F.sum(name).alias(f"total_{name}") for name in MEASURES))

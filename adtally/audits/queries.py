@@ -6,20 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.audits import conflicts, delivery, imports, inputs, mappings, report
 from adtally.functions.times import DEFAULT_AS_OF
-from adtally.operators.attribution import expected_rows, trace
-from adtally.plans.queries import read_inputs
-from adtally.schemas import (
-    CALENDAR,
-    CONFLICTS,
-    FACTS,
-    IMPORT_LOG,
-    IMPORT_METADATA,
-    LATE_FACTS,
-    MAP_EDITS,
-    MAPS,
-    MEASURES,
-    REPORT,
-)
+from adtally.operators.attribution import expected_rows
+from adtally.plans.inputs import read_inputs
+from adtally.schemas import CALENDAR, CONFLICTS, FACTS, IMPORT_LOG, IMPORT_METADATA, LATE_FACTS, MAP_EDITS, MAPS, REPORT
 from adtally.sources.folder import read_table, read_tables
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
@@ -31,8 +20,7 @@ def _stored_and_expected(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def attribute_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with each mapping that covers it, and whether it reaches the report."""
-    tables = read_inputs(spark, data_dir)
-    return trace(tables.facts, tables).select(*FACTS.key, "li_code", "creative_rtb_id", "vendor", "outcome", *MEASURES)
+    return delivery.traced_facts(read_inputs(spark, data_dir))
 
 
 def attribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from adtally.schemas import ID, ID_TYPE
 
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEALED_PAYLOAD = f"array<struct<{ID_TYPE}: variant, {ID}: variant, seal: string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def encode_message() -> Column:
@@ -24,7 +23,7 @@ def encode_message() -> Column:
 
 def decode_message(data: Column) -> Column:
     """A struct of type, id and ``error``. It never raises: with an error, type and id are null."""
-    return _once(_once(_once(_text(data), _payload), _fields), _verdict)
+    return _once(_once(_once(_text(data), _readings), _fields), _verdict)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,28 +41,34 @@ def _text(data: Column) -> Column:
     return F.try_validate_utf8(F.unbase64(encoded).cast("string"))
 
 
-def _payload(text: Column) -> Column:
-    """The type and id of a JSON text as variants, or null unless it is exactly one JSON object.
+def _readings(text: Column) -> Column:
+    """Parse a text in two ways, which together make up for what ``from_json`` lets pass.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
-    element of a list whose second element carries the text's own digest, which the text cannot
-    contain: the digest is found in second place only if nothing trails the object.
+    It ignores whatever trails the first value. So the text is read once as a member of an object
+    and once as an element of a list: no trailing text is valid in both places.
+
+    It also reads any value as a string. So the second reading has a space put after each quote,
+    and only a true string then begins with a space.
     """
-    seal = F.sha1(text.cast("binary"))
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return _once(
-        F.from_json(sealed, _SEALED_PAYLOAD, _STRICT_JSON),
-        lambda values: F.when(F.get(values, 1)["seal"] == seal, F.get(values, 0)),
+    plain = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    spaced = F.concat(F.lit('{"value":['), F.replace(text, F.lit('"'), F.lit('" ')), F.lit("]}"))
+    plain_schema = f"value struct<{ID_TYPE}: string, {ID}: string>, corrupt string"
+    spaced_schema = f"value array<struct<` {ID_TYPE}`: string, ` {ID}`: string>>, corrupt string"
+    return F.struct(
+        F.from_json(plain, plain_schema, _STRICT_JSON).alias("plain"),
+        F.from_json(spaced, spaced_schema, _STRICT_JSON).alias("spaced"),
     )
 
 
-def _fields(payload: Column) -> Column:
-    """The type and id where they are JSON strings; a number does not count."""
+def _fields(readings: Column) -> Column:
+    """The type and id where they are JSON strings, or null unless the text is one JSON object."""
+    plain, spaced = readings["plain"], readings["spaced"]
+    is_object = plain["corrupt"].isNull() & spaced["corrupt"].isNull() & plain["value"].isNotNull()
     strings = [
-        F.when(F.schema_of_variant(payload[name]) == "STRING", payload[name].try_cast("string")).alias(name)
+        F.when(F.get(spaced["value"], 0)[f" {name}"].startswith(" "), plain["value"][name]).alias(name)
         for name in (ID_TYPE, ID)
     ]
-    return F.when(payload.isNotNull(), F.struct(*strings))
+    return F.when(is_object, F.struct(*strings))
 
 
 def _verdict(fields: Column) -> Column:

@@ -39,6 +39,8 @@ def cluster(facts: DataFrame, scratch: Scratch, clusters: int = 4) -> DataFrame:
     )
     if points.isEmpty():
         return points.drop("features").withColumn("cluster_id", F.lit(0))
-    starts = [partial(KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit, points) for seed in SEEDS]
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    kmeans = partial(KMeans, k=clusters, predictionCol="cluster_id", solver="row")
+    starts = [partial(kmeans(seed=seed).fit, points) for seed in SEEDS]
     best = min(side_by_side(scratch.spark, *starts), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -19,8 +19,10 @@ from adtally.schemas import CALENDAR, CONFLICTS, FACTS, IMPORT_METADATA, MAPS, M
 
 INPUT_TABLES = (FACTS, IMPORT_METADATA, MAPS, CONFLICTS, CALENDAR)
 
-# Facts that agree in these columns are attributed alike.
-PLACEMENT_DAY = ("placement_id", "date", "import_record_id")
+PLACEMENT_DAY = ("placement_id", "date")
+
+# The only columns of the facts that attribution reads.
+FACT_COLUMNS = ("import_record_id", *PLACEMENT_DAY, *MEASURES)
 
 # Delivery that agrees in these columns is summed into one report row.
 LINE_ITEM_DAY = ("date", "li_code", "creative_rtb_id", "time_zone")
@@ -44,37 +46,35 @@ class Inputs:
         return mappings.claims(self.maps, self.conflicts, self.calendar)
 
 
-def placement_days(facts: DataFrame) -> DataFrame:
-    """Sum facts per placement, day and import before any join, which flattens busy placements."""
-    return facts.groupBy(*PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
-
-
 def with_import_details(rows: DataFrame, per_import: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table about imports to facts or placement days, spreading a large import."""
-    return lookup(rows, per_import, ["import_record_id"], how, salt_by=["placement_id", "date"])
+    return lookup(rows, per_import, ["import_record_id"], how, salt_by=PLACEMENT_DAY)
 
 
-def with_time_zone(rows: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Label rows with their import's ``time_zone``, counting them once per metadata row.
+def zoned_days(facts: DataFrame, metadata: DataFrame, *apart_by: str) -> DataFrame:
+    """Sum facts per placement, day and their import's ``time_zone``, once per metadata row.
 
-    Rows without metadata drop out. Repeated metadata multiplies the measures rather than the rows.
+    Facts without metadata drop out. ``apart_by`` names further metadata columns to keep sums apart
+    by. However many facts a placement has, it meets its mappings with a few rows per day.
     """
-    zones = metadata.groupBy("import_record_id", F.col("report_time_zone").alias("time_zone")).agg(
-        F.count("*").alias("copies")
+    labels = ["time_zone", *apart_by]
+    zones = (
+        metadata.withColumnRenamed("report_time_zone", "time_zone")
+        .groupBy(*dict.fromkeys(["import_record_id", *labels]))
+        .agg(F.count("*").alias("copies"))
     )
-    weighted = {name: F.col(name) * F.col("copies") for name in MEASURES}
-    return with_import_details(rows, zones).withColumns(weighted).drop("copies")
+    weighted = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in MEASURES]
+    return with_import_details(facts.select(*FACT_COLUMNS), zones).groupBy(*PLACEMENT_DAY, *labels).agg(*weighted)
 
 
-def attribute(inputs: Inputs) -> DataFrame:
-    """All delivery that reaches the report, by line item, creative, zone, placement, day and import.
+def attribute(inputs: Inputs, *apart_by: str) -> DataFrame:
+    """All delivery that reaches the report, by line item, creative, zone, placement and day.
 
     A fact counts once for each claim that covers it. Creative rows and flight totals come from the
     same single pass over the facts; the latter have a null ``creative_rtb_id``.
     """
-    zoned = with_time_zone(placement_days(inputs.facts), inputs.metadata)
-    claimed = join_covering(zoned, inputs.claims(), ["placement_id"])
-    return claimed.select(*LINE_ITEM_DAY, "placement_id", "import_record_id", *MEASURES)
+    claimed = join_covering(zoned_days(inputs.facts, inputs.metadata, *apart_by), inputs.claims(), ["placement_id"])
+    return claimed.select(*LINE_ITEM_DAY, "placement_id", *apart_by, *MEASURES)
 
 
 def line_item_days(attributed: DataFrame, *apart_by: str) -> DataFrame:
@@ -116,21 +116,25 @@ def expected_rows(inputs: Inputs, as_of: datetime) -> DataFrame:
 def expected_rows_by_logged_provider(inputs: Inputs, import_log: DataFrame, as_of: datetime) -> DataFrame:
     """The report with each import's logged vendor as its provider, using only that vendor's mappings."""
     vendors = import_log.select(F.col("id").alias("import_record_id"), "vendor")
-    logged = with_import_details(with_time_zone(placement_days(inputs.facts), inputs.metadata), vendors)
+    logged = zoned_days(inputs.facts, lookup(inputs.metadata, vendors, ["import_record_id"]), "vendor")
     claimed = join_covering(logged, inputs.claims(), ["placement_id", "vendor"])
     return line_item_days(claimed, "vendor").select(report_columns(as_of, provider=F.col("vendor")))
 
 
+def with_metadata_copies(facts: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add ``copies``: how many metadata rows a fact's import has, or null if it has none."""
+    return with_import_details(facts, metadata.groupBy("import_record_id").agg(F.count("*").alias("copies")), "left")
+
+
 def trace(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Pair facts or placement days with each mapping that covers them, and name the ``outcome``.
+    """Pair facts or placement days that have ``copies`` with each covering mapping and its ``outcome``.
 
     Nothing drops out: a row that no mapping covers stays, without a line item.
     """
-    described = inputs.metadata.select("import_record_id", F.lit(True).alias("has_metadata")).distinct()
     periods = mappings.by_placement(mappings.mapping_periods(inputs.maps, inputs.conflicts))
-    paired = join_covering(with_import_details(rows, described, "left"), periods, ["placement_id"], "left")
+    paired = join_covering(rows, periods, ["placement_id"], "left")
     outcome = (
-        F.when(F.col("has_metadata").isNull(), NO_METADATA)
+        F.when(F.col("copies").isNull(), NO_METADATA)
         .when(F.col("outcome").isNull(), UNMAPPED)
         .when((F.col("outcome") == FALLBACK) & F.col("report_date").isNull(), OFF_CALENDAR)
         .otherwise(F.col("outcome"))

@@ -1,16 +1,17 @@
 """Connected components and distances, for chains of any length.
 
-The functions that run inside tasks are nested in their callers and use only numpy and pandas, so
+The functions that run inside tasks are nested in their callers and use only numpy and Arrow, so
 Spark ships them by value and executors do not need this package installed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import batched, count, groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,23 +33,26 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """
     chunk_size = BATCHES_PER_CONTRACTION
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, chunk_size):
-            share = pd.concat(chunk)
-            ends, nodes = pd.factorize(np.concatenate([share["a"], share["b"]]))
-            ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+            share = pa.concat_batches(chunk)
+            names = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
+            ends = names.indices.to_numpy()
+            ranks = np.empty(len(names.dictionary), np.int64)
+            ranks[ends] = np.concatenate([share["rank_a"], share["rank_b"]])
             order = np.argsort(ranks)
-            nodes, ranks = nodes[order], ranks[order]
+            nodes, ranks = names.dictionary.take(order), ranks[order]
             a, b = np.split(np.argsort(order)[ends], 2)
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[root]})
 
     shares = edges.toDF("a", "b").distinct().hint("rebalance", "a")
-    return shares.mapInPandas(contract, "node string, root string, rank bigint")
+    ranked = shares.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    return ranked.mapInArrow(contract, "node string, root string, rank bigint")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -74,34 +78,32 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _search_in_tasks(memberships: DataFrame) -> DataFrame:
     """Breadth-first search of components of bounded size, many per task and each one whole."""
-
-    def search(links: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = {}, {}
-        for node, group in zip(links["node"], links["group"], strict=True):
-            groups_of.setdefault(node, []).append(group)
-            members_of.setdefault(group, []).append(node)
+    schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
+
+    def search(links: Iterator[dict]) -> Iterator[dict]:
+        groups_of, members_of, seen = {}, {}, set()
+        for link in links:
+            groups_of.setdefault(link["node"], []).append(link["group"])
+            members_of.setdefault(link["group"], []).append(link["node"])
+            if link["is_source"]:
+                seen.add(link["node"])
         # The queue stays ordered by distance and then by source, so the first visit is the best.
-        queue = [(node, 0, node) for node in sorted(set(links["node"][links["is_source"]]))]
-        seen = {node for node, _, _ in queue}
+        queue = [(node, 0, node) for node in sorted(seen)]
         for node, hops, source in queue:
             for group in groups_of[node]:
-                new = [member for member in members_of.pop(group, ()) if member not in seen]
-                seen.update(new)
-                queue.extend((member, hops + 1, source) for member in new)
-        return pd.DataFrame(queue, columns=["node", "hops", "source"])
-
-    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
-        for batch in batches:
-            links = pd.concat([unfinished, batch], ignore_index=True)
-            may_go_on = links["component"] == links["component"].iloc[-1]
-            unfinished = links[may_go_on]
-            yield search(links[~may_go_on])
-        if unfinished is not None:
-            yield search(unfinished)
+                for member in set(members_of.pop(group, ())) - seen:
+                    seen.add(member)
+                    queue.append((member, hops + 1, source))
+                    yield {"node": member, "hops": hops + 1, "source": source}
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = (link for batch in batches for link in batch.to_pylist())
+        found = (row for _, component in groupby(links, itemgetter("component")) for row in search(component))
+        for rows in batched(found, 10_000):
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
 
     together = memberships.repartition("component").sortWithinPartitions("component")
-    return together.mapInPandas(search_all, "node string, hops int, source string").where(F.col("hops") > 0)
+    return together.mapInArrow(search_all, "node string, hops int, source string")
 
 
 def _search_by_joins(memberships: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.session import fits_broadcast
+
 SALTS = 8
 
 # Days are dealt into stripes, a fortnight at a time; after a year the stripes repeat.
@@ -14,12 +16,6 @@ STRIPE_DAYS = 14
 STRIPES = 26
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -33,7 +29,7 @@ def lookup(
     With ``salt_by``, those columns of ``rows`` also spread every key over ``SALTS`` routes from the
     start. The table is copied once per route, so use it where the table is far the smaller side.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, list(on), how)
     base = F.hash(*on).cast("bigint")
     route = base + F.pmod(F.hash(*salt_by), F.lit(SALTS)) if salt_by else base

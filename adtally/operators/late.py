@@ -46,9 +46,14 @@ def best_versions(versions: DataFrame) -> DataFrame:
     return best.select(*FACTS.key, "best.*").select(versions.columns)
 
 
+def loaded_versions(facts: DataFrame, late: DataFrame) -> DataFrame:
+    """The facts whose key a late row has."""
+    return facts.join(late.select(*FACTS.key).distinct(), list(FACTS.key), "left_semi")
+
+
 def winners(facts: DataFrame, late: DataFrame) -> DataFrame:
     """The late rows that add a fact or beat the loaded one, whose precedence columns are in ``former``."""
-    loaded = facts.select(*FACTS.key, F.struct(*PRECEDENCE).alias("former"))
+    loaded = loaded_versions(facts, late).select(*FACTS.key, F.struct(*PRECEDENCE).alias("former"))
     contest = best_versions(late).join(loaded, list(FACTS.key), "left")
     return contest.where(F.col("former").isNull() | (F.struct(*PRECEDENCE) > F.col("former")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtally.functions.ids import flight_of, placement_of
 from adtally.operators.conflicts import CREATIVE, FALLBACK, conflict_timeline
 from adtally.operators.joins import join_covering, lookup
-from adtally.operators.ranges import calendar_days
+from adtally.operators.ranges import calendar_days, covered_once, merge_ranges
 from adtally.schemas import MAPS
 
 
@@ -67,12 +67,22 @@ def claims(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame) -> DataFr
     return by_placement(per_creative.unionByName(per_flight, allowMissingColumns=True))
 
 
+def _flight_ranges(maps: DataFrame) -> DataFrame:
+    return by_placement(active(maps)).select("placement_id", "date_start", "date_end", flight_of().alias("flight_id"))
+
+
 def with_covering_flights(rows: DataFrame, maps: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``flight_id`` of each active mapping that covers a row's placement and date."""
-    flights = by_placement(active(maps)).select(
-        "placement_id", "date_start", "date_end", flight_of().alias("flight_id")
+    return join_covering(rows, _flight_ranges(maps), ["placement_id"], how).drop("date_start", "date_end")
+
+
+def sole_flights(maps: DataFrame) -> DataFrame:
+    """The periods in which all of a placement's active mappings name the same flight; they never overlap."""
+    held = merge_ranges(_flight_ranges(maps), ["placement_id", "flight_id"])
+    alone = covered_once(held, ["placement_id"]).toDF("placement_id", "first_day", "last_day")
+    return join_covering(alone, held, ["placement_id"], day="first_day").select(
+        "placement_id", "flight_id", F.col("first_day").alias("date_start"), F.col("last_day").alias("date_end")
     )
-    return join_covering(rows, flights, ["placement_id"], how).drop("date_start", "date_end")
 
 
 def of_shared_flights(rows: DataFrame, maps: DataFrame) -> DataFrame:

@@ -20,9 +20,13 @@ from adtally.operators.attribution import Inputs, attribute, line_item_days, rep
 from adtally.operators.joins import lookup
 from adtally.operators.triggers import KEY_COLLISION, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, ID_TYPES, IMPORT, LINE_ITEM
+from adtally.session import estimated_bytes
 
 SCOPE = (ID_TYPE, "scope_id")
 
+# Facts smaller than this are read whole, which is quicker than finding out what to skip.
+MIN_PRUNED_BYTES = 32 * 2**20
+
 # Up to this many ids become a filter that Parquet or the database applies while reading.
 MAX_PUSHED_IDS = 200
 
@@ -59,6 +63,8 @@ def _prune_facts(facts: DataFrame, **wanted: DataFrame) -> DataFrame:
     The ids are counted first. Beyond ``MAX_BROADCAST_IDS`` all facts stay, and the joins that
     follow do the selecting after the facts have been summed.
     """
+    if estimated_bytes(facts) < MIN_PRUNED_BYTES:
+        return facts
     tagged = [ids.toDF("id").withColumn("column", F.lit(column)) for column, ids in wanted.items()]
     counts = dict(reduce(DataFrame.union, tagged).groupBy("column").count().collect())
     if sum(counts.values()) > MAX_BROADCAST_IDS:
@@ -77,13 +83,18 @@ def _placements(maps: DataFrame) -> DataFrame:
 
 
 def attribute_for(inputs: Inputs, ids: DataFrame) -> DataFrame:
-    """Attributed delivery that is complete for the scopes of ``ids``, and may hold parts of others."""
-    facts = _prune_facts(
-        inputs.facts,
-        placement_id=_placements(maps_in_scope(inputs.maps, ids)),
-        import_record_id=of_type(ids, IMPORT).select(requested_import()),
+    """Attributed delivery that is complete for the scopes of ``ids``, and may hold parts of others.
+
+    Only requested imports are kept apart; all others are summed under a null ``import_record_id``.
+    """
+    imports = of_type(ids, IMPORT).select(requested_import().alias("import_record_id")).distinct()
+    placements = _placements(maps_in_scope(inputs.maps, ids))
+    narrowed = replace(
+        inputs,
+        facts=_prune_facts(inputs.facts, placement_id=placements, import_record_id=imports),
+        metadata=lookup(inputs.metadata, imports.withColumn("requested", imports[0]), ["import_record_id"], "left"),
     )
-    return attribute(replace(inputs, facts=facts))
+    return attribute(narrowed, "requested").withColumnRenamed("requested", "import_record_id")
 
 
 def delivery_by_request(inputs: Inputs, ids: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def all_colliding_scopes(inputs: Inputs) -> DataFrame:
     """Every scope that cannot be refreshed, found from the few flights that have several codes."""
     maps = mappings.of_shared_flights(inputs.maps, inputs.maps)
     facts = _prune_facts(inputs.facts, placement_id=_placements(maps))
-    return colliding_scopes(attribute(replace(inputs, facts=facts, maps=maps)), inputs.maps)
+    return colliding_scopes(attribute(replace(inputs, facts=facts, maps=maps), "import_record_id"), inputs.maps)
 
 
 def flag_collisions(triggers: DataFrame, colliding: DataFrame) -> DataFrame:

@@ -71,7 +71,9 @@ def stream_position() -> Column:
 
 def decode(batches: DataFrame) -> DataFrame:
     """Turn batches into triggers. A bad record gets an ``error`` instead of a type and an id."""
-    return unpack(batches).select(stream_position().alias("seq"), "*", F.inline(F.array(decode_message(F.col("data")))))
+    # Decoding costs far more than moving a record, so a large batch is first shared among tasks.
+    records = unpack(batches).repartition("batch_id", "pos")
+    return records.select(stream_position().alias("seq"), "*", F.inline(F.array(decode_message(F.col("data")))))
 
 
 def encode(triggers: DataFrame) -> DataFrame:

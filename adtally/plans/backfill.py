@@ -41,8 +41,9 @@ def queue_requests(warehouse: Warehouse, requests: DataFrame, stream_dir: str, s
 
 def outdated_flights(facts: DataFrame, metadata: DataFrame, maps: DataFrame, report: DataFrame) -> DataFrame:
     """The flights whose newest import was loaded after their last refresh, or that never had one."""
-    load_times = metadata.groupBy("import_record_id").agg(F.max("imported_at").alias("imported_at")).dropna()
-    days = with_import_details(facts.select(*PLACEMENT_DAY).distinct(), load_times)
+    latest_load = F.max("imported_at").alias("imported_at")
+    load_times = metadata.groupBy("import_record_id").agg(latest_load).dropna()
+    days = with_import_details(facts, load_times).groupBy(*PLACEMENT_DAY).agg(latest_load)
     imported = (
         mappings.with_covering_flights(days, maps)
         .groupBy("flight_id")

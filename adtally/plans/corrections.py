@@ -18,12 +18,15 @@ QUARANTINED_FACTS = TableSpec("quarantined_facts", {**FACTS.types, "missing_colu
 
 
 def _upsert_facts(warehouse: Warehouse, versions: DataFrame) -> None:
-    facts = warehouse.table(FACTS)
-    with Scratch(warehouse.spark) as scratch:
-        winning = scratch.save(late.winners(facts.read(), versions))
+    def old_and_new_imports(facts: DataFrame) -> DataFrame:
         # A corrected fact leaves the bucket of its former import for that of its new one.
-        imports = winning.select("import_record_id").union(winning.select("former.import_record_id")).dropna()
-        facts.update(lambda stored: late.replace_facts(stored, winning), near=imports)
+        return late.loaded_versions(facts, versions).unionByName(versions)
+
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(FACTS).update(
+            lambda facts: late.replace_facts(facts, scratch.save(late.winners(facts, versions))),
+            near=old_and_new_imports,
+        )
 
 
 def load_late_facts(warehouse: Warehouse, late_facts: DataFrame) -> None:

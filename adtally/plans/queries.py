@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import DEFAULT_AS_OF
 from adtally.operators import attribution, late, scopes, triggers
-from adtally.operators.attribution import Inputs
 from adtally.plans import backfill, corrections, previews, refresh, report, upkeep
+from adtally.plans.inputs import read_inputs, read_requested_ids, read_requests
 from adtally.schemas import (
     FACTS,
     FLIGHT,
@@ -28,22 +28,11 @@ from adtally.schemas import (
     REQUESTS,
     TRIGGER_BATCHES,
 )
-from adtally.sources.folder import ParquetFolder, read_table
+from adtally.sources.folder import read_table
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The five input tables of a folder."""
-    return Inputs.load(ParquetFolder(spark, data_dir).read)
-
-
-def read_requests(spark: SparkSession, data_dir: str, *id_types: str) -> DataFrame:
-    """A folder's refresh requests as triggers; all of them unless types are given."""
-    requests = read_table(spark, data_dir, REQUESTS)
-    return triggers.validate(triggers.of_type(requests, *id_types) if id_types else requests)
-
-
 def _report_after(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
     refresh.apply_requests(warehouse, requests, as_of)
     return warehouse.read(REPORT)
@@ -74,7 +63,7 @@ def delivery_by_logged_provider(spark: SparkSession, data_dir: str, as_of: datet
 
 def expected_delivery_by_request(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The rows that each requested line item, flight and import would write."""
-    ids = triggers.distinct_ids(read_requests(spark, data_dir))
+    ids = read_requested_ids(spark, data_dir)
     return scopes.expected_by_request(read_inputs(spark, data_dir), ids, as_of)
 
 
@@ -194,7 +183,7 @@ def affected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what each request would add, replace and tombstone."""
-    ids = triggers.distinct_ids(read_requests(spark, data_dir))
+    ids = read_requested_ids(spark, data_dir)
     return previews.impact(read_inputs(spark, data_dir), read_table(spark, data_dir, REPORT), ids)
 
 
@@ -205,7 +194,7 @@ def independent_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placements and date spans that each requested line item or flight has to read."""
-    ids = triggers.distinct_ids(read_requests(spark, data_dir))
+    ids = read_requested_ids(spark, data_dir)
     return previews.mapping_spans(read_table(spark, data_dir, MAPS), ids)
 
 

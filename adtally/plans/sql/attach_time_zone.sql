@@ -1,4 +1,3 @@
-SELECT import_record_id, placement_id, date,
-       sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks, time_zone
+SELECT placement_id, date, time_zone, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks
 FROM ${zoned_facts}
 GROUP BY ALL

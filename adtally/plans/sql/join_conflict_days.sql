@@ -1,3 +1,3 @@
-SELECT f.date, d.li_code, f.time_zone, f.placement_id, f.import_record_id, f.impressions, f.clicks
+SELECT f.date, d.li_code, f.time_zone, f.placement_id, f.impressions, f.clicks
 FROM ${attach_time_zone} f
 JOIN ${distinct_placement_days} d ON d.vendor_id = CAST(f.placement_id AS VARCHAR) AND d.date = f.date

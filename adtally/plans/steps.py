@@ -14,21 +14,17 @@ from adtally.operators.conflicts import CREATIVE, FALLBACK, VETOED
 from adtally.operators.ranges import calendar_days
 from adtally.operators.reconcile import Changes
 from adtally.plans import previews, report
-from adtally.plans.queries import read_inputs, read_requests
+from adtally.plans.inputs import read_inputs, read_requested_ids, read_requests
 from adtally.plans.refresh import Refresh, store_changes
-from adtally.schemas import FACTS, FLIGHT, ID, IMPORT, LINE_ITEM, MAPS, MEASURES, REPORT
+from adtally.schemas import FACTS, FLIGHT, ID, IMPORT, IMPORT_METADATA, LINE_ITEM, MAPS, MEASURES, REPORT
 from adtally.session import side_by_side
-from adtally.sources.folder import ParquetFolder, read_table
+from adtally.sources.folder import ParquetFolder, read_table, read_tables
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 
 
-def _requested_ids(spark: SparkSession, data_dir: str, *id_types: str) -> DataFrame:
-    return triggers.distinct_ids(read_requests(spark, data_dir, *id_types))
-
-
 def _requested_maps(spark: SparkSession, data_dir: str, id_type: str) -> DataFrame:
-    selected = scopes.maps_in_scope(read_table(spark, data_dir, MAPS), _requested_ids(spark, data_dir, id_type))
+    selected = scopes.maps_in_scope(read_table(spark, data_dir, MAPS), read_requested_ids(spark, data_dir, id_type))
     return selected.select(MAPS.columns)
 
 
@@ -73,13 +69,13 @@ def scope_flight_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_import_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the requested imports, with the id as it was requested."""
-    facts = scopes.facts_in_scope(read_table(spark, data_dir, FACTS), _requested_ids(spark, data_dir, IMPORT))
+    facts = scopes.facts_in_scope(read_table(spark, data_dir, FACTS), read_requested_ids(spark, data_dir, IMPORT))
     return facts.select(ID, "import_record_id", *FACTS.key, *MEASURES)
 
 
 def scope_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested id has anything to write."""
-    return previews.scopes_with_rows(read_inputs(spark, data_dir), _requested_ids(spark, data_dir))
+    return previews.scopes_with_rows(read_inputs(spark, data_dir), read_requested_ids(spark, data_dir))
 
 
 def active_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +100,8 @@ def distinct_placement_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery per placement, day and import, labelled with the import's zone."""
-    inputs = read_inputs(spark, data_dir)
-    return attribution.with_time_zone(attribution.placement_days(inputs.facts), inputs.metadata).drop("n_facts")
+    """Delivery per placement, day and the zone of its import."""
+    return attribution.zoned_days(*read_tables(spark, data_dir, FACTS, IMPORT_METADATA))
 
 
 def exclude_conflicted(spark: SparkSession, data_dir: str) -> DataFrame:

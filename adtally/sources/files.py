@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -23,10 +23,6 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []

@@ -3,35 +3,21 @@
 from __future__ import annotations
 
 import re
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schemas import TableSpec
+from adtally.session import estimated_bytes
 from adtally.sources.files import Location
-
-
-class SchemaError(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
-
-
-class Source(Protocol):
-    """Anything that supplies input tables."""
-
-    spark: SparkSession
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now, with the declared columns."""
-
-    def check(self, spec: TableSpec) -> None:
-        """Raise ``SchemaError`` unless the table has the declared columns."""
-
-    def size(self, spec: TableSpec) -> int:
-        """Roughly how many bytes the table takes as Parquet."""
+from adtally.sources.source import SchemaError
+from adtally.sources.tables import Table
 
 
 class ParquetFolder:
-    """A folder that holds each table as ``NAME.parquet``, which is a file or a folder of files."""
+    """A folder that holds each table as ``NAME.parquet``, which is a file or a folder of files.
+
+    Tables that jobs have published there are read too, so one job's output folder can be another's input.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -41,6 +27,8 @@ class ParquetFolder:
         return f"{self.path}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if published := self._published(spec):
+            return published.read()
         return self.spark.read.schema(spec.ddl).parquet(self.path_of(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
@@ -48,6 +36,8 @@ class ParquetFolder:
 
     def check(self, spec: TableSpec) -> None:
         """Compare the files' own schema, because a missing column would just read as null."""
+        if self._published(spec):
+            return
         stored = dict(self.spark.read.parquet(self.path_of(spec)).dtypes)
         faults = [
             f"{name} is {stored.get(name, 'missing')}, expected {kind}"
@@ -58,7 +48,11 @@ class ParquetFolder:
             raise SchemaError(f"{spec.name}: {'; '.join(faults)}")
 
     def size(self, spec: TableSpec) -> int:
-        return Location(self.spark, self.path_of(spec)).size()
+        return estimated_bytes(self.read(spec))
+
+    def _published(self, spec: TableSpec) -> Table | None:
+        table = Table(Location(self.spark, f"{self.path}/{spec.name}"), spec)
+        return table if table.exists() else None
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

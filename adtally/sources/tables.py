@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from adtally.schemas import TableSpec
 from adtally.sources.files import Location
-from adtally.sources.folder import Source
+from adtally.sources.source import Source
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 WRITE_RETRIES = 3
 
+type Transform = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Other jobs kept changing a table while this one tried to."""
@@ -76,7 +78,7 @@ class Table:
         """The current rows; with ``near``, only the buckets of the ``bucket_by`` values in it."""
         version = self._current()
         if version is None:
-            return self._seed.read(self.spec) if self._seed else no_rows(self.spark, self.spec)
+            return self._unwritten()
         return self._scan(version, version.folders if near is None else self._touched(version, near))
 
     def replace(self, rows: DataFrame) -> None:
@@ -85,29 +87,26 @@ class Table:
 
     def update(
         self,
-        change: Callable[[DataFrame], DataFrame],
-        near: DataFrame | None = None,
+        change: Transform,
+        near: DataFrame | Transform | None = None,
         epoch: Epoch | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace stored rows by ``change(stored)``, at most once per ``epoch``.
 
-        ``near`` must hold every ``bucket_by`` value that the change adds, alters or removes; other
-        buckets are neither read nor written. ``audit`` sees the written table before anyone else
-        does, and can raise to withhold it. If another job publishes first, the change is applied
-        again on top of that job's result.
+        ``near`` holds, or derives from the whole table, every ``bucket_by`` value that the change
+        adds, alters or removes; other buckets are left as they are. ``audit`` sees the new table
+        before anyone else does, and can raise to withhold it. If another job publishes first, the
+        change is applied again on top of that job's result.
         """
         for _ in range(1 + WRITE_RETRIES):
-            base = self._current()
-            if base is None:
-                base, touched, stored = Version(0, self._bucket_count()), set(), self.read()
-            elif epoch and base.includes(epoch):
+            base = self._current() or Version(0, self._bucket_count())
+            if epoch and base.includes(epoch):
                 return
-            else:
-                touched = set(base.folders) if near is None else self._touched(base, near)
-                if near is not None and not touched:
-                    return
-                stored = self._scan(base, touched)
+            touched = base.folders.keys()
+            if base.number and near is not None:
+                touched = self._touched(base, near(self._scan(base, touched)) if callable(near) else near)
+            stored = self._scan(base, touched) if base.number else self._unwritten()
             kept = {bucket: folder for bucket, folder in base.folders.items() if bucket not in touched}
             folders = kept | self._write(change(stored), base.buckets)
             epochs = base.epochs | ({epoch.stream: epoch.number} if epoch else {})
@@ -127,6 +126,9 @@ class Table:
         version = self._current()
         return sorted(self._paths(version, version.folders)) if version else []
 
+    def _unwritten(self) -> DataFrame:
+        return self._seed.read(self.spec) if self._seed else no_rows(self.spark, self.spec)
+
     def _bucket_count(self) -> int:
         if self.spec.bucket_by is None:
             return 1

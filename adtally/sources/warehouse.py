@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schemas import SOURCE_TABLES, TableSpec
 from adtally.sources.files import Location
-from adtally.sources.folder import ParquetFolder, Source
+from adtally.sources.folder import ParquetFolder
 from adtally.sources.scratch import Scratch
+from adtally.sources.source import Source
 from adtally.sources.tables import Log, Table
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.ids import flight_of
 from adtally.functions.measures import measure_sums
 from adtally.operators import late
-from adtally.operators.attribution import Inputs, attribute, creative_id, line_item_days
+from adtally.operators.attribution import FACT_COLUMNS, Inputs, attribute, creative_id, line_item_days
 from adtally.operators.joins import lookup
 from adtally.plans.corrections import QUARANTINED_FACTS
 from adtally.schemas import FACTS, MEASURES, PROVIDER, REPORT, TableSpec
@@ -57,7 +57,7 @@ def start_running_report(facts: DataFrame, warehouse: Warehouse, progress: Progr
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(*RUNNING_REPORT.key).agg(*measure_sums())
 
-    return maintain(facts, progress, warehouse.table(RUNNING_REPORT), add_up, summarize)
+    return maintain(facts.select(*FACT_COLUMNS), progress, warehouse.table(RUNNING_REPORT), add_up, summarize)
 
 
 def corrected_totals(facts: DataFrame, corrections: DataFrame, days: DataFrame) -> DataFrame:

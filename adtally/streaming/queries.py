@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import DEFAULT_AS_OF
 from adtally.operators import triggers
-from adtally.plans.queries import read_inputs
+from adtally.plans.inputs import read_inputs
 from adtally.schemas import FACTS, ID, ID_TYPE, IMPORT_LOG, LATE_FACTS, TRIGGER_BATCHES, TableSpec
 from adtally.sources.folder import ParquetFolder, read_table
 from adtally.sources.scratch import Scratch

@@ -159,7 +159,7 @@ def _queue(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Put a refresh of every outdated flight on the trigger stream."""
-    return backfill.queue_backfill(_warehouse(spark, args), args.to, _as_of(args), args.after_batch_id)
+    return backfill.queue_backfill(_warehouse(spark, args), args.to, _as_of(args))
 
 
 def _stream_of(spark: SparkSession, args: Namespace, spec: TableSpec, path: str | None) -> DataFrame:
@@ -227,7 +227,7 @@ def build_parser() -> ArgumentParser:
         _restate: [*folders, as_of],
         _apply_edits: [*folders, as_of],
         _queue: [*folders, as_of, ids, target],
-        _backfill: [*folders, as_of, target, _options("--after-batch-id", type=int, default=0, metavar="N")],
+        _backfill: [*folders, as_of, target],
         _export: [*folders, target],
         _snapshot: [*folders, _options("--database", **connection)],
         _validate: folders,

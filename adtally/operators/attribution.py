@@ -113,10 +113,15 @@ def expected_rows(inputs: Inputs, as_of: datetime) -> DataFrame:
     return line_item_days(attribute(inputs)).select(report_columns(as_of))
 
 
-def expected_rows_by_logged_provider(inputs: Inputs, import_log: DataFrame, as_of: datetime) -> DataFrame:
-    """The report with each import's logged vendor as its provider, using only that vendor's mappings."""
+def with_logged_vendor(metadata: DataFrame, import_log: DataFrame) -> DataFrame:
+    """The zone and the logged ``vendor`` of each metadata row; unlogged imports drop out."""
     vendors = import_log.select(F.col("id").alias("import_record_id"), "vendor")
-    logged = zoned_days(inputs.facts, lookup(inputs.metadata, vendors, ["import_record_id"]), "vendor")
+    return lookup(metadata.select("import_record_id", "report_time_zone"), vendors, ["import_record_id"])
+
+
+def expected_rows_by_vendor(inputs: Inputs, as_of: datetime) -> DataFrame:
+    """The report with the metadata's ``vendor`` as each import's provider, using only that vendor's mappings."""
+    logged = zoned_days(inputs.facts, inputs.metadata, "vendor")
     claimed = join_covering(logged, inputs.claims(), ["placement_id", "vendor"])
     return line_item_days(claimed, "vendor").select(report_columns(as_of, provider=F.col("vendor")))
 

@@ -21,7 +21,7 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, however the rows are skewed.
 
-    A table within the broadcast threshold is left to Spark, and nothing is shuffled. A larger one
+    A table within the session's broadcast threshold is broadcast, and nothing is shuffled. A larger one
     is joined on the key plus a route derived from it. That gives each side a shuffle of its own
     which no neighbouring aggregation shares, the one plan shape in which adaptive execution splits
     an oversized partition among as many tasks as it needs.
@@ -30,7 +30,7 @@ def lookup(
     start. The table is copied once per route, so use it where the table is far the smaller side.
     """
     if fits_broadcast(table):
-        return rows.join(table, list(on), how)
+        return rows.join(F.broadcast(table), list(on), how)
     base = F.hash(*on).cast("bigint")
     route = base + F.pmod(F.hash(*salt_by), F.lit(SALTS)) if salt_by else base
     routes = F.explode(F.sequence(base, base + (SALTS - 1))) if salt_by else base

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def sole_flights(maps: DataFrame) -> DataFrame:
     )
 
 
-def of_shared_flights(rows: DataFrame, maps: DataFrame) -> DataFrame:
+def of_shared_flights(rows: DataFrame, maps: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:
     """Keep rows whose ``li_code`` shares its flight with another code, adding ``flight_id``.
 
     Only such flights can have two report rows with one key.
@@ -97,7 +99,7 @@ def of_shared_flights(rows: DataFrame, maps: DataFrame) -> DataFrame:
         .where("is_shared")
         .select("flight_id")
     )
-    return lookup(rows.withColumn("flight_id", flight_of()), shared, ["flight_id"], "left_semi")
+    return lookup(rows.withColumn("flight_id", flight_of()), shared, ["flight_id"], "left_semi", salt_by)
 
 
 def apply_edits(maps: DataFrame, edits: DataFrame) -> DataFrame:

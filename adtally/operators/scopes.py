@@ -6,12 +6,11 @@ feed one report row. Conflicts and the calendar are never narrowed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import flight_of, requested_import, scope_id
@@ -20,19 +19,9 @@ from adtally.operators.attribution import Inputs, attribute, line_item_days, rep
 from adtally.operators.joins import lookup
 from adtally.operators.triggers import KEY_COLLISION, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, ID_TYPES, IMPORT, LINE_ITEM
-from adtally.session import estimated_bytes
 
 SCOPE = (ID_TYPE, "scope_id")
 
-# Facts smaller than this are read whole, which is quicker than finding out what to skip.
-MIN_PRUNED_BYTES = 32 * 2**20
-
-# Up to this many ids become a filter that Parquet or the database applies while reading.
-MAX_PUSHED_IDS = 200
-
-# Up to this many ids, at eight bytes each, are broadcast to drop other facts before any shuffle.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def _with_scopes(rows: DataFrame, *id_types: str) -> DataFrame:
     """Repeat each row once per type, with the ``scope_id`` of that type that it falls under."""
@@ -41,65 +30,40 @@ def _with_scopes(rows: DataFrame, *id_types: str) -> DataFrame:
     return rows.select("*", F.inline(F.array(*scopes)))
 
 
-def _match(rows: DataFrame, ids: DataFrame, *id_types: str) -> DataFrame:
+def _match(rows: DataFrame, ids: DataFrame, id_types: Sequence[str], salt_by: Sequence[str] = ()) -> DataFrame:
     """Pair rows with each of the distinct ``ids`` whose scope holds them."""
     requested = of_type(ids, *id_types).withColumn("scope_id", scope_id())
-    return lookup(_with_scopes(rows, *id_types), requested, SCOPE).drop("scope_id")
+    return lookup(_with_scopes(rows, *id_types), requested, SCOPE, salt_by=salt_by).drop("scope_id")
 
 
 def maps_in_scope(maps: DataFrame, ids: DataFrame) -> DataFrame:
     """Pair mappings with the line item and flight ids that select them."""
-    return _match(maps, ids, LINE_ITEM, FLIGHT)
+    return _match(maps, ids, [LINE_ITEM, FLIGHT])
 
 
 def facts_in_scope(facts: DataFrame, ids: DataFrame) -> DataFrame:
     """Pair facts with the import ids that select them."""
-    return _match(facts, ids, IMPORT)
-
-
-def _prune_facts(facts: DataFrame, **wanted: DataFrame) -> DataFrame:
-    """Drop facts that have none of the wanted ids in the named columns, where that is cheap.
-
-    The ids are counted first. Beyond ``MAX_BROADCAST_IDS`` all facts stay, and the joins that
-    follow do the selecting after the facts have been summed.
-    """
-    if estimated_bytes(facts) < MIN_PRUNED_BYTES:
-        return facts
-    tagged = [ids.toDF("id").withColumn("column", F.lit(column)) for column, ids in wanted.items()]
-    counts = dict(reduce(DataFrame.union, tagged).groupBy("column").count().collect())
-    if sum(counts.values()) > MAX_BROADCAST_IDS:
-        return facts
-
-    def is_wanted(column: str) -> Column:
-        if counts[column] <= MAX_PUSHED_IDS:
-            return F.col(column).isin({row[0] for row in wanted[column].collect()})
-        return F.col(column).isin(F.broadcast(wanted[column]))
-
-    return facts.where(reduce(or_, map(is_wanted, counts), F.lit(False)))
+    return _match(facts, ids, [IMPORT], salt_by=["placement_id", "date"])
 
 
-def _placements(maps: DataFrame) -> DataFrame:
-    return mappings.by_placement(mappings.active(maps)).select("placement_id")
+def imports_in_scope(ids: DataFrame) -> DataFrame:
+    """The distinct ``import_record_id`` values that the import ids name."""
+    return of_type(ids, IMPORT).select(requested_import().alias("import_record_id")).distinct()
 
 
 def attribute_for(inputs: Inputs, ids: DataFrame) -> DataFrame:
-    """Attributed delivery that is complete for the scopes of ``ids``, and may hold parts of others.
+    """Attributed delivery in which the requested imports are kept apart.
 
-    Only requested imports are kept apart; all others are summed under a null ``import_record_id``.
+    All other imports are summed under a null ``import_record_id``.
     """
-    imports = of_type(ids, IMPORT).select(requested_import().alias("import_record_id")).distinct()
-    placements = _placements(maps_in_scope(inputs.maps, ids))
-    narrowed = replace(
-        inputs,
-        facts=_prune_facts(inputs.facts, placement_id=placements, import_record_id=imports),
-        metadata=lookup(inputs.metadata, imports.withColumn("requested", imports[0]), ["import_record_id"], "left"),
-    )
-    return attribute(narrowed, "requested").withColumnRenamed("requested", "import_record_id")
+    imports = imports_in_scope(ids).withColumn("requested", F.col("import_record_id"))
+    marked = replace(inputs, metadata=lookup(inputs.metadata, imports, ["import_record_id"], "left"))
+    return attribute(marked, "requested").withColumnRenamed("requested", "import_record_id")
 
 
 def delivery_by_request(inputs: Inputs, ids: DataFrame) -> DataFrame:
     """Pair attributed delivery with each of the distinct ``ids`` whose scope holds it."""
-    return _match(attribute_for(inputs, ids), ids, *ID_TYPES)
+    return _match(attribute_for(inputs, ids), ids, ID_TYPES, salt_by=["date"])
 
 
 def expected_by_request(inputs: Inputs, ids: DataFrame, as_of: datetime) -> DataFrame:
@@ -111,7 +75,7 @@ def expected_by_request(inputs: Inputs, ids: DataFrame, as_of: datetime) -> Data
 def colliding_scopes(attributed: DataFrame, maps: DataFrame) -> DataFrame:
     """The flights and imports in whose scope two line items produce the same report key."""
     return (
-        _with_scopes(mappings.of_shared_flights(attributed, maps), FLIGHT, IMPORT)
+        _with_scopes(mappings.of_shared_flights(attributed, maps, salt_by=["date"]), FLIGHT, IMPORT)
         .groupBy(*SCOPE, "date", "flight_id", "creative_rtb_id", "time_zone")
         .agg((F.min("li_code") != F.max("li_code")).alias("collides"))
         .where("collides")
@@ -120,13 +84,6 @@ def colliding_scopes(attributed: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def all_colliding_scopes(inputs: Inputs) -> DataFrame:
-    """Every scope that cannot be refreshed, found from the few flights that have several codes."""
-    maps = mappings.of_shared_flights(inputs.maps, inputs.maps)
-    facts = _prune_facts(inputs.facts, placement_id=_placements(maps))
-    return colliding_scopes(attribute(replace(inputs, facts=facts, maps=maps), "import_record_id"), inputs.maps)
-
-
 def flag_collisions(triggers: DataFrame, colliding: DataFrame) -> DataFrame:
     """Give each trigger of a colliding scope the error ``key_collision``, unless it has one already."""
     faults = colliding.withColumn("fault", F.lit(KEY_COLLISION))

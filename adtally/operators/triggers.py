@@ -6,14 +6,11 @@ as long as nothing speaks against applying it.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import request_error, requested_flight, requested_import
 from adtally.functions.messages import decode_message, encode_message
-from adtally.functions.times import timestamp_literal
 from adtally.operators.joins import lookup
 from adtally.schemas import ID, ID_TYPE
 
@@ -81,15 +78,14 @@ def encode(triggers: DataFrame) -> DataFrame:
     return accepted(triggers).select("seq", F.col(ID).alias("partition_key"), encode_message().alias("data"))
 
 
-def pack(messages: DataFrame, sent_at: datetime) -> DataFrame:
-    """Put each message in a batch of its own, so that a failing one cannot take others with it."""
-    moment = timestamp_literal(sent_at)
-    record = F.struct(
-        F.col("seq").cast("string").alias("sequence_number"), "partition_key", moment.alias("arrived_at"), "data"
-    )
-    return messages.select(
-        F.col("seq").alias("batch_id"), moment.alias("received_at"), F.array(record).alias("records")
-    )
+def pack(messages: DataFrame, sent_at: Column) -> DataFrame:
+    """Put each message in a batch of its own, so that a failing one cannot take others with it.
+
+    This also turns any stream with a unique ``seq``, a ``partition_key`` and ``data`` into batches.
+    """
+    number = F.col("seq").cast("string").alias("sequence_number")
+    records = F.array(F.struct(number, "partition_key", sent_at.alias("arrived_at"), "data"))
+    return messages.select(F.col("seq").alias("batch_id"), sent_at.alias("received_at"), records.alias("records"))
 
 
 def stop_at_first_error(records: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.times import timestamp_literal
 from adtally.operators import mappings
 from adtally.operators.attribution import PLACEMENT_DAY, with_import_details
 from adtally.operators.reconcile import is_owned
 from adtally.operators.triggers import encode, pack, rejected, validate
 from adtally.plans.refresh import REJECTED_REQUESTS
-from adtally.schemas import FACTS, FLIGHT, IMPORT_METADATA, MAPS, REPORT, REQUESTS, TableSpec
+from adtally.schemas import FACTS, FLIGHT, IMPORT_METADATA, MAPS, REPORT, REQUESTS, TRIGGER_BATCHES, TableSpec
 from adtally.session import side_by_side
+from adtally.sources.files import Location
 from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.warehouse import Warehouse
 
@@ -23,11 +25,17 @@ OUTDATED_FLIGHTS = TableSpec(
 
 
 def _send(triggers: DataFrame, stream_dir: str, sent_at: datetime) -> None:
-    in_file_order(pack(encode(triggers), sent_at), "batch_id").write.mode("append").parquet(stream_dir)
+    """A batch's id is its trigger's ``seq``, moved up if need be to follow the batches already there."""
+    spark, messages = triggers.sparkSession, encode(triggers)
+    if Location(spark, stream_dir).exists():
+        last_sent = spark.read.schema(TRIGGER_BATCHES.ddl).parquet(stream_dir).agg(F.max("batch_id")).scalar()
+        (shift,) = messages.agg(F.min("seq").alias("first")).select(last_sent + 1 - F.col("first")).first()
+        messages = messages.withColumn("seq", F.col("seq") + max(shift or 0, 0))
+    in_file_order(pack(messages, timestamp_literal(sent_at)), "batch_id").write.mode("append").parquet(stream_dir)
 
 
 def queue_requests(warehouse: Warehouse, requests: DataFrame, stream_dir: str, sent_at: datetime) -> DataFrame:
-    """Add one batch per valid request to a stream folder; its ``batch_id`` is the request's ``seq``.
+    """Add one batch per valid request to the end of a stream folder, in ``seq`` order.
 
     Invalid requests are returned with their reason, and published as ``rejected_requests``.
     """
@@ -54,14 +62,13 @@ def outdated_flights(facts: DataFrame, metadata: DataFrame, maps: DataFrame, rep
     return imported.join(updated, "flight_id", "left").where(behind)
 
 
-def queue_backfill(warehouse: Warehouse, stream_dir: str, sent_at: datetime, after_batch_id: int = 0) -> DataFrame:
-    """Queue a refresh of each outdated flight, in batches numbered on from ``after_batch_id``.
+def queue_backfill(warehouse: Warehouse, stream_dir: str, sent_at: datetime) -> DataFrame:
+    """Add a refresh of each outdated flight to the end of a stream folder.
 
     The flights are returned, and published as ``outdated_flights``.
     """
     table = warehouse.table(OUTDATED_FLIGHTS)
     table.replace(outdated_flights(*map(warehouse.read, (FACTS, IMPORT_METADATA, MAPS, REPORT))))
-    numbered = number_rows(table.read(), "number")
-    requests = numbered.select(F.col("number") + after_batch_id, F.lit(FLIGHT), "flight_id").toDF(*REQUESTS.columns)
+    requests = number_rows(table.read(), "seq").select("seq", F.lit(FLIGHT), "flight_id").toDF(*REQUESTS.columns)
     _send(validate(requests), stream_dir, sent_at)
     return table.read()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import triggers
+from adtally.operators import pruning, triggers
 from adtally.operators.attribution import Inputs
 from adtally.schemas import REQUESTS
 from adtally.sources.folder import ParquetFolder, read_table
+from adtally.sources.scratch import Scratch
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -24,3 +25,8 @@ def read_requests(spark: SparkSession, data_dir: str, *id_types: str) -> DataFra
 def read_requested_ids(spark: SparkSession, data_dir: str, *id_types: str) -> DataFrame:
     """Each valid pair of type and id among a folder's refresh requests, once."""
     return triggers.distinct_ids(read_requests(spark, data_dir, *id_types))
+
+
+def read_requested_inputs(spark: SparkSession, data_dir: str, *id_types: str) -> Inputs:
+    """A folder's input tables, cut down to what its refresh requests need."""
+    return pruning.for_ids(read_inputs(spark, data_dir), read_requested_ids(spark, data_dir, *id_types), Scratch(spark))

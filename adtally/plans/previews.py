@@ -124,5 +124,5 @@ def import_spans(facts: DataFrame) -> DataFrame:
 def mappings_near_imports(facts: DataFrame, maps: DataFrame) -> DataFrame:
     """The active mappings whose range overlaps an import's date span on their placement."""
     overlaps = (F.col("date_start") <= F.col("max_date")) & (F.col("date_end") >= F.col("min_date"))
-    paired = lookup(import_spans(facts), mappings.active(maps), ["vendor_id"], salt_by=["import_record_id"])
+    paired = lookup(import_spans(facts), mappings.active(maps), ["vendor_id"])
     return paired.where(overlaps).select("import_record_id", *MAPS.key)

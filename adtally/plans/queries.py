@@ -6,6 +6,7 @@ The input folder is never changed. Jobs that write do so in a new warehouse unde
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import DEFAULT_AS_OF
 from adtally.operators import attribution, late, scopes, triggers
 from adtally.plans import backfill, corrections, previews, refresh, report, upkeep
-from adtally.plans.inputs import read_inputs, read_requested_ids, read_requests
+from adtally.plans.inputs import read_inputs, read_requested_ids, read_requested_inputs, read_requests
 from adtally.schemas import (
     FACTS,
     FLIGHT,
@@ -57,14 +58,15 @@ def fallback_delivery(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
 
 def delivery_by_logged_provider(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The report with providers taken from the import log."""
-    import_log = read_table(spark, data_dir, IMPORT_LOG)
-    return attribution.expected_rows_by_logged_provider(read_inputs(spark, data_dir), import_log, as_of)
+    inputs = read_inputs(spark, data_dir)
+    logged = attribution.with_logged_vendor(inputs.metadata, read_table(spark, data_dir, IMPORT_LOG))
+    return attribution.expected_rows_by_vendor(replace(inputs, metadata=Scratch(spark).save(logged)), as_of)
 
 
 def expected_delivery_by_request(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The rows that each requested line item, flight and import would write."""
     ids = read_requested_ids(spark, data_dir)
-    return scopes.expected_by_request(read_inputs(spark, data_dir), ids, as_of)
+    return scopes.expected_by_request(read_requested_inputs(spark, data_dir), ids, as_of)
 
 
 def reconcile(
@@ -178,18 +180,19 @@ def plan_backfill(
 
 def affected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that each request touches."""
-    return previews.touched_flights(read_inputs(spark, data_dir), read_requests(spark, data_dir))
+    return previews.touched_flights(read_requested_inputs(spark, data_dir), read_requests(spark, data_dir))
 
 
 def request_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: what each request would add, replace and tombstone."""
     ids = read_requested_ids(spark, data_dir)
-    return previews.impact(read_inputs(spark, data_dir), read_table(spark, data_dir, REPORT), ids)
+    return previews.impact(read_requested_inputs(spark, data_dir), read_table(spark, data_dir, REPORT), ids)
 
 
 def independent_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests in groups that share no flight."""
-    return previews.independent_groups(read_inputs(spark, data_dir), read_requests(spark, data_dir), Scratch(spark))
+    inputs = read_requested_inputs(spark, data_dir, IMPORT)
+    return previews.independent_groups(inputs, read_requests(spark, data_dir), Scratch(spark))
 
 
 def map_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

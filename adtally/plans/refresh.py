@@ -9,6 +9,7 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.operators import pruning
 from adtally.operators.attribution import Inputs
 from adtally.operators.reconcile import Changes, net_changes
 from adtally.operators.scopes import attribute_for, colliding_scopes, flag_collisions
@@ -35,8 +36,10 @@ class Refresh:
     @classmethod
     def prepare(cls, inputs: Inputs, triggers: DataFrame, scratch: Scratch, stop_on_error: bool = False) -> Refresh:
         """Judge the triggers. With ``stop_on_error``, a failing stream record ends its batch."""
-        attributed = scratch.save(attribute_for(inputs, distinct_ids(triggers)))
-        judged = flag_collisions(triggers, colliding_scopes(attributed, inputs.maps))
+        ids = distinct_ids(triggers)
+        needed = pruning.for_ids(inputs, ids, scratch)
+        attributed = scratch.save(attribute_for(needed, ids).drop("placement_id"))
+        judged = flag_collisions(triggers, colliding_scopes(attributed, needed.maps))
         return cls(scratch.save(stop_at_first_error(judged) if stop_on_error else judged), attributed, scratch)
 
     def changes(self, as_of: datetime) -> Changes:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 
-REBUILT_REPORT = replace(REPORT, name="expected_delivery")
+REBUILT_REPORT = TableSpec("expected_delivery", REPORT.types)
 UNRECONCILED_FLIGHTS = TableSpec("unreconciled_flights", {"flight_id": "string", "n_repeated_keys": "bigint"})
 
 

@@ -14,7 +14,7 @@ from adtally.operators.conflicts import CREATIVE, FALLBACK, VETOED
 from adtally.operators.ranges import calendar_days
 from adtally.operators.reconcile import Changes
 from adtally.plans import previews, report
-from adtally.plans.inputs import read_inputs, read_requested_ids, read_requests
+from adtally.plans.inputs import read_inputs, read_requested_ids, read_requested_inputs, read_requests
 from adtally.plans.refresh import Refresh, store_changes
 from adtally.schemas import FACTS, FLIGHT, ID, IMPORT, IMPORT_METADATA, LINE_ITEM, MAPS, MEASURES, REPORT
 from adtally.session import side_by_side
@@ -75,7 +75,7 @@ def scope_import_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested id has anything to write."""
-    return previews.scopes_with_rows(read_inputs(spark, data_dir), read_requested_ids(spark, data_dir))
+    return previews.scopes_with_rows(read_requested_inputs(spark, data_dir), read_requested_ids(spark, data_dir))
 
 
 def active_maps(spark: SparkSession, data_dir: str) -> DataFrame:

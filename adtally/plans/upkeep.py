@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.schemas import CALENDAR, FACTS, SOURCE_TABLES, TableSpec
 from adtally.session import side_by_side
+from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 
 
@@ -40,9 +41,9 @@ def take_snapshot(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, side_by_side(warehouse.spark, *(partial(copy, spec) for spec in SOURCE_TABLES)))
 
 
-def all_days(calendar: DataFrame, facts: DataFrame) -> DataFrame:
+def all_days(calendar: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
     """Every day from the first to the last that either table has, with ``added`` and ``n_facts``."""
-    known = (
+    known = scratch.save(
         facts.select(F.col("date").alias("report_date"), F.lit(True).alias("is_fact"))
         .union(calendar.select("report_date", F.lit(False)))
         .groupBy("report_date")
@@ -55,6 +56,6 @@ def all_days(calendar: DataFrame, facts: DataFrame) -> DataFrame:
 
 def complete_calendar(warehouse: Warehouse) -> DataFrame:
     """Close the calendar's gaps, in which flight totals are silently lost. Returns all its days."""
-    days = all_days(warehouse.read(CALENDAR), warehouse.read(FACTS))
+    days = all_days(warehouse.read(CALENDAR), warehouse.read(FACTS), Scratch(warehouse.spark))
     warehouse.table(CALENDAR).replace(days)
     return days

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -22,6 +23,7 @@ from adtally.sources.source import Source
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
+SLICES_PER_CORE = 4
 WRITE_RETRIES = 3
 
 type Transform = Callable[[DataFrame], DataFrame]
@@ -135,7 +137,7 @@ class Table:
         if self._buckets:
             return min(self._buckets, MAX_BUCKETS)
         by_size = self._seed.size(self.spec) // BUCKET_BYTES if self._seed else 0
-        return min(max(by_size, self.spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+        return min(max(by_size, ceil(self.spark.sparkContext.defaultParallelism / 2)), MAX_BUCKETS)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)
@@ -158,10 +160,14 @@ class Table:
         if buckets == 1:
             rows.write.parquet(folder.path)
             return {"0": name}
-        # Rebalancing gives a large bucket several writers and packs small ones together.
+        # Where buckets are few, each is salted into slices so that all cores share even the largest.
+        # Rebalancing then splits slices that are still too large, and packs small ones together.
+        slices = ceil(SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism / buckets)
+        salt = F.pmod(F.hash(*(self.spec.key or self.spec.columns)), F.lit(slices))
         (
-            rows.withColumn("bucket", self._bucket(buckets))
-            .hint("rebalance", "bucket")
+            rows.withColumns({"bucket": self._bucket(buckets), "slice": salt})
+            .hint("rebalance", "bucket", "slice")
+            .drop("slice")
             .sortWithinPartitions("bucket", *self.spec.sort_by)
             .write.partitionBy("bucket")
             .parquet(folder.path)

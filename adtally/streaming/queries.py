@@ -69,7 +69,7 @@ def decode_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success or failure of every batch, with the consumer's status message."""
     batches = read_table(spark, data_dir, TRIGGER_BATCHES)
-    return triggers.batch_statuses(batches, refresh.judge(batches, read_inputs(spark, data_dir)))
+    return triggers.batch_statuses(batches, refresh.screen(batches, read_inputs(spark, data_dir), Scratch(spark)))
 
 
 def reject_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators import scopes, triggers
-from adtally.operators.attribution import Inputs
+from adtally.operators import pruning, scopes, triggers
+from adtally.operators.attribution import Inputs, attribute
 from adtally.plans.refresh import Refresh, store_changes
 from adtally.schemas import ID, ID_TYPE, REPORT, TRIGGER_BATCHES, TableSpec
 from adtally.session import side_by_side
@@ -93,17 +93,18 @@ def refresh_from_folder(
     return warehouse.read(REPORT)
 
 
-def judge(batches: DataFrame, inputs: Inputs) -> DataFrame:
+def screen(batches: DataFrame, inputs: Inputs, scratch: Scratch) -> DataFrame:
     """Decide each record's ``error`` as the consumer would, without computing its rows."""
-    flagged = scopes.flag_collisions(triggers.decode(batches), scopes.all_colliding_scopes(inputs))
-    return triggers.stop_at_first_error(flagged)
+    shared = pruning.for_shared_flights(inputs, scratch)
+    colliding = scopes.colliding_scopes(attribute(shared, "import_record_id"), inputs.maps)
+    return triggers.stop_at_first_error(scopes.flag_collisions(triggers.decode(batches), colliding))
 
 
 def start_screening(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Write the consumer's logs without touching the report."""
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        judged = scratch.save(judge(arrived, Inputs.load(warehouse.read)))
+        judged = scratch.save(screen(arrived, Inputs.load(warehouse.read), scratch))
         side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, judged, epoch))
 
     return for_each_epoch(batches, progress, handle)

@@ -7,6 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adtally.functions.times import timestamp_literal
 from adtally.operators import triggers
 from adtally.schemas import ID, ID_TYPE, REQUESTS, TRIGGER_BATCHES
 from tests.builders import NOW, batch, encoded, frame, message, requests
@@ -80,7 +81,7 @@ def test_any_id_survives_encoding_and_decoding(spark, ids):
     ids = [*ids, '"\\/\x00\x1f\x7f\n 😀', "x" * 500]
     pairs = [("flight_id", value) for value in ids]
     messages = triggers.encode(triggers.validate(frame(spark, REQUESTS, requests(*pairs))))
-    decoded = triggers.decode(triggers.pack(messages, NOW)).orderBy("seq").collect()
+    decoded = triggers.decode(triggers.pack(messages, timestamp_literal(NOW))).orderBy("seq").collect()
 
     assert [(row[ID_TYPE], row[ID]) for row in decoded] == pairs
     for row in decoded:

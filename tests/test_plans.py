@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.analytics import flights
-from adtally.operators import attribution, scopes
+from adtally.operators import attribution, pruning
 from adtally.operators.joins import STRIPES, join_covering, lookup
 from adtally.plans.inputs import read_inputs
 from adtally.plans.refresh import requests_for
@@ -75,12 +75,22 @@ def test_the_report_reads_five_fact_columns_once_and_joins_on_keys(large, messy_
 
 
 @pytest.mark.parametrize(("id_type", "column"), [("flight_id", "placement_id"), ("import_id", "import_record_id")])
-def test_a_small_scope_is_pushed_into_the_fact_scan(large, messy_dir, monkeypatch, id_type, column):
-    monkeypatch.setattr(scopes, "MIN_PRUNED_BYTES", 0)
+def test_a_small_scope_is_pushed_into_the_fact_scan(large, messy_dir, scratch, monkeypatch, id_type, column):
+    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    monkeypatch.setattr(pruning, "MAX_FOCUSED_IDS", 0)
     ids = requests_for(large, id_type, ["5", "6"]).select(ID_TYPE, ID)
-    (scan,) = fact_scans(scopes.attribute_for(read_inputs(large, messy_dir), ids))
+    (scan,) = fact_scans(pruning.for_ids(read_inputs(large, messy_dir), ids, scratch).facts)
     assert f"In({column}, [" in scan.split("PushedFilters")[1]
 
 
+def test_a_small_scope_leaves_little_of_any_input(spark, samples, scratch, monkeypatch):
+    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    inputs = read_inputs(spark, str(samples / "sf0.01"))
+    ids = requests_for(spark, "import_id", inputs.facts.agg(F.max("import_record_id")).first()[0]).select(ID_TYPE, ID)
+    pruned = pruning.for_ids(inputs, ids, scratch)
+    for name in ("facts", "metadata", "maps", "conflicts"):
+        assert getattr(pruned, name).count() < getattr(inputs, name).count() / 10
+
+
 def test_top_creatives_are_cut_before_the_window_shuffle(large, messy_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(flights.top_creatives(read_table(large, messy_dir, REPORT))))

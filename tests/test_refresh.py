@@ -1,11 +1,11 @@
 """Refreshes against results worked out by hand, and against applying requests one by one."""
 
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, timedelta, timezone
 
 import pytest
 
-from adtally.operators import scopes
+from adtally.operators import pruning
 from adtally.plans import refresh, report
 from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
 from adtally.sources.warehouse import Warehouse
@@ -176,11 +176,10 @@ def test_a_list_of_requests_equals_applying_them_one_by_one(spark, tmp_path, ahe
     assert rows == one_by_one(messy_tables(seed))
 
 
-@pytest.mark.parametrize(("max_pushed", "max_broadcast"), [(1000, 1000), (0, 1000), (0, 0)])
-def test_every_way_of_pruning_facts_gives_the_same_report(spark, tmp_path, monkeypatch, max_pushed, max_broadcast):
-    monkeypatch.setattr(scopes, "MIN_PRUNED_BYTES", 0)
-    monkeypatch.setattr(scopes, "MAX_PUSHED_IDS", max_pushed)
-    monkeypatch.setattr(scopes, "MAX_BROADCAST_IDS", max_broadcast)
+@pytest.mark.parametrize("limit", ["MIN_PRUNED_BYTES", "MAX_PUSHED_IDS", "MAX_FOCUSED_IDS", "MAX_BROADCAST_IDS"])
+def test_every_way_of_pruning_gives_the_same_report(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    monkeypatch.setattr(pruning, limit, 0)
     tables = messy_tables(3) | {REQUESTS.name: requests(("li_code", "LI-5"), ("import_id", "6"), ("flight_id", "2"))}
     assert refreshed(spark, tmp_path, tables)[0] == one_by_one(tables)
 

@@ -139,9 +139,9 @@ def test_exported_files_follow_the_row_numbers(spark, messy_dir, tmp_path):
     assert [row[1:] for row in numbered] == [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
 
 
-def test_a_backfill_queues_one_readable_trigger_per_outdated_flight(spark, messy_dir, tmp_path):
+def test_each_backfill_queues_one_trigger_per_outdated_flight_behind_the_last(spark, messy_dir, tmp_path):
     warehouse = Warehouse.open(spark, messy_dir, str(tmp_path / "out"))
-    flights = backfill.queue_backfill(warehouse, str(tmp_path / "stream"), NOW, after_batch_id=500)
+    first, second = (backfill.queue_backfill(warehouse, str(tmp_path / "stream"), NOW) for _ in range(2))
     queued = triggers.decode(spark.read.schema(TRIGGER_BATCHES.ddl).parquet(str(tmp_path / "stream")))
-    assert rows_of(queued.select(ID_TYPE, ID)) == rows_of(flights.select(F.lit("flight_id"), "flight_id"))
-    assert sorted(row.batch_id for row in queued.collect()) == list(range(501, 501 + flights.count()))
+    assert rows_of(queued.select(ID_TYPE, ID)) == rows_of(first.union(second).select(F.lit("flight_id"), "flight_id"))
+    assert sorted(row.batch_id for row in queued.collect()) == list(range(1, 1 + 2 * first.count()))

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT placement_id, date, sum(impressions)::BIGINT AS impressions FROM raw_delivery WHERE impressions IS NOT NULL GROUP BY ALL
+    SELECT placement_id, date, sum(impressions)::BIGINT AS impressions
+    FROM raw_delivery WHERE impressions IS NOT NULL GROUP BY ALL
 ),
 judged AS (
     SELECT d.*, median(earlier.impressions)::DOUBLE AS baseline

@@ -4,7 +4,8 @@ days AS (
     FROM counted GROUP BY flight_id
 ),
 daily AS (
-    SELECT flight_id, date, coalesce(sum(impressions), 0)::BIGINT AS impressions, coalesce(sum(clicks), 0)::BIGINT AS clicks
+    SELECT flight_id, date, coalesce(sum(impressions), 0)::BIGINT AS impressions,
+           coalesce(sum(clicks), 0)::BIGINT AS clicks
     FROM days LEFT JOIN counted USING (flight_id, date) GROUP BY ALL
 )
 SELECT *, (sum(impressions) OVER so_far)::BIGINT AS running_impressions,

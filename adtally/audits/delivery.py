@@ -12,10 +12,12 @@ from adtally.operators.attribution import (
     PLACEMENT_DAY,
     Inputs,
     attribute,
+    counts_with_import_details,
     creative_id,
     line_item_days,
+    metadata_copies,
     trace,
-    with_metadata_copies,
+    with_import_details,
 )
 from adtally.operators.conflicts import CONFLICT, OFF_CALENDAR, OUTCOMES, VETOED
 from adtally.operators.joins import join_covering, join_null_safe
@@ -26,13 +28,13 @@ from adtally.sources.scratch import Scratch
 
 def _placement_days(inputs: Inputs) -> DataFrame:
     """Sum the facts that fare alike: those of one placement and day with as many metadata rows."""
-    facts = with_metadata_copies(inputs.facts, inputs.metadata)
-    return facts.groupBy(*PLACEMENT_DAY, "copies").agg(F.count("*").alias("n_facts"), *measure_totals())
+    counts = counts_with_import_details(inputs.facts, metadata_copies(inputs.metadata), "left")
+    return counts.groupBy(*PLACEMENT_DAY, "copies").agg(F.sum("n_facts").alias("n_facts"), *measure_totals())
 
 
 def traced_facts(inputs: Inputs) -> DataFrame:
     """Every fact with each mapping that covers it, and the outcome of that pairing."""
-    traced = trace(with_metadata_copies(inputs.facts, inputs.metadata), inputs)
+    traced = trace(with_import_details(inputs.facts, metadata_copies(inputs.metadata), "left"), inputs)
     return traced.select(*FACTS.key, "li_code", "creative_rtb_id", "vendor", "outcome", *MEASURES)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.attribution import with_import_details
+from adtally.operators.attribution import metadata_copies, with_import_details
 from adtally.operators.joins import lookup
 from adtally.operators.reconcile import repeated_keys
 from adtally.schemas import CONFLICTS, FACTS, IMPORT_METADATA, LATE_FACTS, MAPS, TableSpec
@@ -50,17 +50,16 @@ def input_rules(
     facts: DataFrame, late_facts: DataFrame, metadata: DataFrame, maps: DataFrame, conflicts: DataFrame
 ) -> list[TableRules]:
     """Every rule, by table. A comparison with null breaks none."""
-    described = metadata.select("import_record_id", F.lit(True).alias("has_metadata")).distinct()
     repeats = F.col("n_rows").isNotNull()
     reversed_range = F.col("date_start") > F.col("date_end")
     return [
         TableRules(
             FACTS,
-            with_import_details(facts, described, "left"),
+            with_import_details(facts, metadata_copies(metadata), "left"),
             {
                 "negative_count": F.least("impressions", "clicks") < 0,
                 "clicks_over_impressions": F.col("clicks") > F.col("impressions"),
-                "no_metadata": F.col("has_metadata").isNull(),
+                "no_metadata": F.col("copies").isNull(),
             },
         ),
         TableRules(

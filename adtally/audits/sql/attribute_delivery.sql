@@ -13,4 +13,5 @@ SELECT f.ad_id, f.placement_id, f.campaign_id, f.date, m.li_code, m.creative_rtb
        END AS outcome,
        f.impressions, f.clicks
 FROM raw_delivery f
-LEFT JOIN ${active_maps} m ON m.vendor_id = CAST(f.placement_id AS VARCHAR) AND f.date BETWEEN m.date_start AND m.date_end
+LEFT JOIN ${active_maps} m
+  ON m.vendor_id = CAST(f.placement_id AS VARCHAR) AND f.date BETWEEN m.date_start AND m.date_end

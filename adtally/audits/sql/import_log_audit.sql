@@ -1,5 +1,7 @@
 WITH ids AS (
-    SELECT id FROM import_records UNION SELECT import_record_id FROM import_metadata UNION SELECT import_record_id FROM raw_delivery
+    SELECT id FROM import_records
+    UNION SELECT import_record_id FROM import_metadata
+    UNION SELECT import_record_id FROM raw_delivery
 ),
 counted AS (
     SELECT ids.id AS import_record_id, logged.id IS NULL AS unlogged, vendor, status,

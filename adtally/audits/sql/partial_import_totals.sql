@@ -4,7 +4,8 @@ WITH shares AS (
     FROM ${counted_facts}
     GROUP BY ALL
 )
-SELECT *, (sum(impressions) OVER report_row)::BIGINT AS total_impressions, (sum(clicks) OVER report_row)::BIGINT AS total_clicks
+SELECT *, (sum(impressions) OVER report_row)::BIGINT AS total_impressions,
+       (sum(clicks) OVER report_row)::BIGINT AS total_clicks
 FROM shares
 WINDOW report_row AS (PARTITION BY date, li_code, creative_id, time_zone)
 QUALIFY count(*) OVER report_row > 1

@@ -34,7 +34,7 @@ from adtally.sources.folder import ParquetFolder, read_stream
 from adtally.sources.source import SchemaError
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming import delivery, monitors
-from adtally.streaming.refresh import OnError, start_refresh, start_screening
+from adtally.streaming.refresh import OnError, skipped_requests, start_refresh, start_screening
 from adtally.streaming.runner import Progress
 
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -162,6 +162,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return backfill.queue_backfill(_warehouse(spark, args), args.to, _as_of(args))
 
 
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Put the refreshes that the consumer skipped, and has not done since, back on the trigger stream."""
+    warehouse = _warehouse(spark, args)
+    backfill.queue_requests(warehouse, skipped_requests(warehouse), args.to, _as_of(args))
+
+
 def _stream_of(spark: SparkSession, args: Namespace, spec: TableSpec, path: str | None) -> DataFrame:
     return read_stream(spark, path or ParquetFolder(spark, args.input).path_of(spec), spec, args.max_files)
 
@@ -228,6 +234,7 @@ def build_parser() -> ArgumentParser:
         _apply_edits: [*folders, as_of],
         _queue: [*folders, as_of, ids, target],
         _backfill: [*folders, as_of, target],
+        _resend: [*folders, as_of, target],
         _export: [*folders, target],
         _snapshot: [*folders, _options("--database", **connection)],
         _validate: folders,

@@ -42,7 +42,8 @@ MARGIN = 1e-9
 
 
 def _described(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({"size": ad_size(), "pricing": label("placement_cost_structure"), "site": label("site_keyname")})
+    labels = {"size": ad_size(), "pricing": label("placement_cost_structure"), "site": label("site_keyname")}
+    return facts.withColumns(labels)
 
 
 def _times_factor(rows: DataFrame, level: Level, factors: DataFrame) -> DataFrame:

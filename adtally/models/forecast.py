@@ -39,8 +39,9 @@ def next_week(facts: DataFrame, last_day: date) -> DataFrame:
 
     placement, part_of_week = Window.partitionBy("placement_id"), Window.partitionBy("placement_id", "is_weekend")
     days, excess, shared = F.col("days"), F.col("excess"), F.col("shared_effect")
+    mean_size = F.sum("size").over(placement) / F.sum(days).over(placement)
     effects = (
-        weekdays.withColumn("excess", F.col("size") - days * F.sum("size").over(placement) / F.sum(days).over(placement))
+        weekdays.withColumn("excess", F.col("size") - days * mean_size)
         .withColumn(
             "shared_effect", F.sum(excess).over(part_of_week) / (F.sum(days).over(part_of_week) + WEEKEND_PRIOR_DAYS)
         )

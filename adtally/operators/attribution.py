@@ -16,6 +16,7 @@ from adtally.operators import mappings
 from adtally.operators.conflicts import FALLBACK, NO_METADATA, OFF_CALENDAR, UNMAPPED
 from adtally.operators.joins import join_covering, lookup
 from adtally.schemas import CALENDAR, CONFLICTS, FACTS, IMPORT_METADATA, MAPS, MEASURES, PROVIDER, TableSpec
+from adtally.session import fits_broadcast
 
 INPUT_TABLES = (FACTS, IMPORT_METADATA, MAPS, CONFLICTS, CALENDAR)
 
@@ -51,6 +52,17 @@ def with_import_details(rows: DataFrame, per_import: DataFrame, how: str = "inne
     return lookup(rows, per_import, ["import_record_id"], how, salt_by=PLACEMENT_DAY)
 
 
+def counts_with_import_details(facts: DataFrame, per_import: DataFrame, how: str = "inner") -> DataFrame:
+    """Like ``with_import_details``, for callers that go on to sum ``n_facts`` and the measures.
+
+    If the join has to shuffle, facts are summed per import, placement and day first.
+    """
+    counts = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
+    if not fits_broadcast(per_import):
+        counts = facts.groupBy("import_record_id", *PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
+    return with_import_details(counts, per_import, how)
+
+
 def zoned_days(facts: DataFrame, metadata: DataFrame, *apart_by: str) -> DataFrame:
     """Sum facts per placement, day and their import's ``time_zone``, once per metadata row.
 
@@ -64,7 +76,7 @@ def zoned_days(facts: DataFrame, metadata: DataFrame, *apart_by: str) -> DataFra
         .agg(F.count("*").alias("copies"))
     )
     weighted = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in MEASURES]
-    return with_import_details(facts.select(*FACT_COLUMNS), zones).groupBy(*PLACEMENT_DAY, *labels).agg(*weighted)
+    return counts_with_import_details(facts, zones).groupBy(*PLACEMENT_DAY, *labels).agg(*weighted)
 
 
 def attribute(inputs: Inputs, *apart_by: str) -> DataFrame:
@@ -126,15 +138,16 @@ def expected_rows_by_vendor(inputs: Inputs, as_of: datetime) -> DataFrame:
     return line_item_days(claimed, "vendor").select(report_columns(as_of, provider=F.col("vendor")))
 
 
-def with_metadata_copies(facts: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Add ``copies``: how many metadata rows a fact's import has, or null if it has none."""
-    return with_import_details(facts, metadata.groupBy("import_record_id").agg(F.count("*").alias("copies")), "left")
+def metadata_copies(metadata: DataFrame) -> DataFrame:
+    """How many metadata rows each import has, as ``copies``."""
+    return metadata.groupBy("import_record_id").agg(F.count("*").alias("copies"))
 
 
 def trace(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Pair facts or placement days that have ``copies`` with each covering mapping and its ``outcome``.
+    """Pair facts or placement days with each mapping that covers them, and name the ``outcome``.
 
-    Nothing drops out: a row that no mapping covers stays, without a line item.
+    The rows carry their metadata's ``copies``, null if there is none. Nothing drops out: a row that
+    no mapping covers stays, without a line item.
     """
     periods = mappings.by_placement(mappings.mapping_periods(inputs.maps, inputs.conflicts))
     paired = join_covering(rows, periods, ["placement_id"], "left")

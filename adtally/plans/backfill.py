@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import timestamp_literal
 from adtally.operators import mappings
-from adtally.operators.attribution import PLACEMENT_DAY, with_import_details
+from adtally.operators.attribution import PLACEMENT_DAY, counts_with_import_details
 from adtally.operators.reconcile import is_owned
 from adtally.operators.triggers import encode, pack, rejected, validate
 from adtally.plans.refresh import REJECTED_REQUESTS
@@ -51,7 +51,7 @@ def outdated_flights(facts: DataFrame, metadata: DataFrame, maps: DataFrame, rep
     """The flights whose newest import was loaded after their last refresh, or that never had one."""
     latest_load = F.max("imported_at").alias("imported_at")
     load_times = metadata.groupBy("import_record_id").agg(latest_load).dropna()
-    days = with_import_details(facts, load_times).groupBy(*PLACEMENT_DAY).agg(latest_load)
+    days = counts_with_import_details(facts, load_times).groupBy(*PLACEMENT_DAY).agg(latest_load)
     imported = (
         mappings.with_covering_flights(days, maps)
         .groupBy("flight_id")

@@ -9,7 +9,9 @@ versions AS (
 ),
 last_versions AS (
     SELECT * FROM versions
-    QUALIFY rank() OVER (PARTITION BY date, flight_id, creative_id, provider, time_zone ORDER BY seq DESC NULLS LAST) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY date, flight_id, creative_id, provider, time_zone ORDER BY seq DESC NULLS LAST
+    ) = 1
 ),
 marked AS (
     SELECT v.*, v.provider = 'doubleclick' AND EXISTS (

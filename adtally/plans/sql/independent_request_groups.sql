@@ -7,7 +7,8 @@ reachable (flight_id, other) AS (
 ),
 first_requests AS (SELECT flight_id, min(seq) AS seq FROM touched GROUP BY ALL),
 labels AS (
-    SELECT r.flight_id, min(f.seq) AS group_seq FROM reachable r JOIN first_requests f ON f.flight_id = r.other GROUP BY ALL
+    SELECT r.flight_id, min(f.seq) AS group_seq
+    FROM reachable r JOIN first_requests f ON f.flight_id = r.other GROUP BY ALL
 )
 SELECT DISTINCT seq, group_seq,
        count(DISTINCT seq) OVER (PARTITION BY group_seq) AS n_requests,

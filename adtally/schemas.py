@@ -19,7 +19,7 @@ ID_TYPES = (LINE_ITEM, FLIGHT, IMPORT)
 MEASURES = ("impressions", "clicks")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's name, its columns with their Spark SQL types, and how it is stored.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.schemas import TableSpec
+from adtally.session import estimated_bytes
 from adtally.sources.files import Location
 from adtally.sources.source import Source
 
@@ -62,8 +63,8 @@ def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
 class Table:
     """A table in hash buckets of one column, so that a change rewrites only the buckets it touches.
 
-    Until its first write the table reads as its namesake in ``seed``, or as empty. That write fixes
-    the number of buckets: ``buckets`` if given, else enough for the seed's size and the cluster.
+    Until its first write the table reads as its namesake in ``seed``, or as empty. Each write of
+    the whole table sets the number of buckets: ``buckets`` if given, else enough for its size.
     """
 
     def __init__(self, root: Location, spec: TableSpec, seed: Source | None = None, buckets: int | None = None):
@@ -102,17 +103,19 @@ class Table:
         change is applied again on top of that job's result.
         """
         for _ in range(1 + WRITE_RETRIES):
-            base = self._current() or Version(0, self._bucket_count())
+            base = self._current() or Version(0, 0)
             if epoch and base.includes(epoch):
                 return
-            touched = base.folders.keys()
             if base.number and near is not None:
-                touched = self._touched(base, near(self._scan(base, touched)) if callable(near) else near)
+                touched = self._touched(base, near(self._scan(base, base.folders)) if callable(near) else near)
+                buckets = base.buckets
+            else:
+                touched, buckets = set(base.folders), self._bucket_count(base)
             stored = self._scan(base, touched) if base.number else self._unwritten()
             kept = {bucket: folder for bucket, folder in base.folders.items() if bucket not in touched}
-            folders = kept | self._write(change(stored), base.buckets)
+            folders = kept | self._write(change(stored), buckets)
             epochs = base.epochs | ({epoch.stream: epoch.number} if epoch else {})
-            version = Version(base.number + 1, base.buckets, folders, epochs)
+            version = Version(base.number + 1, buckets, folders, epochs)
             if audit:
                 audit(self._scan(version, folders))
             if self._publish(version):
@@ -131,13 +134,12 @@ class Table:
     def _unwritten(self) -> DataFrame:
         return self._seed.read(self.spec) if self._seed else no_rows(self.spark, self.spec)
 
-    def _bucket_count(self) -> int:
+    def _bucket_count(self, base: Version) -> int:
         if self.spec.bucket_by is None:
             return 1
-        if self._buckets:
-            return min(self._buckets, MAX_BUCKETS)
-        by_size = self._seed.size(self.spec) // BUCKET_BYTES if self._seed else 0
-        return min(max(by_size, ceil(self.spark.sparkContext.defaultParallelism / 2)), MAX_BUCKETS)
+        size = max(estimated_bytes(self._scan(base, base.folders)), self._seed.size(self.spec) if self._seed else 0)
+        fitting = max(size // BUCKET_BYTES, ceil(self.spark.sparkContext.defaultParallelism / 2))
+        return min(self._buckets or fitting, MAX_BUCKETS)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)

@@ -77,6 +77,11 @@ def reject_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.rejected_records(_drain(spark, data_dir, refresh.start_screening, TRIGGER_BATCHES))
 
 
+def skipped_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshes that were lost behind failing records, as a request table that is ready to run."""
+    return refresh.skipped_requests(_drain(spark, data_dir, refresh.start_screening, TRIGGER_BATCHES))
+
+
 def stream_expected_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, built up from a stream of facts."""
     return _drain(spark, data_dir, delivery.start_running_report, FACTS).read(delivery.RUNNING_REPORT).drop("li_code")

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators import pruning, scopes, triggers
@@ -15,6 +16,7 @@ from adtally.plans.refresh import Refresh, store_changes
 from adtally.schemas import ID, ID_TYPE, REPORT, TRIGGER_BATCHES, TableSpec
 from adtally.session import side_by_side
 from adtally.sources.folder import read_stream
+from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.scratch import Scratch
 from adtally.sources.tables import Epoch
 from adtally.sources.warehouse import Warehouse
@@ -110,7 +112,17 @@ def start_screening(batches: DataFrame, warehouse: Warehouse, progress: Progress
     return for_each_epoch(batches, progress, handle)
 
 
+def _flagged_rejects(warehouse: Warehouse) -> DataFrame:
+    return triggers.flag_resends(warehouse.log(REJECTED_RECORDS).read(), warehouse.log(APPLIED_TRIGGERS).read())
+
+
 def rejected_records(warehouse: Warehouse) -> DataFrame:
     """The logged records that were not applied, and whether each is still worth sending again."""
-    flagged = triggers.flag_resends(warehouse.log(REJECTED_RECORDS).read(), warehouse.log(APPLIED_TRIGGERS).read())
-    return flagged.drop(ID_TYPE, ID)
+    return _flagged_rejects(warehouse).drop(ID_TYPE, ID)
+
+
+def skipped_requests(warehouse: Warehouse) -> DataFrame:
+    """A request table that makes up for the skipped records: each id once, in the order last skipped."""
+    owed = _flagged_rejects(warehouse).where("resend")
+    ids = owed.groupBy(ID_TYPE, ID).agg(F.max(triggers.stream_position()).alias("position"))
+    return number_rows(Scratch(warehouse.spark).save(in_file_order(ids, "position")), "seq").drop("position")

@@ -9,7 +9,8 @@ objects AS MATERIALIZED (
     SELECT *, CASE WHEN TRY(json_type(text)) = 'OBJECT' THEN text END AS object FROM texts
 ),
 members AS (
-    SELECT batch_id, pos, member.key, member.id, CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END AS value
+    SELECT batch_id, pos, member.key, member.id,
+           CASE WHEN member.type = 'VARCHAR' THEN member.value ->> '$' END AS value
     FROM objects, json_each(object) member
 ),
 fields AS (

@@ -1,5 +1,6 @@
 WITH announced AS (
-    SELECT TRY_CAST(processing_id AS BIGINT) AS id, arrived_at FROM ${decoded_records} WHERE processing_id_type = 'import_id'
+    SELECT TRY_CAST(processing_id AS BIGINT) AS id, arrived_at
+    FROM ${decoded_records} WHERE processing_id_type = 'import_id'
 )
 SELECT i.id AS import_record_id, i.finished_at, count(a.id) AS n_triggers, min(a.arrived_at) AS first_trigger_at,
        (epoch_us(min(a.arrived_at)) - epoch_us(i.finished_at)) // 1000 AS lag_ms

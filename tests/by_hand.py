@@ -16,7 +16,8 @@ def _claims(tables: dict, fact: dict) -> list[tuple[str, int | None]]:
     """The line item and creative that get the fact, once for each time they get it."""
     per_creative, per_flight = [], set()
     for mapping in tables["maps"]:
-        if mapping["is_deleted"] is False and mapping["vendor_id"] == str(fact["placement_id"]) and _covers(mapping, fact):
+        same_placement = mapping["vendor_id"] == str(fact["placement_id"])
+        if same_placement and mapping["is_deleted"] is False and _covers(mapping, fact):
             code = mapping["li_code"]
             conflicts = [row for row in tables["alignment_conflicts"] if row["li_code"] == code]
             partners_today = [row["li_code_2"] for row in conflicts if _covers(row, fact)]

@@ -16,7 +16,8 @@ CODES = [f"LI-{number}" for number in range(1, 13)] + ["IO-1", "li-2", "LI-3 ",
 PLACEMENTS = [0, 7, 70, 71, 123, 124, 1234, 5000, 5001, 9_000_000_000]
 VENDOR_IDS = ["7", "70", "123", "1234", "5000", "9000000000"] * 4 + ["007", " 71", "12é", "500", "000", "", "+7"]
 ZONES = [NEW_YORK] * 4 + ["UTC", "UTC ", "", None]
-DATE_TEXTS = ["2025-05-03", "5/20/2025", "05/09/2025", "2025-02-30", "2025-5-3", " 2025-05-03", "2025-05-03\n", "", None]
+DATE_TEXTS = ["2025-05-03", "5/20/2025", "05/09/2025"]
+DATE_TEXTS += ["2025-02-30", "2025-5-3", " 2025-05-03", "2025-05-03\n", "", None]
 BAD_MESSAGES = [None, "", "not base64!", encoded("{"), encoded("[1]"), encoded(b"\xff"), message("li_code", 1)]
 
 
@@ -36,7 +37,8 @@ class _Generator(Random):
 
     def span(self) -> tuple[date, date]:
         start = self.some_day()
-        return start, self.choice([date(9999, 12, 31), start - timedelta(2)] + [start + timedelta(self.randint(0, 9))] * 14)
+        odd_ends = [date(9999, 12, 31), start - timedelta(2)]
+        return start, self.choice(odd_ends + [start + timedelta(self.randint(0, 9))] * 14)
 
     def fact(self) -> dict:
         start, end = self.span()

@@ -3,6 +3,7 @@
 import base64
 import json
 import re
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,7 +72,8 @@ def decode_by_hand(text):
 
 def test_every_small_corruption_is_judged_like_a_strict_parser_does(spark):
     pieces = ["", *'{}[]",:\\ \t0x', "null", '"a":', "},{", "/**/"]
-    texts = [GOOD[:at] + piece + GOOD[at + cut :] for at in range(len(GOOD) + 1) for cut in (0, 1, 6) for piece in pieces]
+    edits = product(range(len(GOOD) + 1), (0, 1, 6), pieces)
+    texts = [GOOD[:at] + piece + GOOD[at + cut :] for at, cut, piece in edits]
     assert decode(spark, map(encoded, texts)) == list(map(decode_by_hand, texts))
 
 
@@ -86,7 +88,7 @@ def test_any_id_survives_encoding_and_decoding(spark, ids):
     assert [(row[ID_TYPE], row[ID]) for row in decoded] == pairs
     for row in decoded:
         compact = json.dumps({ID_TYPE: "flight_id", ID: row[ID]}, separators=(",", ":"), ensure_ascii=False)
-        upper_hex = re.sub(r"\\(?:u(....)|.)", lambda match: f"\\u{match[1].upper()}" if match[1] else match[0], compact)
+        upper_hex = re.sub(r"\\(?:u(....)|.)", lambda hit: f"\\u{hit[1].upper()}" if hit[1] else hit[0], compact)
         assert base64.b64decode(row.data, validate=True).decode() == upper_hex
 
 

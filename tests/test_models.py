@@ -1,4 +1,4 @@
-"""Models are judged on days and placements that they have not seen."""
+"""Models are measured on days and placements that they have not seen."""
 
 import math
 from datetime import date
@@ -61,7 +61,8 @@ def test_click_rates_are_proper_and_ignore_the_clicks_they_predict(spark, messy_
 
 def test_forecasts_beat_last_weeks_mean(spark, data_dir, daily):
     predicted = queries.placement_forecast(spark, data_dir).toPandas()
-    last_week = daily[daily.date.between(date(2025, 6, 17), date(2025, 6, 23))].groupby("placement_id").impressions.mean()
+    recent = daily[daily.date.between(date(2025, 6, 17), date(2025, 6, 23))]
+    last_week = recent.groupby("placement_id").impressions.mean()
     assert predicted.groupby("placement_id").date.nunique().to_dict() == dict.fromkeys(last_week.index, 7)
 
     both = daily.merge(predicted, on=["placement_id", "date"], suffixes=("", "_forecast"))
@@ -71,7 +72,8 @@ def test_forecasts_beat_last_weeks_mean(spark, data_dir, daily):
 
 def test_a_forecast_repeats_a_steady_week_and_reads_no_later_day(spark):
     rows = [fact(1, day(n), 100 if day(n).weekday() >= 5 else 1000) for n in range(-40, 11)]
-    rows += [fact(1, day(11), 10**9), fact(2, day(10), 50), fact(3, day(3), 50), fact(4, day(10), -5), fact(5, day(9), None)]
+    rows += [fact(1, day(11), 10**9), fact(2, day(10), 50)]
+    rows += [fact(3, day(3), 50), fact(4, day(10), -5), fact(5, day(9), None)]
     predicted = forecast.next_week(frame(spark, FACTS, rows), day(10)).collect()
     assert sorted(row[:2] for row in predicted) == [(placement, day(n)) for placement in (1, 2) for n in range(11, 18)]
     for placement, on, impressions in predicted:
@@ -122,8 +124,8 @@ def test_a_placement_without_any_mapped_relative_gets_no_suggestion(spark, scrat
 
 @pytest.mark.parametrize("name", MODELS)
 def test_models_cope_with_messy_and_empty_tables(spark, messy_dir, tmp_path, ahead, name):
-    empty_dir = write_tables(tmp_path)
-    messy, empty = ahead(lambda name: [getattr(queries, name)(spark, path).collect() for path in (messy_dir, empty_dir)])
+    folders = (messy_dir, write_tables(tmp_path))
+    messy, empty = ahead(lambda name: [getattr(queries, name)(spark, path).collect() for path in folders])
     assert messy
     assert all(math.isfinite(value) and value >= 0 for row in messy for value in row if isinstance(value, float))
     assert empty == []

@@ -57,7 +57,8 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(large, salt_by):
 
 
 def test_a_range_join_splits_such_a_key_even_for_open_ranges(large):
-    ranges = large.range(1000).selectExpr("id AS key", "DATE '0001-01-01' AS date_start", "DATE '9999-12-31' AS date_end")
+    all_time = ["DATE '0001-01-01' AS date_start", "DATE '9999-12-31' AS date_end"]
+    ranges = large.range(1000).selectExpr("id AS key", *all_time)
     assert largest_share(join_covering(skewed_rows(large), ranges, ["key"])) < 0.1
 
 

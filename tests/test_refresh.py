@@ -101,7 +101,9 @@ CASES = {
     "being another's partner is no conflict": Case(
         FLIGHT_100, tables={"alignment_conflicts": [WITHIN | {"li_code": "LI-9"}]}
     ),
-    "a day missing from the calendar loses its total": Case(TOTALS[1:], [], SHARED_PLACEMENT | {"calendar": CALENDAR[1:]}),
+    "a day missing from the calendar loses its total": Case(
+        TOTALS[1:], tables=SHARED_PLACEMENT | {"calendar": CALENDAR[1:]}
+    ),
     "overlapping mappings count twice": Case(
         doubled(CREATIVE_1[:1]) + FLIGHT_100[1:], tables={"maps": [MAP_1, MAP_2, MAP_1 | {"date_end": day(1)}]}
     ),
@@ -116,7 +118,9 @@ CASES = {
         SECOND_IMPORT | {"import_metadata": [metadata(1), metadata(2, "UTC")]},
     ),
     "a null zone replaces all its copies": Case(
-        changed(FLIGHT_100, time_zone=None), old(FLIGHT_100 * 2, time_zone=None), {"import_metadata": [metadata(1, None)]}
+        changed(FLIGHT_100, time_zone=None),
+        old(FLIGHT_100 * 2, time_zone=None),
+        {"import_metadata": [metadata(1, None)]},
     ),
     "an import after its flight leaves a partial sum": Case(
         changed(CREATIVE_1[:1], impressions=9) + FLIGHT_100[1:], [], SECOND_IMPORT, (FLIGHT, ("import_id", "2"))

@@ -136,7 +136,8 @@ def test_exported_files_follow_the_row_numbers(spark, messy_dir, tmp_path):
     files = sorted((tmp_path / "out").glob("*.parquet"))
     assert len(files) > 1
     assert [row.row_no for row in numbered] == list(range(1, len(numbered) + 1))
-    assert [row[1:] for row in numbered] == [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    in_files = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    assert [row[1:] for row in numbered] == in_files
 
 
 def test_each_backfill_queues_one_trigger_per_outdated_flight_behind_the_last(spark, messy_dir, tmp_path):

@@ -9,12 +9,13 @@ from adtally.operators import mappings
 from adtally.operators.conflicts import is_cross_flight, is_within_flight
 from adtally.operators.graphs import connected_components
 from adtally.operators.joins import join_covering, lookup
-from adtally.operators.ranges import calendar_days, merge_ranges
+from adtally.operators.ranges import calendar_days, coverage, merge_ranges
 from adtally.schemas import CONFLICTS, MAPS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 
 PAIR = ["li_code", "li_code_2"]
+PLACEMENT = ["vendor", "vendor_id"]
 
 
 def classify(conflicts: DataFrame) -> DataFrame:
@@ -37,40 +38,38 @@ def blocked_periods(conflicts: DataFrame) -> DataFrame:
     return merge_ranges(named, ["li_code"], ["n_conflicts"])
 
 
-def _overlaps(maps: DataFrame) -> DataFrame:
-    """Where two active mappings of a placement share days but not line item and creative, both ways.
+def _overlaps(bookings: DataFrame) -> DataFrame:
+    """Pair each booking of a placement with those that hold its first day, itself included.
 
-    Mappings that differ only in the creative are folded into one booking. Two bookings overlap just
-    if one holds the day on which the other starts, so a lookup of start days finds the overlapping
-    pairs without forming the others.
+    Two ranges overlap just if one holds the day on which the other starts, so this finds all
+    overlaps without forming any other pair. The dates become those of the overlap, the two line
+    items are given in both orders, and the later booking's other columns end in ``_later``.
+    """
+    later = bookings.withColumnsRenamed({name: f"{name}_later" for name in bookings.columns if name not in PLACEMENT})
+    pairs = join_covering(later, bookings, PLACEMENT, day="date_start_later").withColumns(
+        {"date_start": F.col("date_start_later"), "date_end": F.least("date_end", "date_end_later")}
+    )
+    both_orders = F.stack(F.lit(2), "li_code", "li_code_later", "li_code_later", "li_code").alias(*PAIR)
+    return pairs.select(both_orders, *pairs.drop("li_code", "li_code_later").columns)
+
+
+def detect(maps: DataFrame) -> DataFrame:
+    """The register that the mappings call for: one row per pair of line items, vendor and overlap.
+
+    Mappings that differ only in the creative are folded into one booking before any are paired. No
+    set that is collected is larger than a list in the result.
     """
-    place = ["vendor", "vendor_id"]
     bookings = (
         mappings.active(maps)
         .where(F.col("date_start") <= F.col("date_end"))
-        .groupBy(*place, "li_code", "date_start", "date_end")
+        .groupBy(*PLACEMENT, "li_code", "date_start", "date_end")
         .agg(F.collect_set("creative_rtb_id").alias("creatives"))
     )
-    later = bookings.toDF(*place, "later_code", "later_start", "later_end", "later_creatives")
-    return (
-        join_covering(later, bookings, place, day="later_start")
-        .withColumn("creatives", F.array_union("creatives", "later_creatives"))
-        .where((F.col("li_code") != F.col("later_code")) | (F.array_size("creatives") > 1))
-        .select(
-            F.stack(F.lit(2), "li_code", "later_code", "later_code", "li_code").alias(*PAIR),
-            *place,
-            F.col("later_start").alias("date_start"),
-            F.least("date_end", "later_end").alias("date_end"),
-            "creatives",
-        )
-    )
-
-
-def detect(maps: DataFrame) -> DataFrame:
-    """The register that the mappings call for: one row per pair of line items, vendor and overlap."""
+    creatives = F.array_union("creatives", "creatives_later")
     return (
-        _overlaps(maps)
-        .withColumn("creative", F.explode("creatives"))
+        _overlaps(bookings)
+        .where(is_cross_flight() | (F.array_size(creatives) > 1))
+        .withColumn("creative", F.explode(creatives))
         .groupBy(*PAIR, "vendor", "date_start", "date_end")
         .agg(
             F.sort_array(F.collect_set("creative")).alias("creative_ids"),
@@ -86,10 +85,22 @@ def rebuild_register(warehouse: Warehouse) -> DataFrame:
     return register.read()
 
 
+def _real_conflicts(maps: DataFrame) -> DataFrame:
+    """The periods in which two line items, or two creatives of one, hold the same placement.
+
+    Ranges are merged first and creatives are counted, not paired, so only line items are ever paired.
+    """
+    holder = [*PLACEMENT, "li_code"]
+    active = mappings.active(maps)
+    cross = _overlaps(merge_ranges(active, holder)).where(is_cross_flight())
+    within = coverage(merge_ranges(active, [*holder, "creative_rtb_id"]), holder).where(F.col("n_ranges") > 1)
+    return cross.unionByName(within.withColumn("li_code_2", F.col("li_code")), allowMissingColumns=True)
+
+
 def compare_register(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per ordered pair of line items, the calendar days that are real and listed, or only one of the two."""
     span = [*PAIR, "date_start", "date_end"]
-    real = _overlaps(maps).select(*span, F.lit(True).alias("is_real"))
+    real = _real_conflicts(maps).select(*span, F.lit(True).alias("is_real"))
     listed = conflicts.select(*span, F.lit(False).alias("is_real")).dropna()
     is_real, is_listed = F.col("is_real"), F.col("is_listed")
     return (

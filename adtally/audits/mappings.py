@@ -10,6 +10,7 @@ from adtally.operators.conflicts import FALLBACK
 from adtally.operators.graphs import nearest_sources
 from adtally.operators.joins import lookup
 from adtally.operators.ranges import calendar_days, gaps_between
+from adtally.schemas import MAPS
 from adtally.sources.scratch import Scratch
 
 # The decimal text of a 64-bit placement id is never longer than this.
@@ -18,8 +19,10 @@ MAX_PLACEMENT_LENGTH = 20
 
 def daily_lookup(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Which line item holds each placement on each calendar day, and whether the day falls back."""
+    # A mapping becomes many rows, so the mappings are shared evenly among tasks beforehand.
+    periods = mappings.mapping_periods(maps, conflicts).repartition(*MAPS.key)
     return (
-        calendar_days(mappings.mapping_periods(maps, conflicts), calendar)
+        calendar_days(periods, calendar)
         .groupBy("vendor", "vendor_id", "li_code", F.col("date").alias("report_date"))
         .agg(
             F.count("*").alias("n_mappings"),

@@ -34,7 +34,7 @@ from adtally.sources.folder import ParquetFolder, read_stream
 from adtally.sources.source import SchemaError
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming import delivery, monitors
-from adtally.streaming.refresh import OnError, skipped_requests, start_refresh, start_screening
+from adtally.streaming.refresh import OnError, skipped_requests, start_database_refresh, start_refresh, start_screening
 from adtally.streaming.runner import Progress
 
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -173,10 +173,14 @@ def _stream_of(spark: SparkSession, args: Namespace, spec: TableSpec, path: str
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Keep the stored report current from the trigger stream."""
+    """Keep the report, in the output folder or in a database, current from the trigger stream."""
     batches = _stream_of(spark, args, TRIGGER_BATCHES, args.stream)
-    progress = Progress(args.progress, args.interval)
-    start_refresh(batches, _checked_warehouse(spark, args), progress, args.on_error, args.as_of).awaitTermination()
+    settings = (Progress(args.progress, args.interval), args.on_error, args.as_of)
+    if args.database:
+        query = start_database_refresh(batches, _database(spark, args), args.output, *settings, args.per_transaction)
+    else:
+        query = start_refresh(batches, _checked_warehouse(spark, args), *settings)
+    query.awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -227,7 +231,7 @@ def build_parser() -> ArgumentParser:
         _reconcile: [*folders, as_of],
         _refresh: [*folders, as_of, ids],
         _refresh_database: [source, as_of, ids, _options("--database", required=True, **connection), per_transaction],
-        _consume: [*folders, as_of, *streaming, on_error],
+        _consume: [*folders, as_of, *streaming, on_error, _options("--database", **connection), per_transaction],
         _follow: [_options("job", choices=STREAM_JOBS), *folders, *streaming],
         _load_late: folders,
         _restate: [*folders, as_of],

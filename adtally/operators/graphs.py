@@ -31,10 +31,9 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     The root is the node of least ``rank``, a hash that changes with ``seed``, so that no order of
     the names makes progress slow.
     """
-    chunk_size = BATCHES_PER_CONTRACTION
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, chunk_size):
+        for chunk in batched(batches, BATCHES_PER_CONTRACTION):
             share = pa.concat_batches(chunk)
             names = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
             ends = names.indices.to_numpy()

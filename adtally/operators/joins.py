@@ -21,8 +21,8 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, however the rows are skewed.
 
-    A table within the session's broadcast threshold is broadcast, and nothing is shuffled. A larger one
-    is joined on the key plus a route derived from it. That gives each side a shuffle of its own
+    A table within the session's broadcast threshold is broadcast, and nothing is shuffled. A larger
+    one is joined on the key plus a route derived from it. That gives each side a shuffle of its own
     which no neighbouring aggregation shares, the one plan shape in which adaptive execution splits
     an oversized partition among as many tasks as it needs.
 
@@ -43,25 +43,31 @@ def _period(day: Column) -> Column:
 
 
 def join_covering(
-    rows: DataFrame, ranges: DataFrame, on: Sequence[str], how: str = "inner", day: str = "date"
+    rows: DataFrame,
+    ranges: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    day: str = "date",
+    span: tuple[str, str] = ("date_start", "date_end"),
 ) -> DataFrame:
-    """Join each row to the ranges of its key whose ``date_start`` to ``date_end`` holds its day.
+    """Join each row to the ranges of its key whose ``span`` holds its ``day``.
 
     The day's stripe is part of the join key. It salts a busy key by date, and a row is compared
     only with ranges near its own day. A range is copied to each stripe it reaches, so at most
     ``STRIPES`` times even if it is open-ended. Null and reversed ranges hold no day.
     """
-    first, last = _period(F.col("date_start")), _period(F.col("date_end"))
+    start, end = map(F.col, span)
+    first, last = _period(start), _period(end)
     renamed = {name: f"_range_{name}" for name in on}
     striped = (
-        ranges.where(F.col("date_start") <= F.col("date_end"))
+        ranges.where(start <= end)
         .withColumn("_period", F.explode(F.sequence(first, F.least(last, first + (STRIPES - 1)))))
         .withColumnsRenamed(renamed)
     )
     condition = [
         *(F.col(name) == F.col(other) for name, other in renamed.items()),
         F.pmod(_period(F.col(day)), F.lit(STRIPES)) == F.pmod("_period", F.lit(STRIPES)),
-        F.col(day).between(F.col("date_start"), F.col("date_end")),
+        F.col(day).between(start, end),
     ]
     return rows.join(striped, condition, how).drop("_period", *renamed.values())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.ids import flight_of, placement_of
 from adtally.operators.conflicts import CREATIVE, FALLBACK, conflict_timeline
 from adtally.operators.joins import join_covering, lookup
-from adtally.operators.ranges import calendar_days, covered_once, merge_ranges
+from adtally.operators.ranges import calendar_days, coverage, merge_ranges
 from adtally.schemas import MAPS
 
 
@@ -81,10 +81,10 @@ def with_covering_flights(rows: DataFrame, maps: DataFrame, how: str = "inner")
 def sole_flights(maps: DataFrame) -> DataFrame:
     """The periods in which all of a placement's active mappings name the same flight; they never overlap."""
     held = merge_ranges(_flight_ranges(maps), ["placement_id", "flight_id"])
-    alone = covered_once(held, ["placement_id"]).toDF("placement_id", "first_day", "last_day")
-    return join_covering(alone, held, ["placement_id"], day="first_day").select(
-        "placement_id", "flight_id", F.col("first_day").alias("date_start"), F.col("last_day").alias("date_end")
-    )
+    alone = coverage(held, ["placement_id"]).where(F.col("n_ranges") == 1).drop("n_ranges")
+    holders = held.withColumnsRenamed({"date_start": "since", "date_end": "until"})
+    named = join_covering(alone, holders, ["placement_id"], day="date_start", span=("since", "until"))
+    return named.select(held.columns)
 
 
 def of_shared_flights(rows: DataFrame, maps: DataFrame, salt_by: Sequence[str] = ()) -> DataFrame:

@@ -47,8 +47,8 @@ def gaps_between(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def covered_once(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The periods in which exactly one of a key's ranges applies, cut wherever one begins or ends."""
+def coverage(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each key's days wherever a range begins or ends, and count the ``n_ranges`` of each period."""
     edges = F.arrays_zip(F.array("date_start", F.date_add("date_end", 1)), F.lit([1, -1]))
     in_order = Window.partitionBy(*keys).orderBy("date_start")
     return (
@@ -56,9 +56,8 @@ def covered_once(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(*keys, F.inline(edges).alias("date_start", "step"))
         .groupBy(*keys, "date_start")
         .agg(F.sum("step").alias("step"))
-        .withColumns({"date_end": F.lead("date_start").over(in_order) - 1, "open": F.sum("step").over(in_order)})
-        .where(F.col("open") == 1)
-        .select(*keys, "date_start", "date_end")
+        .withColumns({"date_end": F.lead("date_start").over(in_order) - 1, "n_ranges": F.sum("step").over(in_order)})
+        .drop("step")
     )
 
 

@@ -48,7 +48,8 @@ def restate(warehouse: Warehouse, late_facts: DataFrame, as_of: datetime) -> Dat
     flights = mappings.with_covering_flights(days, warehouse.read(MAPS)).select("flight_id").distinct()
     # Refreshes of different flights never meet, so they need no order.
     requests = flights.select(F.lit(0).cast("bigint"), F.lit(FLIGHT), "flight_id").toDF(*REQUESTS.columns)
-    return apply_requests(warehouse, requests, as_of)
+    with Scratch(warehouse.spark) as scratch:
+        return apply_requests(warehouse, scratch.save(requests), as_of)
 
 
 def apply_map_edits(warehouse: Warehouse, edits: DataFrame, as_of: datetime) -> DataFrame:

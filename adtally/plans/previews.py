@@ -10,7 +10,7 @@ from adtally.functions.measures import total
 from adtally.operators import mappings
 from adtally.operators.attribution import Inputs, creative_id, line_item_days
 from adtally.operators.graphs import connected_components
-from adtally.operators.joins import join_null_safe, lookup
+from adtally.operators.joins import join_covering, join_null_safe, lookup
 from adtally.operators.reconcile import is_owned, live
 from adtally.operators.scopes import delivery_by_request, maps_in_scope
 from adtally.operators.triggers import accepted, distinct_ids, of_type
@@ -122,7 +122,13 @@ def import_spans(facts: DataFrame) -> DataFrame:
 
 
 def mappings_near_imports(facts: DataFrame, maps: DataFrame) -> DataFrame:
-    """The active mappings whose range overlaps an import's date span on their placement."""
-    overlaps = (F.col("date_start") <= F.col("max_date")) & (F.col("date_end") >= F.col("min_date"))
-    paired = lookup(import_spans(facts), mappings.active(maps), ["vendor_id"])
-    return paired.where(overlaps).select("import_record_id", *MAPS.key)
+    """The active mappings whose range overlaps an import's date span on their placement.
+
+    Such a mapping starts within the span or is already running when it begins. Both are lookups of
+    one day, so a busy placement's imports are not paired with all its mappings.
+    """
+    spans, active = import_spans(facts), mappings.active(maps)
+    starting = join_covering(active, spans, ["vendor_id"], day="date_start", span=("min_date", "max_date"))
+    running = join_covering(spans, active, ["vendor_id"], day="min_date").where(F.col("date_start") < F.col("min_date"))
+    overlapping = starting.where(F.col("date_end") >= F.col("min_date")).unionByName(running)
+    return overlapping.select("import_record_id", *MAPS.key)

@@ -24,7 +24,7 @@ from adtally.sources.source import Source
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 8
 WRITE_RETRIES = 3
 
 type Transform = Callable[[DataFrame], DataFrame]

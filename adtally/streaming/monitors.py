@@ -106,7 +106,8 @@ def start_alarms(batches: DataFrame, warehouse: Warehouse, progress: Progress) -
     bad = F.filter("records", lambda record: decode_message(record["data"])["error"].isNotNull())
     counts = F.struct(F.array_size("records").alias("n_records"), F.array_size(bad).alias("n_bad"))
     windows = (
-        batches.select("received_at", F.inline(F.array(counts)))
+        batches.repartition("batch_id")
+        .select("received_at", F.inline(F.array(counts)))
         .groupBy(F.window("received_at", ALARM_WINDOW, ALARM_SLIDE))
         .agg(total("n_records"), total("n_bad"), F.count_if(F.col("n_bad") > 0))
         .toDF(*ALARMS.columns)

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators import pruning, scopes, triggers
 from adtally.operators.attribution import Inputs, attribute
+from adtally.plans.database import REQUESTS_PER_TRANSACTION, commit_refresh, steady_inputs
 from adtally.plans.refresh import Refresh, store_changes
 from adtally.schemas import ID, ID_TYPE, REPORT, TRIGGER_BATCHES, TableSpec
 from adtally.session import side_by_side
+from adtally.sources.database import Database
 from adtally.sources.folder import read_stream
 from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.scratch import Scratch
@@ -40,11 +42,11 @@ class OnError(StrEnum):
     QUARANTINE = "quarantine"
 
 
-def _log_writers(warehouse: Warehouse, batches: DataFrame, judged: DataFrame, epoch: Epoch) -> list[Callable[[], None]]:
+def _log_writers(warehouse: Warehouse, batches: DataFrame, outcomes: DataFrame, epoch: Epoch) -> list[Callable]:
     return [
-        lambda: warehouse.log(BATCH_STATUS).append(triggers.batch_statuses(batches, judged), epoch),
-        lambda: warehouse.log(REJECTED_RECORDS).append(triggers.rejected(judged), epoch),
-        lambda: warehouse.log(APPLIED_TRIGGERS).append(triggers.last_applied(judged), epoch),
+        lambda: warehouse.log(BATCH_STATUS).append(triggers.batch_statuses(batches, outcomes), epoch),
+        lambda: warehouse.log(REJECTED_RECORDS).append(triggers.rejected(outcomes), epoch),
+        lambda: warehouse.log(APPLIED_TRIGGERS).append(triggers.last_applied(outcomes), epoch),
     ]
 
 
@@ -79,6 +81,30 @@ def start_refresh(
     return for_each_epoch(batches, progress, handle)
 
 
+def start_database_refresh(
+    batches: DataFrame,
+    database: Database,
+    log_dir: str,
+    progress: Progress,
+    on_error: OnError = OnError.STOP,
+    as_of: datetime | None = None,
+    per_transaction: int = REQUESTS_PER_TRANSACTION,
+) -> StreamingQuery:
+    """Like ``start_refresh``, for inputs and a report that live in a database; the logs go to ``log_dir``.
+
+    A micro-batch that is replayed after a stop is applied again, which leaves the same rows.
+    """
+    logs = Warehouse(database, log_dir)
+
+    def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
+        records = scratch.save(triggers.decode(arrived))
+        refresh = Refresh.prepare(steady_inputs(database, scratch), records, scratch, on_error == OnError.STOP)
+        outcomes = commit_refresh(database, refresh, as_of or datetime.now(UTC), per_transaction)
+        side_by_side(database.spark, *_log_writers(logs, arrived, outcomes, epoch))
+
+    return for_each_epoch(batches, progress, handle)
+
+
 def refresh_from_folder(
     spark: SparkSession,
     stream_dir: str,
@@ -106,8 +132,8 @@ def start_screening(batches: DataFrame, warehouse: Warehouse, progress: Progress
     """Write the consumer's logs without touching the report."""
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        judged = scratch.save(screen(arrived, Inputs.load(warehouse.read), scratch))
-        side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, judged, epoch))
+        outcomes = scratch.save(screen(arrived, Inputs.load(warehouse.read), scratch))
+        side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, outcomes, epoch))
 
     return for_each_epoch(batches, progress, handle)
 

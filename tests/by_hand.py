@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from adtally.schemas import PROVIDER, REPORT
+from adtally.schemas import ID, ID_TYPE, PROVIDER, REPORT, REQUESTS
 from tests.builders import NOW, report_row
+from tests.compare import in_order
 
 
 def _covers(row: dict, fact: dict) -> bool:
@@ -71,3 +72,15 @@ def apply_request(tables: dict, report: list[dict], id_type: str | None, value:
         for row in report
         if _key(row) not in keys
     ]
+
+
+def as_tuples(report: list[dict]) -> list[tuple]:
+    return in_order([tuple(row[name] for name in REPORT.columns) for row in report])
+
+
+def one_by_one(tables: dict) -> list[tuple]:
+    """The stored report after all of the tables' requests."""
+    report = tables[REPORT.name]
+    for request in tables[REQUESTS.name]:
+        report = apply_request(tables, report, request[ID_TYPE], request[ID])
+    return as_tuples(report)

@@ -7,11 +7,11 @@ import pytest
 
 from adtally.operators import pruning
 from adtally.plans import refresh, report
-from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
+from adtally.schemas import REPORT, REQUESTS
 from adtally.sources.warehouse import Warehouse
-from tests import by_hand
 from tests.builders import EARLIER, NOW, conflict, day, fact, mapping, metadata, report_row, requests, write_tables
-from tests.compare import in_order, rows_of
+from tests.by_hand import as_tuples, one_by_one
+from tests.compare import rows_of
 from tests.messy import messy_tables
 
 # Flight 100 runs creatives 1 and 2 on placements 11 and 12 for three days; flight 200 has one fact.
@@ -54,10 +54,6 @@ def doubled(rows):
     return [row | {"impressions": 2 * row["impressions"], "clicks": 2 * row["clicks"]} for row in rows]
 
 
-def as_tuples(rows):
-    return in_order([tuple(row[name] for name in REPORT.columns) for row in rows])
-
-
 STRAY = old([report_row(day(9), "100", 1, 999, 99), report_row(day(1), "100", None, 7, 7, time_zone="UTC")])
 BACKFILLED = old(CREATIVE_1, provider="other") + old(CREATIVE_2, provider=None)
 
@@ -167,13 +163,6 @@ def test_case(spark, tmp_path, ahead, name):
     assert ahead(run) == (as_tuples(CASES[name].result), CASES[name].reasons)
 
 
-def one_by_one(tables):
-    rows = tables[REPORT.name]
-    for request in tables[REQUESTS.name]:
-        rows = by_hand.apply_request(tables, rows, request[ID_TYPE], request[ID])
-    return as_tuples(rows)
-
-
 @pytest.mark.parametrize("seed", range(2, 8))
 def test_a_list_of_requests_equals_applying_them_one_by_one(spark, tmp_path, ahead, seed):
     rows, _ = ahead(lambda seed: refreshed(spark, tmp_path / str(seed), messy_tables(seed)))

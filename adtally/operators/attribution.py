@@ -57,8 +57,9 @@ def counts_with_import_details(facts: DataFrame, per_import: DataFrame, how: str
 
     If the join has to shuffle, facts are summed per import, placement and day first.
     """
-    counts = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
-    if not fits_broadcast(per_import):
+    if fits_broadcast(per_import):
+        counts = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
+    else:
         counts = facts.groupBy("import_record_id", *PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
     return with_import_details(counts, per_import, how)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,16 @@ def lookup(
     With ``salt_by``, those columns of ``rows`` also spread every key over ``SALTS`` routes from the
     start. The table is copied once per route, so use it where the table is far the smaller side.
     """
+    if missing := set(salt_by) - set(rows.columns):
+        raise ValueError(f"cannot salt by {sorted(missing)}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    base = F.hash(*on).cast("bigint")
-    route = base + F.pmod(F.hash(*salt_by), F.lit(SALTS)) if salt_by else base
-    routes = F.explode(F.sequence(base, base + (SALTS - 1))) if salt_by else base
+    route = routes = base = F.hash(*on).cast("bigint")
+    if salt_by:
+        # A row with a null key matches nothing, so it may take any route at all.
+        matchable = reduce(and_, map(F.isnotnull, on))
+        route = base + F.when(matchable, F.pmod(F.hash(*salt_by), F.lit(SALTS))).otherwise(F.hash(*salt_by))
+        routes = F.explode(F.sequence(base, base + (SALTS - 1)))
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", routes), [*on, "_route"], how)
     return joined.drop("_route")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.ids import flight_of, requested_flight, requested_import
 from adtally.functions.measures import measure_sums
 from adtally.functions.times import timestamp_literal
-from adtally.operators.attribution import report_columns, with_import_details
+from adtally.operators.attribution import report_columns
 from adtally.operators.joins import join_null_safe, lookup
 from adtally.operators.triggers import accepted, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, IMPORT, LINE_ITEM, MEASURES, PROVIDER, REPORT
@@ -75,9 +75,13 @@ class Changes:
         """The stored rows that are replaced."""
         return join_null_safe(report, self.writes.select(*REPORT.key), REPORT.key, "left_semi")
 
+    def unmatched(self, report: DataFrame) -> DataFrame:
+        """The stored rows that are not replaced, with their repeats."""
+        return join_null_safe(report, self.writes.select(*REPORT.key), REPORT.key, "left_anti")
+
     def stale(self, report: DataFrame) -> DataFrame:
         """The stored rows that are tombstoned, those deleted before included."""
-        return join_null_safe(owned_rows(report, self.swept), self.writes.select(*REPORT.key), REPORT.key, "left_anti")
+        return self.unmatched(owned_rows(report, self.swept))
 
     def tombstone(self, rows: DataFrame) -> DataFrame:
         """Mark all owned rows of the swept flights as deleted, and pass other rows through."""
@@ -92,7 +96,7 @@ class Changes:
 
     def apply(self, report: DataFrame) -> DataFrame:
         """The report afterwards."""
-        return upsert(self.tombstone(report), self.writes)
+        return self.tombstone(self.unmatched(report)).unionByName(self.writes)
 
     def change_set(self, report: DataFrame) -> DataFrame:
         """Each written row as ``inserted``, and the day, flight and creative of each stale row as ``deleted``."""
@@ -132,7 +136,7 @@ def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime) ->
         .agg(F.max(F.when(F.col(ID_TYPE) == FLIGHT, F.col("seq"))).alias("flight_seq"), last.alias("sweep_seq"))
     )
 
-    tagged = with_import_details(attributed, imports, "left")
+    tagged = lookup(attributed, imports, ["import_record_id"], "left", salt_by=["li_code", "date"])
     tagged = lookup(tagged, line_items, ["li_code"], "left", salt_by=["date"])
     tagged = by_flight(tagged.withColumn("flight_id", flight_of()), flights, "left")
     tagged = tagged.withColumn("seq", F.greatest("import_seq", "line_item_seq", "flight_seq"))

@@ -98,7 +98,7 @@ def stop_at_first_error(records: DataFrame) -> DataFrame:
 
 
 def batch_statuses(batches: DataFrame, records: DataFrame) -> DataFrame:
-    """Per batch, empty ones too: how many of its judged records apply, its first error and its status."""
+    """Per batch, empty ones too: how many of its records apply, its first error and its status."""
     failed = F.col("error").isNotNull()
     counts = (
         records.select("batch_id", "pos", "error")

@@ -35,12 +35,12 @@ class Refresh:
 
     @classmethod
     def prepare(cls, inputs: Inputs, triggers: DataFrame, scratch: Scratch, stop_on_error: bool = False) -> Refresh:
-        """Judge the triggers. With ``stop_on_error``, a failing stream record ends its batch."""
+        """Decide which triggers apply. With ``stop_on_error``, a failing stream record ends its batch."""
         ids = distinct_ids(triggers)
         needed = pruning.for_ids(inputs, ids, scratch)
         attributed = scratch.save(attribute_for(needed, ids).drop("placement_id"))
-        judged = flag_collisions(triggers, colliding_scopes(attributed, needed.maps))
-        return cls(scratch.save(stop_at_first_error(judged) if stop_on_error else judged), attributed, scratch)
+        checked = flag_collisions(triggers, colliding_scopes(attributed, needed.maps))
+        return cls(scratch.save(stop_at_first_error(checked) if stop_on_error else checked), attributed, scratch)
 
     def changes(self, as_of: datetime) -> Changes:
         changes = net_changes(self.attributed, self.triggers, as_of)
@@ -53,7 +53,7 @@ def store_changes(warehouse: Warehouse, changes: Changes, epoch: Epoch | None =
 
 
 def apply_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Apply a table of ``seq``, type and id to the stored report, as if one by one in ``seq`` order.
+    """Apply a table of unique ``seq``, type and id to the stored report, as if one by one in ``seq`` order.
 
     A request that is malformed, or whose rows would repeat a report key, changes nothing. Those
     requests are returned with their reason, and published as ``rejected_requests``.

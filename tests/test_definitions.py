@@ -32,7 +32,7 @@ def test_on_messy_tables(spark, messy_dir, ahead, name):
     assert ahead(check(spark, messy_dir)) > 0
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
+@pytest.mark.parametrize("name", [*MAIN_JOBS, "attribution_funnel", "request_impact", "stream_late_corrections"])
 def test_on_sample_tables_without_broadcasts(unbroadcast, samples, ahead, name):
     assert ahead(check(unbroadcast, str(samples / "sf0.001"))) > 0
 

@@ -56,6 +56,15 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(large, salt_by):
     assert largest_share(lookup(rows, per_key, ["key"], salt_by=salt_by).where("n > 0")) < 0.1
 
 
+def test_a_salted_lookup_spreads_null_keys_without_adaptive_execution(large):
+    rigid = large.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "shuffle.partitions": 64, "adaptive.enabled": False}.items():
+        rigid.conf.set(f"spark.sql.{name}", value)
+    rows = skewed_rows(rigid).withColumn("key", F.nullifzero("key"))
+    per_key = rigid.range(1000).selectExpr("id AS key", "id AS n")
+    assert largest_share(lookup(rows, per_key, ["key"], "left", salt_by=["id"])) < 0.03
+
+
 def test_a_range_join_splits_such_a_key_even_for_open_ranges(large):
     all_time = ["DATE '0001-01-01' AS date_start", "DATE '9999-12-31' AS date_end"]
     ranges = large.range(1000).selectExpr("id AS key", *all_time)

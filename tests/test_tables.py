@@ -1,13 +1,18 @@
 """Reading input tables, and publishing output tables."""
 
+import json
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from adtally.audits import inputs
 from adtally.operators import triggers
 from adtally.plans import backfill, corrections, report, upkeep
 from adtally.plans.inputs import read_inputs
 from adtally.schemas import FACTS, ID, ID_TYPE, LATE_FACTS, MAPS, REPORT, TRIGGER_BATCHES, TableSpec
+from adtally.sources import tables
 from adtally.sources.files import Location
 from adtally.sources.folder import ParquetFolder, read_table
 from adtally.sources.scratch import Scratch, shared_folder
@@ -45,6 +50,17 @@ def test_a_bucket_can_become_empty(spark, table):
     assert rows_of(table.read()) == [("b", 2), ("c", 3), ("d", 4)]
 
 
+def test_a_growing_table_gets_more_buckets_when_it_is_rewritten(spark, tmp_path, monkeypatch):
+    table = Table(Location(spark, str(tmp_path)), COUNTERS)
+    table.replace(spark.range(500).selectExpr("STRING(id) AS name", "id AS n"))
+    before = len(table.folders())
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 500)
+    table.update(lambda rows: rows)
+    assert len(table.folders()) > before
+    assert table.read().count() == 500
+    assert ("7", 7) in rows_of(table.read(near=counters(spark, **{"7": 0})))
+
+
 def test_a_write_that_fails_or_is_withheld_leaves_the_table_as_it_was(table):
     def withhold(rows):
         raise ValueError(f"{rows.count()} rows")
@@ -93,6 +109,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 1
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 @pytest.mark.parametrize(
     ("types", "complaint"),
     [({"li_code": "string"}, "is_deleted is missing"), (MAPS.types | {"vendor_id": "bigint"}, "vendor_id is bigint")],
@@ -129,6 +151,14 @@ def test_corrected_facts_move_between_buckets_as_whole_rows(spark, tmp_path):
     assert rows_of(warehouse.read(corrections.QUARANTINED_FACTS).select("missing_columns")) == [("ad_id,date",)]
 
 
+def test_an_invalid_row_is_set_aside_once_for_each_rule_it_breaks(spark, tmp_path):
+    warehouse = Warehouse.open(spark, write_tables(tmp_path, raw_delivery=[fact(7, day(1), -1)]), str(tmp_path / "out"))
+    inputs.validate(warehouse, warehouse.source.read(LATE_FACTS))
+    rows = warehouse.read(inputs.INVALID_ROWS).collect()
+    assert sorted(row.rule for row in rows) == ["clicks_over_impressions", "negative_count", "no_metadata"]
+    assert {json.loads(row.row_json)["placement_id"] for row in rows} == {7}
+
+
 def test_exported_files_follow_the_row_numbers(spark, messy_dir, tmp_path):
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adtally.functions.ids import request_error
 from adtally.schemas import ID, ID_TYPE
 
-_WHITE_SPACE = " \t\n\x0b\f\r"
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
@@ -18,7 +17,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def encode_message() -> Column:
     """The message for a row's type and id, on one line."""
     payload = F.to_json(F.struct(ID_TYPE, ID))
-    return F.translate(F.base64(payload.cast("binary")), "\r\n", "")
+    return F.regexp_replace(F.base64(payload.cast("binary")), r"\s+", "")
 
 
 def decode_message(data: Column) -> Column:
@@ -37,7 +36,7 @@ def _text(data: Column) -> Column:
     def if_well_formed(compact: Column) -> Column:
         return F.when((F.length(compact) % 4 == 0) & compact.rlike(_BASE64), compact)
 
-    encoded = _once(F.translate(data, _WHITE_SPACE, ""), if_well_formed)
+    encoded = _once(F.regexp_replace(data, r"\s+", ""), if_well_formed)
     return F.try_validate_utf8(F.unbase64(encoded).cast("string"))
 
 

@@ -24,7 +24,7 @@ from adtally.sources.scratch import Scratch
 MIN_PRUNED_BYTES = 128 * 2**20
 
 # Up to this many ids become a filter that Parquet or the database applies while reading.
-MAX_PUSHED_IDS = 200
+MAX_PUSHED_IDS = 1000
 
 # Up to this many ids select so few facts that the other inputs are cut down to fit them.
 MAX_FOCUSED_IDS = 20_000
@@ -61,7 +61,8 @@ def _prune(inputs: Inputs, scratch: Scratch, **wanted: DataFrame) -> Inputs:
 
     def is_wanted(column: str) -> Column:
         if counts[column] <= MAX_PUSHED_IDS:
-            return F.col(column).isin({row[0] for row in wanted[column].collect()})
+            numbers = sorted({row[0] for row in wanted[column].collect()})
+            return F.expr(f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})")
         return F.col(column).isin(F.broadcast(wanted[column]))
 
     facts = inputs.facts.where(reduce(or_, map(is_wanted, counts), F.lit(False)))

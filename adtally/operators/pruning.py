@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from adtally.operators import mappings
 from adtally.operators.attribution import FACT_COLUMNS, Inputs
+from adtally.operators.conflicts import FALLBACK
 from adtally.operators.joins import lookup
 from adtally.operators.scopes import imports_in_scope, maps_in_scope
 from adtally.session import estimated_bytes
 from adtally.sources.scratch import Scratch
 
 # Facts smaller than this are read whole, which is quicker than finding out what to skip.
-MIN_PRUNED_BYTES = 128 * 2**20
+MIN_PRUNED_BYTES = 32 * 2**20
 
 # Up to this many ids become a filter that Parquet or the database applies while reading.
 MAX_PUSHED_IDS = 1000
@@ -75,6 +76,12 @@ def for_ids(inputs: Inputs, ids: DataFrame, scratch: Scratch) -> Inputs:
     return _prune(inputs, scratch, placement_id=placements, import_record_id=imports_in_scope(ids))
 
 
+def for_flight_totals(inputs: Inputs, scratch: Scratch) -> Inputs:
+    """Inputs that are complete for the report rows without a creative."""
+    periods = mappings.mapping_periods(inputs.maps, inputs.conflicts).where(F.col("outcome") == FALLBACK)
+    return _prune(inputs, scratch, placement_id=mappings.by_placement(periods).select("placement_id"))
+
+
 def for_shared_flights(inputs: Inputs, scratch: Scratch) -> Inputs:
     """Inputs that are complete for the flights with several codes, the only ones whose keys can collide."""
     maps = mappings.of_shared_flights(inputs.maps, inputs.maps)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import DEFAULT_AS_OF
-from adtally.operators import attribution, late, scopes, triggers
+from adtally.operators import attribution, late, pruning, scopes, triggers
 from adtally.plans import backfill, corrections, previews, refresh, report, upkeep
 from adtally.plans.inputs import read_inputs, read_requested_ids, read_requested_inputs, read_requests
 from adtally.schemas import (
@@ -53,7 +53,8 @@ def creative_delivery(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
 
 def fallback_delivery(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily flight totals, on days when a line item's creatives are in conflict."""
-    return attribution.expected_rows(read_inputs(spark, data_dir), as_of).where(F.col("creative_id").isNull())
+    inputs = pruning.for_flight_totals(read_inputs(spark, data_dir), Scratch(spark))
+    return attribution.expected_rows(inputs, as_of).where(F.col("creative_id").isNull())
 
 
 def delivery_by_logged_provider(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from adtally.catalog import named_queries
 from adtally.definitions import sql_for
+from adtally.operators import pruning
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
@@ -37,6 +38,12 @@ def test_on_sample_tables_without_broadcasts(unbroadcast, samples, ahead, name):
     assert ahead(check(unbroadcast, str(samples / "sf0.001"))) > 0
 
 
+@pytest.mark.parametrize("name", ["fallback_delivery", "expected_delivery_by_request", "batch_status"])
+def test_on_inputs_that_are_pruned_as_large_ones_are(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    assert check(spark, messy_dir)(name) > 0
+
+
 @pytest.mark.parametrize(
     "name", [*MAIN_JOBS, "date_spine", "export_newest_first", "load_source_tables", "map_edit_reach", "validate_inputs"]
 )

@@ -114,9 +114,9 @@ def batch_statuses(batches: DataFrame, records: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
-def last_applied(triggers: DataFrame) -> DataFrame:
-    """The ``seq`` of the last accepted trigger for each type and id."""
-    return accepted(triggers).groupBy(ID_TYPE, ID).agg(F.max("seq").alias("seq"))
+def last_applied(records: DataFrame) -> DataFrame:
+    """The ``seq`` and ``batch_id`` of the last accepted record for each type and id."""
+    return accepted(records).groupBy(ID_TYPE, ID).agg(*(F.max(name).alias(name) for name in ("seq", "batch_id")))
 
 
 def flag_resends(rejects: DataFrame, applied: DataFrame) -> DataFrame:

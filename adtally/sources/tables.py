@@ -210,7 +210,9 @@ class Log:
             rows.select(self.spec.columns).write.parquet(draft.path)
             draft.publish_as(folder)
 
-    def read(self) -> DataFrame:
+    def read(self, stream: str = "") -> DataFrame:
+        """All rows, or only those of one streaming query."""
         if not self.root.exists():
             return no_rows(self.root.spark, self.spec)
-        return self.root.spark.read.schema(self.spec.ddl).parquet(self.root.path).select(self.spec.columns)
+        rows = self.root.spark.read.schema(f"{self.spec.ddl}, epoch string").parquet(self.root.path)
+        return rows.where(F.col("epoch").startswith(stream)).drop("epoch")

@@ -20,7 +20,7 @@ from adtally.sources.database import Database
 from adtally.sources.folder import read_stream
 from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.scratch import Scratch
-from adtally.sources.tables import Epoch
+from adtally.sources.tables import Epoch, Log
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.runner import Progress, for_each_epoch
 
@@ -32,7 +32,9 @@ REJECTED_RECORDS = TableSpec(
     "rejected_records",
     {"batch_id": "bigint", "pos": "int", "data": "string", "reason": "string", ID_TYPE: "string", ID: "string"},
 )
-APPLIED_TRIGGERS = TableSpec("applied_triggers", {ID_TYPE: "string", ID: "string", "seq": "decimal(30,0)"})
+APPLIED_TRIGGERS = TableSpec(
+    "applied_triggers", {ID_TYPE: "string", ID: "string", "seq": "decimal(30,0)", "batch_id": "bigint"}
+)
 
 
 class OnError(StrEnum):
@@ -43,33 +45,64 @@ class OnError(StrEnum):
 
 
 def _log_writers(warehouse: Warehouse, batches: DataFrame, outcomes: DataFrame, epoch: Epoch) -> list[Callable]:
+    """Actions that log the records of ``batches``; triggers that were only repeated are left out."""
+    records = outcomes.where(F.col("pos").isNotNull())
     return [
-        lambda: warehouse.log(BATCH_STATUS).append(triggers.batch_statuses(batches, outcomes), epoch),
-        lambda: warehouse.log(REJECTED_RECORDS).append(triggers.rejected(outcomes), epoch),
-        lambda: warehouse.log(APPLIED_TRIGGERS).append(triggers.last_applied(outcomes), epoch),
+        lambda: warehouse.log(BATCH_STATUS).append(triggers.batch_statuses(batches, records), epoch),
+        lambda: warehouse.log(REJECTED_RECORDS).append(triggers.rejected(records), epoch),
+        lambda: warehouse.log(APPLIED_TRIGGERS).append(triggers.last_applied(records), epoch),
     ]
 
 
+class _OrderKeeper:
+    """Gives the result of applying batches by ``batch_id`` even if they arrive in another order.
+
+    Refreshes replace rows, so it is enough to repeat, behind a belated batch, the triggers that
+    overtook it. The log of those is read once per start, and after that only if a batch is belated.
+    """
+
+    def __init__(self, applied: Log):
+        self._applied = applied
+        self._highest_batch_id: int | None = None
+
+    def with_overtakers(self, records: DataFrame, epoch: Epoch) -> DataFrame:
+        """The records plus the triggers to repeat, which have a null ``pos``."""
+        lowest, highest = records.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if lowest is None:
+            return records
+        seen = self._highest_batch_id
+        if seen is None and epoch.number > 0:
+            (seen,) = self._applied.read(epoch.stream).agg(F.max("batch_id")).first()
+        self._highest_batch_id = highest if seen is None else max(seen, highest)
+        if seen is None or seen <= lowest:
+            return records
+        overtakers = self._applied.read(epoch.stream).where(F.col("batch_id") > lowest)
+        return records.unionByName(overtakers, allowMissingColumns=True)
+
+
 def start_refresh(
     batches: DataFrame,
     warehouse: Warehouse,
     progress: Progress,
     on_error: OnError = OnError.STOP,
     as_of: datetime | None = None,
+    restore_order: bool = True,
 ) -> StreamingQuery:
     """Apply a stream of trigger batches to the warehouse's report, by batch id and then by position.
 
     The inputs are read afresh for every micro-batch, so a trigger sees all facts and mappings that
     were there when it was handled. Rows are stamped with ``as_of``, or else with the current time.
     What became of each batch and record goes to the logs ``batch_status``, ``rejected_records`` and
-    ``applied_triggers``.
+    ``applied_triggers``. Without ``restore_order``, a belated batch simply applies when it arrives.
     """
+    order = _OrderKeeper(warehouse.log(APPLIED_TRIGGERS))
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
         if warehouse.table(REPORT).has_applied(epoch):
             return
         records = scratch.save(triggers.decode(arrived))
-        refresh = Refresh.prepare(Inputs.load(warehouse.read), records, scratch, on_error == OnError.STOP)
+        due = order.with_overtakers(records, epoch) if restore_order else records
+        refresh = Refresh.prepare(Inputs.load(warehouse.read), due, scratch, on_error == OnError.STOP)
         changes, *_ = side_by_side(
             warehouse.spark,
             lambda: refresh.changes(as_of or datetime.now(UTC)),
@@ -95,10 +128,11 @@ def start_database_refresh(
     A micro-batch that is replayed after a stop is applied again, which leaves the same rows.
     """
     logs = Warehouse(database, log_dir)
+    order = _OrderKeeper(logs.log(APPLIED_TRIGGERS))
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        records = scratch.save(triggers.decode(arrived))
-        refresh = Refresh.prepare(steady_inputs(database, scratch), records, scratch, on_error == OnError.STOP)
+        due = order.with_overtakers(scratch.save(triggers.decode(arrived)), epoch)
+        refresh = Refresh.prepare(steady_inputs(database, scratch), due, scratch, on_error == OnError.STOP)
         outcomes = commit_refresh(database, refresh, as_of or datetime.now(UTC), per_transaction)
         side_by_side(database.spark, *_log_writers(logs, arrived, outcomes, epoch))
 
@@ -113,11 +147,12 @@ def refresh_from_folder(
     progress_dir: str,
     on_error: OnError = OnError.STOP,
     as_of: datetime | None = None,
+    restore_order: bool = True,
 ) -> DataFrame:
     """Apply the batches that have reached ``stream_dir`` since the last run, and return the report."""
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     batches = read_stream(spark, stream_dir, TRIGGER_BATCHES)
-    start_refresh(batches, warehouse, Progress(progress_dir), on_error, as_of).awaitTermination()
+    start_refresh(batches, warehouse, Progress(progress_dir), on_error, as_of, restore_order).awaitTermination()
     return warehouse.read(REPORT)
 
 

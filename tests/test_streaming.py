@@ -1,5 +1,7 @@
 """Streams give the same result however they are cut, stopped and restarted."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -45,13 +47,15 @@ TWO_FLIGHTS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_three_runs_on_parts_of_the_stream_equal_one_on_all(spark, messy_dir, tmp_path, ahead, name):
-    def run(name):
+@pytest.mark.parametrize(
+    ("name", "order"), [*product(["stream_refresh"], ["rising", "falling"]), *product(JOBS, ["shuffled"])]
+)
+def test_three_runs_on_parts_of_the_stream_equal_one_on_all(spark, messy_dir, tmp_path, ahead, name, order):
+    def run(name, order):
         start, specs, result = JOBS[name]
-        folder, tables = tmp_path / name, messy_tables(seed=1)
-        if name == "stream_refresh":
-            tables[TRIGGER_BATCHES.name].sort(key=lambda row: row["batch_id"])
+        folder, tables = tmp_path / name / order, messy_tables(seed=1)
+        if order != "shuffled":
+            tables[TRIGGER_BATCHES.name].sort(key=lambda row: row["batch_id"], reverse=order == "falling")
         warehouse = Warehouse.open(spark, messy_dir, str(folder / "out"))
         for part in range(3):
             for spec in specs:
@@ -65,6 +69,19 @@ def test_three_runs_on_parts_of_the_stream_equal_one_on_all(spark, messy_dir, tm
     assert ahead(run) > 0
 
 
+def test_one_run_over_files_in_any_order_gives_the_ordered_result(spark, messy_dir, tmp_path):
+    rows = sorted(messy_tables(seed=1)[TRIGGER_BATCHES.name], key=lambda row: -row["batch_id"])
+    for number, part in enumerate([rows[:20], rows[20:]]):
+        write_file(tmp_path / "stream" / f"{number}.parquet", TRIGGER_BATCHES, part)
+    batches = read_stream(spark, str(tmp_path / "stream"), TRIGGER_BATCHES, max_files=1)
+    warehouse, progress = Warehouse.open(spark, messy_dir, str(tmp_path / "out")), Progress(str(tmp_path / "progress"))
+    query = refresh.start_refresh(batches, warehouse, progress, OnError.QUARANTINE, NOW)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert_matches_sql(warehouse.read(REPORT), messy_dir, sql_for("stream_refresh_quarantine"))
+    assert warehouse.log(refresh.BATCH_STATUS).read().count() == len(rows)
+
+
 class Consumer:
     """The refresh stream over two flights, in a test's own folder."""
 

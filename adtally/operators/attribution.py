@@ -52,15 +52,18 @@ def with_import_details(rows: DataFrame, per_import: DataFrame, how: str = "inne
     return lookup(rows, per_import, ["import_record_id"], how, salt_by=PLACEMENT_DAY)
 
 
+def import_days(facts: DataFrame) -> DataFrame:
+    """Sum facts per import, placement and day, which is all that attribution tells apart."""
+    return facts.groupBy("import_record_id", *PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
+
+
 def counts_with_import_details(facts: DataFrame, per_import: DataFrame, how: str = "inner") -> DataFrame:
     """Like ``with_import_details``, for callers that go on to sum ``n_facts`` and the measures.
 
-    If the join has to shuffle, facts are summed per import, placement and day first.
+    If the join has to shuffle, the facts are summed first.
     """
-    if fits_broadcast(per_import):
-        counts = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
-    else:
-        counts = facts.groupBy("import_record_id", *PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
+    each_fact = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
+    counts = each_fact if fits_broadcast(per_import) else import_days(facts)
     return with_import_details(counts, per_import, how)
 
 

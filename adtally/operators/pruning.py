@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import mappings
-from adtally.operators.attribution import FACT_COLUMNS, Inputs
+from adtally.operators.attribution import Inputs, import_days
 from adtally.operators.conflicts import FALLBACK
 from adtally.operators.joins import lookup
 from adtally.operators.scopes import imports_in_scope, maps_in_scope
@@ -40,12 +40,12 @@ def _placements(maps: DataFrame) -> DataFrame:
 
 
 def _around(facts: DataFrame, inputs: Inputs, scratch: Scratch) -> Inputs:
-    """A few facts with just their metadata and mappings, and those mappings' conflicts."""
+    """The sums of a few facts with just their metadata and mappings, and those mappings' conflicts."""
 
     def having(table: DataFrame, keys: DataFrame) -> DataFrame:
         return scratch.save(lookup(table, keys.distinct(), keys.columns, "left_semi"))
 
-    facts = scratch.save(facts.select(*FACT_COLUMNS))
+    facts = scratch.save(import_days(facts))
     metadata = having(inputs.metadata.select("import_record_id", "report_time_zone"), facts.select("import_record_id"))
     maps = having(inputs.maps, facts.select(F.col("placement_id").cast("string").alias("vendor_id")))
     return Inputs(facts, metadata, maps, having(inputs.conflicts, maps.select("li_code")), inputs.calendar)

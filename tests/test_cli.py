@@ -30,6 +30,34 @@ def test_a_queued_request_reaches_the_report_and_the_queries_on_it(spark, tmp_pa
     assert spark.read.parquet(totals).first().click_rate == 0.1
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("rebuild", "expected_delivery"),
+        ("reconcile", "unreconciled_flights"),
+        ("restate", "quarantined_facts"),
+        ("load-late", "raw_delivery"),
+        ("apply-edits", "maps"),
+        ("snapshot", "import_records"),
+        ("validate", "invalid_rows"),
+        ("repair", REPORT.name),
+        ("complete-calendar", "calendar"),
+        ("rebuild-conflicts", "alignment_conflicts"),
+        ("backfill --to {out}/stream", "stream"),
+        ("resend --to {out}/stream", "stream"),
+        ("export --to {out}/files", "files"),
+        ("follow announcements --progress {out}/progress", "import_announcements"),
+    ],
+)
+def test_each_command_writes_its_output(spark, messy_dir, tmp_path, ahead, command, written):
+    def run(command, written):
+        out = tmp_path / command.split()[0]
+        arguments = [word.format(out=out) for word in command.split()]
+        return main([*arguments, "--input", messy_dir, "--output", str(out)]), (out / written).exists()
+
+    assert ahead(run) == (0, True)
+
+
 def test_rejected_requests_are_shown(folders, capsys):
     assert main(["refresh", *folders, "--import-id", "1", "one"]) == 0
     assert "bad_import_id" in capsys.readouterr().out

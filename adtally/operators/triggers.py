@@ -6,7 +6,7 @@ as long as nothing speaks against applying it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import request_error, requested_flight, requested_import
@@ -89,12 +89,10 @@ def pack(messages: DataFrame, sent_at: Column) -> DataFrame:
 
 
 def stop_at_first_error(records: DataFrame) -> DataFrame:
-    """Mark good records that stand behind a failing one in their batch as skipped.
-
-    The window holds one batch, which arrived as a single row.
-    """
-    first_failure = F.min(F.when(F.col("error").isNotNull(), F.col("pos"))).over(Window.partitionBy("batch_id"))
-    return records.withColumn("error", F.coalesce("error", F.when(F.col("pos") > first_failure, SKIPPED)))
+    """Mark good records that stand behind a failing one in their batch as skipped."""
+    failures = rejected(records).groupBy("batch_id").agg(F.min("pos").alias("first_failure"))
+    error = F.coalesce("error", F.when(F.col("pos") > F.col("first_failure"), SKIPPED))
+    return lookup(records, failures, ["batch_id"], "left").withColumn("error", error).select(records.columns)
 
 
 def batch_statuses(batches: DataFrame, records: DataFrame) -> DataFrame:

@@ -160,14 +160,14 @@ def screen(batches: DataFrame, inputs: Inputs, scratch: Scratch) -> DataFrame:
     """Decide each record's ``error`` as the consumer would, without computing its rows."""
     shared = pruning.for_shared_flights(inputs, scratch)
     colliding = scopes.colliding_scopes(attribute(shared, "import_record_id"), inputs.maps)
-    return triggers.stop_at_first_error(scopes.flag_collisions(triggers.decode(batches), colliding))
+    return triggers.stop_at_first_error(scratch.save(scopes.flag_collisions(triggers.decode(batches), colliding)))
 
 
 def start_screening(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Write the consumer's logs without touching the report."""
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        outcomes = scratch.save(screen(arrived, Inputs.load(warehouse.read), scratch))
+        outcomes = screen(arrived, Inputs.load(warehouse.read), scratch)
         side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, outcomes, epoch))
 
     return for_each_epoch(batches, progress, handle)

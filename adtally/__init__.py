@@ -1,3 +1,10 @@
 """Keeps a daily ad-delivery report current on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with its job, so executors need the third-party packages but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,4 @@
-"""Connected components and distances, for chains of any length.
-
-The functions that run inside tasks are nested in their callers and use only numpy and Arrow, so
-Spark ships them by value and executors do not need this package installed.
-"""
+"""Connected components and distances, for chains of any length."""
 
 from __future__ import annotations
 
@@ -25,6 +21,15 @@ BATCHES_PER_CONTRACTION = 100
 MAX_LOCAL_COMPONENT = 100_000
 
 
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Unite the sets of each ``a`` and ``b``. ``roots`` names each number's set by its least member."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """For each share of the edges, the ``root`` of every ``node`` under those edges alone.
 
@@ -42,23 +47,20 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             order = np.argsort(ranks)
             nodes, ranks = names.dictionary.take(order), ranks[order]
             a, b = np.split(np.argsort(order)[ends], 2)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = merge_roots(np.arange(len(nodes)), a, b)
             yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[root]})
 
     shares = edges.toDF("a", "b").distinct().hint("rebalance", "a")
     ranked = shares.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return ranked.mapInArrow(contract, "node string, root string, rank bigint")
+    kind = edges.dtypes[0][1]
+    return ranked.mapInArrow(contract, f"node {kind}, root {kind}, rank bigint")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``component``, which is one of its nodes.
 
-    ``edges`` has two string columns. In each pass every task contracts the edges it holds, and only
-    the disagreements between tasks go on as the next, much smaller graph.
+    ``edges`` has two columns of one type. In each pass every task contracts the edges it holds, and
+    only the disagreements between tasks go on as the next, much smaller graph.
     """
     levels = []
     for seed in count():

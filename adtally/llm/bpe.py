@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from adtally.llm.text import or_empty
 
@@ -177,20 +177,40 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, bounds)
 
 
-def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
-    """A batch in runs of whole rows of about ``SLICE_SIZE``."""
-    _, firsts = np.unique(np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_SIZE, return_index=True)
-    for first, end in pairwise([*firsts, len(batch)]):
-        yield batch.slice(first, end - first)
-
+def _convert(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    replaced: str,
+    value: Column,
+    size: Column,
+    outputs: Mapping[str, DataType],
+    convert: Callable[[Vocabulary, pa.Array], list[pa.Array]],
+) -> DataFrame:
+    """Replace a column by the ``outputs`` that ``convert`` makes of ``value``, about ``SLICE_SIZE`` at a time."""
+    # A worker keeps its copy of a broadcast, and so the words that it has merged, from task to task.
+    tables = (vocabulary.strings, vocabulary.byte_ids, vocabulary.merges, vocabulary.ranks, vocabulary.added, {})
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+    passed = [column for column in rows.schema if column.name not in (replaced, *outputs)]
+    schema = StructType([*passed, *(StructField(name, kind) for name, kind in outputs.items())])
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Vocabulary(*shared.value)
+        for batch in batches:
+            _, firsts = np.unique(np.cumsum(batch["size"].fill_null(0).to_numpy()) // SLICE_SIZE, return_index=True)
+            for first, end in pairwise([*firsts, len(batch)]):
+                *others, values, _ = batch[first:end].columns
+                yield pa.record_batch([*others, *convert(model, values)], names=schema.names)
 
-def _tables(vocabulary: Vocabulary) -> tuple:
-    """A vocabulary's fields as plain data. A worker keeps its copy of a broadcast, and so its words, between tasks."""
-    return vocabulary.strings, vocabulary.byte_ids, vocabulary.merges, vocabulary.ranks, vocabulary.added, {}
+    others = (F.col(f"`{column.name.replace('`', '``')}`").alias(f"_{at}") for at, column in enumerate(passed))
+    return rows.select(*others, value.alias("value"), size.alias("size")).mapInArrow(convert_batches, schema)
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Replace each row's text by its token ids; with ``decoded_col``, also decode them again in the same pass.
 
@@ -199,20 +219,14 @@ def encode(
     and repeated rows pass through, as do other columns unless an output column replaces them. An empty
     table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_tables(vocabulary))
-    rest = docs.drop(text_col, ids_col, decoded_col or ids_col)
-    schema = StructType([*rest.schema]).add(ids_col, ArrayType(IntegerType()))
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Vocabulary(*shared.value)
-        for batch in batches:
-            for rows in _slices(batch, pc.binary_length(batch[text_col])):
-                ids = model.encode(rows[text_col])
-                encoded = rows.append_column(ids_col, ids).remove_column(rows.schema.get_field_index(text_col))
-                yield encoded.append_column(decoded_col, model.decode(ids)) if decoded_col else encoded
+    def convert(model: Vocabulary, texts: pa.Array) -> list[pa.Array]:
+        ids = model.encode(texts)
+        return [ids, model.decode(ids)] if decoded_col else [ids]
 
-    texts = docs.drop(*{ids_col, decoded_col} - {text_col, None}).withColumn(text_col, or_empty(text_col).cast("binary"))
-    return texts.mapInArrow(encode_batches, schema.add(decoded_col, StringType()) if decoded_col else schema)
+    text = or_empty(text_col).cast("binary")
+    outputs = {ids_col: ArrayType(IntegerType())} | ({decoded_col: StringType()} if decoded_col else {})
+    return _convert(docs, vocabulary, text_col, text, F.octet_length(text_col), outputs, convert)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -221,14 +235,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", tex
     A null or empty list gives an empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD. Rows and other columns pass through as in ``encode``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(_tables(vocabulary))
-    schema = StructType([*encoded.drop(ids_col, text_col).schema]).add(text_col, StringType())
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Vocabulary(*shared.value)
-        for batch in batches:
-            for rows in _slices(batch, pc.list_value_length(batch[ids_col])):
-                decoded = rows.append_column(text_col, model.decode(rows[ids_col]))
-                yield decoded.remove_column(rows.schema.get_field_index(ids_col))
+    def convert(model: Vocabulary, ids: pa.Array) -> list[pa.Array]:
+        return [model.decode(ids)]
 
-    return encoded.drop(*{text_col} - {ids_col}).mapInArrow(decode_batches, schema)
+    ids = F.col(ids_col)
+    return _convert(encoded, vocabulary, ids_col, ids, F.array_size(ids), {text_col: StringType()}, convert)

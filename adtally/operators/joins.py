@@ -17,6 +17,10 @@ SALTS = 8
 STRIPE_DAYS = 14
 STRIPES = 26
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 1 << 21
+BITS_PER_KEY = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
@@ -84,3 +88,24 @@ def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_other_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _filter_probe(key: Sequence[Column]) -> tuple[Column, Column]:
+    """The word of a Bloom filter that a key falls in, and the bits that it sets there."""
+    hashed = F.xxhash64(*key)
+    places = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    return F.pmod(F.shiftright(hashed, 6 * BITS_PER_KEY), F.lit(FILTER_WORDS)), bits
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those that may have one of ``keys`` and those that cannot.
+
+    ``keys`` has some of the rows' columns, with the same types, and nulls are equal. The test is a Bloom
+    filter of bounded size. It spares most rows the shuffle of the exact join that has to follow; the
+    more keys there are, the more other rows it lets through to that join.
+    """
+    word, bits = _filter_probe([F.col(name) for name in keys.columns])
+    words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    passes = (word == words["_filter_word"]) & (words["_filter_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")

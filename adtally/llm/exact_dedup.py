@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.spread import join_spread, keep_representatives, split_by_ids
+from adtally.llm.spread import join_spread, keep_representatives
 from adtally.llm.text import single_spaced
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import join_null_safe, split_by_keys
 from adtally.sources.scratch import Scratch
 
 # One copy of a leader's text is compared with about this many members of its group.
@@ -56,7 +56,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keys = keys.withColumn("hash", short_hash)
     groups = scratch.save(keys.groupBy("hash").agg(*leader_and_size).where(F.col("members") > 1))
 
-    suspects, _ = split_by_ids(texts, "id", join_spread(keys, groups, "hash", ["id"]).select("id"))
+    suspects, _ = split_by_keys(texts, join_spread(keys, groups, "hash", ["id"]).select("id"))
     contents = (
         suspects.select("id", single_spaced("text").alias("content"))
         .withColumn("digest", _digest(F.col("content")))

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.license_templates import KEY_PHRASES, NOTICES, Template
-from adtally.llm.spread import split_by_ids
 from adtally.llm.text import or_empty
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import join_null_safe, split_by_keys
 from adtally.sources.scratch import Scratch
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
@@ -142,7 +141,7 @@ def scan_licenses(
     diagonals = _diagonals(texts, table, sorted({min(length, gram_words) for length in lengths}))
     candidates = Scratch(docs.sparkSession).save(_candidate_spans(diagonals, table))
 
-    suspects, _ = split_by_ids(texts, "id", candidates.select("id"))
+    suspects, _ = split_by_keys(texts, candidates.select("id"))
     wordings = table.select("template", "label", "edits", F.transform("words", _ascii_lower).alias("wanted"))
     return (
         join_null_safe(suspects, candidates, ["id"], "inner")

@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import join_null_safe
+from adtally.operators.joins import join_null_safe, split_by_keys
 from adtally.session import fits_broadcast
 
 SALTS = 256
 
-# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
-FILTER_WORDS = 1 << 21
-BITS_PER_ID = 4
-
 
 def join_spread(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, dealing each key's rows over up to ``SALTS`` tasks.
@@ -52,29 +47,6 @@ def with_total_before(
     return striped.join(bases, [*keys, "_stripe"]).withColumn(name, total).drop("_stripe", "_value", "_base")
 
 
-def _filter_word(key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 6 * BITS_PER_ID), F.lit(FILTER_WORDS))
-
-
-def _filter_bits(key: Column) -> Column:
-    places = (F.shiftright(F.xxhash64(key), 6 * probe).bitwiseAND(63).cast("int") for probe in range(BITS_PER_ID))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
-
-
-def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without shuffling them, into those that may have one of ``ids`` and those that cannot.
-
-    The test is a Bloom filter of bounded size. It spares wide rows the shuffle of the exact join
-    that has to follow; the more ids there are, the more other rows it lets through to that join.
-    """
-    listed, own = F.col(ids.columns[0]), F.col("row")[id_col]
-    words = ids.groupBy(_filter_word(listed).alias("word")).agg(F.bit_or(_filter_bits(listed)).alias("bits"))
-    passes = (_filter_word(own) == F.col("word")) & (F.col("bits").bitwiseAND(_filter_bits(own)) == _filter_bits(own))
-    packed = rows.select(F.struct("*").alias("row"))
-    possible, others = (packed.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
-    return possible.select("row.*"), others.select("row.*")
-
-
 def keep_representatives(rows: DataFrame, id_col: str, content: Column, verdicts: DataFrame) -> DataFrame:
     """The rows that remain once every group of duplicates is down to one, with all their columns.
 
@@ -82,7 +54,7 @@ def keep_representatives(rows: DataFrame, id_col: str, content: Column, verdicts
     and whether that member is kept. Of rows that agree in id and content, the least as JSON stays.
     """
     verdicts = verdicts.toDF("id", "content", "kept")
-    contested, unique = split_by_ids(rows, id_col, verdicts.select("id"))
+    contested, unique = split_by_keys(rows, verdicts.select(F.col("id").alias(id_col)))
     keyed = contested.select(F.col(id_col).alias("id"), content.alias("content"), F.struct("*").alias("row"))
     winners = (
         join_null_safe(keyed, verdicts.where(~F.col("kept")), ["id", "content"], "left_anti")

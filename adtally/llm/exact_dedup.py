@@ -1,7 +1,7 @@
 """Exact deduplication: group by a 128-bit content hash, then compare bytes to rule out collisions.
 
-Only hashes are shuffled for the corpus as a whole. Texts move only if their hash is shared, and a
-large group is compared with its leader in many tasks.
+Only hashes are shuffled for the corpus as a whole. Texts move only if their hash is shared, and each
+task first folds the copies that it holds into one, so even a huge group sends one text per task.
 """
 
 from __future__ import annotations
@@ -11,29 +11,19 @@ from pyspark.sql import functions as F
 
 from adtally.llm.spread import join_spread, keep_representatives
 from adtally.llm.text import single_spaced
-from adtally.operators.joins import join_null_safe, split_by_keys
+from adtally.operators.joins import join_null_safe, lookup, split_by_keys
 from adtally.sources.scratch import Scratch
 
-# One copy of a leader's text is compared with about this many members of its group.
-MEMBERS_PER_SALT = 128
-
 
 def _digest(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _collisions(members: DataFrame) -> DataFrame:
-    """The members of hash groups whose ``content`` is not that of their ``leader``."""
-    salts = F.ceil(F.col("members") / MEMBERS_PER_SALT)
-    leaders = (
-        members.where(F.col("id").eqNullSafe(F.col("leader")))
-        .groupBy("hash", "members")
-        .agg(F.min("content").alias("leader_content"))
-        .select("hash", "leader_content", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    )
-    salted = members.withColumn("salt", F.pmod(F.xxhash64("id"), salts))
-    compared = salted.join(leaders.hint("merge"), ["hash", "salt"])
-    return compared.where(F.col("content") != F.col("leader_content")).select("id", "hash", "digest", "content")
+def _collisions(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the hash groups whose ``content`` is not byte for byte the same throughout."""
+    variants = members.select("hash", "content").distinct().groupBy("hash").count()
+    mixed = scratch.save(variants.where(F.col("count") > 1).select("hash"))
+    return lookup(members, mixed, ["hash"], "left_semi", salt_by=["id"])
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bytes: int = 16) -> DataFrame:
@@ -50,28 +40,25 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     short_hash = F.substring("digest", 1, hash_bytes)
-    leader_and_size = (F.min("id").alias("leader"), F.count("*").alias("members"))
+    leader_and_size = F.struct(F.min("id").alias("leader"), F.count("*").alias("members"))
 
     keys = scratch.save(texts.select("id", _digest(single_spaced("text")).alias("digest")))
     keys = keys.withColumn("hash", short_hash)
-    groups = scratch.save(keys.groupBy("hash").agg(*leader_and_size).where(F.col("members") > 1))
+    groups = scratch.save(keys.groupBy("hash").agg(leader_and_size.alias("shared")).where(F.col("shared.members") > 1))
 
     suspects, _ = split_by_keys(texts, join_spread(keys, groups, "hash", ["id"]).select("id"))
-    contents = (
+    members = (
         suspects.select("id", single_spaced("text").alias("content"))
         .withColumn("digest", _digest(F.col("content")))
         .withColumn("hash", short_hash)
     )
     with Scratch(docs.sparkSession) as passing:
-        strays = scratch.save(_collisions(join_spread(passing.save(contents), groups, "hash", ["id"])))
+        collided = scratch.save(_collisions(passing.save(members), passing))
 
-    # A text that merely collides leaves its hash group for a group of its own bytes.
-    own_groups = strays.groupBy("content").agg(F.struct(*leader_and_size).alias("own"))
-    regrouped = join_spread(strays, own_groups, "content", ["id"]).select("id", "digest", "own").distinct()
-    remaining = groups.join(strays.groupBy("hash").count(), "hash", "left").select(
-        "hash", F.struct("leader", (F.col("members") - F.coalesce("count", F.lit(0))).alias("members")).alias("shared")
-    )
-    judged = join_null_safe(join_spread(keys, remaining, "hash", ["id"], "left"), regrouped, ["id", "digest"], "left")
+    # Where different texts share a hash, each forms a group of its own bytes.
+    own_groups = collided.groupBy("content").agg(leader_and_size.alias("own"))
+    regrouped = join_spread(collided, own_groups, "content", ["id"]).select("id", "digest", "own").distinct()
+    judged = join_null_safe(join_spread(keys, groups, "hash", ["id"], "left"), regrouped, ["id", "digest"], "left")
     group = F.coalesce("own", "shared", F.struct(F.col("id").alias("leader"), F.expr("1L").alias("members")))
     return judged.select(
         F.col("id").alias(id_col),

@@ -54,7 +54,8 @@ def keep_representatives(rows: DataFrame, id_col: str, content: Column, verdicts
     and whether that member is kept. Of rows that agree in id and content, the least as JSON stays.
     """
     verdicts = verdicts.toDF("id", "content", "kept")
-    contested, unique = split_by_keys(rows, verdicts.select(F.col("id").alias(id_col)))
+    losing = verdicts.groupBy("id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+    contested, unique = split_by_keys(rows, losing.select(F.col("id").alias(id_col)))
     keyed = contested.select(F.col(id_col).alias("id"), content.alias("content"), F.struct("*").alias("row"))
     winners = (
         join_null_safe(keyed, verdicts.where(~F.col("kept")), ["id", "content"], "left_anti")

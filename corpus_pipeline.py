@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Texts stay whole: the one document of a source in which its target ends is given if the mix takes
     at least half of it. Rows with the same id, source and text are one document.
     """
-    identity = F.struct("doc_id", "source", F.xxhash64("text").alias("version")).alias("doc")
+    identity = F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("text"))).alias("doc")
     scratch = Scratch(spark)
     sizes = scratch.save(docs.select(identity, "source", word_count("text").alias("size")))
     spans = mixing.mix(sizes, corpus.mix_targets(sizes))

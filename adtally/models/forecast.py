@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adtally.models.features import delivering_days
 
-HISTORY_DAYS = 56
+# All history counts, with weights that halve at these ages.
 LEVEL_HALF_LIFE_DAYS = 3
+PATTERN_HALF_LIFE_DAYS = 56
 
 # How many days of "no effect" each estimate starts from; they steady placements with little history.
 WEEKEND_PRIOR_DAYS = 0.3
@@ -22,15 +23,15 @@ def next_week(facts: DataFrame, last_day: date) -> DataFrame:
 
     Later facts are not read. A placement is reduced to one row per weekday before any window.
     """
-    history = facts.where(F.col("date").between(last_day - timedelta(HISTORY_DAYS - 1), last_day))
+    history = facts.where(F.col("date") <= last_day)
     age, size = F.datediff(F.lit(last_day), "date"), F.log1p("impressions")
-    recency = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
+    recency, weight = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS), F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS)
     weekdays = (
         delivering_days(history)
         .groupBy("placement_id", "weekday", (F.col("weekday") >= 5).alias("is_weekend"))
         .agg(
-            F.count("*").alias("days"),
-            F.sum(size).alias("size"),
+            F.sum(weight).alias("days"),
+            F.sum(weight * size).alias("size"),
             F.sum(recency).alias("recency"),
             F.sum(recency * size).alias("recent_size"),
             F.min(age).alias("age"),

@@ -46,8 +46,8 @@ def _described(facts: DataFrame) -> DataFrame:
     return facts.withColumns(labels)
 
 
-def _times_factor(rows: DataFrame, level: Level, factors: DataFrame) -> DataFrame:
-    joined = lookup(rows, factors, level.keys, "left")
+def _times_factor(rows: DataFrame, level: Level, factors: DataFrame, salt_by: tuple[str, ...] = ()) -> DataFrame:
+    joined = lookup(rows, factors, level.keys, "left", salt_by)
     return joined.withColumn("click_rate", F.col("click_rate") * F.coalesce("factor", F.lit(1.0))).drop("factor")
 
 
@@ -81,6 +81,6 @@ class ClickRateModel:
         """Add ``click_rate``, strictly between 0 and 1. The facts' own clicks are not read."""
         rows = _described(facts).withColumn("click_rate", F.lit(self.overall_rate))
         for level, factors in self.factors.items():
-            rows = _times_factor(rows, level, factors)
+            rows = _times_factor(rows, level, factors, salt_by=("ad_id", "date"))
         bounded = F.least(F.greatest("click_rate", F.lit(MARGIN)), F.lit(1 - MARGIN))
         return rows.select(*facts.columns, bounded.alias("click_rate"))

@@ -1,13 +1,18 @@
-"""Connected components and distances, for chains of any length."""
+"""Connected components and distances, for chains of any length and hubs of any size.
+
+Both work the same way at every size: tasks solve bounded shares of the edges with numpy, and only
+what the shares have in common is exchanged.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, count, groupby
-from operator import itemgetter
+from itertools import batched, count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +22,10 @@ from adtally.sources.scratch import Scratch
 # A task contracts this many Arrow batches at a time: a million edges by default.
 BATCHES_PER_CONTRACTION = 100
 
-# A component with more memberships than this is searched by joins instead of inside a task.
-MAX_LOCAL_COMPONENT = 100_000
+# Distances are found in pieces of about this many edges.
+PIECE_EDGES = 1_000_000
+
+UNREACHED = np.iinfo(np.int64).max
 
 
 def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -30,11 +37,29 @@ def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _relax(labels: np.ndarray, a: np.ndarray, b: np.ndarray, step: int = 1) -> np.ndarray:
+    """Lower the labels until none is more than ``step`` above that of a neighbour."""
+    tails = np.concatenate([a, b])
+    heads = np.concatenate([b, a])[np.argsort(tails)]
+    degrees = np.bincount(tails, minlength=len(labels))
+    ends = degrees.cumsum()
+    frontier = np.flatnonzero(labels < UNREACHED)
+    while len(frontier):
+        counts = degrees[frontier]
+        taken = counts.cumsum()
+        reached = heads[np.arange(taken[-1]) + (ends[frontier] - taken).repeat(counts)]
+        offers = labels[frontier].repeat(counts) + step
+        better = offers < labels[reached]
+        np.minimum.at(labels, reached[better], offers[better])
+        frontier = np.unique(reached[better])
+    return labels
+
+
+def _local_roots(edges: DataFrame, seed: int, with_depth: bool) -> DataFrame:
     """For each share of the edges, the ``root`` of every ``node`` under those edges alone.
 
     The root is the node of least ``rank``, a hash that changes with ``seed``, so that no order of
-    the names makes progress slow.
+    the names makes progress slow. ``depth``, if it is asked for, is the distance from the root.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,82 +70,74 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             ranks = np.empty(len(names.dictionary), np.int64)
             ranks[ends] = np.concatenate([share["rank_a"], share["rank_b"]])
             order = np.argsort(ranks)
-            nodes, ranks = names.dictionary.take(order), ranks[order]
+            nodes, ranks, numbers = names.dictionary.take(order), ranks[order], np.arange(len(order))
             a, b = np.split(np.argsort(order)[ends], 2)
-            root = merge_roots(np.arange(len(nodes)), a, b)
-            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[root]})
+            root = merge_roots(numbers.copy(), a, b)
+            depth = _relax(np.where(root == numbers, 0, UNREACHED), a, b) if with_depth else np.zeros_like(root)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[root], "depth": depth})
 
     shares = edges.toDF("a", "b").distinct().hint("rebalance", "a")
     ranked = shares.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     kind = edges.dtypes[0][1]
-    return ranked.mapInArrow(contract, f"node {kind}, root {kind}, rank bigint")
+    return ranked.mapInArrow(contract, f"node {kind}, root {kind}, rank bigint, depth bigint")
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each ``node`` of an undirected graph a ``component``, which is one of its nodes.
+def _contract(edges: DataFrame, scratch: Scratch, with_place: bool) -> DataFrame:
+    """Each ``node`` with its ``component``, and if asked with a ``place`` that sorts close nodes together.
 
-    ``edges`` has two columns of one type. In each pass every task contracts the edges it holds, and
-    only the disagreements between tasks go on as the next, much smaller graph.
+    In each pass every task contracts the edges it holds, and only the disagreements between tasks go
+    on as the next, much smaller graph. A place lists a node's depth in each pass, from the last.
     """
     levels = []
     for seed in count():
-        roots = scratch.save(_local_roots(edges, seed))
-        parents = roots.groupBy("node").agg(F.min_by("root", F.struct("rank", "root")).alias("component"))
+        roots = scratch.save(_local_roots(edges, seed, with_place))
+        best = roots.groupBy("node").agg(F.min(F.struct("rank", "root", "depth")).alias("best"))
+        place = F.array("best.rank", "best.depth") if with_place else F.array().cast("array<bigint>")
+        parents = best.select("node", F.col("best.root").alias("component"), place.alias("place"))
         levels.append(parents)
         edges = roots.join(parents, "node").where(F.col("root") != F.col("component")).select("root", "component")
         if edges.isEmpty():
             break
     labels = levels.pop()
     for parents in reversed(levels):
-        merged = lookup(parents, labels.toDF("component", "merged_into"), ["component"], "left")
-        labels = scratch.save(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
+        merged = lookup(parents, labels.toDF("component", "merged_into", "outer_place"), ["component"], "left")
+        place = F.coalesce(F.concat("outer_place", "place"), "place")
+        labels = scratch.save(merged.select("node", F.coalesce("merged_into", "component"), place).toDF(*labels.columns))
     return labels
 
 
-def _search_in_tasks(memberships: DataFrame) -> DataFrame:
-    """Breadth-first search of components of bounded size, many per task and each one whole."""
-    schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
-
-    def search(links: Iterator[dict]) -> Iterator[dict]:
-        groups_of, members_of, seen = {}, {}, set()
-        for link in links:
-            groups_of.setdefault(link["node"], []).append(link["group"])
-            members_of.setdefault(link["group"], []).append(link["node"])
-            if link["is_source"]:
-                seen.add(link["node"])
-        # The queue stays ordered by distance and then by source, so the first visit is the best.
-        queue = [(node, 0, node) for node in sorted(seen)]
-        for node, hops, source in queue:
-            for group in groups_of[node]:
-                for member in set(members_of.pop(group, ())) - seen:
-                    seen.add(member)
-                    queue.append((member, hops + 1, source))
-                    yield {"node": member, "hops": hops + 1, "source": source}
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (link for batch in batches for link in batch.to_pylist())
-        found = (row for _, component in groupby(links, itemgetter("component")) for row in search(component))
-        for rows in batched(found, 10_000):
-            yield pa.RecordBatch.from_pylist(list(rows), schema)
-
-    together = memberships.repartition("component").sortWithinPartitions("component")
-    return together.mapInArrow(search_all, "node string, hops int, source string")
-
-
-def _search_by_joins(memberships: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """Breadth-first search with one Spark job per distance; yields the nodes at 1, 2, ... hops."""
-    frontier = memberships.where("is_source").select("node", F.col("node").alias("source")).distinct()
-    previous = frontier
-    links = memberships.select("node", "group")
-    for hops in count(1):
-        if frontier.isEmpty():
-            return
-        groups = lookup(links, frontier, ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        reached = lookup(links, groups, ["group"]).groupBy("node").agg(F.min("source").alias("source"))
-        # Links go both ways, so a step can only lead back to the last two distances.
-        unseen = reached.join(frontier.union(previous), "node", "left_anti")
-        previous, frontier = frontier, scratch.save(unseen)
-        yield frontier.withColumn("hops", F.lit(hops))
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each ``node`` of an undirected graph a ``component``, which is one of its nodes.
+
+    ``edges`` has two columns of one type.
+    """
+    return _contract(edges, scratch, with_place=False).drop("place")
+
+
+def _search_piece(links: pa.Table, offers: pa.Table) -> pa.Table:
+    """Spread the offered distances through one piece; ties go to the least source."""
+    names = pa.chunked_array([*links["a"].chunks, *links["b"].chunks]).combine_chunks().dictionary_encode()
+    sources = offers["source"].unique().sort()
+    offered = offers["distance"].to_numpy() * len(sources) + pc.index_in(offers["source"], sources).to_numpy()
+    labels = np.full(len(names.dictionary), UNREACHED)
+    labels[pc.index_in(offers["vertex"], names.dictionary).to_numpy()] = offered
+    reached = np.flatnonzero(_relax(labels, *np.split(names.indices.to_numpy(), 2), len(sources)) < UNREACHED)
+    distance, source = np.divmod(labels[reached], len(sources))
+    return pa.table({"vertex": names.dictionary.take(reached), "distance": distance, "source": sources.take(source)})
+
+
+def _pieces(memberships: DataFrame, scratch: Scratch) -> DataFrame:
+    """Memberships as links between vertices ``a`` and ``b``, each in a ``piece`` of links that lie close together."""
+    anchors = memberships.groupBy("group").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
+    shared = scratch.save(lookup(memberships, anchors.where(F.col("members") > 1), ["group"]))
+    placed = lookup(shared, _contract(shared.select("anchor", "node"), scratch, with_place=True), ["node"])
+    in_pieces = placed.repartitionByRange(ceil(shared.count() / PIECE_EDGES) or 1, "place", "node", "group")
+    vertices = (F.concat(F.lit(kind[0]), kind).alias(end) for kind, end in (("node", "a"), ("group", "b")))
+    return scratch.save(in_pieces.select(F.spark_partition_id().alias("piece"), *vertices))
+
+
+def _nearest(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("vertex").agg(F.min(F.struct("distance", "source")).alias("best")).select("vertex", "best.*")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
@@ -128,22 +145,24 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
 
     ``memberships`` holds distinct string pairs ``node`` and ``group``, and members of a group are
     one hop apart; they are never paired up. ``sources`` holds distinct nodes.
+
+    Each piece is searched to its end inside a task, and then hands the vertices that it shares on to
+    the other pieces. So a path costs one pass for each piece it crosses, not for each hop.
     """
-    anchors = (
-        memberships.groupBy("group")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    shared = scratch.save(lookup(memberships, anchors, ["group"]).select("node", "group", "anchor"))
-    marks = connected_components(shared.select("anchor", "node"), scratch).join(
-        sources.withColumn("is_source", F.lit(True)), "node", "left"
-    )
-    labelled = lookup(shared.drop("anchor"), marks.fillna({"is_source": False}), ["node"])
-    large = labelled.groupBy("component").count().where(F.col("count") > MAX_LOCAL_COMPONENT).select("component")
-
-    found = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    if not large.isEmpty():
-        for level in _search_by_joins(scratch.save(lookup(labelled, large, ["component"], "left_semi")), scratch):
-            found = found.unionByName(level)
-        labelled = lookup(labelled, large, ["component"], "left_anti")
-    return found.unionByName(_search_in_tasks(labelled))
+    links = _pieces(memberships, scratch)
+    homes = scratch.save(links.select("piece", F.explode(F.array("a", "b")).alias("vertex")).distinct())
+    borders = scratch.save(lookup(homes, homes.groupBy("vertex").count().where("count > 1"), ["vertex"], "left_semi"))
+    starts = sources.select(F.concat(F.lit("n"), "node"), F.expr("0L"), "node").toDF("vertex", "distance", "source")
+
+    found, known, offers = [], starts.limit(0), scratch.save(homes.join(starts, "vertex"))
+    while active := [row.piece for row in offers.select("piece").distinct().collect()]:
+        meetings = links.where(F.col("piece").isin(active)).groupBy("piece").cogroup(offers.groupBy("piece"))
+        found.append(scratch.new_path())
+        meetings.applyInArrow(_search_piece, "vertex string, distance bigint, source string").write.parquet(found[-1])
+        reached = _nearest(scratch.spark.read.schema(starts.schema).parquet(found[-1]).join(borders, "vertex", "left_semi"))
+        former, known = known, scratch.save(_nearest(known.union(reached)))
+        offers = scratch.save(borders.join(known.subtract(former), "vertex"))
+
+    labels = scratch.spark.read.schema(starts.schema).parquet(*found).union(starts)
+    nodes = _nearest(labels.where(F.col("vertex").startswith("n")))
+    return nodes.select(F.substr("vertex", F.lit(2)), F.expr("INT(distance / 2)"), "source").toDF("node", "hops", "source")

@@ -53,9 +53,9 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(scattered):
     assert all(nodes == distances(neighbours, component).keys() for component, nodes in members.items())
 
 
-@pytest.mark.parametrize(("local_limit", "chain_length"), [(100_000, 500), (20, 8)])
-def test_nearest_sources_inside_tasks_and_by_joins(spark, monkeypatch, local_limit, chain_length):
-    monkeypatch.setattr(graphs, "MAX_LOCAL_COMPONENT", local_limit)
+@pytest.mark.parametrize(("piece_edges", "chain_length"), [(graphs.PIECE_EDGES, 500), (300, 500), (30, 8)])
+def test_nearest_sources_in_pieces_of_any_size(spark, monkeypatch, piece_edges, chain_length):
+    monkeypatch.setattr(graphs, "PIECE_EDGES", piece_edges)
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     random = Random(2)
@@ -75,3 +75,13 @@ def test_nearest_sources_inside_tasks_and_by_joins(spark, monkeypatch, local_lim
         starts = pairs_frame(small_batches, [(source, "") for source in sources]).select("node")
         found = graphs.nearest_sources(pairs_frame(small_batches, memberships), starts, scratch).collect()
     assert sorted(found) == sorted((node, *min(options)) for node, options in ways.items())
+
+
+def test_a_very_long_chain_into_a_large_hub_takes_a_pass_per_piece(spark, scratch, monkeypatch):
+    monkeypatch.setattr(graphs, "PIECE_EDGES", 200_000)
+    chain = spark.range(2 * 200_000).selectExpr("id DIV 2 + id % 2 AS n", "md5(STRING(id DIV 2)) AS group")
+    hub = spark.range(200_000, 300_000).selectExpr("id AS n", "'hub' AS group")
+    # Hashed names give no hint of who is next to whom.
+    named = chain.union(hub).selectExpr("md5(STRING(n)) AS node", "group", "INT(least(n, 200001)) AS hops")
+    found = graphs.nearest_sources(named.drop("hops"), named.where("hops = 0").select("node"), scratch)
+    assert found.join(named, ["node", "hops"], "left_semi").count() == 300_000

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators import mappings
 from adtally.operators.conflicts import is_cross_flight, is_within_flight
 from adtally.operators.graphs import connected_components
 from adtally.operators.joins import join_covering, lookup
-from adtally.operators.ranges import calendar_days, coverage, merge_ranges
+from adtally.operators.ranges import coverage, merge_ranges, with_calendar_rank
 from adtally.schemas import CONFLICTS, MAPS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
@@ -98,21 +98,32 @@ def _real_conflicts(maps: DataFrame) -> DataFrame:
 
 
 def compare_register(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per ordered pair of line items, the calendar days that are real and listed, or only one of the two."""
+    """Per ordered pair of line items, the calendar days that are real and listed, or only one of the two.
+
+    A range is two steps, up at its start and down after its end, however long it is. Between the steps
+    of a pair nothing changes, so whole stretches of the calendar are counted at once.
+    """
     span = [*PAIR, "date_start", "date_end"]
-    real = _real_conflicts(maps).select(*span, F.lit(True).alias("is_real"))
-    listed = conflicts.select(*span, F.lit(False).alias("is_real")).dropna()
-    is_real, is_listed = F.col("is_real"), F.col("is_listed")
+    real = _real_conflicts(maps).select(*span, F.lit(1).alias("real"))
+    ranges = real.union(conflicts.select(*span, F.lit(0)).dropna()).where(F.col("date_start") <= F.col("date_end"))
+    edges = F.arrays_zip(F.array("date_start", F.date_add("date_end", 1)), F.lit([1, -1]))
+    steps = with_calendar_rank(ranges.select(*PAIR, "real", F.inline(edges).alias("day", "step")), "day", calendar)
+
+    in_order = Window.partitionBy(*PAIR).orderBy("rank")
+    is_real, is_listed, days = F.col("is_real"), F.col("is_listed"), F.col("days")
+    kinds = {"n_confirmed": is_real & is_listed, "n_unlisted": ~is_listed, "n_outdated": ~is_real}
     return (
-        calendar_days(real.union(listed).distinct(), calendar)
-        .groupBy(*PAIR, "date")
-        .agg(F.max(is_real).alias("is_real"), F.max(~is_real).alias("is_listed"))
-        .groupBy(PAIR)
-        .agg(
-            F.count_if(is_real & is_listed).alias("n_confirmed"),
-            F.count_if(~is_listed).alias("n_unlisted"),
-            F.count_if(~is_real).alias("n_outdated"),
+        steps.groupBy(*PAIR, "rank")
+        .agg(F.expr("sum(step * real) AS real_step"), F.expr("sum(step * (1 - real)) AS listed_step"))
+        .select(
+            *PAIR,
+            (F.lead("rank").over(in_order) - F.col("rank")).alias("days"),
+            (F.sum("real_step").over(in_order) > 0).alias("is_real"),
+            (F.sum("listed_step").over(in_order) > 0).alias("is_listed"),
         )
+        .where(is_real | is_listed)
+        .groupBy(PAIR)
+        .agg(*(F.sum(F.when(holds, days).otherwise(0)).alias(name) for name, holds in kinds.items()))
     )
 
 

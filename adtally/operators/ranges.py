@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import lookup
+
 
 def merge_ranges(
     ranges: DataFrame,
@@ -78,6 +80,20 @@ def calendar_days(ranges: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def with_calendar_rank(rows: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
+    """Replace column ``day`` by ``rank``, the number of calendar days before it.
+
+    The calendar days of a range are then a difference of two ranks, and need not be listed.
+    """
+    first, last = (F.lit(bound).cast("date") for bound in calendar.agg(F.min("report_date"), F.max("report_date")).first())
+    spine = calendar.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last + 1)).alias(day))
+    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    marked = spine.join(calendar, F.col(day) == F.col("report_date"), "left")
+    ranks = marked.select(day, F.count("report_date").over(earlier).alias("rank"))
+    clipped = rows.withColumn(day, F.greatest(first, F.least(day, last + 1)))
+    return lookup(clipped, ranks, [day], salt_by=rows.drop(day).columns).drop(day)
+
+
 def fill_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a row for each day missing between a key's first and last ``date``; its values are null."""
     following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))

@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.audits import conflicts, inputs
 from adtally.catalog import named_queries
-from adtally.operators.attribution import INPUT_TABLES, Inputs
+from adtally.operators.events import RECORD_KEY, as_batches
 from adtally.plans import backfill, corrections, database, refresh, report, upkeep
 from adtally.schemas import (
     FACTS,
@@ -26,14 +27,15 @@ from adtally.schemas import (
     REPORT,
     REQUESTS,
     TRIGGER_BATCHES,
+    TRIGGER_EVENTS,
     TableSpec,
 )
 from adtally.session import build_session
 from adtally.sources.database import Database
-from adtally.sources.folder import ParquetFolder, read_stream
+from adtally.sources.folder import ParquetFolder, read_stream, read_table
 from adtally.sources.source import SchemaError
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import delivery, monitors
+from adtally.streaming import delivery, events, monitors
 from adtally.streaming.refresh import OnError, skipped_requests, start_database_refresh, start_refresh, start_screening
 from adtally.streaming.runner import Progress
 
@@ -56,19 +58,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(ParquetFolder(spark, args.input), args.output, args.buckets)
 
 
-def _checked_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """Check schemas before a job changes the report: a missing column would read as null and wipe flights."""
-    warehouse = _warehouse(spark, args)
-    for spec in (*INPUT_TABLES, REPORT):
-        if not warehouse.table(spec).exists():
-            warehouse.source.check(spec)
-    return warehouse
-
-
 def _pending(spark: SparkSession, args: Namespace, spec: TableSpec) -> DataFrame:
-    folder = ParquetFolder(spark, args.input)
-    folder.check(spec)
-    return folder.read(spec)
+    return read_table(spark, args.input, spec)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,17 +79,17 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Compute the whole report from the inputs and publish it as expected_delivery."""
-    report.rebuild_report(_checked_warehouse(spark, args), _as_of(args))
+    report.rebuild_report(_warehouse(spark, args), _as_of(args))
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring every flight of the stored report up to date; shows the flights left out."""
-    return report.reconcile_report(_checked_warehouse(spark, args), _as_of(args))
+    return report.reconcile_report(_warehouse(spark, args), _as_of(args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh line items, flights or imports; shows the rejected requests."""
-    return refresh.apply_requests(_checked_warehouse(spark, args), _requests(spark, args), _as_of(args))
+    return refresh.apply_requests(_warehouse(spark, args), _requests(spark, args), _as_of(args), args.feed)
 
 
 def _refresh_database(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,12 +104,27 @@ def _load_late(spark: SparkSession, args: Namespace) -> None:
 
 def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert late and corrected facts and refresh their flights; shows the flights that failed."""
-    return corrections.restate(_checked_warehouse(spark, args), _pending(spark, args, LATE_FACTS), _as_of(args))
+    return corrections.restate(_warehouse(spark, args), _pending(spark, args, LATE_FACTS), _as_of(args))
 
 
 def _apply_edits(spark: SparkSession, args: Namespace) -> None:
     """Upsert mapping edits and refresh their line items."""
-    corrections.apply_map_edits(_checked_warehouse(spark, args), _pending(spark, args, MAP_EDITS), _as_of(args))
+    corrections.apply_map_edits(_warehouse(spark, args), _pending(spark, args, MAP_EDITS), _as_of(args))
+
+
+def _retract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Back out the facts of failed imports and refresh their flights; shows the flights that failed."""
+    warehouse = _warehouse(spark, args)
+    if args.import_id:
+        imports = spark.createDataFrame(pa.table({"import_record_id": args.import_id}))
+    else:
+        imports = corrections.failed_imports(warehouse.read(IMPORT_LOG))
+    return corrections.retract(warehouse, imports, _as_of(args))
+
+
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Index the new fact files, so that refreshes open only those that they need."""
+    _warehouse(spark, args).index_facts()
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +140,7 @@ def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside the input rows that break a rule; shows their counts."""
-    return inputs.validate(_checked_warehouse(spark, args), _pending(spark, args, LATE_FACTS))
+    return inputs.validate(_warehouse(spark, args), _pending(spark, args, LATE_FACTS))
 
 
 def _complete_calendar(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,7 +155,7 @@ def _rebuild_conflicts(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the creative-level report to a new folder, newest day first."""
-    report.export_report(Inputs.load(_checked_warehouse(spark, args).read), args.to)
+    report.export_report(_warehouse(spark, args).inputs(), args.to)
 
 
 def _queue(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,14 +178,29 @@ def _stream_of(spark: SparkSession, args: Namespace, spec: TableSpec, path: str
     return read_stream(spark, path or ParquetFolder(spark, args.input).path_of(spec), spec, args.max_files)
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "json":
+        return events.read_event_files(spark, args.stream or f"{args.input}/{TRIGGER_EVENTS.name}", args.max_files)
+    return _stream_of(spark, args, TRIGGER_EVENTS, args.stream)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Land raw JSON events as trigger batches in the output folder, and set bad ones aside."""
+    progress = Progress(args.progress, args.interval)
+    events.start_landing(_events(spark, args), _warehouse(spark, args), progress, args.record_key).awaitTermination()
+
+
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the report, in the output folder or in a database, current from the trigger stream."""
-    batches = _stream_of(spark, args, TRIGGER_BATCHES, args.stream)
+    if args.format == "batches":
+        batches = _stream_of(spark, args, TRIGGER_BATCHES, args.stream)
+    else:
+        batches = as_batches(_events(spark, args), args.record_key)
     settings = (Progress(args.progress, args.interval), args.on_error, args.as_of)
     if args.database:
         query = start_database_refresh(batches, _database(spark, args), args.output, *settings, args.per_transaction)
     else:
-        query = start_refresh(batches, _checked_warehouse(spark, args), *settings)
+        query = start_refresh(batches, _warehouse(spark, args), *settings, args.feed)
     query.awaitTermination()
 
 
@@ -224,18 +245,33 @@ def build_parser() -> ArgumentParser:
     ]
     connection = {"type": Path, "metavar": "FILE", "help": "JSON file with url, properties and table_names"}
     on_error = _options("--on-error", type=OnError, choices=list(OnError), default=OnError.STOP)
-    per_transaction = _options("--per-transaction", type=int, default=database.REQUESTS_PER_TRANSACTION, metavar="N")
+    per_transaction = _options("--per-transaction", type=int, metavar="N", help="most triggers to try at once")
+    feed = {"action": "store_true", "help": "publish the rows that each trigger inserts and tombstones"}
+    home = ArgumentParser(add_help=False)
+    one_home = home.add_mutually_exclusive_group()
+    one_home.add_argument("--database", **connection)
+    one_home.add_argument("--feed", **feed)
+
+    def formats(*choices: str) -> list[ArgumentParser]:
+        meaning = "Parquet batches, a Parquet table of JSON events, or one JSON event per file"
+        return [
+            _options("--format", choices=choices, default=choices[0], help=meaning),
+            _options("--record-key", default=RECORD_KEY, metavar="KEY", help="key of a record's fields in an event"),
+        ]
 
     commands: dict[Command, list[ArgumentParser]] = {
         _rebuild: [*folders, as_of],
         _reconcile: [*folders, as_of],
-        _refresh: [*folders, as_of, ids],
+        _refresh: [*folders, as_of, ids, _options("--feed", **feed)],
         _refresh_database: [source, as_of, ids, _options("--database", required=True, **connection), per_transaction],
-        _consume: [*folders, as_of, *streaming, on_error, _options("--database", **connection), per_transaction],
+        _consume: [*folders, as_of, *streaming, *formats("batches", "events", "json"), on_error, home, per_transaction],
+        _ingest: [*folders, *streaming, *formats("events", "json")],
         _follow: [_options("job", choices=STREAM_JOBS), *folders, *streaming],
         _load_late: folders,
         _restate: [*folders, as_of],
         _apply_edits: [*folders, as_of],
+        _retract: [*folders, as_of, _options("--import-id", type=int, nargs="+", help="default: the failed ones")],
+        _index: folders,
         _queue: [*folders, as_of, ids, target],
         _backfill: [*folders, as_of, target],
         _resend: [*folders, as_of, target],

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import request_error
+from adtally.functions.strict_json import parse_object, string_at
 from adtally.schemas import ID, ID_TYPE
 
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
@@ -20,9 +22,34 @@ def encode_message() -> Column:
     return F.regexp_replace(F.base64(payload.cast("binary")), r"\s+", "")
 
 
-def decode_message(data: Column) -> Column:
-    """A struct of type, id and ``error``. It never raises: with an error, type and id are null."""
-    return _once(_once(_once(_text(data), _readings), _fields), _verdict)
+def decode_messages(records: DataFrame) -> DataFrame:
+    """Add the type, id and ``error`` of each record's ``data``. It never raises: with an error, type and id are null.
+
+    Spark's parser refuses very long keys and numbers and very deep nesting, which are valid. So the few
+    texts that it refuses are judged again by a parser without such limits.
+    """
+
+    def first_reading(text: Column) -> Column:
+        return _once(
+            _once(_readings(text), _fields),
+            lambda fields: F.struct(fields.alias("_fields"), F.when(fields.isNull(), text).alias("_refused")),
+        )
+
+    read = records.select("*", F.inline(F.array(_once(_text(F.col("data")), first_reading))))
+    judged = read.withColumn("_fields", F.coalesce("_fields", _second_reading(F.col("_refused"))))
+    return judged.select(*records.columns, *_verdict(F.col("_fields")))
+
+
+def _second_reading(text: Column) -> Column:
+    def fields(refused: str | None) -> dict | None:
+        members = parse_object(refused) if refused else None
+        return None if members is None else {name: string_at(members, name) for name in (ID_TYPE, ID)}
+
+    @F.arrow_udf(f"struct<{ID_TYPE}: string, {ID}: string>")
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array(map(fields, texts.to_pylist()), pa.struct({ID_TYPE: pa.string(), ID: pa.string()}))
+
+    return parse(text)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,6 +97,6 @@ def _fields(readings: Column) -> Column:
     return F.when(is_object, F.struct(*strings))
 
 
-def _verdict(fields: Column) -> Column:
+def _verdict(fields: Column) -> list[Column]:
     error = F.when(fields.isNull(), "undecodable").otherwise(request_error(fields[ID_TYPE], fields[ID]))
-    return F.struct(*(F.when(error.isNull(), fields[name]).alias(name) for name in (ID_TYPE, ID)), error.alias("error"))
+    return [*(F.when(error.isNull(), fields[name]).alias(name) for name in (ID_TYPE, ID)), error.alias("error")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from adtally.operators.conflicts import FALLBACK, NO_METADATA, OFF_CALENDAR, UNM
 from adtally.operators.joins import join_covering, lookup
 from adtally.schemas import CALENDAR, CONFLICTS, FACTS, IMPORT_METADATA, MAPS, MEASURES, PROVIDER, TableSpec
 from adtally.session import fits_broadcast
+from adtally.sources.source import require_columns
+
+if TYPE_CHECKING:
+    from adtally.operators.pruning import Reach
 
 INPUT_TABLES = (FACTS, IMPORT_METADATA, MAPS, CONFLICTS, CALENDAR)
 
@@ -25,23 +30,37 @@ PLACEMENT_DAY = ("placement_id", "date")
 # The only columns of the facts that attribution reads.
 FACT_COLUMNS = ("import_record_id", *PLACEMENT_DAY, *MEASURES)
 
+# All that attribution needs of each input.
+INPUT_COLUMNS = {
+    FACTS: FACT_COLUMNS,
+    IMPORT_METADATA: ("import_record_id", "report_time_zone"),
+    MAPS: (*MAPS.key, "is_deleted"),
+    CONFLICTS: ("li_code", "li_code_2", "date_start", "date_end"),
+    CALENDAR: ("report_date",),
+}
+
 # Delivery that agrees in these columns is summed into one report row.
 LINE_ITEM_DAY = ("date", "li_code", "creative_rtb_id", "time_zone")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The five tables that decide what the report should say."""
+    """The five tables that decide what the report should say.
+
+    Without a calendar there are no flight totals. ``facts_near`` reads at least the facts in some reach,
+    where that can be done more cheaply than by filtering ``facts``.
+    """
 
     facts: DataFrame
     metadata: DataFrame
     maps: DataFrame
     conflicts: DataFrame
-    calendar: DataFrame
+    calendar: DataFrame | None = None
+    facts_near: Callable[[Reach], DataFrame] | None = None
 
     @classmethod
     def load(cls, read: Callable[[TableSpec], DataFrame]) -> Inputs:
-        return cls(*(read(spec) for spec in INPUT_TABLES))
+        return cls(*(require_columns(read(spec), spec, INPUT_COLUMNS[spec]) for spec in INPUT_TABLES))
 
     def claims(self) -> DataFrame:
         return mappings.claims(self.maps, self.conflicts, self.calendar)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.operators.joins import split_by_keys
 from adtally.schemas import FACTS, MEASURES
 
 # The columns in which the fact table allows no null.
@@ -46,19 +47,20 @@ def best_versions(versions: DataFrame) -> DataFrame:
     return best.select(*FACTS.key, "best.*").select(versions.columns)
 
 
-def loaded_versions(facts: DataFrame, late: DataFrame) -> DataFrame:
-    """The facts whose key a late row has."""
-    return facts.join(late.select(*FACTS.key).distinct(), list(FACTS.key), "left_semi")
-
-
 def winners(facts: DataFrame, late: DataFrame) -> DataFrame:
     """The late rows that add a fact or beat the loaded one, whose precedence columns are in ``former``."""
-    loaded = loaded_versions(facts, late).select(*FACTS.key, F.struct(*PRECEDENCE).alias("former"))
+    contested, _ = split_by_keys(facts, late.select(*FACTS.key))
+    loaded = contested.select(*FACTS.key, F.struct(*PRECEDENCE).alias("former"))
     contest = best_versions(late).join(loaded, list(FACTS.key), "left")
     return contest.where(F.col("former").isNull() | (F.struct(*PRECEDENCE) > F.col("former")))
 
 
-def replace_facts(facts: DataFrame, winning: DataFrame) -> DataFrame:
-    """Let each winning row replace the fact with its key as a whole, or be added."""
-    kept = facts.join(winning.select(*FACTS.key), list(FACTS.key), "left_anti")
-    return kept.unionByName(winning.select(facts.columns))
+def with_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Let each correction replace the fact with its key as a whole if it beats it, or be added.
+
+    Facts whose key no correction has pass by without a shuffle, and unused columns are never read.
+    """
+    contested, untouched = split_by_keys(facts, corrections.select(*FACTS.key))
+    versions = contested.withColumn("is_late", F.lit(False)).unionByName(corrections.withColumn("is_late", F.lit(True)))
+    place = F.row_number().over(Window.partitionBy(*FACTS.key).orderBy(*map(F.desc, PRECEDENCE), "is_late"))
+    return untouched.union(versions.withColumn("place", place).where(F.col("place") == 1).select(facts.columns))

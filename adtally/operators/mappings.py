@@ -54,13 +54,16 @@ def fallback_days(periods: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar_days(ranges, calendar).distinct()
 
 
-def claims(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame) -> DataFrame:
+def claims(maps: DataFrame, conflicts: DataFrame, calendar: DataFrame | None) -> DataFrame:
     """Every way in which a placement's delivery reaches the report, as ranges of days.
 
     A claim with a null ``creative_rtb_id`` feeds the flight's total instead of a creative's row.
+    Without a calendar there are none of those.
     """
     periods = mapping_periods(maps, conflicts)
     per_creative = periods.where(F.col("outcome") == CREATIVE).drop("outcome")
+    if calendar is None:
+        return by_placement(per_creative)
     per_flight = (
         fallback_days(periods, calendar)
         .withColumns({"date_start": F.col("date"), "date_end": F.col("date")})

@@ -1,14 +1,11 @@
 """Cutting the inputs down to what some scopes need, so that a small refresh shuffles no large table.
 
-Pruning never changes a scope's result, and may keep more than is needed. The wanted placements and
-imports are counted first, and that count picks the method.
+Pruning never changes a scope's result, and may keep more than is needed.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,73 +13,118 @@ from pyspark.sql import functions as F
 from adtally.operators import mappings
 from adtally.operators.attribution import Inputs, import_days
 from adtally.operators.conflicts import FALLBACK
-from adtally.operators.joins import lookup
 from adtally.operators.scopes import imports_in_scope, maps_in_scope
-from adtally.session import estimated_bytes
+from adtally.session import fits_broadcast
 from adtally.sources.scratch import Scratch
 
-# Facts smaller than this are read whole, which is quicker than finding out what to skip.
-MIN_PRUNED_BYTES = 32 * 2**20
-
-# Up to this many ids become a filter that Parquet or the database applies while reading.
+# Up to this many distinct ids become a filter that Parquet or the database applies while reading.
 MAX_PUSHED_IDS = 1000
 
-# Up to this many ids select so few facts that the other inputs are cut down to fit them.
-MAX_FOCUSED_IDS = 20_000
-
-# Up to this many ids, at eight bytes each, are broadcast to drop other facts before any shuffle.
-# Beyond it all facts stay, and the scopes select from their sums.
+# Up to this many ids are broadcast to drop other facts before any shuffle. Beyond it those facts
+# stay, and the scopes select from their sums.
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def _placements(maps: DataFrame) -> DataFrame:
-    return mappings.by_placement(mappings.active(maps)).select("placement_id")
+def date_spans(rows: DataFrame, *apart_by: str, first: str = "date", last: str = "date") -> DataFrame:
+    """Each placement's ``min_date`` and ``max_date``."""
+    return rows.groupBy("placement_id", *apart_by).agg(F.min(first).alias("min_date"), F.max(last).alias("max_date"))
 
 
-def _around(facts: DataFrame, inputs: Inputs, scratch: Scratch) -> Inputs:
-    """The sums of a few facts with just their metadata and mappings, and those mappings' conflicts."""
+def listed_in(ids: DataFrame) -> Column:
+    """A filter that a scan can apply, which passes at least the distinct numbers in a one-column table."""
+    numbers = [row[0] for row in ids.limit(MAX_PUSHED_IDS + 1).collect()]
+    if not numbers or len(numbers) > MAX_PUSHED_IDS:
+        return F.lit(bool(numbers))
+    return F.expr(f"{ids.columns[0]} IN ({', '.join(f'{number:d}' for number in sorted(numbers))})")
 
-    def having(table: DataFrame, keys: DataFrame) -> DataFrame:
-        return scratch.save(lookup(table, keys.distinct(), keys.columns, "left_semi"))
 
-    facts = scratch.save(import_days(facts))
-    metadata = having(inputs.metadata.select("import_record_id", "report_time_zone"), facts.select("import_record_id"))
-    maps = having(inputs.maps, facts.select(F.col("placement_id").cast("string").alias("vendor_id")))
-    return Inputs(facts, metadata, maps, having(inputs.conflicts, maps.select("li_code")), inputs.calendar)
+class Reach:
+    """The facts that some scopes need: those inside the ``spans`` of placements, and all those of ``imports``."""
+
+    def __init__(self, scratch: Scratch, spans: DataFrame, imports: DataFrame | None = None):
+        both = spans.withColumn("import_record_id", F.lit(None).cast("bigint"))
+        self.scratch = scratch
+        self._ids = scratch.save(both.unionByName(imports, allowMissingColumns=True) if imports else both)
+        summary = self._ids.agg(F.count("placement_id"), F.count("import_record_id"), F.min("min_date"), F.max("max_date"))
+        placements, imported, self._first, self._last = summary.first()
+        self._counts = {"placement_id": placements, "import_record_id": imported}
+
+    def facts(self, facts: DataFrame) -> DataFrame:
+        """At least the facts in reach."""
+        pushed = self._pushed_spans("date", "date") | self._pushed("import_record_id")
+        return facts.where(pushed).where(self._in_spans("date", "date") | self._among("import_record_id"))
+
+    def overlapping(self, spans: DataFrame) -> DataFrame:
+        """At least the placement spans that meet one in reach."""
+        return spans.where(self._pushed_spans("min_date", "max_date")).where(self._in_spans("min_date", "max_date"))
+
+    def of_imports(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of the imports in reach."""
+        return rows.where(self._pushed("import_record_id")).where(self._among("import_record_id"))
+
+    def as_spans(self, facts: DataFrame) -> Reach:
+        """A reach that holds this one and names no import, but the placements and dates that ``facts`` give them."""
+        if not self._counts["import_record_id"]:
+            return self
+        spans = date_spans(self.of_imports(facts)).unionByName(self._having("placement_id").drop("import_record_id"))
+        return Reach(self.scratch, date_spans(spans, first="min_date", last="max_date"))
+
+    def _having(self, column: str) -> DataFrame:
+        return self._ids.where(F.isnotnull(column))
 
+    def _pushed(self, column: str) -> Column:
+        count = self._counts[column]
+        return listed_in(self._having(column).select(column)) if 0 < count <= MAX_PUSHED_IDS else F.lit(count > 0)
 
-def _prune(inputs: Inputs, scratch: Scratch, **wanted: DataFrame) -> Inputs:
-    """Keep at least the facts that have one of the wanted ids in the column of that name."""
-    if estimated_bytes(inputs.facts) < MIN_PRUNED_BYTES:
-        return inputs
-    tagged = [ids.select(F.lit(column).alias("column")) for column, ids in wanted.items()]
-    counts = dict(reduce(DataFrame.union, tagged).groupBy("column").count().collect())
-    if sum(counts.values()) > MAX_BROADCAST_IDS:
-        return inputs
+    def _pushed_spans(self, first: str, last: str) -> Column:
+        earliest, latest = (F.lit(day).cast("date") for day in (self._first, self._last))
+        return self._pushed("placement_id") & (F.col(first) <= latest) & (F.col(last) >= earliest)
+
+    def _among(self, column: str, also: Column | bool = True) -> Column:
+        if not 0 < self._counts[column] <= MAX_BROADCAST_IDS:
+            return F.lit(self._counts[column] > 0)
+        wanted = self._having(column).select(column, "min_date", "max_date").toDF("wanted", "wanted_from", "wanted_to")
+        return F.broadcast(wanted).where((F.col("wanted") == F.col(column).outer()) & also).exists()
+
+    def _in_spans(self, first: str, last: str) -> Column:
+        overlaps = (F.col(first).outer() <= F.col("wanted_to")) & (F.col(last).outer() >= F.col("wanted_from"))
+        return self._among("placement_id", overlaps)
+
+
+def _mapped_spans(maps: DataFrame) -> DataFrame:
+    return date_spans(mappings.by_placement(maps), first="date_start", last="date_end")
+
+
+def within(inputs: Inputs, reach: Reach) -> Inputs:
+    """The sums of the facts in reach with just their metadata and mappings, and those mappings' conflicts."""
+
+    def having(table: DataFrame, keys: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else table
+
+    save = reach.scratch.save
+    facts = save(import_days(reach.facts(inputs.facts_near(reach) if inputs.facts_near else inputs.facts)))
+    metadata = having(inputs.metadata, facts.select("import_record_id").distinct())
+    maps = save(having(inputs.maps, facts.select(F.col("placement_id").cast("string").alias("vendor_id")).distinct()))
+    return Inputs(facts, metadata, maps, having(inputs.conflicts, maps.select("li_code")), inputs.calendar)
 
-    def is_wanted(column: str) -> Column:
-        if counts[column] <= MAX_PUSHED_IDS:
-            numbers = sorted({row[0] for row in wanted[column].collect()})
-            return F.expr(f"{column} IN ({', '.join(f'{number:d}' for number in numbers)})")
-        return F.col(column).isin(F.broadcast(wanted[column]))
 
-    facts = inputs.facts.where(reduce(or_, map(is_wanted, counts), F.lit(False)))
-    return _around(facts, inputs, scratch) if sum(counts.values()) <= MAX_FOCUSED_IDS else replace(inputs, facts=facts)
+def reach_of(maps: DataFrame, ids: DataFrame, scratch: Scratch) -> Reach:
+    """What the scopes of the distinct ``ids`` need of the facts."""
+    return Reach(scratch, _mapped_spans(maps_in_scope(mappings.active(maps), ids)), imports_in_scope(ids))
 
 
 def for_ids(inputs: Inputs, ids: DataFrame, scratch: Scratch) -> Inputs:
     """Inputs that are complete for the scopes of the distinct ``ids``."""
-    placements = _placements(maps_in_scope(inputs.maps, ids))
-    return _prune(inputs, scratch, placement_id=placements, import_record_id=imports_in_scope(ids))
+    return within(inputs, reach_of(inputs.maps, ids, scratch))
 
 
 def for_flight_totals(inputs: Inputs, scratch: Scratch) -> Inputs:
     """Inputs that are complete for the report rows without a creative."""
     periods = mappings.mapping_periods(inputs.maps, inputs.conflicts).where(F.col("outcome") == FALLBACK)
-    return _prune(inputs, scratch, placement_id=mappings.by_placement(periods).select("placement_id"))
+    return within(inputs, Reach(scratch, _mapped_spans(periods)))
 
 
 def for_shared_flights(inputs: Inputs, scratch: Scratch) -> Inputs:
     """Inputs that are complete for the flights with several codes, the only ones whose keys can collide."""
     maps = mappings.of_shared_flights(inputs.maps, inputs.maps)
-    return _prune(replace(inputs, maps=maps), scratch, placement_id=_placements(maps))
+    return within(replace(inputs, maps=maps), Reach(scratch, _mapped_spans(mappings.active(maps))))

@@ -66,10 +66,15 @@ def delivery_by_request(inputs: Inputs, ids: DataFrame) -> DataFrame:
     return _match(attribute_for(inputs, ids), ids, ID_TYPES, salt_by=["date"])
 
 
+def rows_by_request(attributed: DataFrame, ids: DataFrame, as_of: datetime) -> DataFrame:
+    """The columns of each of the distinct ``ids`` beside each report row that it makes of attributed delivery."""
+    sums = line_item_days(_match(attributed, ids, ID_TYPES, salt_by=["date"]), *ids.columns)
+    return sums.select(*ids.columns, *report_columns(as_of))
+
+
 def expected_by_request(inputs: Inputs, ids: DataFrame, as_of: datetime) -> DataFrame:
     """The report rows that each of the distinct ``ids`` would write."""
-    sums = line_item_days(delivery_by_request(inputs, ids), ID_TYPE, ID)
-    return sums.select(ID_TYPE, ID, *report_columns(as_of))
+    return rows_by_request(attribute_for(inputs, ids), ids.select(ID_TYPE, ID), as_of)
 
 
 def colliding_scopes(attributed: DataFrame, maps: DataFrame) -> DataFrame:

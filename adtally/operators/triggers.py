@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import request_error, requested_flight, requested_import
-from adtally.functions.messages import decode_message, encode_message
+from adtally.functions.messages import decode_messages, encode_message
 from adtally.operators.joins import lookup
 from adtally.schemas import ID, ID_TYPE
 
@@ -70,7 +70,7 @@ def decode(batches: DataFrame) -> DataFrame:
     """Turn batches into triggers. A bad record gets an ``error`` instead of a type and an id."""
     # Decoding costs far more than moving a record, so a large batch is first shared among tasks.
     records = unpack(batches).repartition("batch_id", "pos")
-    return records.select(stream_position().alias("seq"), "*", F.inline(F.array(decode_message(F.col("data")))))
+    return decode_messages(records.select(stream_position().alias("seq"), "*"))
 
 
 def encode(triggers: DataFrame) -> DataFrame:
@@ -96,27 +96,26 @@ def stop_at_first_error(records: DataFrame) -> DataFrame:
 
 
 def batch_statuses(batches: DataFrame, records: DataFrame) -> DataFrame:
-    """Per batch, empty ones too: how many of its records apply, its first error and its status."""
+    """Per batch, empty ones too: how many of its records apply, its first error and its status.
+
+    A batch that could not be unpacked brings an ``error`` of its own.
+    """
     failed = F.col("error").isNotNull()
+    whole_batches = batches.select([name for name in ("batch_id", "error") if name in batches.columns])
     counts = (
         records.select("batch_id", "pos", "error")
-        .unionByName(batches.select("batch_id"), allowMissingColumns=True)
+        .unionByName(whole_batches, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
             F.count("pos").alias("n_records"),
             F.count(F.when(~failed, F.col("pos"))).alias("n_applied"),
-            F.min_by("error", F.when(failed, F.col("pos"))).alias("error"),
+            F.min_by("error", F.when(failed, F.coalesce("pos", F.lit(-1)))).alias("error"),
         )
     )
     status = F.printf(F.when(failed, FAILURE_STATUS).otherwise(SUCCESS_STATUS), "n_records")
     return counts.withColumn("status", status)
 
 
-def last_applied(records: DataFrame) -> DataFrame:
-    """The ``seq`` and ``batch_id`` of the last accepted record for each type and id."""
-    return accepted(records).groupBy(ID_TYPE, ID).agg(*(F.max(name).alias(name) for name in ("seq", "batch_id")))
-
-
 def flag_resends(rejects: DataFrame, applied: DataFrame) -> DataFrame:
     """Add ``resend``: the record was skipped, and no later record has done its work since."""
     latest = applied.groupBy(ID_TYPE, ID).agg(F.max("seq").alias("applied_seq"))

@@ -2,58 +2,93 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators import late, mappings
-from adtally.plans.refresh import apply_requests
+from adtally.operators.attribution import PLACEMENT_DAY, with_import_details
+from adtally.operators.pruning import Reach, date_spans
+from adtally.operators.reconcile import upsert
+from adtally.plans.refresh import apply_requests, checked_inputs
 from adtally.schemas import FACTS, FLIGHT, LINE_ITEM, MAPS, REQUESTS, TableSpec
 from adtally.session import side_by_side
 from adtally.sources.scratch import Scratch
-from adtally.sources.warehouse import Warehouse
+from adtally.sources.tables import no_rows
+from adtally.sources.warehouse import CORRECTED_FACTS, EDITED_MAPS, RETRACTED_IMPORTS, Warehouse
 
 QUARANTINED_FACTS = TableSpec("quarantined_facts", {**FACTS.types, "missing_columns": "string"})
+RETRACTED_FACTS = replace(FACTS, name="retracted_facts", key=(*FACTS.key, "import_record_id"))
 
-
-def _upsert_facts(warehouse: Warehouse, versions: DataFrame) -> None:
-    def old_and_new_imports(facts: DataFrame) -> DataFrame:
-        # A corrected fact leaves the bucket of its former import for that of its new one.
-        return late.loaded_versions(facts, versions).unionByName(versions)
-
-    with Scratch(warehouse.spark) as scratch:
-        warehouse.table(FACTS).update(
-            lambda facts: late.replace_facts(facts, scratch.save(late.winners(facts, versions))),
-            near=old_and_new_imports,
-        )
+# The loader's status for a run that broke off.
+FAILED = "FAILED"
 
 
 def load_late_facts(warehouse: Warehouse, late_facts: DataFrame) -> None:
-    """Upsert late and corrected facts. Rows that lack a required value go to ``quarantined_facts``."""
+    """Upsert late and corrected facts. Rows that lack a required value go to ``quarantined_facts``.
+
+    They are written, whole, to the warehouse's part of the fact table. No loaded fact is read or moved.
+    """
+    new, corrected = late.complete(late_facts), warehouse.table(CORRECTED_FACTS)
     side_by_side(
         warehouse.spark,
-        lambda: _upsert_facts(warehouse, late.complete(late_facts)),
+        lambda: corrected.update(lambda kept: late.best_versions(kept.unionByName(new)), near=new),
         lambda: warehouse.table(QUARANTINED_FACTS).replace(late.incomplete(late_facts)),
     )
 
 
+def _refresh_flights_of(warehouse: Warehouse, facts: DataFrame, as_of: datetime) -> DataFrame:
+    """Refresh every flight with an active mapping that covers one of the facts; returns the rejected requests."""
+    days = facts.select(*PLACEMENT_DAY).distinct()
+    flights = mappings.with_covering_flights(days, warehouse.read(MAPS)).select("flight_id").distinct()
+    # Refreshes of different flights never meet, so they need no order.
+    requests = flights.select(F.lit(0).cast("bigint"), F.lit(FLIGHT), "flight_id").toDF(*REQUESTS.columns)
+    with Scratch(warehouse.spark) as scratch:
+        return apply_requests(warehouse, scratch.save(requests), as_of)
+
+
 def restate(warehouse: Warehouse, late_facts: DataFrame, as_of: datetime) -> DataFrame:
     """Load late facts and refresh every flight that is mapped to one, however old its date.
 
     Returns the flights that could not be refreshed, as rejected requests.
     """
+    checked_inputs(warehouse)
     load_late_facts(warehouse, late_facts)
-    days = late.complete(late_facts).select("placement_id", "date").distinct()
-    flights = mappings.with_covering_flights(days, warehouse.read(MAPS)).select("flight_id").distinct()
-    # Refreshes of different flights never meet, so they need no order.
-    requests = flights.select(F.lit(0).cast("bigint"), F.lit(FLIGHT), "flight_id").toDF(*REQUESTS.columns)
-    with Scratch(warehouse.spark) as scratch:
-        return apply_requests(warehouse, scratch.save(requests), as_of)
+    return _refresh_flights_of(warehouse, late.complete(late_facts), as_of)
+
+
+def load_map_edits(warehouse: Warehouse, edits: DataFrame) -> None:
+    """Upsert mapping edits into the warehouse's part of the mapping table, without refreshing anything."""
+    warehouse.table(EDITED_MAPS).update(lambda stored: mappings.apply_edits(stored, edits), near=edits)
 
 
 def apply_map_edits(warehouse: Warehouse, edits: DataFrame, as_of: datetime) -> DataFrame:
     """Upsert mapping edits, then refresh each edited line item, in the order of the edits."""
-    warehouse.table(MAPS).update(lambda stored: mappings.apply_edits(stored, edits), near=edits)
+    checked_inputs(warehouse)
+    load_map_edits(warehouse, edits)
     requests = edits.select("edit_id", F.lit(LINE_ITEM), "li_code").toDF(*REQUESTS.columns)
     return apply_requests(warehouse, requests, as_of)
+
+
+def failed_imports(import_log: DataFrame) -> DataFrame:
+    """The ``import_record_id`` of each load that the log calls failed, whatever its vendor."""
+    return import_log.where(F.col("status") == FAILED).select(F.col("id").alias("import_record_id"))
+
+
+def retract(warehouse: Warehouse, imports: DataFrame, as_of: datetime) -> DataFrame:
+    """Move the facts of some imports to ``retracted_facts``, and refresh the flights that they fed.
+
+    Each step can be repeated, and the flights are found from the quarantine, so a run that was stopped
+    is simply run again. Returns the flights that could not be refreshed, as rejected requests.
+    """
+    checked_inputs(warehouse)
+    quarantine = warehouse.table(RETRACTED_FACTS)
+    with Scratch(warehouse.spark) as scratch:
+        ids = scratch.save(imports.select("import_record_id").dropna().distinct())
+        reach = Reach(scratch, date_spans(no_rows(warehouse.spark, FACTS)), ids)
+        leaving = scratch.save(with_import_details(reach.facts(warehouse.facts_near(reach)), ids, "left_semi"))
+        quarantine.update(lambda kept: upsert(kept, leaving, RETRACTED_FACTS.key), near=ids)
+        warehouse.table(RETRACTED_IMPORTS).update(lambda kept: kept.union(ids).distinct())
+        return _refresh_flights_of(warehouse, with_import_details(quarantine.read(near=ids), ids, "left_semi"), as_of)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import pruning, triggers
 from adtally.operators.attribution import Inputs
-from adtally.schemas import REQUESTS
-from adtally.sources.folder import ParquetFolder, read_table
+from adtally.schemas import CONFLICTS, FACTS, IMPORT_METADATA, MAPS, REQUESTS
+from adtally.sources.folder import ParquetFolder, read_table, read_tables
 from adtally.sources.scratch import Scratch
 
 
@@ -16,6 +16,11 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     return Inputs.load(ParquetFolder(spark, data_dir).read)
 
 
+def read_creative_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The four tables of a folder that creative-level rows need; the calendar is not among them."""
+    return Inputs(*read_tables(spark, data_dir, FACTS, IMPORT_METADATA, MAPS, CONFLICTS))
+
+
 def read_requests(spark: SparkSession, data_dir: str, *id_types: str) -> DataFrame:
     """A folder's refresh requests as triggers; all of them unless types are given."""
     requests = read_table(spark, data_dir, REQUESTS)

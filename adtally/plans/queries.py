@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from adtally.functions.times import DEFAULT_AS_OF
 from adtally.operators import attribution, late, pruning, scopes, triggers
 from adtally.plans import backfill, corrections, previews, refresh, report, upkeep
-from adtally.plans.inputs import read_inputs, read_requested_ids, read_requested_inputs, read_requests
+from adtally.plans.inputs import (
+    read_creative_inputs,
+    read_inputs,
+    read_requested_ids,
+    read_requested_inputs,
+    read_requests,
+)
 from adtally.schemas import (
     FACTS,
     FLIGHT,
@@ -48,7 +54,7 @@ def expected_delivery(
 
 def creative_delivery(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily delivery per flight and creative, on days free of conflicts."""
-    return report.creative_rows(read_inputs(spark, data_dir), as_of)
+    return report.creative_rows(read_creative_inputs(spark, data_dir), as_of)
 
 
 def fallback_delivery(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -107,6 +113,16 @@ def apply_trigger_batch(
     return _report_after(Warehouse.open(spark, data_dir, output_dir), read_requests(spark, data_dir), as_of)
 
 
+def refresh_read_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The imports and days that each request needs, after applying all requests from those facts alone."""
+    warehouse = Warehouse.open(spark, data_dir, output_dir)
+    warehouse.index_facts()
+    refresh.apply_requests(warehouse, read_requests(spark, data_dir), as_of)
+    return previews.read_sets(warehouse.inputs(), read_requested_ids(spark, data_dir), Scratch(spark))
+
+
 def change_set(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The rows that the flight requests insert and tombstone, for consumers downstream."""
     requests = read_requests(spark, data_dir, FLIGHT)
@@ -139,6 +155,15 @@ def refresh_after_map_edits(
     return warehouse.read(REPORT)
 
 
+def retract_failed_imports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The stored report after backing out the facts of failed loads and refreshing the flights they fed."""
+    warehouse = Warehouse.open(spark, data_dir, output_dir)
+    corrections.retract(warehouse, corrections.failed_imports(warehouse.read(IMPORT_LOG)), as_of)
+    return warehouse.read(REPORT)
+
+
 def dedupe_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored report with one row per key."""
     warehouse = Warehouse.open(spark, data_dir, output_dir)
@@ -148,7 +173,7 @@ def dedupe_target(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def export_newest_first(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """The creative-level report as exported, newest day first."""
-    return report.export_report(read_inputs(spark, data_dir), export_dir or Scratch(spark).new_path())
+    return report.export_report(read_creative_inputs(spark, data_dir), export_dir or Scratch(spark).new_path())
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import pruning
+from adtally.operators import feed, pruning
 from adtally.operators.attribution import Inputs
 from adtally.operators.reconcile import Changes, net_changes
 from adtally.operators.scopes import attribute_for, colliding_scopes, flag_collisions
@@ -17,10 +17,11 @@ from adtally.operators.triggers import distinct_ids, rejected, stop_at_first_err
 from adtally.schemas import FLIGHT, ID, ID_TYPE, IMPORT, LINE_ITEM, REPORT, REQUESTS, TableSpec
 from adtally.session import side_by_side
 from adtally.sources.scratch import Scratch
-from adtally.sources.tables import Epoch
+from adtally.sources.tables import Epoch, Table
 from adtally.sources.warehouse import Warehouse
 
 REJECTED_REQUESTS = TableSpec("rejected_requests", {**REQUESTS.types, "reason": "string"})
+REQUEST_CHANGES = TableSpec("request_changes", {"seq": "bigint", **feed.CHANGE_TYPES})
 
 type Ids = str | int | Iterable[str | int]
 
@@ -46,26 +47,42 @@ class Refresh:
         changes = net_changes(self.attributed, self.triggers, as_of)
         return replace(changes, writes=self.scratch.save(changes.writes))
 
+    def feed(self, report: Table, changes: Changes, undone: DataFrame | None = None) -> DataFrame:
+        """What each trigger inserts and tombstones, starting from the report as it was before ``undone``."""
+        counts = feed.key_counts(report.read(near=changes.flights()), changes.flights())
+        counts = feed.rewind(counts, undone) if undone else counts
+        return feed.trigger_changes(self.attributed, self.triggers, counts, changes.as_of, self.scratch)
+
+
+def checked_inputs(warehouse: Warehouse) -> Inputs:
+    """The inputs of a refresh. Raises ``SchemaError``, before anything is written, if they or the report are amiss."""
+    warehouse.read(REPORT)
+    return warehouse.inputs()
+
 
 def store_changes(warehouse: Warehouse, changes: Changes, epoch: Epoch | None = None) -> None:
     """Publish all changes in one step, rewriting only the buckets of the flights they touch."""
     warehouse.table(REPORT).update(changes.apply, near=changes.flights(), epoch=epoch)
 
 
-def apply_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
+def apply_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime, publish: bool = False) -> DataFrame:
     """Apply a table of unique ``seq``, type and id to the stored report, as if one by one in ``seq`` order.
 
     A request that is malformed, or whose rows would repeat a report key, changes nothing. Those
-    requests are returned with their reason, and published as ``rejected_requests``.
+    requests are returned with their reason, and published as ``rejected_requests``. With ``publish``,
+    the rows that each request inserts and tombstones go to the log ``request_changes``, one entry per run.
     """
-    rejects = warehouse.table(REJECTED_REQUESTS)
+    report, rejects = warehouse.table(REPORT), warehouse.table(REJECTED_REQUESTS)
+
+    def store(refresh: Refresh) -> None:
+        changes, epoch = refresh.changes(as_of), report.next_epoch("requests")
+        if publish:
+            warehouse.log(REQUEST_CHANGES).append(refresh.feed(report, changes), epoch)
+        store_changes(warehouse, changes, epoch)
+
     with Scratch(warehouse.spark) as scratch:
-        refresh = Refresh.prepare(Inputs.load(warehouse.read), validate(requests), scratch)
-        side_by_side(
-            warehouse.spark,
-            lambda: store_changes(warehouse, refresh.changes(as_of)),
-            lambda: rejects.replace(rejected(refresh.triggers)),
-        )
+        prepared = Refresh.prepare(checked_inputs(warehouse), validate(requests), scratch)
+        side_by_side(warehouse.spark, lambda: store(prepared), lambda: rejects.replace(rejected(prepared.triggers)))
     return rejects.read()
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.ids import flight_of
-from adtally.operators.attribution import Inputs, attribute, creative_id, expected_rows, has_creative, line_item_days
+from adtally.operators.attribution import Inputs, attribute, creative_id, expected_rows, line_item_days
 from adtally.operators.reconcile import full_changes, keep_newest, repeated_keys
+from adtally.plans.refresh import checked_inputs
 from adtally.schemas import MEASURES, REPORT, TableSpec
 from adtally.sources.ordered import in_file_order, number_rows
 from adtally.sources.scratch import Scratch
@@ -26,7 +28,7 @@ class DuplicateKeyError(ValueError):
 def rebuild_report(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Compute the report from the inputs alone and publish it as ``expected_delivery``."""
     table = warehouse.table(REBUILT_REPORT)
-    table.replace(expected_rows(Inputs.load(warehouse.read), as_of))
+    table.replace(expected_rows(warehouse.inputs(), as_of))
     return table.read()
 
 
@@ -38,7 +40,7 @@ def reconcile_report(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """
     left_out = warehouse.table(UNRECONCILED_FLIGHTS)
     with Scratch(warehouse.spark) as scratch:
-        expected = scratch.save(expected_rows(Inputs.load(warehouse.read), as_of))
+        expected = scratch.save(expected_rows(checked_inputs(warehouse), as_of))
         left_out.replace(repeated_keys(expected).groupBy("flight_id").agg(F.count("*").alias("n_repeated_keys")))
         flights = left_out.read().select("flight_id")
         warehouse.table(REPORT).update(lambda stored: full_changes(stored, expected, flights, as_of).apply(stored))
@@ -58,7 +60,7 @@ def repair_report(warehouse: Warehouse) -> None:
 
 def creative_rows(inputs: Inputs, as_of: datetime) -> DataFrame:
     """The expected rows that name a creative."""
-    return expected_rows(inputs, as_of).where(F.col("creative_id").isNotNull())
+    return expected_rows(replace(inputs, calendar=None), as_of)
 
 
 def export_report(inputs: Inputs, export_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def export_report(inputs: Inputs, export_dir: str) -> DataFrame:
 
     Returns the exported rows with ``row_no``, their place when the files are read in name order.
     """
-    sums = line_item_days(attribute(inputs).where(has_creative()))
+    sums = line_item_days(attribute(replace(inputs, calendar=None)))
     rows = sums.select("date", flight_of().alias("flight_id"), creative_id(), "time_zone", *MEASURES)
     in_file_order(rows, F.desc("date"), *rows.columns[1:]).write.parquet(export_dir)
     return number_rows(rows.sparkSession.read.schema(rows.schema).parquet(export_dir), "row_no")

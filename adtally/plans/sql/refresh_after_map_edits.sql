@@ -1,10 +1,4 @@
-WITH edited_maps AS MATERIALIZED (
-    SELECT * EXCLUDE (edit_id, edited_at)
-    FROM (SELECT * FROM maps UNION ALL BY NAME SELECT * FROM map_edits)
-    QUALIFY row_number() OVER (
-        PARTITION BY li_code, creative_rtb_id, date_start, date_end, vendor, vendor_id ORDER BY edit_id DESC NULLS LAST
-    ) = 1
-),
+WITH edited_maps AS MATERIALIZED ${edited_maps},
 refresh_requests AS (
     SELECT DISTINCT edit_id AS seq, 'li_code' AS processing_id_type, li_code AS processing_id FROM map_edits
 )

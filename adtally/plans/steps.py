@@ -177,11 +177,12 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested flights' rows, read back after updating a published report in place."""
+    """The requested flights' rows of all providers, read back after updating a published report in place."""
     warehouse = Warehouse.open(spark, data_dir)
     table = warehouse.table(REPORT)
     changes, _ = side_by_side(
         spark, lambda: _flight_changes(spark, data_dir), lambda: table.replace(warehouse.source.read(REPORT))
     )
     store_changes(warehouse, changes)
-    return reconcile.owned_rows(table.read(near=changes.swept), changes.swept)
+    flights = triggers.route(read_requests(spark, data_dir, FLIGHT)).select("flight_id").distinct()
+    return reconcile.by_flight(table.read(near=flights), flights, "left_semi").select(REPORT.columns)

@@ -28,13 +28,16 @@ def null_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def take_snapshot(warehouse: Warehouse) -> DataFrame:
     """Copy the source tables into the warehouse, replacing its earlier copies.
 
-    All schemas are checked before anything is written. Facts are bucketed by import and the report
-    by flight. Returns the row and null counts of the copies.
+    All schemas are checked before anything is written. The copies include the warehouse's corrections.
+    Facts are bucketed by import and indexed, and the report is bucketed by flight. Returns the row and
+    null counts of the copies.
     """
     source = warehouse.source
 
     def copy(spec: TableSpec) -> DataFrame:
-        warehouse.table(spec).replace(source.read(spec))
+        warehouse.table(spec).replace(warehouse.amended(spec, source.read(spec)))
+        if spec is FACTS:
+            warehouse.index_facts()
         return null_counts(warehouse.read(spec), spec)
 
     side_by_side(warehouse.spark, *(partial(source.check, spec) for spec in SOURCE_TABLES))

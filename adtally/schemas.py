@@ -23,14 +23,15 @@ MEASURES = ("impressions", "clicks")
 class TableSpec:
     """A table's name, its columns with their Spark SQL types, and how it is stored.
 
-    ``key`` identifies a row, with nulls equal. ``bucket_by`` is the column whose hash decides
-    which folder a row is kept in, and ``sort_by`` the order of rows inside a file.
+    ``key`` identifies a row, with nulls equal. The hash of ``bucket_by`` and the day of ``day_by``
+    decide which folder a row is kept in, and ``sort_by`` is the order of rows inside a file.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     bucket_by: str | None = None
+    day_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -173,5 +174,9 @@ TRIGGER_BATCHES = TableSpec(
     key=("batch_id",),
 )
 
+TRIGGER_EVENTS = TableSpec(
+    "trigger_events", {"batch_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}, key=("batch_id",)
+)
+
 # The tables of the operational database, as opposed to the queues that feed it.
 SOURCE_TABLES = (FACTS, IMPORT_METADATA, MAPS, CONFLICTS, CALENDAR, IMPORT_LOG, REPORT)

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, addressed like any Spark path."""
 
@@ -27,13 +36,34 @@ class Location:
         """The entries of this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def read_text(self) -> str:
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def data_files(self) -> list[DataFile]:
+        """The files that Spark would read here, in order; it skips empty ones and those named ``_*`` or ``.*``."""
+        found = []
+        for entry in self._fs.listStatus(self._path) if self.exists() else []:
+            path = entry.getPath().toString()
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += Location(self.spark, path).data_files()
+            elif size := entry.getLen():
+                found.append(DataFile(path, size, entry.getModificationTime()))
+        return sorted(found)
+
+    def read_bytes(self, start: int = 0) -> bytes:
+        """The file from byte ``start`` to its end."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def create_text(self, text: str) -> None:
         """Write a new file; it is an error if the file exists."""
         stream = self._fs.create(self._path, False)
@@ -51,3 +81,21 @@ class Location:
         if target.exists():
             return False
         raise OSError(f"could not rename {self.path} to {target.path}")
+
+
+class OwnFiles:
+    """The files and folders that this process has created under ``root``, which are all that it may remove."""
+
+    def __init__(self, root: Location):
+        self._root = root
+        self._names: set[str] = set()
+
+    def add(self, names: Iterable[str]) -> None:
+        self._names.update(names)
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        """Remove those that are neither needed nor the folder of a needed one."""
+        unused = self._names - needed - {name.rpartition("/")[0] for name in needed}
+        for location in (self._root / name for name in unused):
+            location._fs.delete(location._path, True)
+        self._names -= unused

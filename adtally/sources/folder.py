@@ -1,16 +1,23 @@
-"""Input tables as Parquet, always read with their declared schemas."""
+"""Input tables as Parquet, always read with their declared schemas and checked against them first."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from adtally.schemas import TableSpec
-from adtally.session import estimated_bytes
-from adtally.sources.files import Location
+from adtally.sources.files import DataFile, Location
 from adtally.sources.source import SchemaError
-from adtally.sources.tables import Table
+from adtally.sources.tables import Table, no_rows
+
+FOOTER_READERS = 32
 
 
 class ParquetFolder:
@@ -29,32 +36,67 @@ class ParquetFolder:
     def read(self, spec: TableSpec) -> DataFrame:
         if published := self._published(spec):
             return published.read()
-        return self.spark.read.schema(spec.ddl).parquet(self.path_of(spec))
+        _checked_files(self.spark, self.path_of(spec), spec)
+        return self.spark.read.schema(spec.ddl).parquet(self.path_of(spec)).select(spec.columns)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         return read_stream(self.spark, self.path_of(spec), spec)
 
     def check(self, spec: TableSpec) -> None:
-        """Compare the files' own schema, because a missing column would just read as null."""
-        if self._published(spec):
-            return
-        stored = dict(self.spark.read.parquet(self.path_of(spec)).dtypes)
-        faults = [
-            f"{name} is {stored.get(name, 'missing')}, expected {kind}"
-            for name, kind in spec.types.items()
-            if stored.get(name) != kind
-        ]
-        if faults:
-            raise SchemaError(f"{spec.name}: {'; '.join(faults)}")
+        self.read(spec)
+
+    def files(self, spec: TableSpec) -> list[DataFile]:
+        published = self._published(spec)
+        return published.files() if published else _checked_files(self.spark, self.path_of(spec), spec)
 
     def size(self, spec: TableSpec) -> int:
-        return estimated_bytes(self.read(spec))
+        return sum(file.size for file in self.files(spec))
 
     def _published(self, spec: TableSpec) -> Table | None:
         table = Table(Location(self.spark, f"{self.path}/{spec.name}"), spec)
         return table if table.exists() else None
 
 
+@lru_cache(maxsize=2**20)
+def _check_file(spark: SparkSession, spec: TableSpec, file: DataFile) -> None:
+    location = Location(spark, file.path)
+    length = int.from_bytes(location.read_bytes(max(file.size - 8, 0))[:4], "little") + 8
+    fields = pq.read_schema(pa.BufferReader(location.read_bytes(max(file.size - length, 0))))
+    stored = {
+        field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
+        for field in fields
+        if field.name in spec.types
+    }
+    faults = [
+        f"{name} is {stored.get(name, 'missing')}, expected {kind}"
+        for name, kind in spec.types.items()
+        if stored.get(name) != kind and f"/{name}=" not in file.path
+    ]
+    if faults:
+        raise SchemaError(f"{file.path}: {'; '.join(faults)}")
+
+
+def _checked_files(spark: SparkSession, path: str, spec: TableSpec) -> list[DataFile]:
+    """The files at a path, each of whose footers has been compared with the declared schema once.
+
+    Spark would read a column that one file lacks as null, and mappings that all look inactive wipe a report.
+    """
+    files = Location(spark, path).data_files()
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        list(pool.map(partial(_check_file, spark, spec), files))
+    return files
+
+
+def read_files(spark: SparkSession, spec: TableSpec, files: Sequence[DataFile]) -> DataFrame:
+    """Some of a table's files, with any columns that their folder names hold."""
+    if not files:
+        return no_rows(spark, spec)
+    reader = spark.read.schema(spec.ddl)
+    if partitioned := re.match(rf"(.*?)/(?:{'|'.join(spec.columns)})=", files[0].path):
+        reader = reader.option("basePath", partitioned[1])
+    return reader.parquet(*(file.path for file in files)).select(spec.columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a Parquet folder."""
     return ParquetFolder(spark, data_dir).read(spec)
@@ -67,6 +109,7 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, taking at most ``max_files`` new ones per micro-batch."""
+    _checked_files(spark, path, spec)
     reader = spark.readStream.schema(spec.ddl)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

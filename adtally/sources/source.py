@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schemas import TableSpec
+from adtally.sources.files import DataFile
 
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+def require_columns(rows: DataFrame, spec: TableSpec, names: Sequence[str]) -> DataFrame:
+    """The rows as they are, unless one of the named columns is missing."""
+    if missing := [name for name in names if name not in rows.columns]:
+        raise SchemaError(f"{spec.name}: missing {', '.join(missing)}")
+    return rows
+
+
 class Source(Protocol):
     spark: SparkSession
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table as it is now, with the declared types."""
+        """The table as it is now, with the declared types. A missing column never reads as null."""
 
     def check(self, spec: TableSpec) -> None:
         """Raise ``SchemaError`` unless the table has the declared columns."""
 
+    def files(self, spec: TableSpec) -> list[DataFile] | None:
+        """The Parquet files that hold the table now; None if it is not kept in files."""
+
     def size(self, spec: TableSpec) -> int:
         """Roughly how many bytes the table takes as Parquet."""

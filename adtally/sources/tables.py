@@ -1,15 +1,18 @@
 """Output tables: Parquet that is written beside the current data and published in one step.
 
 Parquet cannot be updated in place, and a job that is stopped while overwriting leaves half a
-table. So nothing here overwrites or deletes. Rows go to a new folder, and one rename makes them
-visible: readers see a change wholly or not at all, and a stopped job can simply be run again.
+table. So rows go to new folders, and a small pointer file then names the current ones: readers see
+a change wholly or not at all, and a stopped job can simply be run again.
+
+A table has one writer at a time. That writer clears away what it has itself written and superseded.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter, deque
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,20 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.schemas import TableSpec
-from adtally.session import estimated_bytes
-from adtally.sources.files import Location
+from adtally.sources.files import DataFile, Location, OwnFiles
 from adtally.sources.source import Source
 
 BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 SLICES_PER_CORE = 8
-WRITE_RETRIES = 3
-
-type Transform = Callable[[DataFrame], DataFrame]
 
+# A log's last folder is rewritten with each new entry until it has this size.
+SEGMENT_BYTES = 16 * 2**20
 
-class ConcurrentWriteError(RuntimeError):
-    """Other jobs kept changing a table while this one tried to."""
+# The files of this many versions stay, for readers that are still at work.
+KEPT_VERSIONS = 4
 
 
 class Epoch(NamedTuple):
@@ -43,11 +44,12 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """Which folder holds each bucket, and the last micro-batch applied from each stream."""
+    """The folder and size of each part of a table, and the last micro-batch applied from each stream."""
 
-    number: int
-    buckets: int
+    number: int = 0
+    buckets: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
     epochs: dict[str, int] = field(default_factory=dict)
 
     def includes(self, epoch: Epoch) -> bool:
@@ -60,28 +62,80 @@ def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-class Table:
-    """A table in hash buckets of one column, so that a change rewrites only the buckets it touches.
+class _Published:
+    """Parquet folders under ``root``, and the pointer file that says which of them count."""
 
-    Until its first write the table reads as its namesake in ``seed``, or as empty. Each write of
-    the whole table sets the number of buckets: ``buckets`` if given, else enough for its size.
-    """
-
-    def __init__(self, root: Location, spec: TableSpec, seed: Source | None = None, buckets: int | None = None):
+    def __init__(self, root: Location, spec: TableSpec):
         self.spark = root.spark
         self.root = root
         self.spec = spec
-        self._seed = seed
-        self._buckets = buckets
+        self._own = OwnFiles(root)
+        self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
+
+    def current(self) -> Version:
+        pointers = [name for name in (self.root / "versions").names() if name.endswith(".json")]
+        return Version(**json.loads((self.root / f"versions/{max(pointers)}").read_text())) if pointers else Version()
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
+        return self.current().number > 0
+
+    def has_applied(self, epoch: Epoch) -> bool:
+        return self.current().includes(epoch)
+
+    def next_epoch(self, stream: str) -> Epoch:
+        """The epoch for the next run of a batch job, which it keeps until a run has published."""
+        return Epoch(stream, self.current().epochs.get(stream, -1) + 1)
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for other readers and for retention."""
+        return sorted(f"{self.root.path}/{folder}" for folder in self.current().folders.values())
+
+    def files(self) -> list[DataFile]:
+        return [file for folder in self.folders() for file in Location(self.spark, folder).data_files()]
+
+    def _scan(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root.path}/{version.folders[part]}" for part in parts if part in version.folders]
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else no_rows(self.spark, self.spec)
+
+    def _after(self, base: Version, dropped: Iterable[str], written: dict[str, str], epoch: Epoch | None) -> Version:
+        kept = base.folders.keys() - set(dropped)
+        self._own.add(written.values())
+        return replace(
+            base,
+            number=base.number + 1,
+            folders={part: base.folders[part] for part in kept} | written,
+            sizes={part: base.sizes.get(part, 0) for part in kept}
+            | {part: (self.root / folder).size() for part, folder in written.items()},
+            epochs=base.epochs | ({epoch.stream: epoch.number} if epoch else {}),
+        )
+
+    def _publish(self, version: Version) -> None:
+        pointer, draft = f"versions/{version.number:012d}.json", self.root / f"versions/_{uuid4().hex}"
+        draft.create_text(json.dumps(asdict(version)))
+        if not draft.publish_as(self.root / pointer):
+            raise RuntimeError(f"another job is writing {self.spec.name}; a table has one writer at a time")
+        self._own.add([pointer])
+        self._recent.append({pointer, *version.folders.values()})
+        self._own.remove_all_but(set().union(*self._recent))
+
+
+class Table(_Published):
+    """A table in parts, by the day of one column and the hash of another, so that a change rewrites few.
+
+    Until its first write the table reads as its namesake in ``seed``, or as empty. Unless ``buckets``
+    fixes their number, the hash buckets are dealt anew whenever they have grown to twice their size.
+    """
+
+    def __init__(self, root: Location, spec: TableSpec, seed: Source | None = None, buckets: int | None = None):
+        super().__init__(root, spec)
+        self._seed = seed
+        self._buckets = buckets
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, only the buckets of the ``bucket_by`` values in it."""
-        version = self._current()
-        if version is None:
-            return self._unwritten()
+        """The current rows; with ``near``, only the parts that its rows would belong to."""
+        version = self.current()
+        if not version.number:
+            return self._seed.read(self.spec) if self._seed else no_rows(self.spark, self.spec)
         return self._scan(version, version.folders if near is None else self._touched(version, near))
 
     def replace(self, rows: DataFrame) -> None:
@@ -90,129 +144,104 @@ class Table:
 
     def update(
         self,
-        change: Transform,
-        near: DataFrame | Transform | None = None,
+        change: Callable[[DataFrame], DataFrame],
+        near: DataFrame | None = None,
         epoch: Epoch | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace stored rows by ``change(stored)``, at most once per ``epoch``.
 
-        ``near`` holds, or derives from the whole table, every ``bucket_by`` value that the change
-        adds, alters or removes; other buckets are left as they are. ``audit`` sees the new table
-        before anyone else does, and can raise to withhold it. If another job publishes first, the
-        change is applied again on top of that job's result.
+        ``near`` holds the ``day_by`` and ``bucket_by`` values of every row that the change adds, alters
+        or removes; other parts are left as they are. ``audit`` sees the new table before anyone else
+        does, and can raise to withhold it.
         """
-        for _ in range(1 + WRITE_RETRIES):
-            base = self._current() or Version(0, 0)
-            if epoch and base.includes(epoch):
-                return
-            if base.number and near is not None:
-                touched = self._touched(base, near(self._scan(base, base.folders)) if callable(near) else near)
-                buckets = base.buckets
-            else:
-                touched, buckets = set(base.folders), self._bucket_count(base)
-            stored = self._scan(base, touched) if base.number else self._unwritten()
-            kept = {bucket: folder for bucket, folder in base.folders.items() if bucket not in touched}
-            folders = kept | self._write(change(stored), buckets)
-            epochs = base.epochs | ({epoch.stream: epoch.number} if epoch else {})
-            version = Version(base.number + 1, buckets, folders, epochs)
-            if audit:
-                audit(self._scan(version, folders))
-            if self._publish(version):
-                return
-        raise ConcurrentWriteError(f"{self.spec.name} kept changing; nothing was published")
-
-    def has_applied(self, epoch: Epoch) -> bool:
-        version = self._current()
-        return version is not None and version.includes(epoch)
-
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for other readers and for retention."""
-        version = self._current()
-        return sorted(self._paths(version, version.folders)) if version else []
-
-    def _unwritten(self) -> DataFrame:
-        return self._seed.read(self.spec) if self._seed else no_rows(self.spark, self.spec)
-
-    def _bucket_count(self, base: Version) -> int:
+        base = self.current()
+        if epoch and base.includes(epoch):
+            return
+        if near is not None and self._bucket_count(base) < 2 * base.buckets:
+            touched, buckets = self._touched(base, near), base.buckets
+        else:
+            touched, buckets = set(base.folders), self._bucket_count(base, self._seed)
+        stored = self._scan(base, touched) if base.number else self.read()
+        version = self._after(replace(base, buckets=buckets), touched, self._write(change(stored), buckets), epoch)
+        if audit:
+            audit(self._scan(version, version.folders))
+        self._publish(version)
+
+    def _bucket_count(self, base: Version, seed: Source | None = None) -> int:
+        """Enough buckets for the largest day, or for the whole table if it has no days."""
         if self.spec.bucket_by is None:
             return 1
-        size = max(estimated_bytes(self._scan(base, base.folders)), self._seed.size(self.spec) if self._seed else 0)
-        fitting = max(size // BUCKET_BYTES, ceil(self.spark.sparkContext.defaultParallelism / 2))
-        return min(self._buckets or fitting, MAX_BUCKETS)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)
+        per_day = Counter()
+        for part, size in base.sizes.items():
+            per_day[part.rpartition("_")[0]] += size
+        size = max(0, *per_day.values(), seed.size(self.spec) if seed else 0)
+        least = 1 if self.spec.day_by else ceil(self.spark.sparkContext.defaultParallelism / 2)
+        return min(self._buckets or max(size // BUCKET_BYTES, least), MAX_BUCKETS)
+
+    def _part(self, buckets: int) -> Column:
+        bucket = F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)
+        day = F.col(self.spec.day_by).cast("date") if self.spec.day_by else F.lit(None)
+        return F.concat_ws("_", day.cast("string"), bucket.cast("string"))
 
     def _touched(self, version: Version, near: DataFrame) -> set[str]:
-        """Bucket numbers, of which there are at most ``MAX_BUCKETS`` however large ``near`` is."""
-        return {str(row[0]) for row in near.select(self._bucket(version.buckets)).distinct().collect()}
-
-    def _paths(self, version: Version, buckets: Iterable[str]) -> list[str]:
-        return [f"{self.root.path}/{version.folders[bucket]}" for bucket in buckets if bucket in version.folders]
-
-    def _scan(self, version: Version, buckets: Iterable[str]) -> DataFrame:
-        paths = self._paths(version, buckets)
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else no_rows(self.spark, self.spec)
+        """Names of parts, of which there are no more than the table has folders however large ``near`` is."""
+        return {row[0] for row in near.select(self._part(version.buckets)).distinct().collect()}
 
     def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
         folder = self.root / name
         rows = rows.select(self.spec.columns)
-        if buckets == 1:
+        if buckets == 1 and not self.spec.day_by:
             rows.write.parquet(folder.path)
             return {"0": name}
-        # Where buckets are few, each is salted into slices so that all cores share even the largest.
+        # Where parts are few, each is salted into slices so that all cores share even the largest.
         # Rebalancing then splits slices that are still too large, and packs small ones together.
-        slices = ceil(SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism / buckets)
+        slices = 1 if self.spec.day_by else ceil(SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism / buckets)
         salt = F.pmod(F.hash(*(self.spec.key or self.spec.columns)), F.lit(slices))
         (
-            rows.withColumns({"bucket": self._bucket(buckets), "slice": salt})
-            .hint("rebalance", "bucket", "slice")
+            rows.withColumns({"part": self._part(buckets), "slice": salt})
+            .hint("rebalance", "part", "slice")
             .drop("slice")
-            .sortWithinPartitions("bucket", *self.spec.sort_by)
-            .write.partitionBy("bucket")
+            .sortWithinPartitions("part", *self.spec.sort_by)
+            .write.partitionBy("part")
             .parquet(folder.path)
         )
-        written = (entry for entry in folder.names() if entry.startswith("bucket="))
-        return {entry.removeprefix("bucket="): f"{name}/{entry}" for entry in written}
-
-    def _version_file(self, number: int) -> Location:
-        return self.root / f"versions/{number:012d}.json"
-
-    def _current(self) -> Version | None:
-        """The last version; they are numbered without gaps, so a few probes find it."""
-        last, step = 0, 1
-        while step:
-            if self._version_file(last + step).exists():
-                last, step = last + step, step * 2
-            else:
-                step //= 2
-        return Version(**json.loads(self._version_file(last).read_text())) if last else None
-
-    def _publish(self, version: Version) -> bool:
-        draft = self.root / f"versions/_{uuid4().hex}"
-        draft.create_text(json.dumps(asdict(version)))
-        return draft.publish_as(self._version_file(version.number))
+        self._own.add([name])
+        return {entry.removeprefix("part="): f"{name}/{entry}" for entry in folder.names() if entry.startswith("part=")}
 
 
-class Log:
-    """An append-only table with one folder per micro-batch, so that a replay adds nothing."""
+class Log(_Published):
+    """A table that only grows, by one entry per micro-batch. Small entries share a folder."""
 
     def __init__(self, root: Location, spec: TableSpec):
-        self.root = root
-        self.spec = spec
+        super().__init__(root, replace(spec, types={**spec.types, "stream": "string", "epoch": "bigint"}))
 
     def append(self, rows: DataFrame, epoch: Epoch) -> None:
-        folder = self.root / f"epoch={epoch.stream}-{epoch.number:012d}"
-        if not folder.exists():
-            draft = self.root / f"_{uuid4().hex}"
-            rows.select(self.spec.columns).write.parquet(draft.path)
-            draft.publish_as(folder)
-
-    def read(self, stream: str = "") -> DataFrame:
-        """All rows, or only those of one streaming query."""
-        if not self.root.exists():
-            return no_rows(self.root.spark, self.spec)
-        rows = self.root.spark.read.schema(f"{self.spec.ddl}, epoch string").parquet(self.root.path)
-        return rows.where(F.col("epoch").startswith(stream)).drop("epoch")
+        """Add an epoch's entry. A replay takes the place of the attempt that was stopped."""
+        base = self.current()
+        segments = sorted(part for part in base.folders if part.rpartition("_")[0] == epoch.stream)
+        if segments and (base.includes(epoch) or base.sizes[segments[-1]] < SEGMENT_BYTES):
+            segment = segments[-1]
+        else:
+            segment = f"{epoch.stream}_{epoch.number:012d}"
+        entry = rows.withColumns({"stream": F.lit(epoch.stream), "epoch": F.lit(epoch.number).cast("bigint")})
+        content = entry.select(self.spec.columns)
+        if segment in base.folders:
+            content = self._scan(base, [segment]).where(F.col("epoch") != epoch.number).union(content).hint("rebalance")
+        name = f"data/{uuid4().hex}"
+        in_order = content.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else content
+        in_order.write.parquet(f"{self.root.path}/{name}")
+        self._publish(self._after(base, [], {segment: name}, epoch))
+
+    def entries(self) -> DataFrame:
+        """All rows, each with the ``stream`` and ``epoch`` that added it."""
+        version = self.current()
+        return self._scan(version, version.folders)
+
+    def before(self, epoch: Epoch) -> DataFrame:
+        """The entries of the same stream's earlier micro-batches."""
+        return self.entries().where((F.col("stream") == epoch.stream) & (F.col("epoch") < epoch.number))
+
+    def read(self) -> DataFrame:
+        return self.entries().drop("stream", "epoch")

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.schemas import SOURCE_TABLES, TableSpec
-from adtally.sources.files import Location
+from adtally.operators import late
+from adtally.operators.attribution import INPUT_TABLES, Inputs, with_import_details
+from adtally.operators.joins import lookup
+from adtally.operators.pruning import Reach
+from adtally.schemas import FACTS, MAPS, SOURCE_TABLES, TableSpec
+from adtally.sources.fact_index import FactIndex
+from adtally.sources.files import DataFile, Location
 from adtally.sources.folder import ParquetFolder
 from adtally.sources.scratch import Scratch
 from adtally.sources.source import Source
 from adtally.sources.tables import Log, Table
 
+# The written parts of the fact table and of the mapping table.
+CORRECTED_FACTS = replace(FACTS, name="corrected_facts", bucket_by="placement_id", sort_by=("placement_id", "date"))
+RETRACTED_IMPORTS = TableSpec("retracted_imports", {"import_record_id": "bigint"})
+EDITED_MAPS = replace(MAPS, name="edited_maps")
+
 
 class Warehouse:
     """Output tables in one folder, laid over a source that is never written to.
 
-    A source table is read from the source until a job changes it. From then on the warehouse's
-    copy counts, so each job builds on what earlier jobs did.
+    Facts and mappings stay live: the warehouse holds only the corrections, retractions and edits, and
+    lays them over whatever the source has when it is read. Any other source table is read from the
+    source until a job writes it, and so is everything until a snapshot copies it.
     """
 
     def __init__(self, source: Source, output_dir: str, buckets: int | None = None):
@@ -24,6 +39,9 @@ class Warehouse:
         self.source = source
         self.root = Location(source.spark, output_dir)
         self._buckets = buckets
+        self._index = FactIndex(self.root)
+        self._tables: dict[TableSpec, Table] = {}
+        self._logs: dict[TableSpec, Log] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Warehouse:
@@ -31,11 +49,66 @@ class Warehouse:
         return cls(ParquetFolder(spark, input_dir), output_dir or Scratch(spark).path)
 
     def table(self, spec: TableSpec) -> Table:
-        seed = self.source if spec in SOURCE_TABLES else None
-        return Table(self.root / spec.name, spec, seed, self._buckets)
+        if spec not in self._tables:
+            seed = self.source if spec in SOURCE_TABLES else None
+            self._tables[spec] = Table(self.root / spec.name, spec, seed, self._buckets)
+        return self._tables[spec]
 
     def log(self, spec: TableSpec) -> Log:
-        return Log(self.root / spec.name, spec)
+        if spec not in self._logs:
+            self._logs[spec] = Log(self.root / spec.name, spec)
+        return self._logs[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        """A table as it is now. Raises ``SchemaError`` rather than read a missing column as null."""
+        return self.amended(spec, self.table(spec).read())
+
+    def amended(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Rows of a source table with the warehouse's corrections, retractions or edits laid over them."""
+        if spec is FACTS:
+            return self._corrected(rows, self._written(CORRECTED_FACTS))
+        if spec is MAPS and (edited := self._written(EDITED_MAPS)):
+            unedited = lookup(rows, edited.select(*MAPS.key), MAPS.key, "left_anti")
+            return unedited.select(rows.columns).union(edited.select(rows.columns))
+        return rows
+
+    def inputs(self) -> Inputs:
+        """The five input tables as they are now."""
+        return replace(Inputs.load(self.read), facts_near=self.facts_near)
+
+    def inputs_version(self) -> str:
+        """A mark that stays the same only while no input changes. A source that cannot tell never repeats one."""
+        files = [self._files(spec) for spec in INPUT_TABLES]
+        amendments = [self.table(spec).current().number for spec in (CORRECTED_FACTS, RETRACTED_IMPORTS, EDITED_MAPS)]
+        return uuid4().hex if None in files else sha256(repr((files, amendments)).encode()).hexdigest()[:32]
+
+    def index_facts(self) -> None:
+        """Index the fact files that are new, so that later refreshes can leave most of them unread."""
+        self._index.extend(self._files(FACTS) or [])
+
+    def facts_near(self, reach: Reach) -> DataFrame:
+        """The facts that are in reach, and perhaps others, read from as few files as the index allows."""
+        if not (corrections := self._written(CORRECTED_FACTS)):
+            return self._corrected(self._loaded_near(reach), None)
+        # Versions of a fact share its placement and day but not its import, and all must meet.
+        loaded = self._loaded_near(reach)
+        reach = reach.as_spans(loaded.union(corrections.select(loaded.columns)))
+        return self._corrected(reach.facts(self._loaded_near(reach)), reach.facts(corrections))
+
+    def _loaded_near(self, reach: Reach) -> DataFrame:
+        files = self._files(FACTS) if self._index.exists() else None
+        return self._index.read(files, reach) if files else self.table(FACTS).read()
+
+    def _corrected(self, facts: DataFrame, corrections: DataFrame | None) -> DataFrame:
+        retracted = self._written(RETRACTED_IMPORTS)
+
+        def standing(rows: DataFrame) -> DataFrame:
+            return (with_import_details(rows, retracted, "left_anti") if retracted else rows).select(facts.columns)
+
+        return late.with_corrections(standing(facts), standing(corrections)) if corrections else standing(facts)
+
+    def _written(self, spec: TableSpec) -> DataFrame | None:
+        return self.table(spec).read() if self.table(spec).exists() else None
+
+    def _files(self, spec: TableSpec) -> list[DataFile] | None:
+        return self.table(spec).files() if self.table(spec).exists() else self.source.files(spec)

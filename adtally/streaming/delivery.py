@@ -13,6 +13,7 @@ from adtally.functions.measures import measure_sums
 from adtally.operators import late
 from adtally.operators.attribution import FACT_COLUMNS, Inputs, attribute, creative_id, line_item_days
 from adtally.operators.joins import lookup
+from adtally.operators.pruning import Reach, date_spans
 from adtally.plans.corrections import QUARANTINED_FACTS
 from adtally.schemas import FACTS, MEASURES, PROVIDER, REPORT, TableSpec
 from adtally.session import side_by_side
@@ -27,6 +28,7 @@ RUNNING_REPORT = replace(
     types={name: kind for name, kind in REPORT.types.items() if name in (*REPORT.key, *MEASURES)}
     | {"li_code": "string"},
     key=(*REPORT.key, "li_code"),
+    day_by="date",
 )
 CORRECTIONS = TableSpec(
     "fact_corrections",
@@ -82,8 +84,10 @@ def start_corrections(late_facts: DataFrame, warehouse: Warehouse, progress: Pro
             lambda: scratch.save(new.select(*CORRECTED_TOTALS.key).distinct()),
             lambda: corrections.update(lambda kept: late.best_versions(kept.unionByName(new)), near=new, epoch=epoch),
             lambda: warehouse.log(QUARANTINED_CORRECTIONS).append(late.incomplete(arrived), epoch),
+            warehouse.index_facts,
         )
-        fresh = corrected_totals(warehouse.read(FACTS), corrections.read(near=days), days)
+        reach = Reach(scratch, date_spans(days))
+        fresh = corrected_totals(reach.facts(warehouse.facts_near(reach)), corrections.read(near=days), days)
         totals.update(
             lambda kept: kept.join(days, list(CORRECTED_TOTALS.key), "left_anti").unionByName(fresh),
             near=days,

@@ -1,12 +1,13 @@
 """Monitors of the trigger stream. Each keeps one warehouse table current.
 
 No record is dropped for being late, so there are no watermarks. Plain counts use Spark's streaming
-aggregation. Distinct counts, sessions and outer joins, which Spark can only stream behind a
-watermark, keep mergeable summaries in their table instead.
+aggregation. Distinct counts, chained sums, sessions and outer joins, which Spark can only stream
+behind a watermark, keep mergeable summaries in a table instead.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -16,15 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.ids import requested_import
 from adtally.functions.measures import total
-from adtally.functions.messages import decode_message
 from adtally.functions.times import floor_minutes, millis_between
 from adtally.operators import triggers
 from adtally.operators.joins import lookup
 from adtally.operators.ranges import merge_ranges
 from adtally.operators.reconcile import upsert
 from adtally.schemas import ID, ID_TYPE, IMPORT, PROVIDER, TableSpec
+from adtally.sources.scratch import Scratch
+from adtally.sources.tables import Epoch
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.runner import Progress, maintain
+from adtally.streaming.runner import Progress, for_each_epoch, maintain
 
 LATE_AFTER = timedelta(hours=1)
 ALARM_WINDOW, ALARM_SLIDE, ALARM_BAD_RECORDS = "60 minutes", "15 minutes", 3
@@ -35,13 +37,16 @@ HOURLY_IDS = TableSpec(
     "hourly_trigger_ids",
     {"hour_start": "timestamp_ntz", "kind": "string", ID: "string", "n_records": "bigint", "n_late": "bigint"},
     key=("hour_start", "kind", ID),
-    bucket_by="hour_start",
+    bucket_by=ID,
+    day_by="hour_start",
 )
 ALARMS = TableSpec(
     "error_alarms",
     {"window_start": "timestamp_ntz", "n_records": "bigint", "n_bad": "bigint", "n_bad_batches": "bigint"},
     key=("window_start",),
+    day_by="window_start",
 )
+WINDOW_COUNTS = replace(ALARMS, name="error_window_counts")
 REDELIVERIES = TableSpec(
     "redeliveries",
     {"sequence_number": "string", "n_deliveries": "bigint", "first_batch_id": "bigint", "last_batch_id": "bigint"},
@@ -67,10 +72,6 @@ ANNOUNCEMENTS = TableSpec(
 )
 
 
-def _upsert_updates(updates: DataFrame, warehouse: Warehouse, spec: TableSpec, progress: Progress) -> StreamingQuery:
-    return maintain(updates, progress, warehouse.table(spec), partial(upsert, key=spec.key), output_mode="update")
-
-
 def _timed_records(batches: DataFrame) -> DataFrame:
     return triggers.decode(batches).where(F.col("arrived_at").isNotNull())
 
@@ -103,17 +104,25 @@ def hourly_rates(warehouse: Warehouse) -> DataFrame:
 
 def start_alarms(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep a row in ``error_alarms`` for each sliding hour with too many bad records."""
-    bad = F.filter("records", lambda record: decode_message(record["data"])["error"].isNotNull())
-    counts = F.struct(F.array_size("records").alias("n_records"), F.array_size(bad).alias("n_bad"))
-    windows = (
-        batches.repartition("batch_id")
-        .select("received_at", F.inline(F.array(counts)))
-        .groupBy(F.window("received_at", ALARM_WINDOW, ALARM_SLIDE))
-        .agg(total("n_records"), total("n_bad"), F.count_if(F.col("n_bad") > 0))
-        .toDF(*ALARMS.columns)
-        .withColumn("window_start", F.col("window_start.start"))
-    )
-    return _upsert_updates(windows.where(F.col("n_bad") >= ALARM_BAD_RECORDS), warehouse, ALARMS, progress)
+    counts, alarms = warehouse.table(WINDOW_COUNTS), warehouse.table(ALARMS)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start").agg(*(total(name).alias(name) for name in ALARMS.columns[1:]))
+
+    def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
+        per_batch = (
+            triggers.decode(arrived)
+            .groupBy("batch_id", "received_at")
+            .agg(F.count("*").alias("n_records"), F.count("error").alias("n_bad"))
+            .withColumn("n_bad_batches", (F.col("n_bad") > 0).cast("bigint"))
+            .withColumn("window_start", F.window("received_at", ALARM_WINDOW, ALARM_SLIDE)["start"])
+        )
+        new = scratch.save(add_up(per_batch))
+        counts.update(lambda stored: add_up(stored.unionByName(new)), near=new, epoch=epoch)
+        raised = scratch.save(counts.read(near=new).where(F.col("n_bad") >= ALARM_BAD_RECORDS))
+        alarms.update(lambda stored: upsert(stored, raised, ALARMS.key), near=raised, epoch=epoch)
+
+    return for_each_epoch(batches, progress, handle)
 
 
 def start_redeliveries(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
@@ -125,7 +134,8 @@ def start_redeliveries(batches: DataFrame, warehouse: Warehouse, progress: Progr
         .agg(F.count("*"), F.min("batch_id"), F.max("batch_id"))
         .toDF(*REDELIVERIES.columns)
     )
-    return _upsert_updates(deliveries.where(F.col("n_deliveries") > 1), warehouse, REDELIVERIES, progress)
+    repeated, merge = deliveries.where(F.col("n_deliveries") > 1), partial(upsert, key=REDELIVERIES.key)
+    return maintain(repeated, progress, warehouse.table(REDELIVERIES), merge, output_mode="update")
 
 
 def start_bursts(batches: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,11 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.times import DEFAULT_AS_OF
 from adtally.operators import triggers
 from adtally.plans.inputs import read_inputs
-from adtally.schemas import FACTS, ID, ID_TYPE, IMPORT_LOG, LATE_FACTS, TRIGGER_BATCHES, TableSpec
+from adtally.schemas import FACTS, ID, ID_TYPE, IMPORT_LOG, LATE_FACTS, TRIGGER_BATCHES, TRIGGER_EVENTS, TableSpec
 from adtally.sources.folder import ParquetFolder, read_table
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import delivery, monitors, refresh
+from adtally.streaming import delivery, events, monitors, refresh
 from adtally.streaming.refresh import OnError
 from adtally.streaming.runner import Progress, archive
 
@@ -55,6 +56,17 @@ def stream_refresh_quarantine(spark: SparkSession, data_dir: str, as_of: datetim
     return _refreshed(spark, data_dir, OnError.QUARANTINE, as_of)
 
 
+def stream_change_feed(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The rows that each applied stream record tombstones and inserts, for copies downstream."""
+    start = partial(refresh.start_refresh, as_of=as_of, publish=True)
+    return refresh.change_feed(_drain(spark, data_dir, start, TRIGGER_BATCHES))
+
+
+def ingest_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the raw JSON events as they were landed, and the events that were set aside."""
+    return events.landed_records(_drain(spark, data_dir, events.start_landing, TRIGGER_EVENTS))
+
+
 def trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the stream's records as they came, each with its batch and position."""
     return _archived(triggers.unpack(ParquetFolder(spark, data_dir).stream(TRIGGER_BATCHES)))

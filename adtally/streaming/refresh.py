@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.operators import pruning, scopes, triggers
+from adtally.operators import feed, pruning, scopes, triggers
 from adtally.operators.attribution import Inputs, attribute
-from adtally.plans.database import REQUESTS_PER_TRANSACTION, commit_refresh, steady_inputs
-from adtally.plans.refresh import Refresh, store_changes
+from adtally.operators.joins import lookup
+from adtally.plans.database import commit_refresh, steady_inputs
+from adtally.plans.refresh import Refresh, checked_inputs, store_changes
 from adtally.schemas import ID, ID_TYPE, REPORT, TRIGGER_BATCHES, TableSpec
 from adtally.session import side_by_side
 from adtally.sources.database import Database
@@ -32,9 +33,9 @@ REJECTED_RECORDS = TableSpec(
     "rejected_records",
     {"batch_id": "bigint", "pos": "int", "data": "string", "reason": "string", ID_TYPE: "string", ID: "string"},
 )
-APPLIED_TRIGGERS = TableSpec(
-    "applied_triggers", {ID_TYPE: "string", ID: "string", "seq": "decimal(30,0)", "batch_id": "bigint"}
-)
+POSITION = {"seq": "decimal(30,0)", "batch_id": "bigint", "pos": "int"}
+APPLIED_TRIGGERS = TableSpec("applied_triggers", {**POSITION, ID_TYPE: "string", ID: "string", "inputs": "string"})
+TRIGGER_CHANGES = TableSpec("trigger_changes", {**POSITION, **feed.CHANGE_TYPES, "inputs": "string"})
 
 
 class OnError(StrEnum):
@@ -44,13 +45,15 @@ class OnError(StrEnum):
     QUARANTINE = "quarantine"
 
 
-def _log_writers(warehouse: Warehouse, batches: DataFrame, outcomes: DataFrame, epoch: Epoch) -> list[Callable]:
-    """Actions that log the records of ``batches``; triggers that were only repeated are left out."""
-    records = outcomes.where(F.col("pos").isNotNull())
+def _log_writers(
+    warehouse: Warehouse, batches: DataFrame, records: DataFrame, epoch: Epoch, inputs_version: str | None = None
+) -> list[Callable]:
+    """Actions that log what became of the records of ``batches``."""
+    applied = triggers.accepted(records).withColumn("inputs", F.lit(inputs_version).cast("string"))
     return [
         lambda: warehouse.log(BATCH_STATUS).append(triggers.batch_statuses(batches, records), epoch),
         lambda: warehouse.log(REJECTED_RECORDS).append(triggers.rejected(records), epoch),
-        lambda: warehouse.log(APPLIED_TRIGGERS).append(triggers.last_applied(records), epoch),
+        lambda: warehouse.log(APPLIED_TRIGGERS).append(applied, epoch),
     ]
 
 
@@ -58,26 +61,33 @@ class _OrderKeeper:
     """Gives the result of applying batches by ``batch_id`` even if they arrive in another order.
 
     Refreshes replace rows, so it is enough to repeat, behind a belated batch, the triggers that
-    overtook it. The log of those is read once per start, and after that only if a batch is belated.
+    overtook it. Only those that saw the present inputs are repeated, for they write just what they
+    wrote before. Behind triggers that saw older inputs, a belated batch simply applies as it arrives.
+    The log is read once per start, and after that only if a batch is belated.
     """
 
     def __init__(self, applied: Log):
         self._applied = applied
         self._highest_batch_id: int | None = None
 
-    def with_overtakers(self, records: DataFrame, epoch: Epoch) -> DataFrame:
-        """The records plus the triggers to repeat, which have a null ``pos``."""
+    def overtook(self, records: DataFrame, epoch: Epoch, inputs_version: str) -> Column | None:
+        """The test for log rows of triggers that have to be repeated behind the records; None if none has."""
         lowest, highest = records.agg(F.min("batch_id"), F.max("batch_id")).first()
         if lowest is None:
-            return records
+            return None
         seen = self._highest_batch_id
         if seen is None and epoch.number > 0:
-            (seen,) = self._applied.read(epoch.stream).agg(F.max("batch_id")).first()
+            (seen,) = self._applied.before(epoch).agg(F.max("batch_id")).first()
         self._highest_batch_id = highest if seen is None else max(seen, highest)
         if seen is None or seen <= lowest:
-            return records
-        overtakers = self._applied.read(epoch.stream).where(F.col("batch_id") > lowest)
-        return records.unionByName(overtakers, allowMissingColumns=True)
+            return None
+        return (F.col("batch_id") > lowest) & (F.col("inputs") == inputs_version)
+
+
+def _last_published(changes: DataFrame) -> DataFrame:
+    """Each trigger's changes once: a repeat behind a belated batch supersedes what it published before."""
+    last = changes.groupBy("stream", "seq").agg(F.max("epoch").alias("epoch"))
+    return lookup(changes, last, last.columns, "left_semi", salt_by=["date"])
 
 
 def start_refresh(
@@ -86,34 +96,51 @@ def start_refresh(
     progress: Progress,
     on_error: OnError = OnError.STOP,
     as_of: datetime | None = None,
-    restore_order: bool = True,
+    publish: bool = False,
 ) -> StreamingQuery:
     """Apply a stream of trigger batches to the warehouse's report, by batch id and then by position.
 
-    The inputs are read afresh for every micro-batch, so a trigger sees all facts and mappings that
-    were there when it was handled. Rows are stamped with ``as_of``, or else with the current time.
-    What became of each batch and record goes to the logs ``batch_status``, ``rejected_records`` and
-    ``applied_triggers``. Without ``restore_order``, a belated batch simply applies when it arrives.
+    The inputs are checked and read afresh for every micro-batch, so a trigger counts once, on the facts
+    and mappings that were there when it was handled. Rows are stamped with ``as_of``, or else with the
+    current time. What became of each batch and record goes to the logs ``batch_status``,
+    ``rejected_records`` and ``applied_triggers``, and with ``publish`` its rows go to the change feed.
     """
-    order = _OrderKeeper(warehouse.log(APPLIED_TRIGGERS))
+    report, applied, published = warehouse.table(REPORT), *map(warehouse.log, (APPLIED_TRIGGERS, TRIGGER_CHANGES))
+    order = _OrderKeeper(applied)
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        if warehouse.table(REPORT).has_applied(epoch):
+        if report.has_applied(epoch):
             return
-        records = scratch.save(triggers.decode(arrived))
-        due = order.with_overtakers(records, epoch) if restore_order else records
-        refresh = Refresh.prepare(Inputs.load(warehouse.read), due, scratch, on_error == OnError.STOP)
+        records, (version, inputs) = side_by_side(
+            warehouse.spark,
+            lambda: scratch.save(triggers.decode(arrived)).withColumn("is_new", F.lit(True)),
+            lambda: (warehouse.inputs_version(), checked_inputs(warehouse)),
+        )
+        undone = None
+        if (overtook := order.overtook(records, epoch, version)) is not None:
+            repeats = applied.before(epoch).where(overtook).select(*POSITION, ID_TYPE, ID)
+            records = records.unionByName(repeats, allowMissingColumns=True)
+            undone = _last_published(published.before(epoch).where(overtook))
+        refresh = Refresh.prepare(inputs, records, scratch, on_error == OnError.STOP)
         changes, *_ = side_by_side(
             warehouse.spark,
             lambda: refresh.changes(as_of or datetime.now(UTC)),
-            *_log_writers(warehouse, arrived, refresh.triggers, epoch),
+            *_log_writers(warehouse, arrived, refresh.triggers.where("is_new"), epoch, version),
         )
+        if publish:
+            published.append(refresh.feed(report, changes, undone).withColumn("inputs", F.lit(version)), epoch)
         # The report goes last: once it has the epoch, a replay has nothing left to do.
-        store_changes(warehouse, changes, epoch)
+        side_by_side(warehouse.spark, lambda: store_changes(warehouse, changes, epoch), warehouse.index_facts)
 
+    checked_inputs(warehouse)
     return for_each_epoch(batches, progress, handle)
 
 
+def change_feed(warehouse: Warehouse) -> DataFrame:
+    """The rows that each applied record tombstoned and inserted; replayed in order, they give the report."""
+    return _last_published(warehouse.log(TRIGGER_CHANGES).entries()).select("batch_id", "pos", "action", *REPORT.columns)
+
+
 def start_database_refresh(
     batches: DataFrame,
     database: Database,
@@ -121,19 +148,19 @@ def start_database_refresh(
     progress: Progress,
     on_error: OnError = OnError.STOP,
     as_of: datetime | None = None,
-    per_transaction: int = REQUESTS_PER_TRANSACTION,
+    per_transaction: int | None = None,
 ) -> StreamingQuery:
     """Like ``start_refresh``, for inputs and a report that live in a database; the logs go to ``log_dir``.
 
-    A micro-batch that is replayed after a stop is applied again, which leaves the same rows.
+    Live tables may change at any time, so a belated batch always applies as it arrives. A micro-batch
+    that is replayed after a stop is applied again, which leaves the same rows.
     """
-    logs = Warehouse(database, log_dir)
-    order = _OrderKeeper(logs.log(APPLIED_TRIGGERS))
+    logs, stop_on_error = Warehouse(database, log_dir), on_error == OnError.STOP
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        due = order.with_overtakers(scratch.save(triggers.decode(arrived)), epoch)
-        refresh = Refresh.prepare(steady_inputs(database, scratch), due, scratch, on_error == OnError.STOP)
-        outcomes = commit_refresh(database, refresh, as_of or datetime.now(UTC), per_transaction)
+        records = scratch.save(triggers.decode(arrived))
+        refresh = Refresh.prepare(steady_inputs(database, scratch), records, scratch, stop_on_error)
+        outcomes = commit_refresh(database, refresh, as_of or datetime.now(UTC), per_transaction, stop_on_error)
         side_by_side(database.spark, *_log_writers(logs, arrived, outcomes, epoch))
 
     return for_each_epoch(batches, progress, handle)
@@ -147,12 +174,11 @@ def refresh_from_folder(
     progress_dir: str,
     on_error: OnError = OnError.STOP,
     as_of: datetime | None = None,
-    restore_order: bool = True,
 ) -> DataFrame:
     """Apply the batches that have reached ``stream_dir`` since the last run, and return the report."""
     warehouse = Warehouse.open(spark, input_dir, output_dir)
     batches = read_stream(spark, stream_dir, TRIGGER_BATCHES)
-    start_refresh(batches, warehouse, Progress(progress_dir), on_error, as_of, restore_order).awaitTermination()
+    start_refresh(batches, warehouse, Progress(progress_dir), on_error, as_of).awaitTermination()
     return warehouse.read(REPORT)
 
 
@@ -167,8 +193,8 @@ def start_screening(batches: DataFrame, warehouse: Warehouse, progress: Progress
     """Write the consumer's logs without touching the report."""
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        outcomes = screen(arrived, Inputs.load(warehouse.read), scratch)
-        side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, outcomes, epoch))
+        outcomes = screen(arrived, warehouse.inputs(), scratch)
+        side_by_side(warehouse.spark, *_log_writers(warehouse, arrived, outcomes, epoch), warehouse.index_facts)
 
     return for_each_epoch(batches, progress, handle)
 

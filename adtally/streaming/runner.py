@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -61,7 +62,7 @@ def maintain(
     summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Keep a table current: summarize each micro-batch and ``merge`` it into the buckets it touches."""
+    """Keep a table current: summarize each micro-batch and ``merge`` it into the parts it touches."""
 
     def handle(rows: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
         new = scratch.save(summarize(rows))
@@ -73,3 +74,18 @@ def maintain(
 def archive(stream: DataFrame, progress: Progress, folder: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, each row once."""
     return progress.writer(stream).format("parquet").start(folder)
+
+
+def land(rows: DataFrame, folder: Location, epoch: Epoch) -> None:
+    """Add a micro-batch's rows, once, to a flat Parquet folder that other streams follow.
+
+    The files wait in a hidden folder named after the epoch, so a replay only moves those that are left.
+    """
+    waiting = folder / f"_{epoch.stream}-{epoch.number:012d}"
+    if not waiting.exists():
+        draft = folder / f"_{uuid4().hex}"
+        rows.write.parquet(draft.path)
+        draft.publish_as(waiting)
+    for name in waiting.names():
+        if name.endswith(".parquet"):
+            (waiting / name).publish_as(folder / name)

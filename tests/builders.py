@@ -93,6 +93,12 @@ def batch(batch_id: int, *messages: str | None, at: datetime = EARLIER) -> dict:
     return {"batch_id": batch_id, "received_at": at, "records": records}
 
 
+def event(batch_id: int, *messages: str | None, at: datetime = EARLIER) -> dict:
+    fields = [{"sequenceNumber": str(pos), "approximateArrivalTimestamp": pos / 8} for pos in range(len(messages))]
+    records = [{"stream": known | {"data": data}} for known, data in zip(fields, messages, strict=True)]
+    return {"batch_id": batch_id, "received_at": at, "body": json.dumps({"Records": records})}
+
+
 @cache
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))

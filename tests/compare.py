@@ -8,9 +8,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from adtally.schemas import LATE_FACTS, MAP_EDITS, REQUESTS, SOURCE_TABLES, TRIGGER_BATCHES
+from adtally.schemas import LATE_FACTS, MAP_EDITS, REQUESTS, SOURCE_TABLES, TRIGGER_BATCHES, TRIGGER_EVENTS
 
-ALL_TABLES = (*SOURCE_TABLES, LATE_FACTS, MAP_EDITS, REQUESTS, TRIGGER_BATCHES)
+ALL_TABLES = (*SOURCE_TABLES, LATE_FACTS, MAP_EDITS, REQUESTS, TRIGGER_BATCHES, TRIGGER_EVENTS)
 
 SPARK_TYPES = {
     "VARCHAR": "string",

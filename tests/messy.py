@@ -10,7 +10,19 @@ from decimal import Decimal
 from random import Random
 
 from adtally.schemas import PROVIDER
-from tests.builders import NEW_YORK, conflict, day, encoded, fact, mapping, message, metadata, report_row, requests
+from tests.builders import (
+    NEW_YORK,
+    conflict,
+    day,
+    encoded,
+    event,
+    fact,
+    mapping,
+    message,
+    metadata,
+    report_row,
+    requests,
+)
 
 CODES = [f"LI-{number}" for number in range(1, 13)] + ["IO-1", "li-2", "LI-3 ", "LI-é😀", "LI-", "X"]
 PLACEMENTS = [0, 7, 70, 71, 123, 124, 1234, 5000, 5001, 9_000_000_000]
@@ -148,6 +160,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     batches = [make.batch(number * 10**17) for number in range(-30, 30)]
     make.shuffle(batches)
     facts += [make.fact() | {"date": day(number)} for number in range(40, 62)]
+    events = [event(number, *(message(*make.request()) for _ in range(number % 4))) for number in range(20)]
+    events += [event(20) | {"body": None}, event(21) | {"body": '{"Records":[null,7,{"stream":{"data":7}}]}'}]
     return {
         "raw_delivery": facts,
         "late_delivery": late + late[:10],
@@ -160,4 +174,5 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "delivery_by_flight_creative_day": stored + stored[:20],
         "refresh_requests": requests(*(make.request() for _ in range(45)), ("flight_id", "gone"), ("flight_id", "1")),
         "trigger_batches": batches,
+        "trigger_events": events,
     }

@@ -2,11 +2,18 @@
 
 import pytest
 
-from adtally.cli import main
-from adtally.schemas import MAPS, REPORT, TableSpec
+from adtally.audits.inputs import INVALID_ROWS
+from adtally.cli import build_parser, main
+from adtally.definitions import expand
+from adtally.operators import triggers
+from adtally.operators.late import PRECEDENCE
+from adtally.plans.report import REBUILT_REPORT
+from adtally.schemas import CALENDAR, CONFLICTS, FACTS, ID, MAPS, REPORT, TableSpec
 from adtally.sources.folder import read_table
+from adtally.sources.warehouse import Warehouse
+from adtally.streaming.monitors import announcement_lags
 from tests.builders import NOW, day, fact, mapping, metadata, report_row, write_file, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 TABLES = {
     "raw_delivery": [fact(11, day(1), 10, 1)],
@@ -30,32 +37,57 @@ def test_a_queued_request_reaches_the_report_and_the_queries_on_it(spark, tmp_pa
     assert spark.read.parquet(totals).first().click_rate == 0.1
 
 
-@pytest.mark.parametrize(
-    ("command", "written"),
-    [
-        ("rebuild", "expected_delivery"),
-        ("reconcile", "unreconciled_flights"),
-        ("restate", "quarantined_facts"),
-        ("load-late", "raw_delivery"),
-        ("apply-edits", "maps"),
-        ("snapshot", "import_records"),
-        ("validate", "invalid_rows"),
-        ("repair", REPORT.name),
-        ("complete-calendar", "calendar"),
-        ("rebuild-conflicts", "alignment_conflicts"),
-        ("backfill --to {out}/stream", "stream"),
-        ("resend --to {out}/stream", "stream"),
-        ("export --to {out}/files", "files"),
-        ("follow announcements --progress {out}/progress", "import_announcements"),
-    ],
-)
-def test_each_command_writes_its_output(spark, messy_dir, tmp_path, ahead, command, written):
-    def run(command, written):
-        out = tmp_path / command.split()[0]
-        arguments = [word.format(out=out) for word in command.split()]
-        return main([*arguments, "--input", messy_dir, "--output", str(out)]), (out / written).exists()
-
-    assert ahead(run) == (0, True)
+def table(spec, *columns):
+    return lambda warehouse: warehouse.read(spec).select(*columns or spec.columns)
+
+
+def queued_ids(warehouse):
+    return triggers.decode(warehouse.spark.read.parquet(f"{warehouse.root.path}/stream")).select(ID)
+
+
+# Each command, how to read what it wrote, and SQL for what that should be.
+COMMANDS = {
+    "rebuild": (table(REBUILT_REPORT), "FROM ${expected_delivery}"),
+    "reconcile": (table(REPORT), "FROM ${reconcile}"),
+    "restate": (table(REPORT), "FROM ${restate_late_data}"),
+    "retract": (table(REPORT), "FROM ${retract_failed_imports}"),
+    "retract --import-id 3 4": (table(FACTS), "FROM raw_delivery WHERE import_record_id NOT IN (3, 4)"),
+    "load-late": (table(FACTS, *FACTS.key, *PRECEDENCE), "FROM ${merge_late_delivery}"),
+    "apply-edits": (table(REPORT), "FROM ${refresh_after_map_edits}"),
+    "snapshot": (lambda warehouse: read_table(warehouse.spark, warehouse.root.path, MAPS), "FROM maps"),
+    "validate": (
+        lambda warehouse: warehouse.read(INVALID_ROWS).groupBy("table_name", "rule").count(),
+        "SELECT table_name, rule, n_rows AS count FROM ${validate_inputs} WHERE n_rows > 0",
+    ),
+    "repair": (table(REPORT), "FROM ${dedupe_target}"),
+    "complete-calendar": (table(CALENDAR), "SELECT report_date FROM ${date_spine}"),
+    "rebuild-conflicts": (table(CONFLICTS), "FROM ${detect_alignment_conflicts}"),
+    "backfill --to {out}/stream": (queued_ids, "SELECT flight_id AS processing_id FROM ${plan_backfill}"),
+    "follow screening --progress {out}/progress; resend --to {out}/stream": (
+        queued_ids,
+        "SELECT processing_id FROM ${skipped_requests}",
+    ),
+    "export --to {out}/files": (
+        lambda warehouse: warehouse.spark.read.parquet(f"{warehouse.root.path}/files"),
+        "SELECT * EXCLUDE (row_no) FROM ${export_newest_first}",
+    ),
+    "follow announcements --progress {out}/progress": (announcement_lags, "FROM ${stream_import_trigger_lag}"),
+    "index; refresh": (table(REPORT), "FROM ${apply_trigger_batch}"),
+}
+
+
+@pytest.mark.parametrize("commands", COMMANDS)
+def test_each_command_writes_what_it_should(spark, messy_dir, tmp_path, ahead, commands):
+    def run(commands):
+        out = str(tmp_path / str(list(COMMANDS).index(commands)))
+        for command in map(str.split, commands.format(out=out).split(";")):
+            arguments = [*command, "--input", messy_dir, "--output", out]
+            takes_time = "as_of" in build_parser().parse_args(arguments)
+            assert main(arguments + ["--as-of", str(NOW)] * takes_time) == 0
+        written, sql = COMMANDS[commands]
+        return assert_matches_sql(written(Warehouse.open(spark, messy_dir, out)), messy_dir, expand(sql))
+
+    assert ahead(run) > 0
 
 
 def test_rejected_requests_are_shown(folders, capsys):

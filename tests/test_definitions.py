@@ -1,10 +1,11 @@
 """Every named query that has a SQL definition returns what that SQL returns."""
 
+import shutil
+
 import pytest
 
 from adtally.catalog import named_queries
 from adtally.definitions import sql_for
-from adtally.operators import pruning
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
@@ -21,7 +22,16 @@ INEXACT = {
     "weekday_profile_clusters",
 }
 EXACT = [name for name in QUERIES if name not in INEXACT]
-MAIN_JOBS = ["expected_delivery", "reconcile", "apply_trigger_batch", "stream_refresh"]
+MAIN_JOBS = [
+    "expected_delivery",
+    "reconcile",
+    "apply_trigger_batch",
+    "refresh_read_set",
+    "retract_failed_imports",
+    "stream_refresh",
+    "stream_change_feed",
+    "ingest_trigger_events",
+]
 
 
 def check(spark, data_dir):
@@ -33,19 +43,22 @@ def test_on_messy_tables(spark, messy_dir, ahead, name):
     assert ahead(check(spark, messy_dir)) > 0
 
 
-@pytest.mark.parametrize("name", [*MAIN_JOBS, "attribution_funnel", "request_impact", "stream_late_corrections"])
+@pytest.mark.parametrize(
+    "name", [*MAIN_JOBS, "attribution_funnel", "request_impact", "stream_late_corrections", "conflict_register_audit"]
+)
 def test_on_sample_tables_without_broadcasts(unbroadcast, samples, ahead, name):
     assert ahead(check(unbroadcast, str(samples / "sf0.001"))) > 0
 
 
-@pytest.mark.parametrize("name", ["fallback_delivery", "expected_delivery_by_request", "batch_status"])
-def test_on_inputs_that_are_pruned_as_large_ones_are(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
-    assert check(spark, messy_dir)(name) > 0
-
-
 @pytest.mark.parametrize(
     "name", [*MAIN_JOBS, "date_spine", "export_newest_first", "load_source_tables", "map_edit_reach", "validate_inputs"]
 )
 def test_on_empty_tables(spark, tmp_path, ahead, name):
     ahead(check(spark, write_tables(tmp_path)))
+
+
+@pytest.mark.parametrize("name", ["creative_delivery", "export_newest_first"])
+def test_creative_rows_need_no_calendar(spark, messy_dir, tmp_path, name):
+    for table in ("raw_delivery", "import_metadata", "maps", "alignment_conflicts"):
+        shutil.copy(f"{messy_dir}/{table}.parquet", tmp_path)
+    assert assert_matches_sql(QUERIES[name](spark, str(tmp_path)), messy_dir, sql_for(name)) > 0

@@ -14,6 +14,7 @@ from adtally.schemas import ID, ID_TYPE, REQUESTS, TRIGGER_BATCHES
 from tests.builders import NOW, batch, encoded, frame, message, requests
 
 GOOD = '{"processing_id_type":"li_code","processing_id":"LI-1"}'
+DEEP = '[{"]":' * 30_000 + "1" + "}]" * 30_000
 DECODED, UNDECODABLE, BAD_FIELD = ("li_code", "LI-1", None), (None, None, "undecodable"), (None, None, "bad_field")
 
 
@@ -28,6 +29,13 @@ CASES = {
     encoded(GOOD.replace("-", "\\u002d").replace("_type", "\\u005ftype")): DECODED,
     with_member('"value":{"processing_id":[1,{"a":1,"a":2}]},"corrupt":"\\"", " processing_id":1'): DECODED,
     with_member(f'"{"k" * 20_000}":"{"v" * 200_000}"'): DECODED,
+    with_member(f'"{"k" * 50_001}":1'): DECODED,
+    with_member(f'"n":{"9" * 5000}'): DECODED,
+    with_member(f'"deep":{"[" * 1001}{"]" * 1001}'): DECODED,
+    with_member(f'"deep":{DEEP}'): DECODED,
+    with_member(f'"deep":{DEEP.replace("1", "01")}'): UNDECODABLE,
+    with_member(f'"deep":{DEEP[:-1]}'): UNDECODABLE,
+    with_member(f'"processing_id":{DEEP}'): BAD_FIELD,
     with_member('"processing_id":" é😀"'): ("li_code", " é😀", None),
     with_member('"processing_id":""'): ("li_code", "", None),
     message("import_id", "007"): ("import_id", "007", None),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.analytics import flights
-from adtally.operators import attribution, pruning
+from adtally.operators import attribution, joins, pruning
 from adtally.operators.joins import STRIPES, join_covering, lookup
 from adtally.plans.inputs import read_inputs
 from adtally.plans.refresh import requests_for
@@ -77,6 +77,17 @@ def test_days_that_share_a_stripe_are_told_apart(spark):
     assert join_covering(days, ranges, ["key"]).count() == 4
 
 
+@pytest.mark.parametrize(("filter_words", "most"), [(joins.FILTER_WORDS, 202), (1, 2000)])
+def test_the_key_filter_loses_no_row_even_when_it_is_full(spark, monkeypatch, filter_words, most):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = spark.range(2000).select(F.nullifzero("id").alias("id"))
+    possible, others = joins.split_by_keys(rows, rows.where("id IS NULL OR id % 10 = 0"))
+    passed = [row.id for row in possible.collect()]
+    assert {None, *range(10, 2000, 10)} <= set(passed)
+    assert len(passed) <= most
+    assert len(passed) + others.count() == 2000
+
+
 def test_the_report_reads_five_fact_columns_once_and_joins_on_keys(large, messy_dir):
     rows = attribution.expected_rows(read_inputs(large, messy_dir), NOW)
     (scan,) = fact_scans(rows)
@@ -85,16 +96,15 @@ def test_the_report_reads_five_fact_columns_once_and_joins_on_keys(large, messy_
 
 
 @pytest.mark.parametrize(("id_type", "column"), [("flight_id", "placement_id"), ("import_id", "import_record_id")])
-def test_a_small_scope_is_pushed_into_the_fact_scan(large, messy_dir, scratch, monkeypatch, id_type, column):
-    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
-    monkeypatch.setattr(pruning, "MAX_FOCUSED_IDS", 0)
-    ids = requests_for(large, id_type, ["5", "6"]).select(ID_TYPE, ID)
-    (scan,) = fact_scans(pruning.for_ids(read_inputs(large, messy_dir), ids, scratch).facts)
-    assert f"In({column}, [" in scan.split("PushedFilters")[1]
+def test_a_small_scope_is_pushed_into_the_fact_scan(large, messy_dir, scratch, id_type, column):
+    inputs, ids = read_inputs(large, messy_dir), requests_for(large, id_type, ["5", "6"]).select(ID_TYPE, ID)
+    (scan,) = fact_scans(pruning.reach_of(inputs.maps, ids, scratch).facts(inputs.facts))
+    pushed = scan.split("PushedFilters")[1]
+    assert f"In({column}, [" in pushed
+    assert ("LessThanOrEqual(date" in pushed and "GreaterThanOrEqual(date" in pushed) == (id_type == "flight_id")
 
 
-def test_a_small_scope_leaves_little_of_any_input(spark, samples, scratch, monkeypatch):
-    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+def test_a_small_scope_leaves_little_of_any_input(spark, samples, scratch):
     inputs = read_inputs(spark, str(samples / "sf0.01"))
     ids = requests_for(spark, "import_id", inputs.facts.agg(F.max("import_record_id")).first()[0]).select(ID_TYPE, ID)
     pruned = pruning.for_ids(inputs, ids, scratch)

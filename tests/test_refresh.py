@@ -169,9 +169,8 @@ def test_a_list_of_requests_equals_applying_them_one_by_one(spark, tmp_path, ahe
     assert rows == one_by_one(messy_tables(seed))
 
 
-@pytest.mark.parametrize("limit", ["MIN_PRUNED_BYTES", "MAX_PUSHED_IDS", "MAX_FOCUSED_IDS", "MAX_BROADCAST_IDS"])
+@pytest.mark.parametrize("limit", ["MAX_PUSHED_IDS", "MAX_BROADCAST_IDS"])
 def test_every_way_of_pruning_gives_the_same_report(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
     monkeypatch.setattr(pruning, limit, 0)
     tables = messy_tables(3) | {REQUESTS.name: requests(("li_code", "LI-5"), ("import_id", "6"), ("flight_id", "2"))}
     assert refreshed(spark, tmp_path, tables)[0] == one_by_one(tables)

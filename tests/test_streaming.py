@@ -7,11 +7,22 @@ from pyspark.errors import StreamingQueryException
 
 from adtally.definitions import sql_for
 from adtally.plans.corrections import load_late_facts
-from adtally.schemas import FACTS, IMPORT_LOG, LATE_FACTS, REPORT, TRIGGER_BATCHES
+from adtally.schemas import (
+    FACTS,
+    IMPORT_LOG,
+    IMPORT_METADATA,
+    LATE_FACTS,
+    MAPS,
+    REPORT,
+    TRIGGER_BATCHES,
+    TRIGGER_EVENTS,
+    TableSpec,
+)
 from adtally.sources.folder import read_stream
+from adtally.sources.source import SchemaError
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming import delivery, monitors, refresh
+from adtally.streaming import delivery, events, monitors, refresh
 from adtally.streaming.refresh import OnError
 from adtally.streaming.runner import Progress
 from tests.builders import NOW, batch, day, fact, frame, mapping, message, metadata, write_file, write_tables
@@ -26,6 +37,12 @@ def table(spec):
 # For each definition: the job, the tables it follows, and how to read its result.
 JOBS = {
     "stream_refresh": (lambda *args: refresh.start_refresh(*args, as_of=NOW), [TRIGGER_BATCHES], table(REPORT)),
+    "stream_change_feed": (
+        lambda *args: refresh.start_refresh(*args, as_of=NOW, publish=True),
+        [TRIGGER_BATCHES],
+        refresh.change_feed,
+    ),
+    "ingest_trigger_events": (events.start_landing, [TRIGGER_EVENTS], events.landed_records),
     "reject_triggers": (refresh.start_screening, [TRIGGER_BATCHES], refresh.rejected_records),
     "stream_expected_delivery": (delivery.start_running_report, [FACTS], table(delivery.RUNNING_REPORT)),
     "stream_late_corrections": (delivery.start_corrections, [LATE_FACTS], table(delivery.CORRECTED_TOTALS)),
@@ -145,6 +162,69 @@ def test_quarantine_loses_no_good_record_and_only_new_triggers_see_late_facts(sp
     assert consumer.log(refresh.REJECTED_RECORDS, "data", "reason") == [("made-up garbage", "undecodable")]
 
 
+def test_a_belated_batch_does_not_repeat_triggers_that_saw_older_inputs(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path)
+    consumer.send(2, message("flight_id", "200"))
+    assert consumer.run() == [("200", 20)]
+
+    late = [fact(11, day(1), 11, import_record_id=2), fact(21, day(1), 22, import_record_id=2)]
+    load_late_facts(consumer.warehouse, frame(spark, LATE_FACTS, late))
+    consumer.send(1, message("flight_id", "100"))
+    assert consumer.run() == [("100", 11), ("200", 20)]
+
+
+def test_facts_that_land_in_the_input_after_a_late_load_are_seen(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path)
+    late = [fact(11, day(1), 11, import_record_id=2), fact(21, day(1), 22, import_record_id=2)]
+    load_late_facts(consumer.warehouse, frame(spark, LATE_FACTS, late))
+    consumer.send(1, message("import_id", "2"))
+    assert consumer.run() == [("100", 11), ("200", 22)]
+
+    landed = [fact(11, day(1), 10), fact(11, day(2), 5, import_record_id=3), fact(21, day(1), 33, import_record_id=3)]
+    write_file(tmp_path / "in" / "raw_delivery.parquet", FACTS, landed)
+    write_file(tmp_path / "in" / "import_metadata.parquet", IMPORT_METADATA, [metadata(n) for n in (1, 2, 3)])
+    consumer.send(2, message("import_id", "3"))
+    assert consumer.run() == [("100", 11), ("100", 5), ("200", 33)]
+
+
+def test_a_column_that_vanishes_in_mid_stream_stops_the_consumer_before_it_writes(spark, tmp_path):
+    consumer = Consumer(spark, tmp_path)
+    consumer.send(1, message("flight_id", "100"))
+    batches = read_stream(spark, consumer.paths[0], TRIGGER_BATCHES)
+    query = refresh.start_refresh(batches, consumer.warehouse, Progress(consumer.paths[3], "1 second"))
+    try:
+        query.processAllAvailable()
+        without_flag = {name: kind for name, kind in MAPS.types.items() if name != "is_deleted"}
+        write_file(tmp_path / "in" / "maps.parquet", TableSpec("maps", without_flag), TWO_FLIGHTS["maps"])
+        consumer.send(2, message("flight_id", "100"))
+        with pytest.raises(StreamingQueryException, match="SchemaError.*is_deleted is missing"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    with pytest.raises(SchemaError):
+        consumer.run()
+    assert rows_of(consumer.warehouse.read(REPORT).select("impressions", "is_deleted")) == [(10, False)]
+    assert consumer.log(refresh.BATCH_STATUS, "batch_id") == [(1,)]
+
+
+def test_feed_and_report_agree_when_the_inputs_change_before_a_replay(spark, tmp_path, monkeypatch):
+    consumer = Consumer(spark, tmp_path)
+    consumer.send(1, message("flight_id", "100"))
+
+    def run():
+        batches = read_stream(spark, consumer.paths[0], TRIGGER_BATCHES)
+        refresh.start_refresh(batches, consumer.warehouse, Progress(consumer.paths[3]), publish=True).awaitTermination()
+
+    fail_once(monkeypatch, after_publishing=False)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        run()
+    load_late_facts(consumer.warehouse, frame(spark, LATE_FACTS, [fact(11, day(1), 11, import_record_id=2)]))
+    run()
+    (row,) = rows_of(consumer.warehouse.read(REPORT))
+    assert row[3] == 11
+    assert rows_of(refresh.change_feed(consumer.warehouse)) == [(1, 0, "inserted", *row)]
+
+
 def test_facts_are_not_added_twice_when_a_published_batch_is_replayed(spark, tmp_path, monkeypatch):
     warehouse = Warehouse.open(spark, write_tables(tmp_path, **TWO_FLIGHTS), str(tmp_path / "out"))
 

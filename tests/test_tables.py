@@ -1,6 +1,7 @@
 """Reading input tables, and publishing output tables."""
 
 import json
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from adtally.sources.files import Location
 from adtally.sources.folder import ParquetFolder, read_table
 from adtally.sources.scratch import Scratch, shared_folder
 from adtally.sources.source import SchemaError
-from adtally.sources.tables import ConcurrentWriteError, Epoch, Log, Table
+from adtally.sources.tables import Epoch, Log, Table
 from adtally.sources.warehouse import Warehouse
 from tests.builders import NOW, day, fact, frame, write_file, write_tables
 from tests.compare import rows_of
@@ -50,12 +51,12 @@ def test_a_bucket_can_become_empty(spark, table):
     assert rows_of(table.read()) == [("b", 2), ("c", 3), ("d", 4)]
 
 
-def test_a_growing_table_gets_more_buckets_when_it_is_rewritten(spark, tmp_path, monkeypatch):
+def test_a_table_that_grows_by_small_updates_gets_more_buckets(spark, tmp_path, monkeypatch):
     table = Table(Location(spark, str(tmp_path)), COUNTERS)
     table.replace(spark.range(500).selectExpr("STRING(id) AS name", "id AS n"))
     before = len(table.folders())
     monkeypatch.setattr(tables, "BUCKET_BYTES", 500)
-    table.update(lambda rows: rows)
+    table.update(lambda rows: rows, near=counters(spark, a=0))
     assert len(table.folders()) > before
     assert table.read().count() == 500
     assert ("7", 7) in rows_of(table.read(near=counters(spark, **{"7": 0})))
@@ -82,21 +83,44 @@ def test_an_epoch_is_applied_once(spark, table, tmp_path):
     assert log.read().count() == 3
 
 
-def test_a_writer_that_is_overtaken_applies_its_change_again(spark, table):
-    rivals = [counters(spark, z=0)]
+def test_a_second_writer_is_refused_rather_than_overwritten(spark, table):
+    def overtaken(rows):
+        Table(table.root, COUNTERS).replace(counters(spark, z=0))
+        return rows
 
-    def add_ten(rows):
-        if rivals:
-            table.replace(rivals.pop())
-        return rows.withColumn("n", F.col("n") + 10)
+    with pytest.raises(RuntimeError, match="one writer at a time"):
+        table.update(overtaken)
+    assert rows_of(table.read()) == [("z", 0)]
 
-    table.update(add_ten)
-    assert rows_of(table.read()) == [("z", 10)]
 
-    rivals += [counters(spark, y=0)] * 4
-    with pytest.raises(ConcurrentWriteError):
-        table.update(add_ten)
-    assert rows_of(table.read()) == [("y", 0)]
+def test_a_table_by_day_rewrites_only_the_days_it_is_given(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path)), replace(REPORT, day_by="date"))
+    table.replace(frame(spark, REPORT, [{"date": day(n), "flight_id": str(n % 3)} for n in range(12)] + [{}]))
+    before, new = set(table.folders()), frame(spark, REPORT, [{"date": day(3), "flight_id": str(n)} for n in range(50)])
+    table.update(lambda rows: rows.union(new), near=new)
+    assert (len(before), len(set(table.folders()) - before), table.read().count()) == (13, 1, 63)
+
+
+def test_storage_stays_bounded_over_many_micro_batches_and_other_runs_files_stay(spark, tmp_path):
+    roots = [Location(spark, str(tmp_path / name)) for name in ("table", "log")]
+    Table(roots[0], COUNTERS).replace(counters(spark, a=0))
+    earlier = set(tmp_path.rglob("*"))
+    table, log, new, counts = Table(roots[0], COUNTERS), Log(roots[1], COUNTERS), counters(spark, a=1), []
+    for number in range(2 * tables.KEPT_VERSIONS):
+        table.update(lambda rows: rows.union(new), near=new, epoch=Epoch("one", number))
+        log.append(new, Epoch("one", number))
+        counts.append(len(list(tmp_path.rglob("*"))))
+    assert len(set(counts[tables.KEPT_VERSIONS :])) == 1
+    assert (table.read().count(), log.read().count()) == (len(counts) + 1, len(counts))
+    assert earlier <= set(tmp_path.rglob("*"))
+
+
+def test_a_log_starts_a_new_folder_when_the_last_is_full_and_a_replay_replaces_its_entry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SEGMENT_BYTES", 1)
+    log = Log(Location(spark, str(tmp_path)), COUNTERS)
+    for number, n in ((0, 1), (1, 2), (1, 3)):
+        log.append(counters(spark, a=n), Epoch("one", number))
+    assert (len(log.folders()), rows_of(log.read())) == (2, [("a", 1), ("a", 3)])
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -140,7 +164,7 @@ def test_a_second_snapshot_replaces_the_first_and_serves_as_an_input_folder(spar
     assert bucket.count() < warehouse.read(FACTS).count()
 
 
-def test_corrected_facts_move_between_buckets_as_whole_rows(spark, tmp_path):
+def test_corrected_facts_replace_loaded_ones_as_whole_rows(spark, tmp_path):
     source = ParquetFolder(spark, write_tables(tmp_path, raw_delivery=[fact(1, day(1), 10), fact(2, day(1), 20)]))
     warehouse = Warehouse(source, str(tmp_path / "out"), buckets=16)
     for number in (2, 3, 3, 1):

@@ -14,6 +14,10 @@ TOKENIZER = "byte_bpe_50k"
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
+# A large site has many page templates, so even its menus are on only a small share of its pages.
+BOILERPLATE_RATIO = 0.02
+BOILERPLATE_MIN_PAGES = 3
+
 # Sources in order of their names take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5

@@ -81,7 +81,8 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page without the lines that its host repeats on too many pages."""
     pages = corpus.read(spark, data_dir, "pages")
     texts = pages.select("page_id", web.host_of("url").alias("host"), web.visible_text("html").alias("text"))
-    return boilerplate.drop_boilerplate(Scratch(spark).save(texts))
+    extracted = Scratch(spark).save(texts)
+    return boilerplate.drop_boilerplate(extracted, corpus.BOILERPLATE_RATIO, corpus.BOILERPLATE_MIN_PAGES)
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

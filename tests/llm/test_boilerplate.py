@@ -10,7 +10,7 @@ from tests.llm.corpora import ordered, runs_python, table, with_clashing_columns
 PAGES = "page_id bigint, host string, text string"
 
 
-def plain_cleaning(pages, max_ratio=0.2, min_pages=2):
+def plain_cleaning(pages, max_ratio=corpus.BOILERPLATE_RATIO, min_pages=corpus.BOILERPLATE_MIN_PAGES):
     def key(line):
         return line.strip(" \t\r\f\v")
 
@@ -71,7 +71,7 @@ def test_hosts_and_lines_are_taken_from_raw_pages(spark):
 
 
 def test_the_query_agrees_with_brute_force(spark, samples):
-    folder = str(samples / "sf0.01")
+    folder = str(samples / "sf0.1")
     pages = ordered(corpus.read(spark, folder, "pages").select("page_id", host_of("url"), visible_text("html")))
     cleaned = ordered(queries.pages_without_boilerplate(spark, folder))
     assert cleaned == list(plain_cleaning(pages))

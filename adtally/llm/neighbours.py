@@ -140,6 +140,13 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+def _sample(rows: DataFrame, total: int, size: int) -> pa.Table:
+    """A repeatable sample. It is drawn apart from ``tie``, so that copies are split evenly by that."""
+    draw = F.xxhash64("tie", F.lit("sample"))
+    stride = max(1, total // (2 * size + 64))
+    return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw).limit(size).toArrow()
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -175,7 +182,7 @@ def nearest_neighbours(
         projection = np.random.default_rng(seed).standard_normal((dimensions, projections))
         space = _Space(projection, chi_square_quantile(confidence, projections))
 
-        sample = rows.orderBy("tie").limit(sample_rows).toArrow()
+        sample = _sample(rows, total, sample_rows)
         shards = math.ceil(total / shard_rows)
         # A leaf needs some sampled rows to be of the right size; beyond that, leaves are divided by hash.
         depth = min((shards - 1).bit_length(), (len(sample) // 32).bit_length())

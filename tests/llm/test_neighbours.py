@@ -79,10 +79,18 @@ def test_odd_rows_take_part_as_stated(spark):
     assert ordered(found) == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 0.0), (1, 4, 5, -1.0)]
 
 
-def test_ties_among_copies_in_many_shards_go_to_the_smallest_ids(spark):
-    vectors = table(spark, [(number, [0.1, 0.7, -0.3]) for number in range(600)], VECTORS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 599)"), k=3, shard_rows=50)
+def test_copies_are_dealt_over_all_shards_and_ties_go_to_the_smallest_ids(spark, monkeypatch):
+    search, sizes = neighbours._search, []
+
+    def measuring(space, k, index, *rest):
+        sizes.extend(size for _, size in index.groupBy("shard").count().collect())
+        return search(space, k, index, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", measuring)
+    vectors = table(spark, [(number, [0.1, 0.7, -0.3]) for number in range(4000)], VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 599)"), k=3, shard_rows=250, sample_rows=256)
     assert [row[2] for row in ordered(found)] == [0, 2, 3, 0, 1, 2]
+    assert max(sizes) < 500
 
 
 def test_empty_tables_give_no_rows(spark):

@@ -42,7 +42,8 @@ def held_out() -> Column:
 
 def toxic_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon that a folder's labels teach, leaving out the held-out fold."""
-    return toxicity.learn_lexicon(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").where(~held_out()))
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    return toxicity.learn_lexicon(read(spark, data_dir, "documents"), labels)
 
 
 def mix_targets(sizes: DataFrame) -> DataFrame:

@@ -77,6 +77,6 @@ def nearest_first(tree: KdTree, points: np.ndarray, point: np.ndarray, run: int)
         distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
         due = distances <= horizon
         order = np.flatnonzero(due)[np.argsort(distances[due])]
-        for first in range(0, max(len(order), 1), run):
-            yield rows[order[first : first + run]], distances[order[first + run]] if first + run < len(order) else horizon
+        for end in range(run, max(len(order), 1) + run, run):
+            yield rows[order[end - run : end]], distances[order[end]] if end < len(order) else horizon
         rows, distances = rows[~due], distances[~due]

@@ -49,7 +49,9 @@ NOTICES = (
     ),
     Template("gpl-2.0", "GNU General Public License, version 2", 1.0),
     Template("gpl-3.0", "GNU General Public License, version 3", 1.0),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template(
+        "isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    ),
     Template("lgpl", "GNU Lesser General Public License", 1.0),
     Template("mit", "under the MIT License", 1.0),
     Template(

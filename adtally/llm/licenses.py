@@ -52,7 +52,8 @@ def _gram_hash(width: int) -> Column:
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """Each template's ``words``, the ``width`` of its k-grams, and how many ``edits`` a match may have."""
     rows = (
-        F.struct(*map(F.lit, (number, label, text, float(least)))) for number, (label, text, least) in enumerate(templates)
+        F.struct(*map(F.lit, (number, label, text, float(least))))
+        for number, (label, text, least) in enumerate(templates)
     )
     table = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("template", "label", "text", "least")
     length = F.size("words")
@@ -108,12 +109,10 @@ def _edit_distance(found: Column, wanted: Column, longest: int) -> Column:
     """The word edit distance between a span and a template of at most ``longest`` words."""
     symbols = F.split(F.lit(" ".join(chr(FIRST_SYMBOL + number) for number in range(longest + 1))), " ")
 
-    def spelled(words: Column) -> Column:
-        return F.array_join(
-            F.transform(words, lambda word: F.get(symbols, F.array_position(wanted, _ascii_lower(word)).cast("int"))), ""
-        )
+    def symbol(word: Column) -> Column:
+        return F.get(symbols, F.array_position(wanted, _ascii_lower(word)).cast("int"))
 
-    return F.levenshtein(spelled(found), spelled(wanted))
+    return F.levenshtein(*(F.array_join(F.transform(words, symbol), "") for words in (found, wanted)))
 
 
 def scan_licenses(

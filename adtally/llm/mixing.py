@@ -126,7 +126,8 @@ def mix(sizes: DataFrame, targets: DataFrame, block_tokens: int = 2048, seed: in
 
 def tokens_taken(sizes: DataFrame, targets: DataFrame, spans: DataFrame) -> DataFrame:
     """Every ``doc`` with its ``source``, ``size``, ``source_size`` and ``target``, and the tokens ``taken`` from it."""
-    taken = spans.select("doc", "source", "size", "length").unionByName(_documents(sizes).withColumn("length", F.lit(0)))
+    every_doc = _documents(sizes).withColumn("length", F.lit(0))
+    taken = spans.select(every_doc.columns).union(every_doc)
     per_doc = taken.groupBy("doc", "source", "size").agg(F.sum("length").alias("taken"))
     stream = F.struct("source").alias("stream")
     quotas = targets.select(stream, "source_size", "target")

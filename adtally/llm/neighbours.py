@@ -193,7 +193,8 @@ def nearest_neighbours(
 
         index, homes = scratch.save(placed(rows)), scratch.save(placed(asked))
         near = scratch.save(_search(space, k, index, homes.withColumn("floor", F.lit(-math.inf)), scratch))
-        floors = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        kth_best = F.when(F.count("*") == k, F.min("score"))
+        floors = near.groupBy(F.col("query_id").alias("id")).agg(kth_best.alias("floor"))
         bounded = homes.join(floors, "id", "left").fillna({"floor": -math.inf})
         far = _search(space, k, index, bounded.mapInArrow(partial(_route, *layout), bounded.schema), scratch)
 

@@ -139,8 +139,8 @@ def close_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch, ma
         if crowded.isEmpty():
             break
         settled.append(lookup(entries, crowded, BUCKET, "left_anti", salt_by=["fingerprint"]))
-        crowd = lookup(entries, crowded, BUCKET, "left_semi", salt_by=["fingerprint"])
-        entries = scratch.save(crowd.select("start", "mask", "fingerprint").mapInArrow(partial(_subdivide, ring), ENTRY))
+        crowd = lookup(entries, crowded, BUCKET, "left_semi", salt_by=["fingerprint"]).drop("key")
+        entries = scratch.save(crowd.mapInArrow(partial(_subdivide, ring), ENTRY))
     buckets = reduce(DataFrame.unionByName, settled, entries).select(*BUCKET, "fingerprint")
     together = buckets.repartition(*BUCKET).sortWithinPartitions("key", "mask", "start")
     return together.mapInArrow(partial(_spanning_links, ring), "a bigint, b bigint")

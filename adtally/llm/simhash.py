@@ -60,7 +60,8 @@ def fingerprint_classes(prints: DataFrame, max_distance: int = 4, max_bucket: in
     prints = scratch.save(prints.select("id", "fingerprint"))
     member = F.struct(F.isnull("id").alias("unnamed"), "id", "fingerprint")
     with Scratch(prints.sparkSession) as passing:
-        distinct = passing.save(prints.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("n")))
+        copies = prints.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("n"))
+        distinct = passing.save(copies)
         components = connected_components(close_links(distinct, max_distance, passing, max_bucket), passing)
         placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         shared = passing.save(

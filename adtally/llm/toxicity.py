@@ -96,8 +96,8 @@ def _candidates(examples: DataFrame, max_candidates: int, scratch: Scratch) -> t
         return [], []
     lift = (toxic / totals.toxic) / ((F.col("clean") + 0.5) / totals.clean)
 
-    stems = F.array(*(F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS))
-    entries = uses.withColumn("entry", F.explode(F.array_append(stems, F.col("word")))).where(F.isnotnull("entry"))
+    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS)
+    entries = uses.withColumn("entry", F.explode(F.array("word", *stems))).where(F.isnotnull("entry"))
     support = entries.where(toxic > 0).groupBy("entry").agg(F.count_distinct("toxic_example").alias("examples"))
     typical = scratch.save(
         entries.groupBy("entry")
@@ -159,7 +159,11 @@ def _fit_weights(matches: pa.Table, prior: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, start: Lexicon = ENGLISH, max_examples: int = 20_000, max_candidates: int = 5_000
+    docs: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = ENGLISH,
+    max_examples: int = 20_000,
+    max_candidates: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh ``start`` from ``labels`` (``doc_id``, ``toxic``) on ``docs`` (``doc_id``, ``text``).
 

@@ -15,7 +15,7 @@ def plain_cleaning(pages, max_ratio=corpus.BOILERPLATE_RATIO, min_pages=corpus.B
         return line.strip(" \t\r\f\v")
 
     totals = Counter(host for _, host, _ in pages)
-    counts = Counter((host, line) for _, host, text in pages for line in set(map(key, text.split("\n"))) if host and line)
+    counts = Counter((host, line) for _, host, text in pages if host for line in set(map(key, text.split("\n"))) - {""})
     for page_id, host, text in pages:
         lines = text.split("\n") if text else []
         kept = [line for line in lines if (n := counts[host, key(line)]) < min_pages or n / totals[host] <= max_ratio]

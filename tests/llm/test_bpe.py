@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from adtally.llm import bpe, corpus, queries
 from tests.llm.corpora import ordered, sample_rows, table, with_clashing_columns
 
-TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "'s", "'LL", "a", "é", "1", "!", "<|endoftext|>", "<|"]
+TRICKY = [*" \n\t\x1c\x85\xa0\u3000aé1!", "  ", "'s", "'LL", "<|endoftext|>", "<|"]
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def ids_of(library, text):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join), max_size=5))
+@given(st.lists(TEXTS, max_size=5))
 def test_any_text_gets_the_library_ids_and_comes_back(vocabulary, library, texts):
     ids = vocabulary.encode(pa.array(["skipped", *texts], pa.binary())[1:])
     assert ids.to_pylist() == [ids_of(library, text) for text in texts]
@@ -58,7 +59,7 @@ def test_another_kind_of_tokenizer_is_refused():
 
 def test_odd_rows_make_the_round_trip_with_their_columns(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "SLICE_SIZE", 1000)
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "ab" * 100_000), (5, "a word " * 50_000)]
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, "twice")] * 2, (4, "ab" * 100_000), (5, "a word " * 50_000)]
     docs = with_clashing_columns(table(spark, rows), "ids")
     encoded = bpe.encode(docs, vocabulary)
     assert ordered(encoded.select("doc_id", "ids")) == [(key, ids_of(library, text)) for key, text in rows]

@@ -30,7 +30,10 @@ def test_adjacent_turns_of_a_role_merge_and_the_mask_covers_only_the_answers(spa
     chats = format_chats(table(spark, rows, MESSAGES))
     assert not runs_python(chats)
     (chat,) = chats.collect()
-    assert chat.transcript == "<turn>user<text>Hi 🙂<text></turn>\n<turn>assistant<text>1 &lt; 2<text>&lt;/turn></turn>\n"
+    assert chat.transcript.splitlines(keepends=True) == [
+        "<turn>user<text>Hi 🙂<text></turn>\n",
+        "<turn>assistant<text>1 &lt; 2<text>&lt;/turn></turn>\n",
+    ]
     assert [chat.transcript[start : start + length] for start, length in chat.loss_spans] == ["1 &lt; 2", "&lt;/turn>"]
 
 
@@ -43,8 +46,8 @@ def test_any_mixture_of_control_strings_reads_back_exactly(spark):
 
     rows = [(at // 8, at % 8, draw.choice(["user", "assistant", noise()]), noise()) for at in range(1600)]
     text, spans = F.col("transcript"), F.col("loss_spans")
-    chats = format_chats(table(spark, rows, MESSAGES)).select("conv_id", read_messages(text), read_loss_text(text, spans))
-    for conv, messages, loss in chats.collect():
+    chats = format_chats(table(spark, rows, MESSAGES))
+    for conv, messages, loss in chats.select("conv_id", read_messages(text), read_loss_text(text, spans)).collect():
         said = [row[2:] for row in rows[8 * conv : 8 * conv + 8]]
         assert list(map(tuple, messages)) == said
         assert loss == "".join(text for role, text in said if role == "assistant")

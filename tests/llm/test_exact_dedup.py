@@ -16,7 +16,7 @@ ODD = [
     (None, "a b"),
     (6, " a b"),
     (7, "A b"),
-    (8, "a b"),
+    (8, "a\u00a0b"),
     (10, None),
     (9, ""),
     (11, "twice"),

@@ -11,11 +11,11 @@ WEIGHTS = "source string, weight double"
 
 
 def plain_targets(totals, weights, budget, max_epochs):
-    targets = {}
+    targets, limits = {}, {source: max_epochs * size for source, size in totals.items()}
     while True:
         rest = [source for source in totals if source not in targets]
         unit = (budget * sum(totals.values()) - sum(targets.values())) / sum(weights[source] for source in rest)
-        over = {source: max_epochs * totals[source] for source in rest if unit * weights[source] > max_epochs * totals[source]}
+        over = {source: limits[source] for source in rest if unit * weights[source] > limits[source]}
         if not over:
             return targets | {source: unit * weights[source] for source in rest}
         targets |= over
@@ -79,7 +79,7 @@ def test_the_query_meets_each_target_to_the_word(spark, samples):
     targets = plain_targets(totals, {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(totals))}, 1.5, 2)
 
     rows = queries.source_mix(spark, str(samples / "sf0.01")).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((doc["doc_id"], len(words(doc["text"]))) for doc in docs)
+    assert sorted(row[:2] for row in rows) == sorted((doc["doc_id"], len(words(doc["text"]))) for doc in docs)
     for row in rows:
         assert (row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 2 * row.size

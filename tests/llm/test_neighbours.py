@@ -21,7 +21,8 @@ def recall(found, ids, matrix):
         del scores[ids[at]]
         own = [row for row in found if row[0] == ids[at]]
         assert [row[1] for row in own] == [1, 2, 3, 4, 5]
-        assert [row[3] for row in own] == pytest.approx(sorted((scores[row[2]] for row in own), reverse=True), abs=1e-12)
+        exact = sorted((scores[row[2]] for row in own), reverse=True)
+        assert [row[3] for row in own] == pytest.approx(exact, abs=1e-12)
         shares.append(len({row[2] for row in own} & set(sorted(scores, key=scores.get)[-5:])) / 5)
     return np.mean(shares)
 
@@ -42,7 +43,8 @@ def test_the_tree_stays_balanced_on_copies_and_yields_points_in_order():
     rows = np.concatenate([run for run, _ in nearest_first(tree, points, points[1], run=7)])
     assert sorted(rows) == list(ties)
     assert distances[rows] == pytest.approx(np.sort(distances))
-    assert set(tree.leaf_of(points, ties)[distances <= 0.5]) <= set(tree.leaves_within(points[1], 0.5)) < set(tree.members)
+    holding = set(tree.leaf_of(points, ties)[distances <= 0.5])
+    assert holding <= set(tree.leaves_within(points[1], 0.5)) < set(tree.members)
 
 
 def test_the_stopping_test_spares_most_rows_when_neighbours_stand_out(monkeypatch):
@@ -73,7 +75,8 @@ def test_recall_holds_across_many_shards(unbroadcast, monkeypatch, dimensions, s
 
 def test_odd_rows_take_part_as_stated(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (3, [1e300, 0]), (2, [1e-300]), (4, [0, 1]), (5, [-1, 0])]
-    unusable = [(None, [1, 0]), (6, None), (7, []), (8, [0, 0]), (9, [1, None]), (10, [1, math.nan]), (11, [math.inf, 1])]
+    unusable = [(None, [1, 0]), (6, None), (7, []), (8, [0, 0])]
+    unusable += [(9, [1, None]), (10, [1, math.nan]), (11, [math.inf, 1])]
     vectors = with_clashing_columns(table(spark, usable + unusable, VECTORS), "vector", "shard", "tie")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id > 5"))
     assert ordered(found) == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 0.0), (1, 4, 5, -1.0)]

@@ -75,7 +75,8 @@ def test_classes_equal_those_of_all_pairs_on_chains_and_crowds(unbroadcast, dist
 
 def test_a_crowd_of_near_copies_gives_a_few_links_each_and_not_all_pairs(spark, scratch):
     crowd = [(sum(pair),) for pair in combinations([1 << bit for bit in range(63)], 2)]
-    assert len(crowd) - 1 <= close_links(table(spark, crowd, "fingerprint bigint"), 4, scratch).count() < 35 * len(crowd)
+    links = close_links(table(spark, crowd, "fingerprint bigint"), 4, scratch)
+    assert len(crowd) - 1 <= links.count() < 35 * len(crowd)
 
 
 def test_odd_rows_get_their_fingerprints_and_classes(spark):
@@ -112,4 +113,4 @@ def test_the_query_agrees_with_brute_force(spark, samples):
     prints = [plain_fingerprint(doc["text"]) for doc in docs]
     leaders = [docs[at]["doc_id"] for at in plain_classes(prints)]
     found = queries.near_copies(spark, str(samples / "sf0.001")).select("doc_id", "fingerprint", "component_id")
-    assert ordered(found) == [(doc["doc_id"], f"{value:016x}", first) for doc, value, first in zip(docs, prints, leaders)]
+    assert ordered(found) == [(doc["doc_id"], f"{bits:016x}", first) for doc, bits, first in zip(docs, prints, leaders)]

@@ -6,6 +6,7 @@ from adtally.llm.token_counts import TOTALS, TokenRollup, deletes, document_coun
 from adtally.sources.files import Location
 from tests.llm.corpora import ordered, table, with_clashing_columns
 
+DOCS = "doc_id bigint, source string, lang string, text string"
 COUNTS = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint"
 
 
@@ -32,7 +33,7 @@ def test_inserts_deletes_and_revisions_add_up_and_a_batch_counts_once(spark, rol
 
 def test_odd_documents_are_counted_as_stated(spark, rollup):
     rows = [(None, None, None, "a b"), (None, None, None, "a b"), (1, "s", "en", None), (2, "s", "en", "w " * 300_000)]
-    docs = with_clashing_columns(table(spark, rows, "doc_id bigint, source string, lang string, text string"), "tokenizer")
+    docs = with_clashing_columns(table(spark, rows, DOCS), "tokenizer")
     tokenizers = {"words": word_count("text"), "chars": F.length("text")}
     rollup.commit(inserts(document_counts(docs.limit(0), tokenizers)), "empty")
     rollup.commit(inserts(document_counts(docs, tokenizers)), "odd")
@@ -63,6 +64,7 @@ def test_a_batch_that_overdraws_or_is_stopped_leaves_no_trace(spark, rollup, mon
 def test_a_stream_that_is_replayed_from_the_start_adds_nothing(spark, rollup, tmp_path):
     inserts(counts(spark, (1, "web", "en", "v1", 10))).write.parquet(str(tmp_path / "changes"))
     for attempt in ("first", "second"):
-        stream = spark.readStream.schema(TOTALS).parquet(str(tmp_path / "changes")).writeStream.trigger(availableNow=True)
-        stream.foreachBatch(rollup.commit).start(checkpointLocation=str(tmp_path / attempt)).awaitTermination()
+        stream = spark.readStream.schema(TOTALS).parquet(str(tmp_path / "changes"))
+        writer = stream.writeStream.trigger(availableNow=True).foreachBatch(rollup.commit)
+        writer.start(checkpointLocation=str(tmp_path / attempt)).awaitTermination()
     assert ordered(rollup.totals()) == [("web", "en", "v1", 1, 10)]

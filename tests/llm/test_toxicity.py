@@ -20,7 +20,7 @@ LABELS = "doc_id bigint, toxic int"
         ("You 1d10t!", "you idiot"),
         ("іdіоt", "idiot"),
         ("ＩＤＩＯＴ", "idiot"),
-        ("id​io̶t", "idiot"),
+        ("id\u200bio\u0336t", "idiot"),
         ("$tup!d lo5er", "stupid loser"),
         ("moron$$$ (moron) !!!moron", "moron moron moron"),
         ("It costs $455, in 2017!", "it costs 455 in 2017"),
@@ -47,13 +47,15 @@ def test_the_automaton_finds_what_a_plain_search_does(words):
 
 def test_scores_fall_with_length_and_spare_exceptions(spark):
     lexicon = Lexicon({"scum": 2.0}, ["pond scum"])
-    texts = ["word " * 99 + "5cum", "word " * 299 + "scum", "pond scum", "pond scum " * 49 + "you scum", "scumble", "", None]
+    texts = ["word " * 99 + "5cum", "word " * 299 + "scum"]
+    texts += ["pond scum", "pond scum " * 49 + "you scum", "scumble", "", None]
     scores = table(spark, list(enumerate(texts))).select("doc_id", toxicity("text", lexicon))
     assert [score for _, score in ordered(scores)] == pytest.approx([0.5, 1 / 3, 0, 0.5, 0, 0, 0])
 
 
 def test_only_toxic_rows_go_however_far_in_the_abuse_stands(spark):
-    rows = [(1, None), (None, "fine"), (2, ""), (2, ""), (3, "you stupid m0r0n"), (4, "ok " * 100_000 + "idiot " * 2000)]
+    rows = [(1, None), (None, "fine"), (2, ""), (2, ""), (3, "you stupid m0r0n")]
+    rows.append((4, "ok " * 100_000 + "idiot " * 2000))
     docs = with_clashing_columns(table(spark, rows), "score")
     kept = drop_toxic(docs)
     assert kept.columns == docs.columns

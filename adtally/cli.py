@@ -24,7 +24,6 @@ from adtally.schemas import (
     IMPORT_LOG,
     LATE_FACTS,
     MAP_EDITS,
-    REPORT,
     REQUESTS,
     TRIGGER_BATCHES,
     TRIGGER_EVENTS,

@@ -102,7 +102,8 @@ def _contract(edges: DataFrame, scratch: Scratch, with_place: bool) -> DataFrame
     for parents in reversed(levels):
         merged = lookup(parents, labels.toDF("component", "merged_into", "outer_place"), ["component"], "left")
         place = F.coalesce(F.concat("outer_place", "place"), "place")
-        labels = scratch.save(merged.select("node", F.coalesce("merged_into", "component"), place).toDF(*labels.columns))
+        outermost = merged.withColumns({"component": F.coalesce("merged_into", "component"), "place": place})
+        labels = scratch.save(outermost.select(labels.columns))
     return labels
 
 
@@ -127,7 +128,10 @@ def _search_piece(links: pa.Table, offers: pa.Table) -> pa.Table:
 
 
 def _pieces(memberships: DataFrame, scratch: Scratch) -> DataFrame:
-    """Memberships as links between vertices ``a`` and ``b``, each in a ``piece`` of links that lie close together."""
+    """Memberships as links between vertices ``a`` and ``b``, each in a ``piece`` of links that lie close together.
+
+    A vertex is a node's name behind ``n`` or a group's behind ``g``, so a hop is two links.
+    """
     anchors = memberships.groupBy("group").agg(F.min("node").alias("anchor"), F.count("*").alias("members"))
     shared = scratch.save(lookup(memberships, anchors.where(F.col("members") > 1), ["group"]))
     placed = lookup(shared, _contract(shared.select("anchor", "node"), scratch, with_place=True), ["node"])
@@ -159,10 +163,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, scratch: Scratch
         meetings = links.where(F.col("piece").isin(active)).groupBy("piece").cogroup(offers.groupBy("piece"))
         found.append(scratch.new_path())
         meetings.applyInArrow(_search_piece, "vertex string, distance bigint, source string").write.parquet(found[-1])
-        reached = _nearest(scratch.spark.read.schema(starts.schema).parquet(found[-1]).join(borders, "vertex", "left_semi"))
+        reached = scratch.spark.read.schema(starts.schema).parquet(found[-1]).join(borders, "vertex", "left_semi")
         former, known = known, scratch.save(_nearest(known.union(reached)))
         offers = scratch.save(borders.join(known.subtract(former), "vertex"))
 
     labels = scratch.spark.read.schema(starts.schema).parquet(*found).union(starts)
     nodes = _nearest(labels.where(F.col("vertex").startswith("n")))
-    return nodes.select(F.substr("vertex", F.lit(2)), F.expr("INT(distance / 2)"), "source").toDF("node", "hops", "source")
+    return nodes.selectExpr("substr(vertex, 2) AS node", "INT(distance / 2) AS hops", "source")

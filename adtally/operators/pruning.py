@@ -45,9 +45,10 @@ class Reach:
         both = spans.withColumn("import_record_id", F.lit(None).cast("bigint"))
         self.scratch = scratch
         self._ids = scratch.save(both.unionByName(imports, allowMissingColumns=True) if imports else both)
-        summary = self._ids.agg(F.count("placement_id"), F.count("import_record_id"), F.min("min_date"), F.max("max_date"))
-        placements, imported, self._first, self._last = summary.first()
-        self._counts = {"placement_id": placements, "import_record_id": imported}
+        columns = ("placement_id", "import_record_id")
+        summary = self._ids.agg(F.min("min_date"), F.max("max_date"), *map(F.count, columns))
+        self._first, self._last, *counts = summary.first()
+        self._counts = dict(zip(columns, counts, strict=True))
 
     def facts(self, facts: DataFrame) -> DataFrame:
         """At least the facts in reach."""

@@ -85,7 +85,8 @@ def with_calendar_rank(rows: DataFrame, day: str, calendar: DataFrame) -> DataFr
 
     The calendar days of a range are then a difference of two ranks, and need not be listed.
     """
-    first, last = (F.lit(bound).cast("date") for bound in calendar.agg(F.min("report_date"), F.max("report_date")).first())
+    bounds = calendar.agg(F.min("report_date"), F.max("report_date")).first()
+    first, last = (F.lit(bound).cast("date") for bound in bounds)
     spine = calendar.sparkSession.range(0, 1, 1, 1).select(F.explode(F.sequence(first, last + 1)).alias(day))
     earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     marked = spine.join(calendar, F.col(day) == F.col("report_date"), "left")

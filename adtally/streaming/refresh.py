@@ -138,7 +138,8 @@ def start_refresh(
 
 def change_feed(warehouse: Warehouse) -> DataFrame:
     """The rows that each applied record tombstoned and inserted; replayed in order, they give the report."""
-    return _last_published(warehouse.log(TRIGGER_CHANGES).entries()).select("batch_id", "pos", "action", *REPORT.columns)
+    changes = _last_published(warehouse.log(TRIGGER_CHANGES).entries())
+    return changes.select("batch_id", "pos", "action", *REPORT.columns)
 
 
 def start_database_refresh(

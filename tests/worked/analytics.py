@@ -67,7 +67,13 @@ CASES = {
         ],
     ),
     "delivery_rollup": (
-        {"raw_delivery": [fact(1, day(1), 10, 1), fact(1, day(31), 20, None, site_keyname="Site"), fact(2, day(32), None)]},
+        {
+            "raw_delivery": [
+                fact(1, day(1), 10, 1),
+                fact(1, day(31), 20, None, site_keyname="Site"),
+                fact(2, day(32), None),
+            ]
+        },
         [
             (day(1), 3, 1, 1, "site", 1, 1, 10, 1),
             (day(1), 3, 1, 1, "Site", 1, 1, 20, 0),

@@ -14,7 +14,8 @@ def minute(number: float) -> datetime:
 
 
 def sent(batch_id: int, arrived: float | None, received: float, *messages: str | None) -> dict:
-    return batch(batch_id, *messages, at=None if arrived is None else minute(arrived)) | {"received_at": minute(received)}
+    arrived_at = None if arrived is None else minute(arrived)
+    return batch(batch_id, *messages, at=arrived_at) | {"received_at": minute(received)}
 
 
 def numbered(batch_id: int, *numbers: str | None) -> dict:
@@ -34,7 +35,14 @@ CASES = {
         [(minute(0), "flight_id", 3, 2, 1), (minute(0), "invalid", 2, 0, 1), (minute(60), "flight_id", 1, 1, 0)],
     ),
     "stream_error_alarm": (
-        {"trigger_batches": [sent(3, 0, 0, BAD, BAD, FLIGHT), sent(2, 0, 44, None), sent(1, 0, 60, BAD), sent(4, 0, 5)]},
+        {
+            "trigger_batches": [
+                sent(3, 0, 0, BAD, BAD, FLIGHT),
+                sent(2, 0, 44, None),
+                sent(1, 0, 60, BAD),
+                sent(4, 0, 5),
+            ]
+        },
         [(minute(-15), 4, 3, 2), (minute(0), 4, 3, 2)],
     ),
     "stream_trigger_bursts": (

@@ -241,3 +241,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", tex
 
     ids = F.col(ids_col)
     return _convert(encoded, vocabulary, ids_col, ids, F.array_size(ids), {text_col: StringType()}, convert)
+
+
+def ids_digest(ids: Column | str) -> Column:
+    """The SHA-256, in hex, of token ids written in decimal and joined by commas."""
+    return F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256)

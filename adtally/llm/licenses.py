@@ -25,8 +25,8 @@ from adtally.sources.scratch import Scratch
 # A word is a run of ASCII letters, digits and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# This bounds the broadcast of the templates; all common licenses together have far fewer words.
-MAX_TEMPLATE_WORDS = 2_000_000
+# This bounds the broadcast of the templates; all common licenses together have fewer words.
+MAX_TEMPLATE_WORDS = 1_000_000
 
 # Diagonals further apart than this many words are never neighbours.
 MAX_DRIFT = 8

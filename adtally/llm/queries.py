@@ -113,6 +113,6 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode(texts, corpus.vocabulary(), decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        bpe.ids_digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

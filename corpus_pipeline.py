@@ -7,11 +7,14 @@ are copies too. Columns other than ``doc_id``, ``text`` and ``source`` only pass
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm import bpe, corpus, exact_dedup, mixing, simhash, toxicity
-from adtally.llm.text import word_count
+from adtally.llm.text import or_empty, word_count
+from adtally.session import build_session
 from adtally.sources.scratch import Scratch
 
 
@@ -51,14 +54,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's BPE ``ids`` and their number, and whether they decode to its text again."""
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    """Give each row's BPE ``ids`` with their number and digest, and whether they decode to its text again."""
+    digest = F.sha2(or_empty("text"), 256)
     texts = docs.select("doc_id", "source", digest.alias("text_sha256"), "text")
     return bpe.encode(texts, corpus.vocabulary(), decoded_col="text").select(
         "doc_id",
         "source",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
+        bpe.ids_digest("ids").alias("ids_sha256"),
         digest.alias("decoded_sha256"),
         (digest == F.col("text_sha256")).alias("round_trip"),
     )
@@ -80,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)

@@ -34,7 +34,8 @@ def _placement_days(inputs: Inputs) -> DataFrame:
 
 def traced_facts(inputs: Inputs) -> DataFrame:
     """Every fact with each mapping that covers it, and the outcome of that pairing."""
-    traced = trace(with_import_details(inputs.facts, metadata_copies(inputs.metadata), "left"), inputs)
+    facts = with_import_details(inputs.facts, metadata_copies(inputs.metadata), "left")
+    traced = trace(facts, inputs, salt_by=["ad_id", "date"])
     return traced.select(*FACTS.key, "li_code", "creative_rtb_id", "vendor", "outcome", *MEASURES)
 
 

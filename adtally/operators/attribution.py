@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import TYPE_CHECKING
@@ -166,14 +166,14 @@ def metadata_copies(metadata: DataFrame) -> DataFrame:
     return metadata.groupBy("import_record_id").agg(F.count("*").alias("copies"))
 
 
-def trace(rows: DataFrame, inputs: Inputs) -> DataFrame:
+def trace(rows: DataFrame, inputs: Inputs, salt_by: Sequence[str] = ()) -> DataFrame:
     """Pair facts or placement days with each mapping that covers them, and name the ``outcome``.
 
     The rows carry their metadata's ``copies``, null if there is none. Nothing drops out: a row that
     no mapping covers stays, without a line item.
     """
     periods = mappings.by_placement(mappings.mapping_periods(inputs.maps, inputs.conflicts))
-    paired = join_covering(rows, periods, ["placement_id"], "left")
+    paired = join_covering(rows, periods, ["placement_id"], "left", salt_by=salt_by)
     outcome = (
         F.when(F.col("copies").isNull(), NO_METADATA)
         .when(F.col("outcome").isNull(), UNMAPPED)

@@ -60,12 +60,14 @@ def join_covering(
     how: str = "inner",
     day: str = "date",
     span: tuple[str, str] = ("date_start", "date_end"),
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join each row to the ranges of its key whose ``span`` holds its ``day``.
 
     The day's stripe is part of the join key. It salts a busy key by date, and a row is compared
     only with ranges near its own day. A range is copied to each stripe it reaches, so at most
-    ``STRIPES`` times even if it is open-ended. Null and reversed ranges hold no day.
+    ``STRIPES`` times even if it is open-ended. Null and reversed ranges hold no day. For rows that
+    were not summed first, ``salt_by`` spreads each stripe further, as in ``lookup``.
     """
     start, end = map(F.col, span)
     first, last = _period(start), _period(end)
@@ -80,7 +82,10 @@ def join_covering(
         F.pmod(_period(F.col(day)), F.lit(STRIPES)) == F.pmod("_period", F.lit(STRIPES)),
         F.col(day).between(start, end),
     ]
-    return rows.join(striped, condition, how).drop("_period", *renamed.values())
+    if salt_by:
+        striped = striped.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        condition.append(F.pmod(F.hash(*salt_by), F.lit(SALTS)) == F.col("_salt"))
+    return rows.join(striped, condition, how).drop("_period", "_salt", *renamed.values())
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -44,7 +44,7 @@ class Reach:
     def __init__(self, scratch: Scratch, spans: DataFrame, imports: DataFrame | None = None):
         both = spans.withColumn("import_record_id", F.lit(None).cast("bigint"))
         self.scratch = scratch
-        self._ids = scratch.save(both.unionByName(imports, allowMissingColumns=True) if imports else both)
+        self._ids = scratch.save(both if imports is None else both.unionByName(imports, allowMissingColumns=True))
         columns = ("placement_id", "import_record_id")
         summary = self._ids.agg(F.min("min_date"), F.max("max_date"), *map(F.count, columns))
         self._first, self._last, *counts = summary.first()

@@ -67,7 +67,7 @@ class Warehouse:
         """Rows of a source table with the warehouse's corrections, retractions or edits laid over them."""
         if spec is FACTS:
             return self._corrected(rows, self._written(CORRECTED_FACTS))
-        if spec is MAPS and (edited := self._written(EDITED_MAPS)):
+        if spec is MAPS and (edited := self._written(EDITED_MAPS)) is not None:
             unedited = lookup(rows, edited.select(*MAPS.key), MAPS.key, "left_anti")
             return unedited.select(rows.columns).union(edited.select(rows.columns))
         return rows
@@ -88,24 +88,27 @@ class Warehouse:
 
     def facts_near(self, reach: Reach) -> DataFrame:
         """The facts that are in reach, and perhaps others, read from as few files as the index allows."""
-        if not (corrections := self._written(CORRECTED_FACTS)):
-            return self._corrected(self._loaded_near(reach), None)
+        loaded, corrections = self._loaded_near(reach), self._written(CORRECTED_FACTS)
+        if corrections is None:
+            return self._standing(loaded)
         # Versions of a fact share its placement and day but not its import, and all must meet.
-        loaded = self._loaded_near(reach)
-        reach = reach.as_spans(loaded.union(corrections.select(loaded.columns)))
-        return self._corrected(reach.facts(self._loaded_near(reach)), reach.facts(corrections))
+        spans = reach.as_spans(loaded.union(corrections.select(loaded.columns)))
+        rivals = loaded if spans is reach else self._loaded_near(spans)
+        return self._corrected(spans.facts(rivals), spans.facts(corrections))
 
     def _loaded_near(self, reach: Reach) -> DataFrame:
         files = self._files(FACTS) if self._index.exists() else None
         return self._index.read(files, reach) if files else self.table(FACTS).read()
 
     def _corrected(self, facts: DataFrame, corrections: DataFrame | None) -> DataFrame:
-        retracted = self._written(RETRACTED_IMPORTS)
-
-        def standing(rows: DataFrame) -> DataFrame:
-            return (with_import_details(rows, retracted, "left_anti") if retracted else rows).select(facts.columns)
-
-        return late.with_corrections(standing(facts), standing(corrections)) if corrections else standing(facts)
+        if corrections is None:
+            return self._standing(facts)
+        return late.with_corrections(self._standing(facts), self._standing(corrections.select(facts.columns)))
+
+    def _standing(self, facts: DataFrame) -> DataFrame:
+        if (retracted := self._written(RETRACTED_IMPORTS)) is None:
+            return facts
+        return with_import_details(facts, retracted, "left_anti").select(facts.columns)
 
     def _written(self, spec: TableSpec) -> DataFrame | None:
         return self.table(spec).read() if self.table(spec).exists() else None

@@ -84,7 +84,6 @@ def start_corrections(late_facts: DataFrame, warehouse: Warehouse, progress: Pro
             lambda: scratch.save(new.select(*CORRECTED_TOTALS.key).distinct()),
             lambda: corrections.update(lambda kept: late.best_versions(kept.unionByName(new)), near=new, epoch=epoch),
             lambda: warehouse.log(QUARANTINED_CORRECTIONS).append(late.incomplete(arrived), epoch),
-            warehouse.index_facts,
         )
         reach = Reach(scratch, date_spans(days))
         fresh = corrected_totals(reach.facts(warehouse.facts_near(reach)), corrections.read(near=days), days)

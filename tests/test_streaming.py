@@ -9,11 +9,14 @@ from adtally.definitions import sql_for
 from adtally.plans.corrections import load_late_facts
 from adtally.schemas import (
     FACTS,
+    ID,
+    ID_TYPE,
     IMPORT_LOG,
     IMPORT_METADATA,
     LATE_FACTS,
     MAPS,
     REPORT,
+    REQUESTS,
     TRIGGER_BATCHES,
     TRIGGER_EVENTS,
     TableSpec,
@@ -26,6 +29,7 @@ from adtally.streaming import delivery, events, monitors, refresh
 from adtally.streaming.refresh import OnError
 from adtally.streaming.runner import Progress
 from tests.builders import NOW, batch, day, fact, frame, mapping, message, metadata, write_file, write_tables
+from tests.by_hand import apply_request, as_tuples
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy import messy_tables
 
@@ -162,6 +166,25 @@ def test_quarantine_loses_no_good_record_and_only_new_triggers_see_late_facts(sp
     assert consumer.log(refresh.REJECTED_RECORDS, "data", "reason") == [("made-up garbage", "undecodable")]
 
 
+def test_a_restart_after_a_late_load_equals_two_runs_by_hand_and_a_third_start_changes_nothing(
+    spark, messy_dir, tmp_path
+):
+    tables = messy_tables(seed=1)
+    paths = [str(tmp_path / "stream"), messy_dir, str(tmp_path / "out"), str(tmp_path / "progress")]
+    recounted = [row | {"import_record_id": 20, "impressions": 7} for row in tables[FACTS.name][:200]]
+    expected = tables[REPORT.name]
+    # The second run's batch ids lie between those of the first.
+    for run, facts in enumerate([tables[FACTS.name], recounted + tables[FACTS.name][200:]]):
+        asked = [(row["seq"], row[ID_TYPE], row[ID]) for row in tables[REQUESTS.name][run::2]]
+        sent = [batch(seq, message(*request)) for seq, *request in asked]
+        write_file(tmp_path / "stream" / f"{run}.parquet", TRIGGER_BATCHES, sent)
+        for _, *request in asked:
+            expected = apply_request(tables | {FACTS.name: facts}, expected, *request)
+        assert rows_of(refresh.refresh_from_folder(spark, *paths, as_of=NOW)) == as_tuples(expected)
+        load_late_facts(Warehouse.open(spark, *paths[1:3]), frame(spark, LATE_FACTS, recounted))
+    assert rows_of(refresh.refresh_from_folder(spark, *paths)) == as_tuples(expected)
+
+
 def test_a_belated_batch_does_not_repeat_triggers_that_saw_older_inputs(spark, tmp_path):
     consumer = Consumer(spark, tmp_path)
     consumer.send(2, message("flight_id", "200"))

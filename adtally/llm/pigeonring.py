@@ -142,5 +142,6 @@ def close_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch, ma
         crowd = lookup(entries, crowded, BUCKET, "left_semi", salt_by=["fingerprint"]).drop("key")
         entries = scratch.save(crowd.mapInArrow(partial(_subdivide, ring), ENTRY))
     buckets = reduce(DataFrame.unionByName, settled, entries).select(*BUCKET, "fingerprint")
-    together = buckets.repartition(*BUCKET).sortWithinPartitions("key", "mask", "start")
+    # The order is total, so that a task that is run again after a loss emits the very same links.
+    together = buckets.repartition(*BUCKET).sortWithinPartitions("key", "mask", "start", "fingerprint")
     return together.mapInArrow(partial(_spanning_links, ring), "a bigint, b bigint")

@@ -160,6 +160,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     batches = [make.batch(number * 10**17) for number in range(-30, 30)]
     make.shuffle(batches)
     facts += [make.fact() | {"date": day(number)} for number in range(40, 62)]
+    asked = requests(*(make.request() for _ in range(45)), ("flight_id", "gone"), ("flight_id", "1"))
     events = [event(number, *(message(*make.request()) for _ in range(number % 4))) for number in range(20)]
     events += [event(20) | {"body": None}, event(21) | {"body": '{"Records":[null,7,{"stream":{"data":7}}]}'}]
     return {
@@ -172,7 +173,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "alignment_conflicts": conflicts + conflicts[:4],
         "calendar": [{"report_date": day(number)} for number in range(-2, 40) if number % 7],
         "delivery_by_flight_creative_day": stored + stored[:20],
-        "refresh_requests": requests(*(make.request() for _ in range(45)), ("flight_id", "gone"), ("flight_id", "1")),
+        "refresh_requests": asked,
         "trigger_batches": batches,
         "trigger_events": events,
     }

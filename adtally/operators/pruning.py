@@ -49,10 +49,11 @@ class Reach:
         summary = self._ids.agg(F.min("min_date"), F.max("max_date"), *map(F.count, columns))
         self._first, self._last, *counts = summary.first()
         self._counts = dict(zip(columns, counts, strict=True))
+        self._pushed = {column: self._pushable(column) for column in columns}
 
     def facts(self, facts: DataFrame) -> DataFrame:
         """At least the facts in reach."""
-        pushed = self._pushed_spans("date", "date") | self._pushed("import_record_id")
+        pushed = self._pushed_spans("date", "date") | self._pushed["import_record_id"]
         return facts.where(pushed).where(self._in_spans("date", "date") | self._among("import_record_id"))
 
     def overlapping(self, spans: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ class Reach:
 
     def of_imports(self, rows: DataFrame) -> DataFrame:
         """At least the rows of the imports in reach."""
-        return rows.where(self._pushed("import_record_id")).where(self._among("import_record_id"))
+        return rows.where(self._pushed["import_record_id"]).where(self._among("import_record_id"))
 
     def as_spans(self, facts: DataFrame) -> Reach:
         """A reach that holds this one and names no import, but the placements and dates that ``facts`` give them."""
@@ -73,13 +74,13 @@ class Reach:
     def _having(self, column: str) -> DataFrame:
         return self._ids.where(F.isnotnull(column))
 
-    def _pushed(self, column: str) -> Column:
+    def _pushable(self, column: str) -> Column:
         count = self._counts[column]
         return listed_in(self._having(column).select(column)) if 0 < count <= MAX_PUSHED_IDS else F.lit(count > 0)
 
     def _pushed_spans(self, first: str, last: str) -> Column:
         earliest, latest = (F.lit(day).cast("date") for day in (self._first, self._last))
-        return self._pushed("placement_id") & (F.col(first) <= latest) & (F.col(last) >= earliest)
+        return self._pushed["placement_id"] & (F.col(first) <= latest) & (F.col(last) >= earliest)
 
     def _among(self, column: str, also: Column | bool = True) -> Column:
         if not 0 < self._counts[column] <= MAX_BROADCAST_IDS:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # No result depends on these settings; they only make the jobs faster or leaner.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

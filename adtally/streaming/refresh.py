@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -84,10 +84,12 @@ class _OrderKeeper:
         return (F.col("batch_id") > lowest) & (F.col("inputs") == inputs_version)
 
 
-def _last_published(changes: DataFrame) -> DataFrame:
+def _last_published(changes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each trigger's changes once: a repeat behind a belated batch supersedes what it published before."""
-    last = changes.groupBy("stream", "seq").agg(F.max("epoch").alias("epoch"))
-    return lookup(changes, last, last.columns, "left_semi", salt_by=["date"])
+    entries = changes.select("stream", "seq", "epoch").distinct()
+    is_old = F.col("epoch") < F.max("epoch").over(Window.partitionBy("stream", "seq"))
+    superseded = scratch.save(entries.withColumn("is_old", is_old).where("is_old").select(entries.columns))
+    return lookup(changes, superseded, entries.columns, "left_anti", salt_by=["date"])
 
 
 def start_refresh(
@@ -120,7 +122,7 @@ def start_refresh(
         if (overtook := order.overtook(records, epoch, version)) is not None:
             repeats = applied.before(epoch).where(overtook).select(*POSITION, ID_TYPE, ID)
             records = records.unionByName(repeats, allowMissingColumns=True)
-            undone = _last_published(published.before(epoch).where(overtook))
+            undone = _last_published(published.before(epoch).where(overtook), scratch) if publish else None
         refresh = Refresh.prepare(inputs, records, scratch, on_error == OnError.STOP)
         changes, *_ = side_by_side(
             warehouse.spark,
@@ -138,7 +140,7 @@ def start_refresh(
 
 def change_feed(warehouse: Warehouse) -> DataFrame:
     """The rows that each applied record tombstoned and inserted; replayed in order, they give the report."""
-    changes = _last_published(warehouse.log(TRIGGER_CHANGES).entries())
+    changes = _last_published(warehouse.log(TRIGGER_CHANGES).entries(), Scratch(warehouse.spark))
     return changes.select("batch_id", "pos", "action", *REPORT.columns)
 
 

@@ -9,6 +9,7 @@ from adtally.llm import boilerplate, bpe, chat, corpus, exact_dedup, licenses, m
 from adtally.llm.license_templates import KEY_PHRASES, NOTICES
 from adtally.llm.text import word_count
 from adtally.llm.toxicity import toxicity
+from adtally.operators.joins import split_by_keys
 from adtally.sources.scratch import Scratch
 
 # One vector in this many is a search query.
@@ -25,14 +26,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcript_digests(transcripts: DataFrame) -> DataFrame:
-    """Read formatted conversations back, and give the size and digest of their messages and of their loss text."""
+    """Read formatted conversations back, and give the size and digest of their messages and of their loss text.
+
+    A digest needs its whole conversation, so those that have several segments, and only those, are put together.
+    """
     messages = chat.read_messages(F.col("transcript"))
     lines = F.transform(messages, lambda said: F.concat(said["role"], F.lit("\n"), said["text"], F.lit("\n")))
     loss = chat.read_loss_text(F.col("transcript"), F.col("loss_spans"))
-    segments = F.sort_array(F.collect_list(F.struct("segment", lines.alias("lines"), loss.alias("loss"))))
+    segment = F.struct("segment", lines.alias("lines"), loss.alias("loss"), F.length("transcript").alias("chars"))
+    divided, whole = split_by_keys(transcripts, transcripts.groupBy("conv_id").count().where("count > 1").drop("count"))
     return (
-        transcripts.groupBy("conv_id")
-        .agg(segments.alias("segments"), F.sum(F.length("transcript")).alias("formatted_chars"))
+        whole.select("conv_id", F.array(segment).alias("segments"))
+        .union(divided.groupBy("conv_id").agg(F.sort_array(F.collect_list(segment))))
         .withColumns({"lines": F.flatten("segments.lines"), "loss": F.array_join("segments.loss", "")})
         .select(
             "conv_id",
@@ -40,7 +45,7 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
             F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
             F.length("loss").cast("bigint").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
-            "formatted_chars",
+            F.aggregate("segments.chars", F.expr("0L"), lambda total, chars: total + chars).alias("formatted_chars"),
         )
     )
 

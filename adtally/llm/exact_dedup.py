@@ -23,7 +23,9 @@ def _collisions(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of the hash groups whose ``content`` is not byte for byte the same throughout."""
     variants = members.select("hash", "content").distinct().groupBy("hash").count()
     mixed = scratch.save(variants.where(F.col("count") > 1).select("hash"))
-    return lookup(members, mixed, ["hash"], "left_semi", salt_by=["id"])
+    if mixed.isEmpty():
+        return members.limit(0)
+    return scratch.save(lookup(members, mixed, ["hash"], "left_semi", salt_by=["id"]))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bytes: int = 16) -> DataFrame:
@@ -52,8 +54,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .withColumn("digest", _digest(F.col("content")))
         .withColumn("hash", short_hash)
     )
-    with Scratch(docs.sparkSession) as passing:
-        collided = scratch.save(_collisions(passing.save(members), passing))
+    collided = _collisions(members, scratch)
 
     # Where different texts share a hash, each forms a group of its own bytes.
     own_groups = collided.groupBy("content").agg(leader_and_size.alias("own"))

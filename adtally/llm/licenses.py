@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import string
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from adtally.operators.joins import join_null_safe, split_by_keys
 from adtally.sources.scratch import Scratch
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = rf"[{string.ascii_letters}{string.digits}\x80-{chr(sys.maxunicode)}]+"
 
 # This bounds the broadcast of the templates; all common licenses together have fewer words.
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -44,9 +45,14 @@ def _ascii_lower(word: Column) -> Column:
     return F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _caseless_words() -> Column:
+    """The words of ``text`` as they vote. That ignores all case, which is quicker; verification is stricter."""
+    return words_of(F.lower("text")).alias("caseless")
+
+
 def _gram_hash(width: int) -> Column:
-    """The hash of ``width`` of the ``words`` from position ``at``. It ignores all case; verification is stricter."""
-    return F.xxhash64(*(F.lower(F.get("words", F.col("at") + step)) for step in range(width)), F.lit(width))
+    """The hash of ``width`` of the ``caseless`` words from position ``at``."""
+    return F.xxhash64(*(F.get("caseless", F.col("at") + step) for step in range(width)), F.lit(width))
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -57,7 +63,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_wor
     )
     table = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("template", "label", "text", "least")
     length = F.size("words")
-    return table.withColumn("words", words_of("text")).withColumns(
+    return table.select("*", words_of("text").alias("words"), _caseless_words()).withColumns(
         {
             "length": length,
             "width": F.least(length, F.lit(gram_words)),
@@ -73,8 +79,8 @@ def _diagonals(texts: DataFrame, table: DataFrame, widths: Sequence[int]) -> Dat
         own_hash.alias("gram"), "template", F.col("at").alias("position")
     )
     grams = (
-        texts.select("id", words_of("text").alias("words"))
-        .select("id", "words", F.posexplode_outer("words").alias("at", "word"))
+        texts.select("id", _caseless_words())
+        .select("id", "caseless", F.posexplode_outer("caseless").alias("at", "word"))
         .select("id", "at", F.explode(F.array(*map(_gram_hash, widths))).alias("gram"))
     )
     return (

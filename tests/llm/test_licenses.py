@@ -83,7 +83,7 @@ def test_an_empty_table_gives_no_rows_and_an_empty_template_is_refused(spark):
 
 def test_the_query_finds_every_key_phrase_that_a_plain_search_does(spark, samples, tmp_path):
     draw = random.Random(0)
-    parts = ["cc", "CC", "by", "general public", "License", "all", "rights reserved", "é", "_"]
+    parts = ["cc", "CC", "by", "general public", "License", "all", "rights reserved", "é", "🙂", "_", "\x7f"]
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(samples / "sf0.01", "documents")]
     rows += [(-key, draw.choice(" -\n").join(draw.choices(parts, k=40))) for key in range(3, 100)]
     rows += [(-1, None), (-2, "Licensed under CC BY-NC 4.0. Released under the MIT License.")]

@@ -33,8 +33,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 # These bound the broadcast, a worker's memory of merged words, and the text that it handles at once.
 MAX_VOCABULARY = 2_000_000
-REMEMBERED_WORDS = 690_000
-SLICE_SIZE = 4 << 20
+REMEMBERED_WORDS = 400_000
+SLICE_SIZE = 2 << 20
 
 GONE = -1
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from adtally.operators import mappings
 from adtally.operators.attribution import Inputs, import_days
-from adtally.operators.conflicts import FALLBACK
 from adtally.operators.scopes import imports_in_scope, maps_in_scope
 from adtally.session import fits_broadcast
 from adtally.sources.scratch import Scratch
@@ -120,12 +119,6 @@ def for_ids(inputs: Inputs, ids: DataFrame, scratch: Scratch) -> Inputs:
     return within(inputs, reach_of(inputs.maps, ids, scratch))
 
 
-def for_flight_totals(inputs: Inputs, scratch: Scratch) -> Inputs:
-    """Inputs that are complete for the report rows without a creative."""
-    periods = mappings.mapping_periods(inputs.maps, inputs.conflicts).where(F.col("outcome") == FALLBACK)
-    return within(inputs, Reach(scratch, _mapped_spans(periods)))
-
-
 def for_shared_flights(inputs: Inputs, scratch: Scratch) -> Inputs:
     """Inputs that are complete for the flights with several codes, the only ones whose keys can collide."""
     maps = mappings.of_shared_flights(inputs.maps, inputs.maps)

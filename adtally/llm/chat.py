@@ -3,6 +3,9 @@
 A turn is ``<turn>ROLE<text>MESSAGE</turn>`` and a line break. Adjacent messages of one role merge
 into one turn, each behind its own ``<text>``. Inside roles and messages ``&`` and ``<`` are written
 as entities, so no content can imitate a marker and every transcript reads back exactly.
+
+No group holds more than one segment of messages. A longer conversation is numbered across tasks and
+formatted in segments, which put end to end are the same text whatever their size.
 """
 
 from __future__ import annotations
@@ -10,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.spread import with_total_before
 from adtally.llm.text import or_empty
+from adtally.operators.joins import split_by_keys
+from adtally.sources.scratch import Scratch
 
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = "<turn>", "<text>", "</turn>\n"
 
@@ -66,28 +72,44 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, nothing, add, lambda seen: seen["spans"])
 
 
-def format_chats(messages: DataFrame, loss_role: str = "assistant", turns_per_segment: int = 512) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as transcripts.
+def _segments(said: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Conversations in segments of ``size`` ``messages``, with the roles that speak just ``before`` and ``after``."""
+    distinct = said.groupBy(F.struct("conv_id").alias("conversation"), "message").agg(F.count("*").alias("copies"))
+    in_order = distinct.repartitionByRange("conversation", "message")
+    striped = scratch.save(in_order.withColumn("stripe", F.spark_partition_id()))
+    numbered = with_total_before(striped, "first", F.col("copies"), ["conversation"], F.col("stripe"), ["message"])
 
-    Returns ``conv_id``, ``segment``, ``transcript`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length``, in code points, of each message of ``loss_role``. A conversation gives one row for
-    each ``turns_per_segment`` turn numbers, so an endless one is shared among tasks and loses nothing;
-    its transcripts in order of ``segment`` are the whole conversation. Turns merge within a segment.
+    first, end = F.col("first"), F.col("first") + F.col("copies")
+    low, high = F.col("segment") * size, (F.col("segment") + 1) * size
+    # A message also goes to the segments that it only borders on, where it has no copies.
+    touched = F.sequence(*(F.call_function("div", at, F.lit(size)) for at in (F.greatest(first - 1, F.lit(0)), end)))
+    copies = F.array_repeat("message", (F.least(end, high) - F.greatest(first, low)).cast("int"))
 
-    Messages go by ``turn``, null last, and ties by role and text; repeated rows all stay. A null role
-    or text is empty, and messages of any length stay whole. Rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives no rows.
-    """
-    if turns_per_segment < 1:
-        raise ValueError("turns_per_segment must be positive")
-    turn = F.col("turn").cast("bigint")
-    segment = F.coalesce(F.call_function("div", turn, F.lit(turns_per_segment)), F.lit(2**63 - 1))
-    message = F.struct(turn.alias("turn"), or_empty("role").alias("role"), or_empty("text").alias("text"))
-    turns = _merge_same_role(F.sort_array(F.collect_list("message")))
+    def role_at(position: Column) -> Column:
+        return F.max(F.when((first <= position) & (position < end), F.col("message.role")))
+
+    return (
+        numbered.withColumn("segment", F.explode(touched))
+        .groupBy("conversation.conv_id", "segment")
+        .agg(
+            F.flatten(F.collect_list(copies)).alias("messages"),
+            role_at(low - 1).alias("before"),
+            role_at(high).alias("after"),
+        )
+        .where(F.size("messages") > 0)
+    )
+
+
+def _transcripts(segments: DataFrame, loss_role: str) -> DataFrame:
+    """Format segments. A turn that runs across a border is opened on one side of it and closed on the other."""
+    turns = _merge_same_role(F.col("messages"))
+    pieces = F.flatten(F.transform(turns, lambda turn: _pieces(turn, loss_role)))
+    opened = F.element_at("messages.role", 1).eqNullSafe(F.col("before")).cast("int")
+    unclosed = F.element_at("messages.role", -1).eqNullSafe(F.col("after")).cast("int")
     return (
-        messages.select("conv_id", segment.alias("segment"), message.alias("message"))
-        .groupBy("conv_id", "segment")
-        .agg(F.flatten(F.transform(turns, lambda merged: _pieces(merged, loss_role))).alias("pieces"))
+        segments.withColumn("messages", F.sort_array("messages"))
+        .withColumn("pieces", pieces)
+        .withColumn("pieces", F.slice("pieces", 1 + opened, F.size("pieces") - opened - unclosed))
         .select(
             "conv_id",
             "segment",
@@ -97,8 +119,44 @@ def format_chats(messages: DataFrame, loss_role: str = "assistant", turns_per_se
     )
 
 
+def format_chats(messages: DataFrame, loss_role: str = "assistant", segment_messages: int = 512) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as transcripts.
+
+    Returns ``conv_id``, ``segment`` (from 0), ``transcript`` and ``loss_spans``: the ``start`` (from 0)
+    and ``length``, in code points, of each message of ``loss_role``. A conversation gives one row for
+    each ``segment_messages`` of its rows, so an endless one is shared among tasks and loses nothing. Its
+    transcripts in order of ``segment`` are the whole conversation, and a turn may span several.
+
+    Messages go by ``turn``, null last, and ties by role and text; repeated rows all stay. A null role
+    or text is empty, and messages of any length stay whole. Rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives no rows.
+    """
+    if segment_messages < 1:
+        raise ValueError("segment_messages must be positive")
+    message = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").cast("bigint").alias("turn"),
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+    )
+    said = messages.select("conv_id", message.alias("message"))
+    scratch = Scratch(messages.sparkSession)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        nobody = F.lit(None).cast("string")
+        collected = rows.groupBy("conv_id").agg(F.collect_list("message").alias("messages"))
+        return collected.withColumns({"segment": F.expr("0L"), "before": nobody, "after": nobody})
+
+    lengths = said.groupBy("conv_id").count()
+    too_long = scratch.save(lengths.where(F.col("count") > segment_messages).select("conv_id"))
+    if too_long.isEmpty():
+        return _transcripts(whole(said), loss_role)
+    long, short = split_by_keys(said, too_long)
+    return _transcripts(whole(short).unionByName(_segments(long, segment_messages, scratch)), loss_role)
+
+
 def read_messages(transcript: Column) -> Column:
-    """The ``role`` and ``text`` of each message of a transcript, as they were before merging and escaping."""
+    """The ``role`` and ``text`` of each message of a whole transcript, as before merging and escaping."""
 
     def messages(fields: Column) -> Column:
         role = unescape(F.substr(fields[0], F.lit(len(OPEN_TURN) + 1)))

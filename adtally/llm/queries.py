@@ -30,22 +30,24 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
 
     A digest needs its whole conversation, so those that have several segments, and only those, are put together.
     """
+    loss = chat.read_loss_text(F.col("transcript"), F.col("loss_spans"))
+    read = transcripts.select("conv_id", "segment", "transcript", loss.alias("loss"))
+    divided, whole = split_by_keys(read, transcripts.where(F.col("segment") == 1).select("conv_id"))
+    segments = F.sort_array(F.collect_list(F.struct("segment", "transcript", "loss")))
+    joined = divided.groupBy("conv_id").agg(*(F.array_join(segments[name], "") for name in ("transcript", "loss")))
     messages = chat.read_messages(F.col("transcript"))
     lines = F.transform(messages, lambda said: F.concat(said["role"], F.lit("\n"), said["text"], F.lit("\n")))
-    loss = chat.read_loss_text(F.col("transcript"), F.col("loss_spans"))
-    segment = F.struct("segment", lines.alias("lines"), loss.alias("loss"), F.length("transcript").alias("chars"))
-    divided, whole = split_by_keys(transcripts, transcripts.groupBy("conv_id").count().where("count > 1").drop("count"))
     return (
-        whole.select("conv_id", F.array(segment).alias("segments"))
-        .union(divided.groupBy("conv_id").agg(F.sort_array(F.collect_list(segment))))
-        .withColumns({"lines": F.flatten("segments.lines"), "loss": F.array_join("segments.loss", "")})
+        whole.drop("segment")
+        .union(joined)
+        .withColumn("lines", lines)
         .select(
             "conv_id",
             F.size("lines").cast("bigint").alias("n_turns"),
             F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
             F.length("loss").cast("bigint").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
-            F.aggregate("segments.chars", F.expr("0L"), lambda total, chars: total + chars).alias("formatted_chars"),
+            F.length("transcript").cast("bigint").alias("formatted_chars"),
         )
     )
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm import corpus
@@ -69,6 +70,32 @@ def test_odd_rows_and_an_endless_conversation_lose_nothing(spark):
     assert ordered(transcript_digests(chats).drop("formatted_chars")) == list(plain_digests(rows))
 
 
+@pytest.mark.parametrize("size", [1, 7])
+def test_segments_are_bounded_and_join_to_the_same_transcript_at_any_size(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(size)
+    rows = [
+        *((1, turn, draw.choice(["user", "assistant"]), f"<{turn}") for turn in range(70)),
+        *((2, 0, draw.choice(["user", "assistant"]), str(number)) for number in range(50)),
+        *[(None, None, "assistant", "again")] * 40,
+        (None, 3, None, None),
+        (3, 0, "user", "far"),
+        (3, 10**12, "user", "apart"),
+    ]
+    messages = table(session, rows, MESSAGES)
+    segments = ordered(format_chats(messages, segment_messages=size))
+    assert max(transcript.count("<text>") for _, _, transcript, _ in segments) == size
+    wholes = ordered(format_chats(messages))
+    assert [whole[0] for whole in wholes] == [None, 1, 2, 3]
+    for conv, _, transcript, spans in wholes:
+        own = [segment for segment in segments if segment[0] == conv]
+        assert [number for _, number, _, _ in own] == list(range(len(own)))
+        assert "".join(text for _, _, text, _ in own) == transcript
+        masked = [text[start : start + length] for _, _, text, marks in own for start, length in marks]
+        assert masked == [transcript[start : start + length] for start, length in spans]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert transcript_digests(format_chats(table(spark, [], MESSAGES))).collect() == []
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -31,6 +32,16 @@ from adtally.llm.text import or_empty
 # The split pattern of byte-level BPE; merges never cross its matches.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# The letters and digits added after Unicode 16, as hex ranges. To the ``tokenizers`` library they are neither.
+AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_TOO_NEW = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), AFTER_UNICODE_16) + "]")
+
 # These bound the broadcast, a worker's memory of merged words, and the text that it handles at once.
 MAX_VOCABULARY = 2_000_000
 REMEMBERED_WORDS = 400_000
@@ -39,6 +50,13 @@ SLICE_SIZE = 2 << 20
 GONE = -1
 
 
+def split_pieces(text: str) -> list[str]:
+    """The matches of the split pattern, with characters that are newer than Unicode 16 classed as punctuation."""
+    if text.isascii() or not _TOO_NEW.search(text):
+        return PIECE.findall(text)
+    return [text[piece.start() : piece.end()] for piece in PIECE.finditer(_TOO_NEW.sub("#", text))]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The character that stands for each byte in a vocabulary: itself if printable, else one from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -113,7 +131,7 @@ class Vocabulary:
             if number % 2:
                 packed.append(array("i", [self.added[part]]).tobytes())
             else:
-                packed += [self._piece_ids(piece.encode()) for piece in PIECE.findall(part)]
+                packed += [self._piece_ids(piece.encode()) for piece in split_pieces(part)]
         return b"".join(packed)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

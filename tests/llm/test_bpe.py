@@ -1,5 +1,6 @@
 import hashlib
 import os
+import sys
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from adtally.llm import bpe, corpus, queries
 from tests.llm.corpora import ordered, sample_rows, table, with_clashing_columns
 
 TRICKY = [*" \n\t\x1c\x85\xa0\u3000aé1!", "  ", "'s", "'LL", "<|endoftext|>", "<|"]
-TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,14 @@ def test_any_ids_decode_as_in_the_library(vocabulary, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+def test_every_code_point_is_classed_as_in_the_library(library):
+    for first in range(0, sys.maxunicode, 2048):
+        if first != 0xD800:
+            text = "".join(f"a{chr(code)}1" for code in range(first, first + 2048))
+            spans = (span for _, span in library.pre_tokenizer.pre_tokenize_str(text))
+            assert bpe.split_pieces(text) == [text[start:end] for start, end in spans]
+
+
 def test_the_memory_of_words_is_bounded_and_changes_no_result(library, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 5)
     vocabulary = corpus.vocabulary()

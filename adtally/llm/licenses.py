@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from adtally.llm.text import or_empty
-from adtally.operators.joins import join_null_safe, split_by_keys
+from adtally.operators.joins import split_by_keys
 from adtally.sources.scratch import Scratch
 
 # A word is a run of ASCII letters, digits and characters outside ASCII.
@@ -135,21 +135,22 @@ def scan_licenses(
     and the case of A to Z don't matter. A match needs ``gram_words`` consecutive words intact, or all of
     a shorter template.
 
-    Null and empty texts match nothing. A null id is an id like any other, and repeated rows report a
-    place once. Other columns are ignored, and an empty table gives no rows.
+    Null and empty texts match nothing. Texts that share an id, null included, are each scanned on their
+    own, and repeated rows report a place once. Other columns are ignored, and an empty table gives no rows.
     """
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if gram_words < 1 or not lengths or 0 in lengths or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"k-grams and templates need words, and the templates at most {MAX_TEMPLATE_WORDS} in all")
     table = _template_table(docs.sparkSession, templates, gram_words)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    identity = F.struct(F.col(id_col).alias("given"), F.xxhash64(text_col).alias("text"))
+    texts = docs.select(identity.alias("id"), F.col(text_col).alias("text"))
     diagonals = _diagonals(texts, table, sorted({min(length, gram_words) for length in lengths}))
     candidates = Scratch(docs.sparkSession).save(_candidate_spans(diagonals, table))
 
     suspects, _ = split_by_keys(texts, candidates.select("id"))
     wordings = table.select("template", "label", "edits", F.transform("words", _ascii_lower).alias("wanted"))
     return (
-        join_null_safe(suspects, candidates, ["id"], "inner")
+        suspects.join(candidates, "id")
         .select("id", "spans", words_of("text").alias("words"))
         .select("id", "words", F.inline("spans"))
         .select("id", "template", "start", F.expr("slice(words, start + 1, end - start)").alias("found"))
@@ -157,7 +158,7 @@ def scan_licenses(
         .withColumn("distance", _edit_distance(F.col("found"), F.col("wanted"), max(lengths)))
         .where(F.col("distance") <= F.col("edits"))
         .select(
-            F.col("id").alias(id_col),
+            F.col("id.given").alias(id_col),
             "template",
             "label",
             F.col("start").cast("bigint"),

@@ -70,6 +70,14 @@ def test_odd_rows_match_as_stated(unbroadcast):
     ]
 
 
+def test_texts_that_share_an_id_do_not_vote_together(spark):
+    rows = [(key, " ".join(["x"] * shift + TERMS)) for key in (None, 1) for shift in (0, 3, 6, 9)]
+    matches = scan_licenses(table(spark, rows), [Template("made-up", " ".join(TERMS))])
+    assert ordered(matches.select("doc_id", "start", "length", "similarity")) == [
+        (key, shift, 20, 1.0) for key in (None, 1) for shift in (0, 3, 6, 9)
+    ]
+
+
 def test_verification_ignores_the_case_of_ascii_letters_only(spark):
     docs = table(spark, [(1, "LIBRE été"), (2, "libre ÉTÉ")])
     assert ordered(scan_licenses(docs, [Template("made-up", "Libre été", 1.0)]).select("doc_id")) == [(1,)]

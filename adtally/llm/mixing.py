@@ -5,7 +5,7 @@ van der Corput sequence, mapped through the sources' cumulative weights, says wh
 slot of the mix, and a source's n-th slot takes its n-th block. Any stretch of the mix therefore has
 nearly the target weights, not just the whole.
 
-Only ids and sizes are shuffled. Positions come from striped running totals, so no task holds a source.
+The schedule shuffles only ids and sizes. Positions come from striped running totals, so no task holds a source.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.spread import join_spread, with_total_before
+from adtally.llm.spread import join_spread, keep_representatives, with_total_before
 from adtally.operators.joins import join_null_safe
 from adtally.sources.scratch import Scratch
 
@@ -132,3 +132,41 @@ def tokens_taken(sizes: DataFrame, targets: DataFrame, spans: DataFrame) -> Data
     stream = F.struct("source").alias("stream")
     quotas = targets.select(stream, "source_size", "target")
     return join_spread(per_doc.select("*", stream), quotas, "stream", ["doc"]).drop("stream")
+
+
+def _identity(id_col: str, text_col: str) -> Column:
+    content = F.struct("source", F.xxhash64(text_col).alias("text"))
+    return F.struct(F.col(id_col).alias("id"), content.alias("content"))
+
+
+def document_sizes(docs: DataFrame, size: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``doc``, ``source`` and ``size`` of each row. Rows with the same id, source and text are one ``doc``."""
+    return docs.select(_identity(id_col, text_col).alias("doc"), "source", size.alias("size"))
+
+
+def mixed_documents(
+    docs: DataFrame, sizes: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often as the ``spans`` of their ``document_sizes`` take them.
+
+    Texts stay whole: the one document of a source in which its target ends is given if the mix takes at
+    least half of it. Texts are shuffled once. Each partition gets a random share of the documents in the
+    order of the mix, so in every written file the sources alternate and repeats are an epoch apart.
+
+    Repeated rows are folded into one before that shuffle. Null ids and sources are values like any other,
+    null and empty texts are never taken, and an empty table gives no rows.
+    """
+    identity = _identity(id_col, text_col)
+    places = (
+        spans.groupBy("doc", "epoch", "size")
+        .agg(F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place"))
+        .where(2 * F.col("taken") >= F.col("size"))
+        .select("doc", "place")
+    )
+    distinct = keep_representatives(docs, id_col, identity["content"], sizes.select("doc.*", F.lit(True)))
+    return (
+        distinct.select(identity.alias("doc"), F.struct("*").alias("row"))
+        .join(Scratch(docs.sparkSession).save(places).hint("merge"), "doc")
+        .sortWithinPartitions("place.slot", "place.offset")
+        .select("row.*")
+    )

@@ -1,9 +1,11 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.llm import queries
-from adtally.llm.mixing import mix, source_targets, tokens_taken
+from adtally.llm.mixing import document_sizes, mix, mixed_documents, source_targets, tokens_taken
+from adtally.llm.text import word_count
 from tests.llm.corpora import ordered, sample_rows, table, with_clashing_columns, words
 
 SIZES = "doc bigint, source string, size bigint"
@@ -66,6 +68,29 @@ def test_odd_rows_are_taken_as_stated(spark):
     assert ordered(taken) == [(None, 10), (1, 10), (2, 0), (3, 0), (4, 6_000_000), (5, 0)]
 
 
+def test_every_partition_holds_whole_documents_in_the_order_of_the_mix(spark, scratch):
+    rows = [(doc, "word " * (1 + doc % 9), "ab"[doc % 2]) for doc in range(200)]
+    odd = [*[rows[0]] * 50, (None, "no id", None), (None, "none either", None), (200, None, "a")]
+    docs = with_clashing_columns(table(spark, rows + odd, "doc_id bigint, text string, source string"), "place")
+    sizes = document_sizes(docs, word_count("text"))
+    targets = source_targets(sizes, table(spark, [("a", 3), ("b", 1), (None, 1)], WEIGHTS), max_epochs=2)
+    spans = scratch.save(mix(sizes, targets, block_tokens=16))
+
+    taken = Counter()
+    for span in spans.orderBy("slot", "offset").collect():
+        taken[span.doc, span.epoch, span.size] += span.length
+    expected = [doc.id for (doc, _, size), tokens in taken.items() if 2 * tokens >= size]
+
+    mixed = mixed_documents(docs, sizes, spans)
+    assert mixed.columns == docs.columns
+    partitions = defaultdict(list)
+    for partition, doc in mixed.select(F.spark_partition_id(), "doc_id").collect():
+        partitions[partition].append(doc)
+    assert sum(map(len, partitions.values())) == len(expected)
+    assert all(found == [doc for doc in expected if doc in found] for found in partitions.values())
+    assert expected.count(None) == 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     sizes = table(spark, [], SIZES)
     assert mix(sizes, source_targets(sizes, table(spark, [], WEIGHTS))).collect() == []

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import bpe, corpus, exact_dedup, mixing, simhash, toxicity
@@ -34,23 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many times as the weighted mix takes it, which may be never.
-
-    Texts stay whole: the one document of a source in which its target ends is given if the mix takes
-    at least half of it. Rows with the same id, source and text are one document.
-    """
-    identity = F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("text"))).alias("doc")
-    scratch = Scratch(spark)
-    sizes = scratch.save(docs.select(identity, "source", word_count("text").alias("size")))
-    spans = mixing.mix(sizes, corpus.mix_targets(sizes))
-    copies = spans.groupBy("doc").agg(F.round(F.sum("length") / F.max("size")).cast("int").alias("copies"))
-    return (
-        docs.select(identity, F.struct("*").alias("row"))
-        .join(scratch.save(copies.where(F.col("copies") > 0)).hint("merge"), "doc")
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("doc").orderBy("doc")))
-        .where(F.col("repeat") == 1)
-        .select(F.inline(F.array_repeat("row", F.col("copies"))))
-    )
+    """Give each whole document as often as the weighted mix takes it, which may be never, in the mix's order."""
+    sizes = Scratch(spark).save(mixing.document_sizes(docs, word_count("text")))
+    return mixing.mixed_documents(docs, sizes, mixing.mix(sizes, corpus.mix_targets(sizes)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

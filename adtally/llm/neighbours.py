@@ -8,6 +8,7 @@ Euclidean Space with a Tiny Index", 2014).
 
 The top of the tree deals all rows into shards of bounded size, and a task grows the rest over its
 shard. A query searches its own shard first, and then only the shards that the test cannot rule out.
+Equal queries are searched once, so a group of copies is never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ def _search_shard(space: _Space, k: int, indexed: pa.Table, queries: pa.Table) -
         best_ids, best = np.empty(0, np.int64), np.empty(0)
         for rows, horizon in nearest_first(tree, points, point, VERIFIED_AT_ONCE):
             scores = np.einsum("ij,j->i", vectors[rows], vector) / (norms[rows] * norm)
-            if (better := (scores >= floor) & (ids[rows] != query_id)).any():
+            if (better := scores >= floor).any():
                 best_ids, best = np.append(best_ids, ids[rows[better]]), np.append(best, scores[better])
                 order = np.lexsort((best_ids, -best))[:k]
                 best_ids, best = best_ids[order], best[order]
@@ -140,6 +141,25 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+def _answers(asking: DataFrame, asked: DataFrame, found: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """Give every query the best ``k`` that were found for its vector, leaving out its own id."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    lists = scratch.save(
+        found.withColumn("place", place)
+        .where(F.col("place") <= k + 1)
+        .groupBy(F.col("query_id").alias("search"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("nearest"))
+    )
+    searches = asked.select("vector", F.col("id").alias("search"))
+    members = scratch.save(join_spread(asking, searches, "vector", ["id"]).select("id", "search"))
+    others = F.slice(F.filter("nearest", lambda near: near["vec_id"] != F.col("id")), 1, k)
+    return (
+        join_spread(members, lists, "search", ["id"])
+        .select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "near"))
+        .select("query_id", (F.col("at") + 1).alias("rank"), "near.vec_id", "near.score")
+    )
+
+
 def _sample(rows: DataFrame, total: int, size: int) -> pa.Table:
     """A repeatable sample. It is drawn apart from ``tie``, so that copies are split evenly by that."""
     draw = F.xxhash64("tie", F.lit("sample"))
@@ -173,12 +193,13 @@ def nearest_neighbours(
     if min(k, shard_rows, sample_rows, projections) < 1 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("sizes must be positive, projections even, and confidence between 0 and 1")
     spark = vectors.sparkSession
-    rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
+    rows, asking = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     with Scratch(spark) as scratch:
-        rows, asked = scratch.save(rows), scratch.save(asked)
+        rows, asking = scratch.save(rows), scratch.save(asking)
         if not (total := rows.count()):
             return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-        dimensions = rows.union(asked).agg(F.max(F.size("vector"))).first()[0]
+        asked = scratch.save(asking.groupBy("vector").agg(F.min("id").alias("id")).withColumn("tie", F.xxhash64("id")))
+        dimensions = rows.unionByName(asked).agg(F.max(F.size("vector"))).first()[0]
         projection = np.random.default_rng(seed).standard_normal((dimensions, projections))
         space = _Space(projection, chi_square_quantile(confidence, projections))
 
@@ -192,12 +213,10 @@ def nearest_neighbours(
             return table.mapInArrow(partial(_assign, *layout), table.withColumn("shard", F.col("tie")).schema)
 
         index, homes = scratch.save(placed(rows)), scratch.save(placed(asked))
-        near = scratch.save(_search(space, k, index, homes.withColumn("floor", F.lit(-math.inf)), scratch))
-        kth_best = F.when(F.count("*") == k, F.min("score"))
-        floors = near.groupBy(F.col("query_id").alias("id")).agg(kth_best.alias("floor"))
+        # One more than k is looked for, because a query's own row may be among them.
+        near = scratch.save(_search(space, k + 1, index, homes.withColumn("floor", F.lit(-math.inf)), scratch))
+        last_wanted = F.when(F.count("*") == k + 1, F.min("score"))
+        floors = near.groupBy(F.col("query_id").alias("id")).agg(last_wanted.alias("floor"))
         bounded = homes.join(floors, "id", "left").fillna({"floor": -math.inf})
-        far = _search(space, k, index, bounded.mapInArrow(partial(_route, *layout), bounded.schema), scratch)
-
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = near.union(far).select("query_id", rank.alias("rank"), "vec_id", "score")
-        return Scratch(spark).save(ranked.where(F.col("rank") <= k))
+        far = _search(space, k + 1, index, bounded.mapInArrow(partial(_route, *layout), bounded.schema), scratch)
+        return Scratch(spark).save(_answers(asking, asked, near.union(far), k, scratch))

@@ -59,7 +59,9 @@ def test_the_stopping_test_spares_most_rows_when_neighbours_stand_out(monkeypatc
 
     monkeypatch.setattr(neighbours, "nearest_first", counting)
     space = neighbours._Space(draw.standard_normal((32, 12)), chi_square_quantile(0.97, 12))
-    assert set(neighbours._search_shard(space, 5, rows, rows[:1])["vec_id"].to_pylist()) < set(range(1, 10))
+    own, *nearest = neighbours._search_shard(space, 6, rows, rows[:1])["vec_id"].to_pylist()
+    assert (own, len(nearest)) == (0, 5)
+    assert set(nearest) < set(range(1, 10))
     assert len(verified) < 800
 
 
@@ -96,6 +98,24 @@ def test_copies_are_dealt_over_all_shards_and_ties_go_to_the_smallest_ids(spark,
     assert max(sizes) < 500
 
 
+def test_equal_queries_are_searched_once_and_each_leaves_out_its_own_id(unbroadcast, monkeypatch):
+    search, searched = neighbours._search, set()
+
+    def recording(space, k, index, visits, scratch):
+        searched.update(row.id for row in visits.select("id").collect())
+        return search(space, k, index, visits, scratch)
+
+    monkeypatch.setattr(neighbours, "_search", recording)
+    vectors = table(unbroadcast, [(number, [1.0, number % 2]) for number in range(600)], VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id > 0"), vectors, k=2, shard_rows=100)
+    assert ordered(found.drop("score")) == [
+        (query, rank, near)
+        for query in range(600)
+        for rank, near in enumerate([row for row in range(1, 8) if row % 2 == query % 2 and row != query][:2], 1)
+    ]
+    assert searched == {0, 1}
+
+
 def test_empty_tables_give_no_rows(spark):
     one, none = table(spark, [(1, [1.0])], VECTORS), table(spark, [], VECTORS)
     for vectors, asked in ((none, one), (one, none), (one, one)):

@@ -28,11 +28,12 @@ def by_placement(maps: DataFrame) -> DataFrame:
 def mapping_periods(maps: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Cut each active mapping's range into pieces that have one ``outcome`` each.
 
-    Settling conflicts here, on the mappings, spares the facts a join with the register.
+    Settling conflicts here, on the mappings, spares the facts a join with the register. A line item has
+    a period for each day on which a conflict begins or ends, and its mappings meet those in several tasks.
     """
     mappings = active(maps).select(*MAPS.key)
     return (
-        lookup(mappings, conflict_timeline(conflicts), ["li_code"], "left")
+        lookup(mappings, conflict_timeline(conflicts), ["li_code"], "left", salt_by=MAPS.key)
         .withColumns(
             {
                 "date_start": F.greatest("date_start", "period_start"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.analytics import flights
-from adtally.operators import attribution, joins, pruning
+from adtally.operators import attribution, joins, mappings, pruning
 from adtally.operators.joins import STRIPES, join_covering, lookup
 from adtally.plans.inputs import read_inputs
 from adtally.plans.refresh import requests_for
@@ -71,6 +71,16 @@ def test_a_range_join_splits_such_a_key_even_for_open_ranges(large):
     assert largest_share(join_covering(skewed_rows(large), ranges, ["key"])) < 0.1
 
 
+def test_a_line_item_with_a_third_of_the_mappings_meets_its_conflicts_in_many_tasks(large):
+    rigid = large.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": -1, "shuffle.partitions": 64, "adaptive.enabled": False}.items():
+        rigid.conf.set(f"spark.sql.{name}", value)
+    rows = skewed_rows(rigid).selectExpr("id", "'LI-' || key AS li_code", "date AS date_start", "date AS date_end")
+    maps = rows.selectExpr("*", "id creative_rtb_id", "'v' vendor", "STRING(id) vendor_id", "false is_deleted")
+    periods = mappings.mapping_periods(maps, rows.where("id < 100").withColumn("li_code_2", F.col("li_code")))
+    assert largest_share(periods.withColumnRenamed("creative_rtb_id", "id")) < 0.15
+
+
 def test_days_that_share_a_stripe_are_told_apart(spark):
     days = spark.range(20 * STRIPES * 3).selectExpr("0 AS key", "DATE '1969-06-01' + INT(id) AS date")
     ranges = spark.sql("SELECT 0 AS key, DATE '1969-12-30' AS date_start, DATE '1970-01-02' AS date_end")

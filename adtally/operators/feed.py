@@ -9,65 +9,113 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.ids import requested_flight
-from adtally.operators.joins import join_null_safe, lookup
-from adtally.operators.reconcile import by_flight, owned_rows
-from adtally.operators.scopes import rows_by_request
-from adtally.operators.triggers import accepted, of_type
-from adtally.schemas import FLIGHT, ID, ID_TYPE, LINE_ITEM, REPORT
+from adtally.functions.ids import flight_of, requested_flight, scope_id
+from adtally.functions.measures import measure_sums
+from adtally.operators.attribution import creative_id, report_columns
+from adtally.operators.joins import LANE, join_in_tiles, join_null_safe
+from adtally.operators.reconcile import Readers, owned_rows
+from adtally.operators.triggers import accepted
+from adtally.schemas import ID, ID_TYPE, IMPORT, LINE_ITEM, MEASURES, REPORT
 from adtally.sources.scratch import Scratch
 
 INSERTED, DELETED = "inserted", "deleted"
 
-REQUEST = [ID_TYPE, ID]
-KEY = ["date", "flight_id", "creative_id", "time_zone"]
+KEY = ["flight_id", "date", "creative_id", "time_zone"]
+
+# The report columns that a deletion carries.
+DELETED_COLUMNS = ("date", "flight_id", "creative_id")
+
+# A trigger meets the keys that its import feeds, or all keys of its flight.
+SUBJECT = ["subject", "is_import"]
 
 # A change also says how many rows had its key just before.
 CHANGE_TYPES = {"action": "string", **REPORT.types, "n_before": "bigint"}
 
 
 def key_counts(report: DataFrame, flights: DataFrame) -> DataFrame:
-    """How many owned rows, ``n_stored``, each key of the flights has."""
-    return owned_rows(report, flights.distinct()).groupBy(*KEY).agg(F.count("*").alias("n_stored"))
+    """Counts, ``n_stored``, that add up to the owned rows that each key of the distinct flights has."""
+    return owned_rows(report, flights).select(*KEY, F.lit(1).cast("bigint").alias("n_stored"))
 
 
 def rewind(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Key counts as they were before some published changes, which must be the last ones."""
     earlier = changes.where(F.col("action") == INSERTED).groupBy(*KEY).agg(F.min_by("n_before", "seq").alias("earlier"))
-    rewound = join_null_safe(counts, earlier, KEY, "left")
+    rewound = join_null_safe(counts.groupBy(*KEY).agg(F.sum("n_stored").alias("n_stored")), earlier, KEY, "left")
     return rewound.select(*KEY, F.coalesce("earlier", "n_stored").alias("n_stored"))
 
 
+def _keys_by_subject(attributed: DataFrame, counts: DataFrame, first_readers: Readers) -> DataFrame:
+    """The keys that are stored or written, with their ``n_stored`` and the ``first_seq`` that writes them.
+
+    A key stands under each import that feeds it, with that import's sums. Under its flight it stands once
+    per line item that feeds it, or else once without one. Just one of those rows lists all its ``feeders``.
+    """
+    pieces = attributed.select("*", flight_of().alias("flight_id"), creative_id()).drop("creative_rtb_id")
+    shares = (
+        first_readers.tag(pieces.unionByName(counts, allowMissingColumns=True))
+        .withColumn("seq", F.when(F.isnotnull("li_code"), F.least("import_seq", "line_item_seq", "flight_seq")))
+        .where(F.isnotnull("seq") | F.isnotnull("n_stored"))
+        .groupBy(*KEY, LANE, "li_code", "import_record_id")
+        .agg(*measure_sums(), F.min("seq").alias("seq"), F.sum("n_stored").alias("n_stored"))
+    )
+    in_order = Window.partitionBy(*KEY, LANE).orderBy(F.desc("li_code"), "import_record_id")
+    of_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_line_item = Window.partitionBy(*KEY, LANE).orderBy(F.desc("li_code")).rangeBetween(0, 0)
+    opens_key = F.row_number().over(in_order) == 1
+    keys = shares.select(
+        *KEY,
+        "li_code",
+        "import_record_id",
+        *MEASURES,
+        F.coalesce(F.sum("n_stored").over(of_key), F.lit(0)).alias("n_stored"),
+        F.min("seq").over(of_key).alias("first_seq"),
+        F.when(opens_key, F.collect_set("li_code").over(of_key)).alias("feeders"),
+        (opens_key | (F.lag("li_code").over(in_order) != F.col("li_code"))).alias("opens_line_item"),
+        *(F.sum(name).over(of_line_item).alias(f"all_{name}") for name in MEASURES),
+    )
+    is_import = F.col("is_import")
+    return (
+        keys.withColumn("is_import", F.explode(F.lit([False, True])))
+        .where(F.when(is_import, F.isnotnull("import_record_id")).otherwise(F.col("opens_line_item")))
+        .select(
+            F.when(is_import, F.col("import_record_id").cast("string")).otherwise(F.col("flight_id")).alias("subject"),
+            *("is_import", *KEY, "li_code", "n_stored", "first_seq"),
+            F.when(~is_import, F.sort_array("feeders")).alias("feeders"),
+            *(F.when(is_import, F.col(name)).otherwise(F.col(f"all_{name}")).alias(name) for name in MEASURES),
+        )
+    )
+
+
 def trigger_changes(
     attributed: DataFrame, triggers: DataFrame, counts: DataFrame, as_of: datetime, scratch: Scratch
 ) -> DataFrame:
-    """Each accepted trigger's columns beside each of its changes, given the key ``counts`` before the first.
+    """Each accepted trigger's position beside each of its changes, given the key ``counts`` before the first.
 
     An ``inserted`` row is a whole report row, and a ``deleted`` one has only the date, flight and creative.
     """
-    applied = accepted(triggers)
-    ids = scratch.save(applied.groupBy(*REQUEST).agg(F.min("seq").alias("first_seq")))
-    expected = scratch.save(rows_by_request(attributed, ids, as_of))
-    keys = scratch.save(
-        counts.unionByName(expected.select(*KEY, "first_seq"), allowMissingColumns=True)
-        .groupBy(*KEY)
-        .agg(F.coalesce(F.max("n_stored"), F.lit(0)).alias("n_stored"), F.min("first_seq").alias("first_seq"))
+    position = [name for name in ("seq", "batch_id", "pos") if name in triggers.columns]
+    applied = accepted(triggers).select(
+        *position,
+        F.coalesce(requested_flight(), scope_id()).alias("subject"),
+        (F.col(ID_TYPE) == IMPORT).alias("is_import"),
+        F.when(F.col(ID_TYPE) == LINE_ITEM, F.col(ID)).alias("only"),
     )
-    written = join_null_safe(expected.drop("first_seq"), keys, KEY, "inner").withColumn("action", F.lit(INSERTED))
-    sweeps = of_type(ids, LINE_ITEM, FLIGHT).select(*REQUEST, requested_flight().alias("flight_id"))
-    unexpected = join_null_safe(by_flight(keys, sweeps, "inner"), expected, [*REQUEST, *KEY], "left_anti")
-    swept = unexpected.drop("time_zone").withColumn("action", F.lit(DELETED))
+    keys = scratch.save(_keys_by_subject(attributed, counts, Readers.of(triggers, F.min, scratch)))
 
-    # The busiest flight has both the most rows and the most triggers, so its rows are dealt out first.
-    per_id = written.unionByName(swept, allowMissingColumns=True).repartition("flight_id", "date")
+    # No two line items feed one key in the scope of an accepted trigger, so it inserts a key at most once.
+    only = F.col("only")
+    inserts = F.isnotnull("li_code") & (only.isNull() | (only == F.col("li_code")))
+    deletes = F.when(only.isNull(), F.array_size("feeders") == 0).otherwise(~F.array_contains("feeders", only))
     n_before = F.when(F.col("first_seq") < F.col("seq"), 1).otherwise(F.col("n_stored"))
-    copies = F.when(F.col("action") == INSERTED, 1).otherwise(F.col("n_before")).cast("int")
+    copies = F.when(inserts, 1).when(deletes, F.col("n_before")).cast("int")
+    action = F.explode(F.array_repeat(F.when(inserts, INSERTED).otherwise(DELETED), copies)).alias("action")
+    is_whole = F.col("action") == INSERTED
     return (
-        lookup(per_id, applied, REQUEST, salt_by=["date"])
+        join_in_tiles(applied, keys, SUBJECT, scratch)
         .withColumn("n_before", n_before)
-        .withColumn("action", F.explode(F.array_repeat("action", copies)))
-        .select(*applied.columns, *CHANGE_TYPES)
+        .select(*position, action, *report_columns(as_of, **{name: F.col(name) for name in KEY}), "n_before")
+        .withColumns({name: F.when(is_whole, F.col(name)) for name in REPORT.columns if name not in DELETED_COLUMNS})
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.session import fits_broadcast
+from adtally.sources.scratch import Scratch
 
 SALTS = 8
 
@@ -17,6 +19,13 @@ SALTS = 8
 STRIPE_DAYS = 14
 STRIPES = 26
 
+# The column that tells to which of its key's ``SALTS`` lanes a daily row was dealt.
+LANE = "_lane"
+
+# A many-to-many join cuts each side of a key into shares of about this many rows, and gives a task so many pairs.
+TILE_ROWS = 256
+PAIRS_PER_TASK = 1_000_000
+
 # A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
 FILTER_WORDS = 1 << 21
 BITS_PER_KEY = 4
@@ -53,6 +62,48 @@ def _period(day: Column) -> Column:
     return F.floor(F.unix_date(day) / STRIPE_DAYS)
 
 
+def deal_by_days(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle daily rows by ``key`` and ``LANE``, which spreads a busy key a fortnight at a time.
+
+    ``lookup_dealt``, and any grouping or window that names both columns, then leave the rows where they are.
+    """
+    lane = F.pmod(F.coalesce(_period(F.col("date")), F.lit(0)), F.lit(SALTS)).cast("int")
+    return rows.withColumn(LANE, lane).repartition(key, LANE)
+
+
+def lookup_dealt(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add a table's columns, null where it lacks the key, to rows from ``deal_by_days``."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    return rows.join(table.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), [key, LANE], "left")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], scratch: Scratch) -> DataFrame:
+    """An inner join for keys with many rows on both sides, in which all tasks make about as many pairs.
+
+    Adaptive execution sizes tasks by what they read, and so misses a key whose few rows make most of
+    the pairs. Here each share of a key's left rows meets each share of its right rows on a route of
+    its own. Both sides are read twice, so they should be cheap to read.
+    """
+    counts = [rows.groupBy(*on).agg(F.count("*").alias(name)) for rows, name in ((left, "_left"), (right, "_right"))]
+    sizes = scratch.save(counts[0].join(counts[1], list(on)))
+    (pairs,) = sizes.agg(F.sum(F.col("_left") * F.col("_right"))).first()
+    busy = scratch.sized(sizes.where(F.greatest("_left", "_right") > TILE_ROWS))
+    tile = ["_left_share", "_right_share"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        shares = {side: F.coalesce(F.ceil(F.col(side) / TILE_ROWS), F.lit(1)) for side in (own, other)}
+        return (
+            lookup(rows, busy, on, "left")
+            .withColumn(f"{own}_share", F.pmod(F.xxhash64(*rows.columns), shares[own]))
+            .withColumn(f"{other}_share", F.explode(F.sequence(F.lit(0), shares[other] - 1)))
+            .drop(own, other)
+            .repartition(ceil((pairs or 1) / PAIRS_PER_TASK), *on, *tile)
+        )
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), [*on, *tile]).drop(*tile)
+
+
 def join_covering(
     rows: DataFrame,
     ranges: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,9 +13,10 @@ from adtally.functions.ids import flight_of, requested_flight, requested_import
 from adtally.functions.measures import measure_sums
 from adtally.functions.times import timestamp_literal
 from adtally.operators.attribution import report_columns
-from adtally.operators.joins import join_null_safe, lookup
+from adtally.operators.joins import deal_by_days, join_null_safe, lookup, lookup_dealt
 from adtally.operators.triggers import accepted, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, IMPORT, LINE_ITEM, MEASURES, PROVIDER, REPORT
+from adtally.sources.scratch import Scratch
 
 
 def is_owned() -> Column:
@@ -115,6 +116,38 @@ def full_changes(report: DataFrame, expected: DataFrame, left_out: DataFrame, as
     )
 
 
+@dataclass(frozen=True)
+class Readers:
+    """The ``seq`` of the first, or of the last, accepted trigger of each import, flight and line item."""
+
+    imports: DataFrame
+    flights: DataFrame
+
+    @classmethod
+    def of(cls, triggers: DataFrame, pick: Callable[[Column | str], Column], scratch: Scratch) -> Readers:
+        """``pick`` is the aggregate that chooses among the triggers of one scope."""
+        applied, is_flight = accepted(triggers), F.col(ID_TYPE) == FLIGHT
+        imports = of_type(applied, IMPORT).groupBy(requested_import().alias("import_record_id"))
+        flights = (
+            of_type(applied, LINE_ITEM, FLIGHT)
+            .groupBy(ID_TYPE, ID)
+            .agg(pick("seq").alias("seq"))
+            .groupBy(requested_flight().alias("flight_id"))
+            .agg(
+                pick(F.when(is_flight, F.col("seq"))).alias("flight_seq"),
+                pick("seq").alias("sweep_seq"),
+                F.map_from_entries(F.collect_list(F.when(~is_flight, F.struct(ID, "seq")))).alias("line_items"),
+            )
+        )
+        return cls(scratch.sized(imports.agg(pick("seq").alias("import_seq"))), scratch.sized(flights))
+
+    def tag(self, pieces: DataFrame) -> DataFrame:
+        """Deal delivery by flight, and add its ``import_seq``, ``line_item_seq``, ``flight_seq`` and ``sweep_seq``."""
+        imported = lookup(pieces, self.imports, ["import_record_id"], "left", salt_by=["flight_id"])
+        tagged = lookup_dealt(deal_by_days(imported, "flight_id"), self.flights, "flight_id")
+        return tagged.withColumn("line_item_seq", F.try_element_at("line_items", "li_code")).drop("line_items")
+
+
 def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime) -> Changes:
     """The changes that applying the accepted triggers one by one, in ``seq`` order, comes to.
 

@@ -49,7 +49,8 @@ class Refresh:
 
     def feed(self, report: Table, changes: Changes, undone: DataFrame | None = None) -> DataFrame:
         """What each trigger inserts and tombstones, starting from the report as it was before ``undone``."""
-        counts = feed.key_counts(report.read(near=changes.flights()), changes.flights())
+        flights = self.scratch.sized(changes.flights().distinct())
+        counts = feed.key_counts(report.read(near=flights), flights)
         counts = counts if undone is None else feed.rewind(counts, undone)
         return feed.trigger_changes(self.attributed, self.triggers, counts, changes.as_of, self.scratch)
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import fits_broadcast
 from adtally.sources.files import Location
 
 
@@ -43,6 +44,10 @@ class Scratch(Location):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Save a summary that seems too large to broadcast: Spark takes it to be as large as what it sums up."""
+        return rows if fits_broadcast(rows) else self.save(rows)
+
     def __enter__(self) -> Self:
         return self
 

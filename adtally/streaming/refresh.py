@@ -86,8 +86,10 @@ class _OrderKeeper:
 
 def _last_published(changes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each trigger's changes once: a repeat behind a belated batch supersedes what it published before."""
-    entries = changes.select("stream", "seq", "epoch").distinct()
-    is_old = F.col("epoch") < F.max("epoch").over(Window.partitionBy("stream", "seq"))
+    if changes.where(F.col("epoch") > 0).isEmpty():
+        return changes
+    entries = changes.select("stream", "batch_id", "pos", "epoch").distinct()
+    is_old = F.col("epoch") < F.max("epoch").over(Window.partitionBy("stream", "batch_id", "pos"))
     superseded = scratch.save(entries.withColumn("is_old", is_old).where("is_old").select(entries.columns))
     return lookup(changes, superseded, entries.columns, "left_anti", salt_by=["date"])
 

@@ -37,15 +37,21 @@ def listed_in(ids: DataFrame) -> Column:
     return F.expr(f"{ids.columns[0]} IN ({', '.join(f'{number:d}' for number in sorted(numbers))})")
 
 
+def _wanted(column: str) -> str:
+    return f"wanted_{column}"
+
+
 class Reach:
     """The facts that some scopes need: those inside the ``spans`` of placements, and all those of ``imports``."""
 
     def __init__(self, scratch: Scratch, spans: DataFrame, imports: DataFrame | None = None):
         both = spans.withColumn("import_record_id", F.lit(None).cast("bigint"))
+        both = both if imports is None else both.unionByName(imports, allowMissingColumns=True)
         self.scratch = scratch
-        self._ids = scratch.save(both if imports is None else both.unionByName(imports, allowMissingColumns=True))
+        # Saved under names of their own: a subquery takes an outer column for its file's column of that name.
+        self._ids = scratch.save(both.toDF(*map(_wanted, both.columns)))
         columns = ("placement_id", "import_record_id")
-        summary = self._ids.agg(F.min("min_date"), F.max("max_date"), *map(F.count, columns))
+        summary = self._ids.toDF(*both.columns).agg(F.min("min_date"), F.max("max_date"), *map(F.count, columns))
         self._first, self._last, *counts = summary.first()
         self._counts = dict(zip(columns, counts, strict=True))
         self._pushed = {column: self._pushable(column) for column in columns}
@@ -71,7 +77,8 @@ class Reach:
         return Reach(self.scratch, date_spans(spans, first="min_date", last="max_date"))
 
     def _having(self, column: str) -> DataFrame:
-        return self._ids.where(F.isnotnull(column))
+        names = ("placement_id", "import_record_id", "min_date", "max_date")
+        return self._ids.select(*map(_wanted, names)).toDF(*names).where(F.isnotnull(column))
 
     def _pushable(self, column: str) -> Column:
         count = self._counts[column]
@@ -84,12 +91,12 @@ class Reach:
     def _among(self, column: str, also: Column | bool = True) -> Column:
         if not 0 < self._counts[column] <= MAX_BROADCAST_IDS:
             return F.lit(self._counts[column] > 0)
-        wanted = self._having(column).select(column, "min_date", "max_date").toDF("wanted", "wanted_from", "wanted_to")
-        return F.broadcast(wanted).where((F.col("wanted") == F.col(column).outer()) & also).exists()
+        wanted = F.col(_wanted(column))
+        return F.broadcast(self._ids.where(wanted.isNotNull())).where((wanted == F.col(column).outer()) & also).exists()
 
     def _in_spans(self, first: str, last: str) -> Column:
-        overlaps = (F.col(first).outer() <= F.col("wanted_to")) & (F.col(last).outer() >= F.col("wanted_from"))
-        return self._among("placement_id", overlaps)
+        earliest, latest = F.col(_wanted("min_date")), F.col(_wanted("max_date"))
+        return self._among("placement_id", (F.col(first).outer() <= latest) & (F.col(last).outer() >= earliest))
 
 
 def _mapped_spans(maps: DataFrame) -> DataFrame:

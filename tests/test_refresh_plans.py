@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from adtally.operators import joins
+from adtally.operators import joins, pruning
 from adtally.operators.triggers import validate
 from adtally.plans import refresh
-from adtally.schemas import REPORT, REQUESTS
+from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
 from tests.builders import NOW, day, fact, frame, mapping, metadata, report_row, requests, write_tables
@@ -33,3 +33,16 @@ def test_the_changes_of_a_flight_with_many_triggers_are_made_by_many_tasks(unbro
     changes = run.feed(warehouse.table(REPORT), run.changes(NOW))
     assert rows_of(changes.groupBy("action").count()) == [("deleted", 50 * 3), ("inserted", 50 * 40)]
     assert max(size for _, size in changes.groupBy(F.spark_partition_id()).count().collect()) < 50 * 43 / 4
+
+
+def test_ids_too_many_to_push_into_the_scan_still_prune_the_facts(unbroadcast, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_PUSHED_IDS", 0)
+    facts = [fact(1, day(1), 1), fact(1, day(3), 2), fact(77, day(1), 3), fact(78, day(9), 4, import_record_id=2)]
+    inputs = Warehouse.open(unbroadcast, write_tables(tmp_path, **ONE_FLIGHT | {"raw_delivery": facts})).inputs()
+    ids = frame(unbroadcast, REQUESTS, requests(("flight_id", "1"), ("import_id", "2"))).select(ID_TYPE, ID)
+    reach = pruning.reach_of(inputs.maps, ids, Scratch(unbroadcast))
+    needed = reach.facts(inputs.facts)
+    assert rows_of(needed.select("impressions")) == [(1,), (4,)]
+    assert "NestedLoop" not in needed._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(reach.of_imports(inputs.facts).select("impressions")) == [(4,)]
+    assert rows_of(reach.overlapping(pruning.date_spans(inputs.facts))) == [(1, day(1), day(3))]

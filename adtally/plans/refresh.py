@@ -63,7 +63,7 @@ def checked_inputs(warehouse: Warehouse) -> Inputs:
 
 def store_changes(warehouse: Warehouse, changes: Changes, epoch: Epoch | None = None) -> None:
     """Publish all changes in one step, rewriting only the buckets of the flights they touch."""
-    warehouse.table(REPORT).update(changes.apply, near=changes.flights(), epoch=epoch)
+    warehouse.table(REPORT).update(changes.tombstone, near=changes.flights(), epoch=epoch, fresh=changes.writes)
 
 
 def apply_requests(warehouse: Warehouse, requests: DataFrame, as_of: datetime, publish: bool = False) -> DataFrame:

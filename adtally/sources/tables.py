@@ -17,7 +17,7 @@ from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.schemas import TableSpec
@@ -28,6 +28,10 @@ BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 2**16
 SLICES_PER_CORE = 8
 
+# An upsert cuts each part into at least this many slices, and keeps runs of so many days in one.
+UPSERT_SLICES = 64
+SLICE_DAYS = 14
+
 # A log's last folder is rewritten with each new entry until it has this size.
 SEGMENT_BYTES = 16 * 2**20
 
@@ -148,12 +152,14 @@ class Table(_Published):
         near: DataFrame | None = None,
         epoch: Epoch | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        fresh: DataFrame | None = None,
     ) -> None:
         """Replace stored rows by ``change(stored)``, at most once per ``epoch``.
 
         ``near`` holds the ``day_by`` and ``bucket_by`` values of every row that the change adds, alters
         or removes; other parts are left as they are. ``audit`` sees the new table before anyone else
-        does, and can raise to withhold it.
+        does, and can raise to withhold it. Each ``fresh`` row replaces all changed rows with its key, or
+        is added, at no further shuffle.
         """
         base = self.current()
         if epoch and base.includes(epoch):
@@ -163,7 +169,8 @@ class Table(_Published):
         else:
             touched, buckets = set(base.folders), self._bucket_count(base, self._seed)
         stored = self._scan(base, touched) if base.number else self.read()
-        version = self._after(replace(base, buckets=buckets), touched, self._write(change(stored), buckets), epoch)
+        written = self._write(change(stored), buckets, fresh)
+        version = self._after(replace(base, buckets=buckets), touched, written, epoch)
         if audit:
             audit(self._scan(version, version.folders))
         self._publish(version)
@@ -188,21 +195,44 @@ class Table(_Published):
         """Names of parts, of which there are no more than the table has folders however large ``near`` is."""
         return {row[0] for row in near.select(self._part(version.buckets)).distinct().collect()}
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[str, str]:
+    def _rebalanced(self, rows: DataFrame, buckets: int, slices: int) -> DataFrame:
+        """Rebalancing splits slices that are still too large, and packs small ones together."""
+        salt = F.pmod(F.hash(*(self.spec.key or self.spec.columns)), F.lit(slices))
+        return rows.withColumns({"part": self._part(buckets), "slice": salt}).hint("rebalance", "part", "slice")
+
+    def _upserted(self, rows: DataFrame, fresh: DataFrame, buckets: int, slices: int) -> DataFrame:
+        """Rows with one key meet in their slice. So do neighbouring days, which compress far better together."""
+        key, is_fresh = self.spec.key, F.col("is_fresh")
+        if not key or not {self.spec.bucket_by, self.spec.day_by} <= {*key, None}:
+            raise ValueError(f"an upsert needs a key that decides a row's part, and {self.spec.name} has none")
+        coarse = [F.floor(F.unix_date(name) / SLICE_DAYS) if self.spec.types[name] == "date" else name for name in key]
+        salt = F.pmod(F.xxhash64(*coarse), F.lit(max(slices, UPSERT_SLICES)))
+        # The columns stand in the order of the files, so that one sort serves both.
+        same_key = Window.partitionBy("part", *sorted(key, key=[*self.spec.sort_by, *key].index), "slice")
+        return (
+            rows.withColumn("is_fresh", F.lit(False))
+            .union(fresh.select(*self.spec.columns, F.lit(True)))
+            .withColumns({"part": self._part(buckets), "slice": salt})
+            .repartition("part", "slice")
+            .withColumn("stays", is_fresh == F.max(is_fresh).over(same_key))
+            .where("stays")
+        )
+
+    def _write(self, rows: DataFrame, buckets: int, fresh: DataFrame | None) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
         folder = self.root / name
         rows = rows.select(self.spec.columns)
-        if buckets == 1 and not self.spec.day_by:
+        if buckets == 1 and not self.spec.day_by and fresh is None:
             rows.write.parquet(folder.path)
             return {"0": name}
         # Where parts are few, each is salted into slices so that all cores share even the largest.
-        # Rebalancing then splits slices that are still too large, and packs small ones together.
         slices = 1 if self.spec.day_by else ceil(SLICES_PER_CORE * self.spark.sparkContext.defaultParallelism / buckets)
-        salt = F.pmod(F.hash(*(self.spec.key or self.spec.columns)), F.lit(slices))
+        if fresh is None:
+            rows = self._rebalanced(rows, buckets, slices)
+        else:
+            rows = self._upserted(rows, fresh, buckets, slices)
         (
-            rows.withColumns({"part": self._part(buckets), "slice": salt})
-            .hint("rebalance", "part", "slice")
-            .drop("slice")
+            rows.select(*self.spec.columns, "part")
             .sortWithinPartitions("part", *self.spec.sort_by)
             .write.partitionBy("part")
             .parquet(folder.path)

@@ -1,5 +1,9 @@
 """A refresh moves its large tables few times, and shares the work evenly, when nothing can be broadcast."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adtally.operators import joins, pruning
@@ -20,6 +24,27 @@ ONE_FLIGHT = {
 }
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that have been written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+def shuffles(frames, *columns):
+    """How many shuffles in the plans carry all of the columns."""
+    explain = frames[0]._sc._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(rows._jdf.queryExecution(), "formatted") for rows in frames)
+    carried = re.findall(r"\) Exchange\nInput(.*)", plans)
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", names)) for names in carried)
+
+
 def prepared(warehouse, *pairs):
     triggers = validate(frame(warehouse.spark, REQUESTS, requests(*pairs)))
     return refresh.Refresh.prepare(warehouse.inputs(), triggers, Scratch(warehouse.spark))
@@ -46,3 +71,13 @@ def test_ids_too_many_to_push_into_the_scan_still_prune_the_facts(unbroadcast, t
     assert "NestedLoop" not in needed._jdf.queryExecution().executedPlan().toString()
     assert rows_of(reach.of_imports(inputs.facts).select("impressions")) == [(4,)]
     assert rows_of(reach.overlapping(pruning.date_spans(inputs.facts))) == [(1, day(1), day(3))]
+
+
+def test_changes_are_stored_in_the_shuffle_that_lays_out_the_report(spark, tmp_path, written):
+    (stray, *_), kept = ONE_FLIGHT[REPORT.name], [report_row(day(1), "2", None, 7, 0)] * 2
+    warehouse = Warehouse.open(spark, write_tables(tmp_path, **{REPORT.name: [stray, stray, *kept]}))
+    writes = frame(spark, REPORT, [stray | {"impressions": 6}])
+    refresh.store_changes(warehouse, refresh.Changes(writes, writes.select("flight_id"), NOW))
+    assert rows_of(warehouse.read(REPORT).select("flight_id", "impressions")) == [("1", 6), ("2", 7), ("2", 7)]
+    assert shuffles(written, "date", "creative_id") == 1
+    assert not any("LeftAnti" in rows._jdf.queryExecution().executedPlan().toString() for rows in written)

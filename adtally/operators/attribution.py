@@ -76,11 +76,17 @@ def import_days(facts: DataFrame) -> DataFrame:
     return facts.groupBy("import_record_id", *PLACEMENT_DAY).agg(F.count("*").alias("n_facts"), *measure_sums())
 
 
+def _is_summed(facts: DataFrame) -> bool:
+    return "n_facts" in facts.columns
+
+
 def counts_with_import_details(facts: DataFrame, per_import: DataFrame, how: str = "inner") -> DataFrame:
     """Like ``with_import_details``, for callers that go on to sum ``n_facts`` and the measures.
 
-    If the join has to shuffle, the facts are summed first.
+    If the join has to shuffle, the facts are summed first, unless ``import_days`` has done so.
     """
+    if _is_summed(facts):
+        return with_import_details(facts, per_import, how)
     each_fact = facts.select(*FACT_COLUMNS, F.lit(1).alias("n_facts"))
     counts = each_fact if fits_broadcast(per_import) else import_days(facts)
     return with_import_details(counts, per_import, how)
@@ -91,6 +97,7 @@ def zoned_days(facts: DataFrame, metadata: DataFrame, *apart_by: str) -> DataFra
 
     Facts without metadata drop out. ``apart_by`` names further metadata columns to keep sums apart
     by. However many facts a placement has, it meets its mappings with a few rows per day.
+    Sums from ``import_days`` are that few already, and are not shuffled again to add up their imports.
     """
     labels = ["time_zone", *apart_by]
     zones = (
@@ -98,8 +105,11 @@ def zoned_days(facts: DataFrame, metadata: DataFrame, *apart_by: str) -> DataFra
         .groupBy(*dict.fromkeys(["import_record_id", *labels]))
         .agg(F.count("*").alias("copies"))
     )
-    weighted = [F.sum(F.col(name) * F.col("copies")).alias(name) for name in MEASURES]
-    return counts_with_import_details(facts, zones).groupBy(*PLACEMENT_DAY, *labels).agg(*weighted)
+    weighted = [(F.col(name) * F.col("copies")).alias(name) for name in MEASURES]
+    days = counts_with_import_details(facts, zones).select(*PLACEMENT_DAY, *labels, *weighted)
+    if _is_summed(facts):
+        return days
+    return days.groupBy(*PLACEMENT_DAY, *labels).agg(*(F.sum(name).alias(name) for name in MEASURES))
 
 
 def attribute(inputs: Inputs, *apart_by: str) -> DataFrame:

@@ -13,7 +13,7 @@ from adtally.functions.ids import flight_of, requested_flight, requested_import
 from adtally.functions.measures import measure_sums
 from adtally.functions.times import timestamp_literal
 from adtally.operators.attribution import report_columns
-from adtally.operators.joins import deal_by_days, join_null_safe, lookup, lookup_dealt
+from adtally.operators.joins import LANE, deal_by_days, join_null_safe, lookup, lookup_dealt
 from adtally.operators.triggers import accepted, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, IMPORT, LINE_ITEM, MEASURES, PROVIDER, REPORT
 from adtally.sources.scratch import Scratch
@@ -148,7 +148,7 @@ class Readers:
         return tagged.withColumn("line_item_seq", F.try_element_at("line_items", "li_code")).drop("line_items")
 
 
-def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime) -> Changes:
+def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime, scratch: Scratch) -> Changes:
     """The changes that applying the accepted triggers one by one, in ``seq`` order, comes to.
 
     Each piece of attributed delivery is tagged with the last trigger that reads it. The greatest tag
@@ -157,24 +157,11 @@ def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime) ->
     as a tombstone if a still later trigger sweeps its flight. So the work grows with the delivery in
     scope, not with the number of triggers.
     """
-    applied = accepted(triggers)
-    last = F.max("seq")
-    line_items = of_type(applied, LINE_ITEM).groupBy(F.col(ID).alias("li_code")).agg(last.alias("line_item_seq"))
-    imports = (
-        of_type(applied, IMPORT).groupBy(requested_import().alias("import_record_id")).agg(last.alias("import_seq"))
-    )
-    flights = (
-        of_type(applied, LINE_ITEM, FLIGHT)
-        .groupBy(requested_flight().alias("flight_id"))
-        .agg(F.max(F.when(F.col(ID_TYPE) == FLIGHT, F.col("seq"))).alias("flight_seq"), last.alias("sweep_seq"))
-    )
-
-    tagged = lookup(attributed, imports, ["import_record_id"], "left", salt_by=["li_code", "date"])
-    tagged = lookup(tagged, line_items, ["li_code"], "left", salt_by=["date"])
-    tagged = by_flight(tagged.withColumn("flight_id", flight_of()), flights, "left")
+    readers = Readers.of(triggers, F.max, scratch)
+    tagged = readers.tag(attributed.withColumn("flight_id", flight_of()))
     tagged = tagged.withColumn("seq", F.greatest("import_seq", "line_item_seq", "flight_seq"))
 
-    key = ("date", "flight_id", "creative_rtb_id", "time_zone")
+    key = ("date", "flight_id", "creative_rtb_id", "time_zone", LANE)
     swept_later = F.coalesce(F.col("sweep_seq") > F.col("seq"), F.lit(False))
     last_writes = (
         tagged.where(F.col("seq").isNotNull())
@@ -184,4 +171,4 @@ def net_changes(attributed: DataFrame, triggers: DataFrame, as_of: datetime) ->
         .agg(*(F.max_by(name, "seq").alias(name) for name in MEASURES), F.min("is_swept").alias("is_swept"))
     )
     writes = last_writes.select(report_columns(as_of, flight_id=F.col("flight_id"), is_deleted=F.col("is_swept")))
-    return Changes(writes, flights.select("flight_id"), as_of)
+    return Changes(writes, scratch.sized(readers.flights.select("flight_id")), as_of)

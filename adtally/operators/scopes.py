@@ -19,6 +19,7 @@ from adtally.operators.attribution import Inputs, attribute, line_item_days, rep
 from adtally.operators.joins import lookup
 from adtally.operators.triggers import KEY_COLLISION, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, ID_TYPES, IMPORT, LINE_ITEM
+from adtally.sources.scratch import Scratch
 
 SCOPE = (ID_TYPE, "scope_id")
 
@@ -51,13 +52,15 @@ def imports_in_scope(ids: DataFrame) -> DataFrame:
     return of_type(ids, IMPORT).select(requested_import().alias("import_record_id")).distinct()
 
 
-def attribute_for(inputs: Inputs, ids: DataFrame) -> DataFrame:
+def attribute_for(inputs: Inputs, ids: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Attributed delivery in which the requested imports are kept apart.
 
-    All other imports are summed under a null ``import_record_id``.
+    All other imports stand under a null ``import_record_id``. With ``scratch``, the true size of the
+    metadata decides whether the facts have to be shuffled to meet it.
     """
     imports = imports_in_scope(ids).withColumn("requested", F.col("import_record_id"))
-    marked = replace(inputs, metadata=lookup(inputs.metadata, imports, ["import_record_id"], "left"))
+    zones = lookup(inputs.metadata, imports, ["import_record_id"], "left").select(*imports.columns, "report_time_zone")
+    marked = replace(inputs, metadata=scratch.sized(zones) if scratch else zones)
     return attribute(marked, "requested").withColumnRenamed("requested", "import_record_id")
 
 

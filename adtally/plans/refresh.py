@@ -37,14 +37,14 @@ class Refresh:
     @classmethod
     def prepare(cls, inputs: Inputs, triggers: DataFrame, scratch: Scratch, stop_on_error: bool = False) -> Refresh:
         """Decide which triggers apply. With ``stop_on_error``, a failing stream record ends its batch."""
-        ids = distinct_ids(triggers)
+        ids = scratch.sized(distinct_ids(triggers))
         needed = pruning.for_ids(inputs, ids, scratch)
-        attributed = scratch.save(attribute_for(needed, ids).drop("placement_id"))
+        attributed = scratch.save(attribute_for(needed, ids, scratch).drop("placement_id"))
         checked = flag_collisions(triggers, colliding_scopes(attributed, needed.maps))
         return cls(scratch.save(stop_at_first_error(checked) if stop_on_error else checked), attributed, scratch)
 
     def changes(self, as_of: datetime) -> Changes:
-        changes = net_changes(self.attributed, self.triggers, as_of)
+        changes = net_changes(self.attributed, self.triggers, as_of, self.scratch)
         return replace(changes, writes=self.scratch.save(changes.writes))
 
     def feed(self, report: Table, changes: Changes, undone: DataFrame | None = None) -> DataFrame:

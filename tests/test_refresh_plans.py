@@ -81,3 +81,10 @@ def test_changes_are_stored_in_the_shuffle_that_lays_out_the_report(spark, tmp_p
     assert rows_of(warehouse.read(REPORT).select("flight_id", "impressions")) == [("1", 6), ("2", 7), ("2", 7)]
     assert shuffles(written, "date", "creative_id") == 1
     assert not any("LeftAnti" in rows._jdf.queryExecution().executedPlan().toString() for rows in written)
+
+
+def test_delivery_is_shuffled_five_times_between_the_facts_and_the_changes(unbroadcast, tmp_path, written):
+    warehouse = Warehouse.open(unbroadcast, write_tables(tmp_path, **ONE_FLIGHT))
+    changes = prepared(warehouse, ("import_id", "1"), ("li_code", "LI-1"), ("flight_id", "1")).changes(NOW)
+    assert sorted(row.impressions for row in changes.writes.collect()) == list(range(40))
+    assert shuffles(written, "date", "impressions") + shuffles(written, "date", "sum") == 5

@@ -106,6 +106,12 @@ def of_shared_flights(rows: DataFrame, maps: DataFrame, salt_by: Sequence[str] =
     return lookup(rows.withColumn("flight_id", flight_of()), shared, ["flight_id"], "left_semi", salt_by)
 
 
+def shared_codes(maps: DataFrame) -> DataFrame:
+    """One active row per code that shares its flight: all that ``of_shared_flights`` needs of the mappings."""
+    codes = active(maps).select("li_code", "is_deleted").distinct()
+    return of_shared_flights(codes, codes).select(codes.columns)
+
+
 def apply_edits(maps: DataFrame, edits: DataFrame) -> DataFrame:
     """Upsert the edit with the greatest ``edit_id`` of each mapping key."""
     values = [name for name in MAPS.columns if name not in MAPS.key]

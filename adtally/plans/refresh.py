@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import feed, pruning
+from adtally.operators import feed, mappings, pruning
 from adtally.operators.attribution import Inputs
 from adtally.operators.reconcile import Changes, net_changes
 from adtally.operators.scopes import attribute_for, colliding_scopes, flag_collisions
@@ -40,7 +40,8 @@ class Refresh:
         ids = scratch.sized(distinct_ids(triggers))
         needed = pruning.for_ids(inputs, ids, scratch)
         attributed = scratch.save(attribute_for(needed, ids, scratch).drop("placement_id"))
-        checked = flag_collisions(triggers, colliding_scopes(attributed, needed.maps))
+        colliding = colliding_scopes(attributed, scratch.sized(mappings.shared_codes(needed.maps)))
+        checked = flag_collisions(triggers, scratch.sized(colliding))
         return cls(scratch.save(stop_at_first_error(checked) if stop_on_error else checked), attributed, scratch)
 
     def changes(self, as_of: datetime) -> Changes:

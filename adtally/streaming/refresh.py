@@ -45,6 +45,11 @@ class OnError(StrEnum):
     QUARANTINE = "quarantine"
 
 
+def _decoded(batches: DataFrame) -> DataFrame:
+    """The records as triggers, with no more than the refresh and its logs read."""
+    return triggers.decode(batches).select(*POSITION, "data", ID_TYPE, ID, "error")
+
+
 def _log_writers(
     warehouse: Warehouse, batches: DataFrame, records: DataFrame, epoch: Epoch, inputs_version: str | None = None
 ) -> list[Callable]:
@@ -117,7 +122,7 @@ def start_refresh(
             return
         records, (version, inputs) = side_by_side(
             warehouse.spark,
-            lambda: scratch.save(triggers.decode(arrived)).withColumn("is_new", F.lit(True)),
+            lambda: scratch.save(_decoded(arrived)).withColumn("is_new", F.lit(True)),
             lambda: (warehouse.inputs_version(), checked_inputs(warehouse)),
         )
         undone = None
@@ -163,7 +168,7 @@ def start_database_refresh(
     logs, stop_on_error = Warehouse(database, log_dir), on_error == OnError.STOP
 
     def handle(arrived: DataFrame, epoch: Epoch, scratch: Scratch) -> None:
-        records = scratch.save(triggers.decode(arrived))
+        records = scratch.save(_decoded(arrived))
         refresh = Refresh.prepare(steady_inputs(database, scratch), records, scratch, stop_on_error)
         outcomes = commit_refresh(database, refresh, as_of or datetime.now(UTC), per_transaction, stop_on_error)
         side_by_side(database.spark, *_log_writers(logs, arrived, outcomes, epoch))

@@ -12,7 +12,8 @@ from adtally.plans import refresh
 from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
-from tests.builders import NOW, day, fact, frame, mapping, metadata, report_row, requests, write_tables
+from adtally.streaming.queries import stream_refresh_quarantine
+from tests.builders import NOW, batch, day, fact, frame, mapping, message, metadata, report_row, requests, write_tables
 from tests.compare import rows_of
 
 # Flight 1 delivers forty creatives on one day, and holds a key three times that nothing feeds.
@@ -88,3 +89,11 @@ def test_delivery_is_shuffled_five_times_between_the_facts_and_the_changes(unbro
     changes = prepared(warehouse, ("import_id", "1"), ("li_code", "LI-1"), ("flight_id", "1")).changes(NOW)
     assert sorted(row.impressions for row in changes.writes.collect()) == list(range(40))
     assert shuffles(written, "date", "impressions") + shuffles(written, "date", "sum") == 5
+
+
+def test_the_consumer_moves_no_record_field_that_it_does_not_read(unbroadcast, tmp_path, written):
+    sent = [batch(1, "made-up garbage", message("flight_id", "1"))]
+    report = stream_refresh_quarantine(unbroadcast, write_tables(tmp_path, **ONE_FLIGHT, trigger_batches=sent))
+    assert rows_of(report.groupBy("is_deleted").count()) == [(False, 40), (True, 3)]
+    assert shuffles(written, "data") > 0
+    assert [shuffles(written, name) for name in ("sequence_number", "partition_key", "arrived_at")] == [0, 0, 0]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.ids import flight_of, requested_import, scope_id
 from adtally.operators import mappings
-from adtally.operators.attribution import Inputs, attribute, line_item_days, report_columns
-from adtally.operators.joins import lookup
+from adtally.operators.attribution import LINE_ITEM_DAY, Inputs, attribute, line_item_days, report_columns
+from adtally.operators.joins import deal_by_days, lookup
 from adtally.operators.triggers import KEY_COLLISION, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, ID_TYPES, IMPORT, LINE_ITEM
 from adtally.sources.scratch import Scratch
@@ -75,6 +75,22 @@ def rows_by_request(attributed: DataFrame, ids: DataFrame, as_of: datetime) -> D
     return sums.select(*ids.columns, *report_columns(as_of))
 
 
+def row_counts_by_request(attributed: DataFrame, ids: DataFrame) -> DataFrame:
+    """How many report rows, ``n_expected``, each of the distinct ``ids`` makes; ids without any are left out.
+
+    Rows are counted per line item and per import first, so that only those counts meet the ids.
+    """
+    whole_and_part = F.explode(F.array(F.lit(None), "import_record_id"))
+    counts = (
+        deal_by_days(attributed.select(*LINE_ITEM_DAY, "import_record_id"), "li_code")
+        .withColumn("import_record_id", whole_and_part)
+        .distinct()
+        .groupBy("import_record_id", F.when(F.isnull("import_record_id"), F.col("li_code")).alias("li_code"))
+        .count()
+    )
+    return _match(counts, ids, ID_TYPES).groupBy(*ids.columns).agg(F.sum("count").alias("n_expected"))
+
+
 def expected_by_request(inputs: Inputs, ids: DataFrame, as_of: datetime) -> DataFrame:
     """The report rows that each of the distinct ``ids`` would write."""
     return rows_by_request(attribute_for(inputs, ids), ids.select(ID_TYPE, ID), as_of)

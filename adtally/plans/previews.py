@@ -12,7 +12,14 @@ from adtally.operators.attribution import Inputs, creative_id, line_item_days
 from adtally.operators.graphs import connected_components
 from adtally.operators.joins import join_covering, join_null_safe, lookup
 from adtally.operators.reconcile import is_owned, live
-from adtally.operators.scopes import delivery_by_request, facts_in_scope, imports_in_scope, maps_in_scope
+from adtally.operators.scopes import (
+    attribute_for,
+    delivery_by_request,
+    facts_in_scope,
+    imports_in_scope,
+    maps_in_scope,
+    row_counts_by_request,
+)
 from adtally.operators.triggers import accepted, distinct_ids, of_type
 from adtally.schemas import FLIGHT, ID, ID_TYPE, IMPORT, LINE_ITEM, MAPS
 from adtally.sources.scratch import Scratch
@@ -113,11 +120,12 @@ def mapping_spans(maps: DataFrame, ids: DataFrame) -> DataFrame:
 
 def read_sets(inputs: Inputs, ids: DataFrame, scratch: Scratch) -> DataFrame:
     """Per id and import: the facts inside the id's placements and date spans, and how many rows the id writes."""
+    ids = scratch.sized(ids.select(REQUEST))
     spans = scratch.save(mappings.by_placement(mapping_spans(inputs.maps, ids)))
     reach = pruning.Reach(scratch, pruning.date_spans(spans, first="min_date", last="max_date"), imports_in_scope(ids))
     needed = pruning.within(inputs, reach)
     mapped = join_covering(needed.facts, spans, ["placement_id"], span=("min_date", "max_date"))
-    written = _expected_keys(needed, ids).groupBy(*REQUEST).agg(F.count("*").alias("n_expected"))
+    written = row_counts_by_request(attribute_for(needed, ids, scratch), ids)
     per_import = (
         mapped.drop("min_date", "max_date")
         .unionByName(facts_in_scope(needed.facts, ids))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import joins, pruning
 from adtally.operators.triggers import validate
-from adtally.plans import refresh
+from adtally.plans import previews, refresh
 from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
@@ -97,3 +97,11 @@ def test_the_consumer_moves_no_record_field_that_it_does_not_read(unbroadcast, t
     assert rows_of(report.groupBy("is_deleted").count()) == [(False, 40), (True, 3)]
     assert shuffles(written, "data") > 0
     assert [shuffles(written, name) for name in ("sequence_number", "partition_key", "arrived_at")] == [0, 0, 0]
+
+
+def test_read_sets_count_report_rows_without_shuffling_them_per_request(unbroadcast, tmp_path):
+    inputs = Warehouse.open(unbroadcast, write_tables(tmp_path, **ONE_FLIGHT)).inputs()
+    asked = requests(("import_id", "1"), ("import_id", "01"), ("li_code", "LI-1"), ("flight_id", "1"))
+    sets = previews.read_sets(inputs, frame(unbroadcast, REQUESTS, asked).select(ID_TYPE, ID), Scratch(unbroadcast))
+    assert shuffles([sets], ID_TYPE, "creative_rtb_id") == 0
+    assert rows_of(sets.select("n_facts", "n_expected")) == [(40, 40)] * 4

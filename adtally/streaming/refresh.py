@@ -33,9 +33,11 @@ REJECTED_RECORDS = TableSpec(
     "rejected_records",
     {"batch_id": "bigint", "pos": "int", "data": "string", "reason": "string", ID_TYPE: "string", ID: "string"},
 )
-POSITION = {"seq": "decimal(30,0)", "batch_id": "bigint", "pos": "int"}
+RECORD = {"batch_id": "bigint", "pos": "int"}
+POSITION = {"seq": "decimal(30,0)", **RECORD}
 APPLIED_TRIGGERS = TableSpec("applied_triggers", {**POSITION, ID_TYPE: "string", ID: "string", "inputs": "string"})
-TRIGGER_CHANGES = TableSpec("trigger_changes", {**POSITION, **feed.CHANGE_TYPES, "inputs": "string"})
+# The feed has many rows per record, so it leaves out the wide ``seq``, which follows from batch and position.
+TRIGGER_CHANGES = TableSpec("trigger_changes", {**RECORD, **feed.CHANGE_TYPES, "inputs": "string"})
 
 
 class OnError(StrEnum):
@@ -129,7 +131,9 @@ def start_refresh(
         if (overtook := order.overtook(records, epoch, version)) is not None:
             repeats = applied.before(epoch).where(overtook).select(*POSITION, ID_TYPE, ID)
             records = records.unionByName(repeats, allowMissingColumns=True)
-            undone = _last_published(published.before(epoch).where(overtook), scratch) if publish else None
+            if publish:
+                undone = _last_published(published.before(epoch).where(overtook), scratch)
+                undone = undone.withColumn("seq", triggers.stream_position())
         refresh = Refresh.prepare(inputs, records, scratch, on_error == OnError.STOP)
         changes, *_ = side_by_side(
             warehouse.spark,

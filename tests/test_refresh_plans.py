@@ -12,7 +12,7 @@ from adtally.plans import previews, refresh
 from adtally.schemas import ID, ID_TYPE, REPORT, REQUESTS
 from adtally.sources.scratch import Scratch
 from adtally.sources.warehouse import Warehouse
-from adtally.streaming.queries import stream_refresh_quarantine
+from adtally.streaming.queries import stream_change_feed, stream_refresh_quarantine
 from tests.builders import NOW, batch, day, fact, frame, mapping, message, metadata, report_row, requests, write_tables
 from tests.compare import rows_of
 
@@ -61,6 +61,15 @@ def test_the_changes_of_a_flight_with_many_triggers_are_made_by_many_tasks(unbro
     assert max(size for _, size in changes.groupBy(F.spark_partition_id()).count().collect()) < 50 * 43 / 4
 
 
+def test_the_feed_names_a_record_by_batch_and_position_alone(spark, tmp_path, written):
+    sent = [batch(7, message("flight_id", "1"), message("import_id", "1"))]
+    changes = stream_change_feed(spark, write_tables(tmp_path, **ONE_FLIGHT, trigger_batches=sent))
+    counts = rows_of(changes.groupBy("batch_id", "pos", "action").count())
+    assert counts == [(7, 0, "deleted", 3), (7, 0, "inserted", 40), (7, 1, "inserted", 40)]
+    (stored,) = [rows for rows in written if "action" in rows.columns]
+    assert "seq" not in stored.columns
+
+
 def test_ids_too_many_to_push_into_the_scan_still_prune_the_facts(unbroadcast, tmp_path, monkeypatch):
     monkeypatch.setattr(pruning, "MAX_PUSHED_IDS", 0)
     facts = [fact(1, day(1), 1), fact(1, day(3), 2), fact(77, day(1), 3), fact(78, day(9), 4, import_record_id=2)]
